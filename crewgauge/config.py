@@ -15,7 +15,7 @@ from typing import Any, TypeVar
 
 from crewgauge import rules
 from crewgauge.errors import ConfigError
-from crewgauge.rules import CareerStep, Rules, require_one_of
+from crewgauge.rules import CareerStep, Rules, require_one_of, require_positive
 from crewgauge.schema import NAMINGS
 from crewgauge.sinks.tables import WRITE_MODES
 from crewgauge.sources.catalog import Source
@@ -88,14 +88,20 @@ class JobConfig:
         if not self.outputs:
             raise ConfigError("The configuration names no output table.")
         for name in self.outputs:
-            require_one_of("An output", name, MERGEABLE_OUTPUTS if self.write_mode == "merge" else OUTPUTS)
-        if len({table.lower() for table in self.outputs.values()}) < len(self.outputs):
-            raise ConfigError("Two outputs name the same table.")
+            require_one_of("An output", name, OUTPUTS)
+        tables = [table.lower() for table in (self.source.table, *self.outputs.values(), self.audit_table) if table]
+        if len(set(tables)) < len(tables):
+            raise ConfigError("The source, the outputs and the audit must not name the same table twice.")
+        for setting in ("required_columns", "merge_keys", "carry", "partition_by"):
+            if isinstance(getattr(self, setting), str):
+                raise ConfigError(f"{setting} must be a list of columns.")
         require_one_of("write_mode", self.write_mode, (*WRITE_MODES, "merge"))
-        if self.write_mode == "merge" and not self.merge_keys:
-            raise ConfigError("The write mode merge needs merge_keys.")
-        if self.parallel_writes < 1:
-            raise ConfigError("parallel_writes must be at least 1.")
+        if self.write_mode == "merge":
+            if not self.merge_keys:
+                raise ConfigError("The write mode merge needs merge_keys.")
+            if pooled := [name for name in self.outputs if name not in MERGEABLE_OUTPUTS]:
+                raise ConfigError(f"These outputs depend on the whole source and cannot be merged: {', '.join(pooled)}.")
+        require_positive("parallel_writes", self.parallel_writes)
 
     @property
     def audit_table(self) -> str:
@@ -108,6 +114,9 @@ class JobConfig:
         if absent := [section for section in ("source", "outputs") if not settings.get(section)]:
             raise ConfigError(f"The configuration lacks its {' and '.join(absent)}.")
         rest = {key: value for key, value in settings.items() if value is not None}
+        for section in ("source", "outputs", "column_mappings", "use_cases", "tracking", "mlflow"):
+            if not isinstance(rest.get(section, {}), Mapping):
+                raise ConfigError(f"{section} must be a section of settings.")
         naming = rest.pop("naming", "logical")
         require_one_of("naming", naming, tuple(NAMINGS))
         parts = {

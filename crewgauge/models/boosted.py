@@ -38,7 +38,8 @@ class Settings:
     step_size: float
 
 
-CANDIDATES = (Settings(2, 20, 0.8), Settings(3, 15, 0.7), Settings(4, 12, 0.6))
+# Each candidate takes about thirty passes over the data: many shallow trees, or fewer deep ones.
+CANDIDATES = (Settings(2, 15, 0.8), Settings(3, 10, 0.8), Settings(4, 8, 0.8))
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def train_leave_model(
     features: Sequence[str] = FEATURES,
     candidates: Sequence[Settings] = CANDIDATES,
     validation_days: int = 180,
-    bins: int = 16,
+    bins: int = 10,
 ) -> LeaveModel:
     """Train on the cases dated up to ``trained_until``, with the candidate that validates best.
 

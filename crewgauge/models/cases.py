@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crewgauge.functions.numeric import as_double
 from crewgauge.operators.exits import DAYS_TO_EXIT, left_within, with_days_to_exit
+from crewgauge.operators.skew import timelines
 from crewgauge.operators.snapshots import identified
 from crewgauge.rules import STANDARD
 from crewgauge.schema import SNAPSHOT_KEY
@@ -23,6 +24,6 @@ def attrition_cases(rows: DataFrame, separations: DataFrame, features: Sequence[
 
     Repeated rows thus count once, and a feature is null only if all of a case's rows lack it.
     """
-    means = [F.avg(as_double(name)).alias(name) for name in features]
-    cases = identified(rows).groupBy(*SNAPSHOT_KEY).agg(*means)
+    measured = identified(rows).select(*SNAPSHOT_KEY, *(as_double(name).alias(name) for name in features))
+    cases = timelines(measured, *SNAPSHOT_KEY, *(F.avg(name).alias(name) for name in features))
     return with_days_to_exit(cases, separations).withColumn(LEFT, left_within(HORIZON_DAYS)).drop(DAYS_TO_EXIT)

@@ -17,6 +17,7 @@ from crewgauge.operators.exits import left_within, with_days_to_exit
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
 from crewgauge.operators.scoring import RISK, RISK_BUCKET, with_attrition_risk
+from crewgauge.operators.skew import timelines
 from crewgauge.operators.snapshots import identified
 from crewgauge.rules import STANDARD, AttritionRules
 from crewgauge.schema import DATE, EMPLOYEE, MONTH, UNIT
@@ -50,9 +51,10 @@ def compare_scenarios(rows: DataFrame, scenarios: Mapping[str, AttritionRules],
     return rows.groupBy(by).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def peak_risk(rows: DataFrame, period: Column | str = DATE, rules: AttritionRules = STANDARD.attrition) -> DataFrame:
-    """One row per person and period, with the highest risk among their rows in it."""
-    return with_attrition_risk(identified(rows), rules).groupBy(EMPLOYEE, period).agg(F.max(RISK).alias(RISK))
+def risk_timelines(rows: DataFrame, period: str = DATE, rules: AttritionRules = STANDARD.attrition) -> DataFrame:
+    """Each person's highest risk per ``snapshot_date`` or ``snapshot_month``, partitioned by person."""
+    scored = with_attrition_risk(identified(rows), rules).withColumn(MONTH, snapshot_month())
+    return timelines(scored.select(EMPLOYEE, period, RISK), EMPLOYEE, period, F.max(RISK).alias(RISK))
 
 
 def bucket_migration(rows: DataFrame, rules: AttritionRules = STANDARD.attrition) -> DataFrame:
@@ -60,7 +62,7 @@ def bucket_migration(rows: DataFrame, rules: AttritionRules = STANDARD.attrition
     history = Window.partitionBy(EMPLOYEE).orderBy(MONTH)
     earlier = {"_month_before": F.lag(MONTH).over(history), "_risk_before": F.lag(RISK).over(history)}
     flows = (
-        peak_risk(rows, snapshot_month(), rules)
+        risk_timelines(rows, MONTH, rules)
         .withColumns(earlier)
         .where(F.add_months("_month_before", 1) == F.col(MONTH))
         .groupBy(
@@ -76,7 +78,8 @@ def bucket_migration(rows: DataFrame, rules: AttritionRules = STANDARD.attrition
 
 def risk_percentiles(rows: DataFrame, rules: AttritionRules = STANDARD.attrition) -> DataFrame:
     """For each person and date, the percentage of that month's cases with a strictly lower risk."""
-    cases = materialize(peak_risk(rows, DATE, rules)).frame.withColumn(MONTH, snapshot_month())
+    peaks = with_attrition_risk(identified(rows), rules).groupBy(EMPLOYEE, DATE).agg(F.max(RISK).alias(RISK))
+    cases = materialize(peaks).frame.withColumn(MONTH, snapshot_month())
     month = Window.partitionBy(MONTH)
     lower = F.sum("count").over(month.orderBy(RISK)) - F.col("count")
     percentile = (lower * 100 / F.sum("count").over(month)).alias("risk_percentile")
@@ -98,7 +101,7 @@ def backtest(
         F.struct(F.lit(days).alias("horizon_days"), F.count_if(left_within(days)).alias("leavers")) for days in horizons
     ]
     histogram = (
-        with_days_to_exit(peak_risk(rows, DATE, rules), separations)
+        with_days_to_exit(risk_timelines(rows, DATE, rules), separations)
         .groupBy(RISK)
         .agg(F.count("*").alias("cases"), F.array(*outcomes).alias("outcomes"))
         .select(RISK, "cases", F.inline("outcomes"))

@@ -11,6 +11,7 @@ from crewgauge.functions import scores
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
 from crewgauge.operators.scoring import NEXT_ROLE
+from crewgauge.operators.skew import timelines
 from crewgauge.operators.snapshots import filled
 from crewgauge.rules import STANDARD, MobilityRules
 from crewgauge.schema import DATE, EMPLOYEE, SNAPSHOT_KEY
@@ -40,7 +41,8 @@ def role_moves(rows: DataFrame, role: str = STANDARD.mobility.current_role_col)
     Of several roles on one date the first in code point order counts. That leaves one row per date
     before the window, even for an id that many rows share.
     """
-    held = filled(rows, *SNAPSHOT_KEY, role).groupBy(*SNAPSHOT_KEY).agg(F.min(role).alias(TO_ROLE))
+    titled = filled(rows, *SNAPSHOT_KEY, role).select(*SNAPSHOT_KEY, F.col(role).alias(TO_ROLE))
+    held = timelines(titled, EMPLOYEE, DATE, F.min(TO_ROLE).alias(TO_ROLE))
     before = F.lag(TO_ROLE).over(Window.partitionBy(EMPLOYEE).orderBy(DATE))
     steps = held.select(EMPLOYEE, F.col(DATE).alias(MOVE_DATE), before.alias(FROM_ROLE), TO_ROLE)
     return steps.where(F.col(FROM_ROLE) != F.col(TO_ROLE))

@@ -12,11 +12,12 @@ from __future__ import annotations
 from decimal import ROUND_CEILING, Decimal
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewgauge.errors import ConfigError
 from crewgauge.functions.numeric import as_double
 from crewgauge.functions.scores import ANOMALY_PLACES, z_score
 from crewgauge.operators.joins import attach
@@ -24,7 +25,8 @@ from crewgauge.operators.lineage import materialize
 from crewgauge.operators.snapshots import filled
 from crewgauge.rules import STANDARD, PayRules
 
-AMOUNTS_PER_TASK = 1_000_000
+# The most different amounts that one task holds: about 100 MB while it works on them.
+AMOUNTS_PER_TASK = 2_000_000
 
 _FIGURES = (
     "paid_rows bigint, outlier_rows bigint, rounds int, "
@@ -36,10 +38,12 @@ def clip_pay_outliers(
     rows: DataFrame, rules: PayRules = STANDARD.pay, amounts_per_task: int = AMOUNTS_PER_TASK
 ) -> DataFrame:
     """Per band: the rows removed as High, the steps that took, and the statistics of the rest."""
+    cutoff = _smallest_high_z(rules.high_threshold)
+    if cutoff <= 1:
+        raise ConfigError("Clipping needs a high threshold above one deviation, or it could remove a whole band.")
     paid = filled(rows, rules.pay_band_col, rules.compensation_col)
     amounts = paid.groupBy(F.col(rules.pay_band_col).alias("band"), as_double(rules.compensation_col).alias("pay"))
     histogram = materialize(amounts.count())
-    cutoff = _smallest_high_z(rules.high_threshold)
 
     small, large = histogram.frame, None
     if histogram.rows > amounts_per_task:
@@ -48,7 +52,7 @@ def clip_pay_outliers(
             small, large = (attach(histogram.frame, crowded, ["band"], how) for how in ("left_anti", "left_semi"))
     clipped = _clip_in_tasks(small, cutoff)
     if large is not None:
-        clipped = clipped.unionByName(_clip_in_passes(large, cutoff))
+        clipped = clipped.unionByName(_clip_in_passes(materialize(large).frame, cutoff))
     return clipped.withColumnRenamed("band", rules.pay_band_col)
 
 
@@ -59,10 +63,13 @@ def _smallest_high_z(threshold: float) -> float:
 
 
 def _clip_in_tasks(histogram: DataFrame, cutoff: float) -> DataFrame:
-    def clip(band: pd.DataFrame) -> pd.DataFrame:
-        ordered = band.sort_values("pay")
+    schema = StructType([histogram.schema["band"], *StructType.fromDDL(_FIGURES)])
+    names = schema.names
+
+    def clip(band: pa.Table) -> pa.Table:
+        ordered = band.select(["pay", "count"]).sort_by("pay")
         pay, rows = ordered["pay"].to_numpy(), ordered["count"].to_numpy()
-        paid_rows, steps = rows.sum(), 0
+        paid_rows, steps = rows.sum(), np.int32(0)
         while True:
             mean, deviation = pay[0], 0.0
             if len(pay) > 1:
@@ -70,18 +77,17 @@ def _clip_in_tasks(histogram: DataFrame, cutoff: float) -> DataFrame:
                 deviation = np.sqrt(np.average((pay - mean) ** 2, weights=rows))
             if not deviation > 0 or (ordinary := np.abs(pay - mean) / deviation < cutoff).all():
                 figures = (paid_rows, paid_rows - rows.sum(), steps, mean, deviation, pay[0], pay[-1])
-                return pd.DataFrame([(band["band"].iloc[0], *figures)])
-            pay, rows, steps = pay[ordinary], rows[ordinary], steps + 1
+                return pa.table([band["band"][:1], *([figure] for figure in figures)], names)
+            pay, rows, steps = pay[ordinary], rows[ordinary], steps + np.int32(1)
 
-    schema = StructType([histogram.schema["band"], *StructType.fromDDL(_FIGURES)])
-    return histogram.groupBy("band").applyInPandas(clip, schema)
+    return histogram.groupBy("band").applyInArrow(clip, schema)
 
 
 def _clip_in_passes(histogram: DataFrame, cutoff: float) -> DataFrame:
     """What remains of a band is always a range of amounts, so a pass only has to carry a row per band."""
     pay, rows = F.col("pay"), F.col("count")
 
-    def is_outlier(amount: str):
+    def is_outlier(amount: str) -> Column:
         return F.abs(z_score(amount, "clean_avg_comp", "clean_std_comp")) >= cutoff
 
     # Moments are taken around an amount near the mean, so that squaring loses no digits.

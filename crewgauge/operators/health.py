@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewgauge.concurrency import run_together
 from crewgauge.functions.dates import snapshot_month
 from crewgauge.functions.numeric import add_up, as_double, round_half_up
 from crewgauge.operators.joins import attach
@@ -97,12 +98,16 @@ def unit_signals(
     ``norms`` and ``forecasts`` take what ``band_norms`` and ``company_forecasts`` gave for the same
     rows, where a caller already has it.
     """
-    demand, diversity = forecasts or company_forecasts(rows, rules)
+    steps = {
+        "means": lambda: unit_means(rows, rules, norms),
+        "forecasts": lambda: forecasts or company_forecasts(rows, rules),
+    }
+    means, (demand, diversity) = run_together(rows.sparkSession, steps).values()
     company = {
         "dei_ratio": _headline(diversity, rules.diversity.trend, rules.health),
         "forecast_hc": _headline(demand, rules.demand.trend, rules.health),
     }
-    return unit_means(rows, rules, norms).withColumns(company)
+    return means.withColumns(company)
 
 
 def health_table(signals: DataFrame, rules: HealthRules = STANDARD.health) -> DataFrame:

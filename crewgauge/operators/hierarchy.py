@@ -53,12 +53,14 @@ def roll_up(lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     lines = materialize(lines.select(EMPLOYEE, MANAGER, F.lit(1).alias(_PEOPLE), *measures)).frame
     teams = lines.groupBy(MANAGER).agg(*(F.sum(name).alias(name) for name in totals))
     own_lines = lines.select(F.col(EMPLOYEE).alias(MANAGER), F.col(MANAGER).alias("boss"), F.struct(*totals).alias("own"))
-    managers = materialize(teams.join(own_lines, MANAGER, "left"))
+    start = {"above": F.col("boss"), "depth": F.lit(1), "leader": F.col(MANAGER), "to_leader": F.lit(0)}
+    managers = materialize(teams.join(own_lines, MANAGER, "left").withColumns(start))
 
     summed = _double_up(managers, totals)
     in_trees = summed.where("NOT on_circle").select(MANAGER, "depth", *totals)
     in_trees = in_trees.join(managers.frame.select(MANAGER, "boss", F.col(_PEOPLE).alias("direct_reports")), MANAGER)
-    on_circles = managers.frame.join(summed.where("on_circle").select(MANAGER, "leader", "to_leader"), MANAGER)
+    on_circles = summed.where("on_circle").select(MANAGER, "leader", "to_leader")
+    on_circles = on_circles.join(managers.frame.drop(*start), MANAGER)
     columns = [MANAGER, "direct_reports", _PEOPLE, F.col("depth").cast("int"), *measures]
     return in_trees.select(*columns).unionByName(_around_circles(on_circles, in_trees, totals).select(*columns))
 
@@ -72,25 +74,17 @@ def _double_up(managers: Stored, totals: Sequence[str]) -> DataFrame:
     where the totals go round and mean nothing. Instead they learn its lowest id, the ``leader``, and
     their distance to it.
     """
-    state = managers.select(
-        MANAGER,
-        *totals,
-        F.col("boss").alias("above"),
-        F.lit(1).alias("depth"),
-        F.col(MANAGER).alias("leader"),
-        F.lit(0).alias("to_leader"),
-    )
-    stride, reached = 1, managers.rows
+    state, stride, reached = managers, 1, managers.rows
     while True:
-        ahead = state.select(F.col(MANAGER).alias("above"), F.struct("above", "leader", "to_leader").alias("ahead"))
-        new_leader = F.col("ahead.leader") < F.col("leader")
+        ahead = state.select(above=MANAGER, next_above="above", next_leader="leader", next_to_leader="to_leader")
+        new_leader = F.col("next_leader") < F.col("leader")
         kept = attach(state.frame, ahead, ["above"]).select(
             MANAGER,
             *totals,
             "depth",
-            F.col("ahead.above").alias("above"),
-            F.least("leader", "ahead.leader").alias("leader"),
-            F.when(new_leader, F.col("ahead.to_leader") + stride).otherwise(F.col("to_leader")).alias("to_leader"),
+            F.col("next_above").alias("above"),
+            F.least("leader", "next_leader").alias("leader"),
+            F.when(new_leader, F.col("next_to_leader") + stride).otherwise(F.col("to_leader")).alias("to_leader"),
             new_leader.alias("new_leader"),
         )
         handed_up = state.frame.where("above IS NOT NULL").select(

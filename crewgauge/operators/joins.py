@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a placeholder id or a null, holds much of a table."""
+"""Joins of a large table to summaries and histories, safe against hot and null keys."""
 
 from __future__ import annotations
 
@@ -7,16 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewgauge.functions.names import quoted
 from crewgauge.operators.lineage import Stored, materialize
-
-_SALT = "_salt"
-
-# Share of the rows that is looked at to spot hot keys. It only steers where rows go, never a result.
-_PROBE_FRACTION = 0.01
-
-# A hot key is cut into pieces of a quarter of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+from crewgauge.operators.skew import SALT, salt_hot_keys
 
 
 def attach(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,9 +20,9 @@ def attach(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how
     """
     stored = lookup if isinstance(lookup, Stored) else materialize(lookup)
     if stored.fits_broadcast:
-        return rows.join(F.broadcast(stored.frame), list(keys), how)
+        return rows.join(stored.hinted, list(keys), how)
     salted_rows, salted_lookup = salt_hot_keys(rows, [stored.frame], keys)
-    return salted_rows.join(salted_lookup, [*keys, _SALT], how).drop(_SALT)
+    return salted_rows.join(salted_lookup, [*keys, SALT], how).drop(SALT)
 
 
 def as_of_join(rows: DataFrame, key: str, date: str, **histories: DataFrame) -> DataFrame:
@@ -49,44 +41,9 @@ def as_of_join(rows: DataFrame, key: str, date: str, **histories: DataFrame) ->
     for version in versions:
         timeline = timeline.unionByName(version, allowMissingColumns=True)
     so_far = (
-        Window.partitionBy(key, _SALT)
+        Window.partitionBy(key, SALT)
         .orderBy(F.asc_nulls_first(date), F.asc_nulls_first("_is_row"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_force = {name: F.last(name, ignorenulls=True).over(so_far) for name in histories}
-    return timeline.withColumns(in_force).where("_is_row").drop("_is_row", _SALT)
-
-
-def salt_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
-    """``rows`` and the lookups, each with a ``_salt`` column to shuffle on beside the keys.
-
-    The rows of a hot key are dealt over as many salts as its size calls for, and its lookup rows are
-    repeated for each. All other keys get one salt. The salt follows the input partition, so it splits
-    even identical copies, and a task that is run again sends its rows to the same place.
-    """
-    key_hash = F.xxhash64(*map(quoted, keys)).alias("_key_hash")
-    hot = F.broadcast(_hot_keys(rows.select(key_hash)))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(frame: DataFrame, salt) -> DataFrame:
-        marked = frame.select("*", key_hash).join(hot, "_key_hash", "left")
-        return marked.withColumn(_SALT, salt).drop("_key_hash", "_salts")
-
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return [salted(rows, F.pmod(F.spark_partition_id(), salts)), *(salted(side, every_salt) for side in lookups)]
-
-
-def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """Keys larger than one piece, with their number of salts. There are fewer such keys than pieces."""
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(hashes)
-    sizes = hashes.sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
-    share = F.col("count") / sizes.select(F.sum("count")).scalar()
-    salts = sizes.select("_key_hash", F.ceil(share * pieces).cast("int").alias("_salts"))
-    return materialize(salts.where("_salts > 1")).frame
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of tasks that a shuffle of the frame starts with."""
-    spark = frame.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    return timeline.withColumns(in_force).where("_is_row").drop("_is_row", SALT)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from crewgauge.functions.names import quoted
-from crewgauge.functions.numeric import add_up
 from crewgauge.workspace import shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.crewgauge.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -30,17 +31,24 @@ class Stored:
 
     frame: DataFrame
     rows: int
-    size_bytes: int
-    metrics: dict[str, Any]
+    column_bytes: Mapping[str, int]
+    metrics: Mapping[str, Any]
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
+        size = self.rows * _BYTES_PER_FIELD + sum(self.column_bytes.values())
+        return size <= broadcast_limit(self.frame.sparkSession)
 
-    def select(self, *columns: Column | str) -> Stored:
-        """A projection that picks, renames or adds fixed-width fields. Its size stays an upper bound."""
-        added = self.rows * _BYTES_PER_FIELD * max(0, len(columns) - len(self.frame.columns))
-        return Stored(self.frame.select(*columns), self.rows, self.size_bytes + added, self.metrics)
+    @property
+    def hinted(self) -> DataFrame:
+        """The frame, marked for broadcast if it is small enough. For joins whose other side has no hot key."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
+    def select(self, *names: str, **renamed: str) -> Stored:
+        """Some of the columns, under their own names or under new ones (``new="old"``), still measured."""
+        sources = {name: name for name in names} | renamed
+        frame = self.frame.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
+        return replace(self, frame=frame, column_bytes={new: self.column_bytes[old] for new, old in sources.items()})
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Stored:
@@ -49,16 +57,20 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     Further aggregates can be passed by name. They are taken in the same pass.
     """
     shared_folder(frame.sparkSession)
+    lengths = {
+        f"_length_{place}": F.expr(f"SUM(OCTET_LENGTH(CAST({quoted(field.name)} AS STRING)))")
+        for place, field in enumerate(frame.schema)
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    }
+    figures = {"_rows": F.count("*"), **lengths, **metrics}
     observation = Observation()
-    figures = {"_rows": F.count("*"), "_bytes": F.sum(_row_bytes(frame.schema)), **metrics}
-    stored = frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())).checkpoint()
-    seen = dict(observation.get)
-    return Stored(stored, rows=seen.pop("_rows"), size_bytes=seen.pop("_bytes") or 0, metrics=seen)
-
-
-def _row_bytes(schema: StructType) -> Column:
-    sizes = [F.lit(_BYTES_PER_FIELD * (len(schema) + 1))]
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            sizes.append(F.expr(f"COALESCE(OCTET_LENGTH(CAST({quoted(field.name)} AS STRING)), 0)"))
-    return add_up(sizes)
+    checkpoint = frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())).checkpoint()
+
+    seen = observation.get
+    column_bytes = {
+        name: seen["_rows"] * _BYTES_PER_FIELD + (seen.get(f"_length_{place}") or 0)
+        for place, name in enumerate(frame.columns)
+    }
+    # A checkpoint shares its column ids with its source, which can break a join back onto that source.
+    renewed = checkpoint.toDF(*frame.columns)
+    return Stored(renewed, seen["_rows"], column_bytes, {name: seen[name] for name in metrics})

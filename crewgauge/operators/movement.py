@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewgauge.functions.dates import snapshot_month
-from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
+from crewgauge.operators.skew import timelines
 from crewgauge.operators.snapshots import filled, identified
 from crewgauge.schema import EMPLOYEE, MONTH, UNIT
 
@@ -21,9 +21,7 @@ def unit_flows(rows: DataFrame) -> DataFrame:
     """
     history = Window.partitionBy(EMPLOYEE).orderBy(MONTH)
     sightings = (
-        identified(rows)
-        .groupBy(EMPLOYEE, snapshot_month())
-        .agg(F.min(UNIT).alias(UNIT))
+        timelines(identified(rows).select(EMPLOYEE, snapshot_month(), UNIT), EMPLOYEE, MONTH, F.min(UNIT).alias(UNIT))
         .withColumns({"seen_next": F.lead(MONTH).over(history), "next_unit": F.lead(UNIT).over(history)})
         .groupBy(MONTH, UNIT, "seen_next", "next_unit")
         .agg(F.count("*").alias("people"))
@@ -90,7 +88,7 @@ def project_without_hiring(rows: DataFrame, months: int = 12) -> DataFrame:
     projection = today
     for _ in range(months):
         aged = (
-            attach(projection, rates, [UNIT], "inner")
+            projection.join(rates.hinted, UNIT)
             .groupBy(F.col("next_unit").alias(UNIT), (F.col("months_ahead") + 1).alias("months_ahead"))
             .agg(F.sum(F.col("expected_people") * F.col("rate")).alias("expected_people"))
         )

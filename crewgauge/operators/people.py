@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewgauge.functions.dates import latest_month
@@ -10,26 +10,29 @@ from crewgauge.functions.numeric import add_up
 from crewgauge.operators.health import SCORE_MEANS, with_all_scores
 from crewgauge.operators.pay import ANOMALY_SCORE
 from crewgauge.operators.scoring import FLIGHT_SCORE, RISK
-from crewgauge.operators.snapshots import identified, newest_per_key
+from crewgauge.operators.skew import timelines
+from crewgauge.operators.snapshots import identified
 from crewgauge.rules import STANDARD, Rules
 from crewgauge.schema import DATE, EMPLOYEE, SNAPSHOT_KEY, UNIT
 
 
 def latest_scores(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per employee with the four scores of their last date, the highest if rows compete."""
-    days = (
-        identified(with_all_scores(rows, rules))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.count("*").alias("snapshot_rows"),
-            F.min(UNIT).alias(UNIT),
-            *(F.max(score).alias(score) for score in SCORE_MEANS),
-        )
+    scored = identified(with_all_scores(rows, rules))
+    days = timelines(
+        scored.select(*SNAPSHOT_KEY, F.lit(1).alias("snapshot_rows"), UNIT, *SCORE_MEANS),
+        EMPLOYEE,
+        DATE,
+        F.sum("snapshot_rows").alias("snapshot_rows"),
+        F.min(UNIT).alias(UNIT),
+        *(F.max(score).alias(score) for score in SCORE_MEANS),
     )
+    next_day = F.lead(DATE).over(Window.partitionBy(EMPLOYEE).orderBy(DATE))
+    last_days = days.withColumn("_next_day", next_day).where("_next_day IS NULL").drop("_next_day")
     limits = {RISK: rules.attrition, FLIGHT_SCORE: rules.flight, ANOMALY_SCORE: rules.pay}
     alerts = add_up(F.when(F.col(score) >= limit.high_threshold, 1).otherwise(0) for score, limit in limits.items())
     status = {"is_current": F.col(DATE) >= latest_month(rows), "high_alerts": alerts}
-    return newest_per_key(days, [EMPLOYEE], [DATE]).withColumns(status)
+    return last_days.withColumns(status)
 
 
 def distinct_people(rows: DataFrame, precision: int = 14) -> DataFrame:

@@ -56,11 +56,11 @@ def column_report(source: DataFrame, required: Mapping[str, Kind]) -> DataFrame:
             parsed = kind in (Kind.MEASURE, Kind.FLAG) and isinstance(field.dataType, StringType)
             fault = F.struct(F.lit(name).alias("column_name"), F.col(cell).cast("string").alias("text"))
             faults.append(F.when(F.expr(number_sql(cell) if parsed else cell).isNull(), fault))
-    faulty_cells = F.array_compact(F.array(*faults).cast("array<struct<column_name:string,text:string>>"))
+    cells = F.array(*faults).cast("array<struct<column_name:string,text:string>>")
 
     text, rows = F.col("text"), F.col("count")
     found = (
-        source.select(F.inline(faulty_cells))
+        filled(source.select(F.inline(cells)), "column_name")
         .groupBy("column_name", "text")
         .count()
         .groupBy("column_name")

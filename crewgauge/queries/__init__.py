@@ -11,6 +11,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,16 @@ def all_queries() -> dict[str, Query]:
     """Every query of this package, by name."""
     found = {}
     for entry in pkgutil.iter_modules(__path__):
-        module = importlib.import_module(f"{__name__}.{entry.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            own = function.__module__ == module.__name__ and not name.startswith("_")
-            if own and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
-                found[name] = function
+        found |= queries_of(importlib.import_module(f"{__name__}.{entry.name}"))
     return dict(sorted(found.items()))
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """A module's own public functions that take a session first."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }

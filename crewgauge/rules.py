@@ -43,6 +43,12 @@ def require_one_of(setting: str, value: str, choices: Sequence[str]) -> None:
         raise ConfigError(f"{setting} must be one of {', '.join(choices)}, not {value!r}.")
 
 
+def require_positive(setting: str, value: int) -> None:
+    """Raise a ``ConfigError`` unless ``value`` is a whole number of at least 1."""
+    if not isinstance(value, int) or value < 1:
+        raise ConfigError(f"{setting} must be a whole number of at least 1, not {value!r}.")
+
+
 @dataclass(frozen=True)
 class AttritionRules:
     """A weighted sum of features. Features given without weights weigh 1; weights are not normalised."""
@@ -146,10 +152,6 @@ class Trend:
     window_months: int
     places: int
 
-    def __post_init__(self) -> None:
-        if self.window_months < 1:
-            raise ConfigError("A trailing mean needs at least one month.")
-
     @property
     def actual_col(self) -> str:
         return f"actual_{self.name}"
@@ -168,6 +170,9 @@ class DemandRules:
     growth_factor: float = 1.01
     window_months: int = 3
 
+    def __post_init__(self) -> None:
+        require_positive("window_months", self.window_months)
+
     @property
     def trend(self) -> Trend:
         return Trend(
@@ -194,6 +199,9 @@ class DiversityRules:
     improvement_rate: float = 0.01
     window_months: int = 3
 
+    def __post_init__(self) -> None:
+        require_positive("window_months", self.window_months)
+
     @property
     def trend(self) -> Trend:
         return Trend(

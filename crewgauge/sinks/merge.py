@@ -59,9 +59,10 @@ def merge_into(
     prunable = bool(partitions) and set(partitions) <= set(keys)
     if prunable:
         stored = _partitions_touched(stored, incoming.frame, partitions)
-    winners = materialize(_newer_than_stored(incoming.frame, stored, keys, sequence)) if sequence else incoming
-    kept = attach(stored, winners.select(*map(quoted, keys)), keys, "left_anti")
-    _rewrite(kept.unionByName(winners.frame), table, "dynamic" if prunable else "static")
+    winners = _newer_than_stored(incoming, stored, keys, sequence) if sequence else incoming
+    if winners.rows:
+        kept = attach(stored, winners.select(*keys), keys, "left_anti")
+        _rewrite(kept.unionByName(winners.frame), table, "dynamic" if prunable else "static")
     return incoming.rows
 
 
@@ -97,11 +98,12 @@ def _partitions_touched(stored: DataFrame, updates: DataFrame, partitions: Seque
     return stored
 
 
-def _newer_than_stored(updates: DataFrame, stored: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
-    position = F.struct(*map(quoted, sequence))
-    reached = filled(stored, *sequence).groupBy(*map(quoted, keys)).agg(F.max(position).alias("_reached"))
-    compared = updates.join(reached, list(keys), "left")
-    return compared.where(F.isnull("_reached") | (position > F.col("_reached"))).drop("_reached")
+def _newer_than_stored(updates: Stored, stored: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> Stored:
+    """Compares the key and sequence columns alone. Whole rows are touched only if some update is stale."""
+    key_columns, position = [*map(quoted, keys)], F.struct(*map(quoted, sequence))
+    reached = filled(stored, *sequence).groupBy(*key_columns).agg(F.max(position).alias("_reached"))
+    stale = materialize(updates.frame.join(reached, list(keys)).where(position <= F.col("_reached")).select(*key_columns))
+    return materialize(attach(updates.frame, stale, keys, "left_anti")) if stale.rows else updates
 
 
 def _rewrite(contents: DataFrame, table: str, mode: str) -> None:

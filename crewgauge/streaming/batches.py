@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewgauge.errors import WriteRefused
+from crewgauge.operators.lineage import materialize
 from crewgauge.schema import CHANGE
 from crewgauge.sinks.tables import Layout, create_table
 
@@ -31,7 +32,8 @@ def append_unseen(changes: DataFrame, batch_id: int, table: str) -> None:
     unseen = changes.distinct()
     if spark.catalog.tableExists(table):
         seen = spark.table(table).where((F.col(BATCH) < batch_id) & within_range_of(changes, CHANGE))
-        unseen = unseen.join(seen.select(CHANGE), CHANGE, "left_anti").select(*changes.columns)
+        # The ids are set aside first, since Spark will not overwrite part of a table that it is reading.
+        unseen = unseen.join(materialize(seen.select(CHANGE)).hinted, CHANGE, "left_anti").select(*changes.columns)
     write_batch(unseen, table, batch_id)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crewgauge.functions.dates import month_start, utc_day
 from crewgauge.functions.numeric import as_double, stable_sum
 from crewgauge.operators.joins import attach
-from crewgauge.operators.lineage import materialize
+from crewgauge.operators.lineage import Stored, materialize
 from crewgauge.operators.snapshots import identified, newest_per_key
 from crewgauge.operators.trends import FORECAST_MONTH, with_forecasts
 from crewgauge.rules import STANDARD, Rules, Trend
@@ -44,17 +44,11 @@ def maintain_forecasts(feed: DataFrame, history: DataFrame, table: str, rules: R
 
     def store(batch: DataFrame, batch_id: int) -> None:
         latest = materialize(newest_per_key(batch))
-        earlier = batch.sparkSession.table(snapshots).where((F.col(BATCH) < batch_id) & within_range_of(latest.frame, DATE))
-        rivals = attach(earlier, latest.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
-        standing = newest_per_key(rivals.groupBy(*SNAPSHOT_KEY, CHANGE).agg(*totals.values()))
-        winners = (
-            latest.frame.join(standing.select(*SNAPSHOT_KEY, F.struct(CHANGE, *totals).alias("old")), list(SNAPSHOT_KEY), "left")
-            .where(F.isnull(f"old.{CHANGE}") | (F.col(CHANGE) > F.col(f"old.{CHANGE}")))
-            .groupBy(month)
-        )
+        earlier = batch.sparkSession.table(snapshots).where(F.col(BATCH) < batch_id)
+        winners = materialize(_displacing(latest, earlier, totals)).frame
         net = [(added - stable_sum(as_double(f"old.{name}", if_null=0))).alias(name) for name, added in totals.items()]
-        write_batch(latest.frame, snapshots, batch_id)
-        publish(winners.agg(*net), batch_id)
+        write_batch(winners.drop("old"), snapshots, batch_id)
+        publish(winners.groupBy(month).agg(*net), batch_id)
 
     spark = history.sparkSession
     if not spark.catalog.tableExists(table):
@@ -90,6 +84,15 @@ def monitor_extracts(feed: DataFrame, table: str, late_after_days: int = 31) ->
     return deliveries.writeStream.foreachBatch(store)
 
 
+def _displacing(latest: Stored, earlier: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """The changes that are newer than what stands for their key, each with the ``old`` totals that it displaces."""
+    keys = list(SNAPSHOT_KEY)
+    rivals = attach(earlier.where(within_range_of(latest.frame, DATE)), latest.select(*keys), keys, "left_semi")
+    standing = newest_per_key(rivals.groupBy(*keys, CHANGE).agg(*totals.values()))
+    compared = latest.frame.join(standing.select(*keys, F.struct(CHANGE, *totals).alias("old")), keys, "left")
+    return compared.where(F.coalesce(F.col(CHANGE) > F.col("old")[CHANGE], F.lit(True)))
+
+
 def _totals(trends: Sequence[Trend]) -> dict[str, Column]:
     """Aggregates that can be taken back again: each trend's sum and its number of values, by column name."""
     totals = {}

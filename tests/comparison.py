@@ -24,14 +24,19 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, folder).columns)))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, folder))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, slack: Mapping[str, float] = LAST_PLACE) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding noise."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    assert columns[0] == columns[1], f"the columns differ:\n{columns[0]}\n{columns[1]}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]
