@@ -14,7 +14,7 @@ from crewgauge.config import PROFILES, load_config, load_profile
 from crewgauge.errors import ConfigError, InputRejected, WriteRefused
 from crewgauge.operators.snapshots import HISTORY_DAYS, newest_per_key
 from crewgauge.plans.analytics import run_job
-from crewgauge.plans.history import apply_changes
+from crewgauge.plans.history import apply_changes, start_history
 from crewgauge.plans.staging import load_upload, stage_star
 from crewgauge.queries import all_queries
 from crewgauge.session import build_session
@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     upsert = add("upsert", _upsert)
     upsert.add_argument("changes", help="the path of Parquet files of changes")
     upsert.add_argument("table", help="the stored history")
+    upsert.add_argument("--start-from", help="the curated table to start the history from, if there is none yet")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -110,7 +111,13 @@ def _upload(options: argparse.Namespace) -> None:
 
 def _upsert(options: argparse.Namespace) -> None:
     """Merge a delivery of changes into the stored snapshot history."""
-    print(json.dumps({"keys": apply_changes(build_session().read.parquet(options.changes), options.table)}))
+    spark = build_session()
+    if not spark.catalog.tableExists(options.table):
+        if not options.start_from:
+            raise ConfigError(f"There is no history {options.table} yet; name its first contents with --start-from.")
+        create_schemas(spark, [options.table])
+        start_history(spark.table(options.start_from), options.table)
+    print(json.dumps({"keys": apply_changes(spark.read.parquet(options.changes), options.table)}))
 
 
 def _stream(options: argparse.Namespace) -> None:

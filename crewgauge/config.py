@@ -100,7 +100,7 @@ class JobConfig:
             if not self.merge_keys:
                 raise ConfigError("The write mode merge needs merge_keys.")
             if pooled := [name for name in self.outputs if name not in MERGEABLE_OUTPUTS]:
-                raise ConfigError(f"These outputs depend on the whole source and cannot be merged: {', '.join(pooled)}.")
+                raise ConfigError(f"These outputs need the whole source and cannot be merged: {', '.join(pooled)}.")
         require_positive("parallel_writes", self.parallel_writes)
 
     @property

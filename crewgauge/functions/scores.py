@@ -64,6 +64,11 @@ def flight_points(rules: FlightRules) -> Column:
     return weighted_sum(rules.flag_terms) + disengagement * rules.disengagement_points
 
 
+def is_key_talent(rules: FlightRules) -> Column:
+    """Whether any of the talent flags is above 0."""
+    return F.greatest(*(as_double(flag) for flag, _ in rules.flag_terms)) > 0
+
+
 def recommended_role(rules: MobilityRules) -> Column:
     """The role with the suffix of the first career step earned, if any."""
     rating, tenure = as_double(rules.performance_col), as_double(rules.tenure_col)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from crewgauge.concurrency import run_together
 from crewgauge.functions.literals import literal_rows
-from crewgauge.functions.names import quoted
 from crewgauge.models.cases import FEATURES, HORIZON_DAYS, LEFT
 from crewgauge.operators.lineage import materialize
+from crewgauge.operators.ranks import quantile_cuts
+from crewgauge.operators.snapshots import filled
 from crewgauge.schema import DATE
 from crewgauge.workspace import scratch_copy
 
@@ -83,8 +84,7 @@ def train_leave_model(
     validated = F.col(DATE) > trained_until - dt.timedelta(validation_days)
     settled_before = F.col(DATE) <= trained_until - dt.timedelta(validation_days + HORIZON_DAYS)
     with scratch_copy(cases.where(F.col(DATE) <= trained_until).select(DATE, LEFT, *features)) as training:
-        quantiles = training.approxQuantile(list(features), [cut / bins for cut in range(1, bins)], 0.001)
-        cuts = {name: sorted(set(found)) for name, found in zip(features, quantiles)}
+        cuts = _cut_points(training, features, bins)
         labels = [F.col(LEFT).cast("double").alias("label"), validated.alias("late"), settled_before.alias("early")]
         merged = training.groupBy(*labels, *_bins(cuts)).agg(F.count("*").alias("weight"))
         weight = F.col("weight")
@@ -99,17 +99,29 @@ def train_leave_model(
     if base_rate in (0.0, 1.0):
         return LeaveModel(cuts, None, base_rate, chosen, losses)
     if cells.metrics["comparable"]:
-        losses = run_together(cases.sparkSession, {tried: partial(_validate, cells.frame, tried) for tried in candidates})
+        trials = {tried: partial(_validate, cells.frame, tried) for tried in candidates}
+        losses = run_together(cases.sparkSession, trials)
         chosen = min(candidates, key=losses.get)
     return LeaveModel(cuts, _fit(cells.frame, chosen), base_rate, chosen, losses)
 
 
+def _cut_points(training: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Exact quantiles, since those of a sketch would make the model depend on the order of the rows."""
+    values = filled(training.unpivot([], list(features), "feature", "value"), "value")
+    histogram = values.groupBy("feature", "value").count()
+    found = dict(quantile_cuts(histogram, ["feature"], "value", "count", bins).collect())
+    return {name: sorted(set(found.get(name, ()))) for name in features}
+
+
 def _bins(cuts: Mapping[str, Sequence[float]]) -> list[Column]:
     """Each feature as the number of cut points below it. A missing value gets a bin of its own, -1."""
     binned = []
     for name, points in cuts.items():
-        ladder = "".join(f" WHEN {quoted(name)} <= double('{point}') THEN {place}" for place, point in enumerate(points))
-        binned.append(F.expr(f"CASE WHEN {quoted(name)} IS NULL THEN -1{ladder} ELSE {len(points)} END").alias(name))
+        value = F.col(name)
+        ladder = F.when(value.isNull(), -1)
+        for place, point in enumerate(points):
+            ladder = ladder.when(value <= point, place)
+        binned.append(ladder.otherwise(len(points)).alias(name))
     return binned
 
 

@@ -11,6 +11,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -63,7 +64,7 @@ def _solve_directly(rows: DataFrame, measures: Sequence[str], keys: Sequence[str
     """Spark sums the normal equations in one pass; only that small matrix is solved locally."""
     products = _cross_products(rows, measures, keys).toArrow()
     terms = sorted({_TARGET, *measures, *products["one"].unique().to_pylist()})
-    one, other = (np.searchsorted(np.array(terms, dtype=object), products[side].to_numpy()) for side in ("one", "other"))
+    one, other = (pc.index_in(products[side], pa.array(terms)).to_numpy() for side in ("one", "other"))
     gram = np.zeros((len(terms), len(terms)))
     gram[one, other] = gram[other, one] = products["total"].to_numpy()
 

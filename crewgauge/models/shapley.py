@@ -85,7 +85,8 @@ def read_leaves(spark: SparkSession, booster: GBTClassificationModel) -> list[Le
             narrowed = Range(*limits, share * child.impurityStats[0] / node.impurityStats[0])
             yield from descend(tree, child, weight, ranges | {feature: narrowed})
 
-    return [leaf for tree, weight in enumerate(booster.treeWeights) for leaf in descend(tree, nodes[tree, 0], weight, {})]
+    trees = enumerate(booster.treeWeights)
+    return [leaf for tree, weight in trees for leaf in descend(tree, nodes[tree, 0], weight, {})]
 
 
 def _pattern_table(leaf: Leaf) -> np.ndarray:

@@ -115,5 +115,5 @@ def backtest(
         .agg(*(F.sum(name).alias(name) for name in ("cases", "leavers", "stayers", "wins")))
     )
     contests = F.sum("leavers").over(horizon) * F.sum("stayers").over(horizon)
-    rates = {"leave_rate": F.col("leavers") / F.col("cases"), "auc": F.try_divide(F.sum("wins").over(horizon), contests)}
-    return buckets.withColumns(rates).drop("stayers", "wins")
+    auc = F.try_divide(F.sum("wins").over(horizon), contests)
+    return buckets.withColumns({"leave_rate": F.col("leavers") / F.col("cases"), "auc": auc}).drop("stayers", "wins")

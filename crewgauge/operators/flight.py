@@ -47,9 +47,8 @@ def watchlist(rows: DataFrame, size: int = 10, by: str = UNIT, rules: FlightRule
     Spark applies the rank limit inside every task before the shuffle, so a huge unit sends only its
     front-runners to the task that ranks it.
     """
-    key_talent = F.greatest(*(as_double(flag) for flag, _ in rules.flag_terms)) > 0
     people = (
-        with_flight_risk(filled(rows, EMPLOYEE).where(key_talent), rules)
+        with_flight_risk(filled(rows, EMPLOYEE).where(scores.is_key_talent(rules)), rules)
         .groupBy(by, EMPLOYEE)
         .agg(F.max(FLIGHT_SCORE).alias(FLIGHT_SCORE))
     )

@@ -127,6 +127,20 @@ def compare_weightings(signals: DataFrame, scenarios: Mapping[str, HealthRules])
     return signals.withColumns(ranks)
 
 
+def index_breakdown(signals: DataFrame, rules: HealthRules = STANDARD.health) -> DataFrame:
+    """Each unit's index taken apart: per signal, the points that it earns and those it falls short of 100."""
+    parts = [
+        F.struct(
+            F.lit(name).alias("signal"),
+            F.col(signal.column).alias("observed"),
+            (signal.points() * float(rules.weights[name])).alias("points_earned"),
+            ((100 - signal.points()) * float(rules.weights[name])).alias("points_missed"),
+        )
+        for name, signal in SIGNALS.items()
+    ]
+    return signals.select(rules.business_unit_col, F.inline(F.array(*parts)))
+
+
 def monthly_health(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The index per unit and month, from that cell's own rows and that month's diversity forecast."""
     unit, diversity = rules.health.business_unit_col, rules.diversity.trend

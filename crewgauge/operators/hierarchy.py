@@ -52,7 +52,7 @@ def roll_up(lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     totals = [_PEOPLE, *measures]
     lines = materialize(lines.select(EMPLOYEE, MANAGER, F.lit(1).alias(_PEOPLE), *measures)).frame
     teams = lines.groupBy(MANAGER).agg(*(F.sum(name).alias(name) for name in totals))
-    own_lines = lines.select(F.col(EMPLOYEE).alias(MANAGER), F.col(MANAGER).alias("boss"), F.struct(*totals).alias("own"))
+    own_lines = lines.select(EMPLOYEE, MANAGER, F.struct(*totals)).toDF(MANAGER, "boss", "own")
     start = {"above": F.col("boss"), "depth": F.lit(1), "leader": F.col(MANAGER), "to_leader": F.lit(0)}
     managers = materialize(teams.join(own_lines, MANAGER, "left").withColumns(start))
 
@@ -119,7 +119,8 @@ def _around_circles(members: DataFrame, in_trees: DataFrame, totals: Sequence[st
     circle = Window.partitionBy("leader")
     nearer_the_leader = circle.orderBy("to_leader").rowsBetween(Window.unboundedPreceding, -1)
     # Those nearer to the leader have to go all the way round to arrive at this member.
-    furthest = F.greatest(F.max("reach").over(circle), F.max("reach").over(nearer_the_leader) + F.count("*").over(circle))
+    the_long_way = F.max("reach").over(nearer_the_leader) + F.count("*").over(circle)
+    furthest = F.greatest(F.max("reach").over(circle), the_long_way)
     sums = [F.sum(F.col(name) + F.coalesce(f"branches.{name}", F.lit(0))).over(circle) for name in totals]
     return hung.select(
         MANAGER,

@@ -17,7 +17,7 @@ from crewgauge.functions.names import find_field, quoted
 from crewgauge.functions.numeric import add_up, as_double, number_sql, stable_sum
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
-from crewgauge.operators.ranks import holds_position, with_positions
+from crewgauge.operators.ranks import quantile_cuts
 from crewgauge.operators.snapshots import filled, identified
 from crewgauge.schema import DATE, EMPLOYEE, MONTH, Kind
 
@@ -137,11 +137,7 @@ def population_drift(rows: DataFrame, features: Sequence[str], baseline_before:
     counts = values.unpivot(MONTH, list(features), "feature", "value").groupBy("feature", MONTH, "value").count()
     counts = materialize(counts).frame
 
-    baseline = with_positions(filled(counts, "value").where(F.isnull(MONTH)), ["feature"], "value", "count")
-    positions = [F.expr(f"(total * {cut} + {bins - 1}) DIV {bins}") for cut in range(1, bins)]
-    cut_points = [F.max(F.when(holds_position(position, "count"), F.col("value"))) for position in positions]
-    cuts = baseline.groupBy("feature").agg(F.array(*cut_points).alias("cuts"))
-
+    cuts = quantile_cuts(filled(counts, "value").where(F.isnull(MONTH)), ["feature"], "value", "count", bins)
     cuts_below = add_up(F.when(F.col("cuts")[cut] < F.col("value"), 1).otherwise(0) for cut in range(bins - 1))
     binned = attach(counts, cuts, ["feature"]).withColumn("bin", F.when(F.isnull("value"), bins).otherwise(cuts_below))
     sizes = [F.sum(F.when(F.col("bin") == number, F.col("count"))) for number in range(bins + 1)]

@@ -36,13 +36,18 @@ def with_positions(histogram: DataFrame, keys: Sequence[str], value: str, weight
     return placed.drop("_range", "_offset")
 
 
-def holds_position(position: Column, weight: str) -> Column:
-    """Whether a row of ``with_positions`` covers the position, counted from 1 in ascending order."""
-    return (F.col("below") < position) & (position <= F.col("below") + F.col(weight))
-
-
 def exact_median(value: str, weight: str) -> Column:
     """An aggregate over ``with_positions``: the middle value, or the mean of the middle two."""
-    middles = (F.expr("(total + 1) DIV 2"), F.expr("total DIV 2 + 1"))
-    lower, upper = (F.max(F.when(holds_position(middle, weight), F.col(value))) for middle in middles)
-    return (lower + upper) / 2
+    return (_value_at("(total + 1) DIV 2", value, weight) + _value_at("total DIV 2 + 1", value, weight)) / 2
+
+
+def quantile_cuts(histogram: DataFrame, keys: Sequence[str], value: str, weight: str, bins: int) -> DataFrame:
+    """Per group, the array ``cuts``: the smallest values with at least 1, 2, ... ``bins``-ths at or below them."""
+    points = [_value_at(f"(total * {cut} + {bins - 1}) DIV {bins}", value, weight) for cut in range(1, bins)]
+    return with_positions(histogram, keys, value, weight).groupBy(*keys).agg(F.array(*points).alias("cuts"))
+
+
+def _value_at(position: str, value: str, weight: str) -> Column:
+    """The value at a position counted from 1, which is given as SQL in terms of ``total``."""
+    covered = F.expr(position).between(F.col("below") + 1, F.col("below") + F.col(weight))
+    return F.max(F.when(covered, F.col(value)))

@@ -24,12 +24,17 @@ ATTRITION_RISK_SQL = f"""{WITH_CURATED}
     FROM scored
 """
 
+CUSTOM_WEIGHTS = {
+    "tenure_months": 0.2,
+    "absence_days_90d": 3,
+    "manager_changes_12m": 12,
+    "engagement_score": -0.3,
+    "hiring_velocity_score": 0.5,
+}
+
 SCENARIOS = {
     "shipped": STANDARD.attrition,
-    "custom": AttritionRules(
-        features=("tenure_months", "absence_days_90d", "manager_changes_12m", "engagement_score", "hiring_velocity_score"),
-        weights=(0.2, 3, 12, -0.3, 0.5),
-    ),
+    "custom": AttritionRules(features=tuple(CUSTOM_WEIGHTS), weights=tuple(CUSTOM_WEIGHTS.values())),
     "unweighted": AttritionRules(features=("absence_days_90d", "manager_changes_12m", "tenure_months")),
 }
 

@@ -76,7 +76,8 @@ KEY_TALENT_WATCHLIST_SQL = f"""{WITH_CURATED}, people AS (
         GROUP BY ALL
     )
     SELECT business_unit,
-           row_number() OVER (PARTITION BY business_unit ORDER BY flight_risk_score DESC, employee_id)::INT AS watch_rank,
+           row_number() OVER (PARTITION BY business_unit ORDER BY flight_risk_score DESC, employee_id)::INT
+               AS watch_rank,
            employee_id, flight_risk_score, {banded("flight_risk_score", 70, 40)} AS flight_risk_band
     FROM people QUALIFY watch_rank <= 10
 """

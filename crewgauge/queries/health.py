@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewgauge.operators import health
-from crewgauge.queries.sql import STANDARD_HEALTH_INDEX, WITH_CURATED, health_index
+from crewgauge.queries.sql import HEALTH_TERMS, STANDARD_HEALTH_INDEX, WITH_CURATED, health_index
 from crewgauge.rules import STANDARD, HealthRules, Rules
 from crewgauge.schema import UNIT
 from crewgauge.sources.extracts import read_workforce
@@ -83,6 +83,26 @@ HEALTH_CUSTOM_WEIGHTS_SQL = f"""{WITH_CURATED}
 """
 
 
+def health_score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the eight signals adds to a unit's index, and where the unit has most to gain."""
+    return health.index_breakdown(health.unit_signals(read_workforce(spark, folder)))
+
+
+HEALTH_SCORE_BREAKDOWN_SQL = f"""{WITH_CURATED}
+    SELECT business_unit, signal, observed, weight * term AS points_earned, weight * (100 - term) AS points_missed
+    FROM (
+        SELECT business_unit,
+               unnest(['attrition', 'hiring_velocity', 'engagement', 'diversity', 'absenteeism', 'mobility',
+                       'flight_risk', 'comp_anomaly']) AS signal,
+               unnest([avg_attrition_risk, avg_hiring_velocity, avg_engagement, dei_ratio, avg_absenteeism,
+                       avg_mobility_conf, avg_flight_risk, avg_comp_anomaly]) AS observed,
+               unnest([0.25, 0.15, 0.15, 0.15, 0.1, 0.1, 0.05, 0.05]) AS weight,
+               unnest([{", ".join(HEALTH_TERMS)}]) AS term
+        FROM signals
+    )
+"""
+
+
 def health_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The index for each unit and month, beside that of the unit's month before."""
     return health.monthly_health(read_workforce(spark, folder))

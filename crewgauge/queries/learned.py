@@ -46,7 +46,8 @@ def attrition_model_explanations(
 
 def expected_pay_model(spark: SparkSession, folder: str) -> DataFrame:
     """The latest month's pay against what band, job family, site, tenure and rating lead one to expect."""
-    rows = in_latest_month(read_workforce(spark, folder)).select(*SNAPSHOT_KEY, *LABELS, *MEASURES, "compensation_amount")
+    latest = in_latest_month(read_workforce(spark, folder))
+    rows = latest.select(*SNAPSHOT_KEY, *LABELS, *MEASURES, "compensation_amount")
     return with_expected_pay(rows).select(*SNAPSHOT_KEY, "pay_band", "compensation_amount", "expected_pay", "pay_ratio")
 
 

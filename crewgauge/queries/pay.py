@@ -22,7 +22,8 @@ def compensation_anomaly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMPENSATION_ANOMALY_SQL = f"""{WITH_CURATED}
-    SELECT employee_id, pay_band, compensation_amount, band_avg_comp, band_std_comp, z_score, anomaly_score, anomaly_flag
+    SELECT employee_id, pay_band, compensation_amount, band_avg_comp, band_std_comp, z_score,
+           anomaly_score, anomaly_flag
     FROM scored
 """
 

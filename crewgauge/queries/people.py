@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewgauge.operators import movement, people
+from crewgauge.operators import movement, people, retention
 from crewgauge.operators.equity import representation
 from crewgauge.queries.sql import IDENTIFIED, IN_LATEST_MONTH, MONTH, WITH_CURATED
-from crewgauge.sources.extracts import EMPLOYEES, read_extract, read_workforce
+from crewgauge.sources.extracts import EMPLOYEES, SEPARATIONS, read_extract, read_workforce
 
 
 def current_employee_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,8 @@ CURRENT_EMPLOYEE_SCORECARD_SQL = f"""{WITH_CURATED}, last_day AS (
         QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY employee_id)
     )
     SELECT *, {IN_LATEST_MONTH} AS is_current,
-           if(risk_60_days >= 75, 1, 0) + if(flight_risk_score >= 70, 1, 0) + if(anomaly_score >= 2.5, 1, 0) AS high_alerts
+           if(risk_60_days >= 75, 1, 0) + if(flight_risk_score >= 70, 1, 0) + if(anomaly_score >= 2.5, 1, 0)
+               AS high_alerts
     FROM last_day
 """
 
@@ -45,7 +46,8 @@ REPRESENTATION_TREND_SQL = f"""
     ), described AS (
         SELECT {MONTH} AS snapshot_month, headcount, unnest(['gender', 'ethnicity']) AS attribute,
                unnest([gender, ethnicity]) AS stated
-        FROM employee_curated AS e ASOF LEFT JOIN versions ON versions.employee_id = e.employee_id AND snapshot_date >= since
+        FROM employee_curated AS e
+        ASOF LEFT JOIN versions ON versions.employee_id = e.employee_id AND snapshot_date >= since
         WHERE snapshot_date IS NOT NULL
     ), counted AS (
         SELECT snapshot_month, attribute, coalesce(nullif(lower(trim(stated, ' ')), ''), 'unknown') AS category,
@@ -58,7 +60,8 @@ REPRESENTATION_TREND_SQL = f"""
 """
 
 _PERSON_MONTHS = f"""
-    SELECT employee_id, {MONTH} AS month, min(business_unit) AS unit FROM employee_curated WHERE {IDENTIFIED} GROUP BY ALL
+    SELECT employee_id, {MONTH} AS month, min(business_unit) AS unit
+    FROM employee_curated WHERE {IDENTIFIED} GROUP BY ALL
 """
 
 
@@ -111,3 +114,50 @@ UNIT_HEADCOUNT_PROJECTION_SQL = f"""
     )
     SELECT * FROM projection
 """
+
+_LEAVES_NEXT_MONTH = """
+    SELECT 1 FROM separations AS s
+    WHERE s.employee_id = seen.employee_id AND date_trunc('month', separation_date) = snapshot_month + INTERVAL 1 MONTH
+"""
+
+
+def unit_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's real exits month by month, with resignations, losses of key talent and the yearly rate."""
+    return retention.turnover(read_workforce(spark, folder), read_extract(spark, folder, SEPARATIONS))
+
+
+UNIT_TURNOVER_SQL = f"""
+    WITH seen AS (
+        SELECT employee_id, {MONTH} AS snapshot_month, min(business_unit) AS business_unit,
+               bool_or(top_performer_flag > 0 OR critical_role_flag > 0 OR leadership_pipeline_flag > 0) AS talent
+        FROM employee_curated WHERE {IDENTIFIED} GROUP BY ALL
+    ), outcomes AS (
+        SELECT *, EXISTS ({_LEAVES_NEXT_MONTH}) AS gone,
+               EXISTS ({_LEAVES_NEXT_MONTH} AND lower(trim(reason)) = 'resignation') AS resigned
+        FROM seen
+    ), cells AS (
+        SELECT business_unit, snapshot_month, count(*) AS people, count(*) FILTER (gone) AS exits,
+               count(*) FILTER (resigned) AS resignations, count(*) FILTER (resigned AND talent) AS regretted_exits
+        FROM outcomes GROUP BY ALL
+    )
+    SELECT *, 12 * sum(exits) OVER last_year / sum(people) OVER last_year AS annual_turnover FROM cells
+    WINDOW last_year AS (PARTITION BY business_unit ORDER BY snapshot_month RANGE INTERVAL 11 MONTH PRECEDING)
+"""
+
+
+def tenure_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """For each job family, the share of hires that is still there after each month of tenure."""
+    return retention.survival(read_workforce(spark, folder), read_extract(spark, folder, SEPARATIONS))
+
+
+TENURE_SURVIVAL_SQL = f"""
+    WITH seen AS (
+        SELECT employee_id, {MONTH} AS snapshot_month, min(job_family) AS job_family, min(tenure_months) AS tenure
+        FROM employee_curated WHERE {IDENTIFIED} AND tenure_months >= 0 GROUP BY ALL
+    ), steps AS (
+        SELECT job_family, tenure::BIGINT AS tenure_months, count(*) AS at_risk, count(*) FILTER (gone) AS exits,
+               exits / at_risk AS hazard
+        FROM (SELECT *, EXISTS ({_LEAVES_NEXT_MONTH}) AS gone FROM seen) GROUP BY job_family, tenure
+    )
+    SELECT *, product(1 - hazard) OVER (PARTITION BY job_family ORDER BY tenure_months) AS retained FROM steps
+"""

@@ -25,7 +25,7 @@ from crewgauge.queries.sql import (
     WITH_CURATED,
     with_analytics,
 )
-from crewgauge.schema import DATE, SNAPSHOT_KEY
+from crewgauge.schema import MONTH, SNAPSHOT_KEY
 from crewgauge.sinks.audit import run_metrics
 from crewgauge.sources.extracts import CHANGES, CURATED, WORKFORCE_FACT, register_extracts
 from crewgauge.sources.star import STAR_TABLES, Star, star_join_sql
@@ -34,7 +34,8 @@ from crewgauge.workspace import Workspace
 
 def curated_config(workspace: Workspace, **overrides: Any) -> JobConfig:
     """The curated profile, reading the registered extract and writing into the workspace."""
-    return load_profile("curated", **{"source": {"table": CURATED}, "outputs": {"schema": workspace.schema}} | overrides)
+    places = {"source": {"table": CURATED}, "outputs": {"schema": workspace.schema}}
+    return load_profile("curated", **(places | overrides))
 
 
 def curated_daily_run(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
@@ -88,7 +89,8 @@ def star_join_run(spark: SparkSession, folder: str) -> DataFrame:
 STAR_JOIN_RUN_SQL = f"""{with_analytics(f"({STAR_SNAPSHOT_SQL})")}
     SELECT unnest(['attrition', 'flight_risk', 'internal_mobility', 'comp_anomaly']) AS output_name,
            count(*) AS row_count,
-           unnest([sum(risk_60_days), sum(flight_risk_score), sum(mobility_confidence), sum(anomaly_score)]) AS score_sum
+           unnest([sum(risk_60_days), sum(flight_risk_score), sum(mobility_confidence), sum(anomaly_score)])
+               AS score_sum
     FROM scored
     UNION ALL
     SELECT unnest(['demand_forecast', 'dei_forecast']), count(*),
@@ -139,10 +141,9 @@ def merge_mode_run(spark: SparkSession, folder: str) -> DataFrame:
     register_extracts(spark, folder, CURATED, CHANGES)
     workspace = Workspace.create(spark, "merge")
     outputs = {name: workspace.table(name) for name in MERGEABLE_OUTPUTS}
-    run_job(spark, curated_config(workspace, outputs=outputs, carry=[DATE]))
-    nightly = curated_config(
-        workspace, source={"table": CHANGES}, outputs=outputs, write_mode="merge", merge_keys=SNAPSHOT_KEY
-    )
+    storage = {"outputs": outputs, "merge_keys": SNAPSHOT_KEY, "partition_by": [MONTH]}
+    run_job(spark, curated_config(workspace, **storage))
+    nightly = curated_config(workspace, source={"table": CHANGES}, write_mode="merge", **storage)
     run_job(spark, nightly, prepare=newest_per_key)
     return spark.table(outputs["attrition"]).select(*SNAPSHOT_KEY, RISK, RISK_BUCKET)
 

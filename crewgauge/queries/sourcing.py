@@ -11,10 +11,10 @@ from crewgauge.operators.conform import conform
 from crewgauge.operators.quality import stacked
 from crewgauge.operators.snapshots import recent_history
 from crewgauge.plans.staging import load_upload, stage_star
-from crewgauge.queries.sql import MONTH, RAW_WORKFORCE, number
+from crewgauge.queries.sql import IDENTIFIED, MONTH, RAW_WORKFORCE, number
 from crewgauge.schema import DATE, RAW_ATTRIBUTE_NAMES, SNAPSHOT_KEY
 from crewgauge.sources.extracts import UPLOAD_LINES, WORKFORCE_FACT, read_extract
-from crewgauge.sources.star import Star, audit_star_join, join_star, join_star_as_of
+from crewgauge.sources.star import Star, audit_star_join, join_star, join_star_as_of, reconcile_payroll
 from crewgauge.workspace import Workspace
 
 # A fixed default, so that a report on a folder of extracts does not change with the day it is run.
@@ -99,6 +99,28 @@ STAR_JOIN_AUDIT_SQL = f"""
 """
 
 
+def payroll_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the people whom payroll or the workforce fact lacks, and where their pay or band differs."""
+    return reconcile_payroll(Star.from_extracts(spark, folder))
+
+
+PAYROLL_RECONCILIATION_SQL = f"""
+    WITH fact AS (
+        SELECT employee_id, snapshot_date, true AS employed, max({number("wage")}) AS stated, min(gs) AS band
+        FROM fact_workforce_snapshot WHERE {IDENTIFIED} GROUP BY ALL
+    ), payroll AS (
+        SELECT employee_id, snapshot_date, true AS listed, max(base_pay_amount)::DOUBLE AS paid,
+               min(supervisory_current_position_pay_grade) AS grade
+        FROM fact_compensation_snapshot WHERE {IDENTIFIED} GROUP BY ALL
+    )
+    SELECT {MONTH} AS snapshot_month, count(*) FILTER (employed AND listed) AS in_both,
+           count(*) - count(listed) AS not_on_payroll, count(*) - count(employed) AS only_on_payroll,
+           count(*) FILTER (abs(paid - stated) > 0.01e0 * abs(paid)) AS pay_differs,
+           count(*) FILTER (band <> grade) AS band_differs, sum(paid - stated) AS net_pay_gap
+    FROM fact FULL JOIN payroll USING (employee_id, snapshot_date) GROUP BY ALL
+"""
+
+
 def stage_gold_tables(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Stage the star's four tables, and report each one's rows and dates as stored."""
     star = Star.from_extracts(spark, folder)
@@ -106,7 +128,7 @@ def stage_gold_tables(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
 
     def summary(source: DataFrame, staged: DataFrame) -> DataFrame:
         date = F.col(DATE) if DATE in staged.columns else F.lit(None).cast("date")
-        kept = staged.agg(F.count("*").alias("staged_rows"), F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+        kept = staged.agg(F.count("*"), F.min(date), F.max(date)).toDF("staged_rows", "first_date", "last_date")
         return kept.select(source.select(F.count("*")).scalar().alias("source_rows"), "*")
 
     summaries = {name: summary(source, spark.table(tables[name])) for name, source in zip(tables, star)}

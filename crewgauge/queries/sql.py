@@ -14,7 +14,8 @@ def rounded(value: str, places: int) -> str:
 
 def number(text: str) -> str:
     """The text as a decimal number, else null."""
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN trim({text})::DOUBLE END"
+    decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    return f"CASE WHEN regexp_full_match({text}, '{decimal}') THEN trim({text})::DOUBLE END"
 
 
 def banded(score: str, high: float, medium: float) -> str:
@@ -84,19 +85,21 @@ CORRECTED_WORKFORCE = f"""
 """
 
 
+# The eight terms of the health index, over the columns of ``signals``.
+HEALTH_TERMS = (
+    "100 - coalesce(avg_attrition_risk, 50)",
+    "least(100, coalesce(avg_hiring_velocity, 50))",
+    "least(100, coalesce(avg_engagement, 50))",
+    "least(100, 100 * coalesce(dei_ratio, 0.5))",
+    "100 - least(100, 10 * coalesce(avg_absenteeism, 10))",
+    "least(100, 100 * coalesce(avg_mobility_conf, 0.5))",
+    "100 - least(100, coalesce(avg_flight_risk, 40))",
+    "100 - least(100, 20 * coalesce(avg_comp_anomaly, 1))",
+)
+
+
 def health_index(*weights: float) -> str:
-    """The index over the columns of ``signals``, with the eight weights in their usual order."""
-    terms = (
-        "100 - coalesce(avg_attrition_risk, 50)",
-        "least(100, coalesce(avg_hiring_velocity, 50))",
-        "least(100, coalesce(avg_engagement, 50))",
-        "least(100, 100 * coalesce(dei_ratio, 0.5))",
-        "100 - least(100, 10 * coalesce(avg_absenteeism, 10))",
-        "least(100, 100 * coalesce(avg_mobility_conf, 0.5))",
-        "100 - least(100, coalesce(avg_flight_risk, 40))",
-        "100 - least(100, 20 * coalesce(avg_comp_anomaly, 1))",
-    )
-    return rounded(" + ".join(f"{weight}e0 * ({term})" for weight, term in zip(weights, terms, strict=True)), 2)
+    return rounded(" + ".join(f"{weight}e0 * ({term})" for weight, term in zip(weights, HEALTH_TERMS, strict=True)), 2)
 
 
 STANDARD_HEALTH_INDEX = health_index(0.25, 0.15, 0.15, 0.15, 0.1, 0.1, 0.05, 0.05)

@@ -37,7 +37,8 @@ def write_modes(spark: SparkSession, folder: str) -> DataFrame:
             outcome = "refused"
         stored = spark.table(table)
         report.append((step, mode, outcome, stored.count(), len(stored.columns)))
-    return literal_rows(spark, report, "step int, write_mode string, outcome string, row_count bigint, column_count int")
+    columns = "step int, write_mode string, outcome string, row_count bigint, column_count int"
+    return literal_rows(spark, report, columns)
 
 
 WRITE_MODES_SQL = """

@@ -27,7 +27,8 @@ def _caught_up(
 ) -> DataFrame:
     workspace = workspace or Workspace.create(spark, "stream")
     table = workspace.table(name)
-    catch_up(job(read_feed(spark, extract_pattern(folder, CHANGES)), table=table), workspace.path(f"checkpoints/{name}"))
+    feed = read_feed(spark, extract_pattern(folder, CHANGES))
+    catch_up(job(feed, table=table), workspace.path(f"checkpoints/{name}"))
     spark.catalog.refreshTable(table)
     return spark.table(table).drop(BATCH)
 
@@ -38,7 +39,8 @@ def stream_risk_scores(spark: SparkSession, folder: str, workspace: Workspace |
 
 
 STREAM_RISK_SCORES_SQL = f"""{_WITH_CHANGES}
-    SELECT change_id, employee_id, snapshot_date, risk_60_days, attrition_risk_bucket, flight_risk_score, flight_risk_band
+    SELECT change_id, employee_id, snapshot_date, risk_60_days, attrition_risk_bucket,
+           flight_risk_score, flight_risk_band
     FROM scored
 """
 
@@ -65,7 +67,8 @@ def stream_current_state(spark: SparkSession, folder: str, workspace: Workspace
 
 
 STREAM_CURRENT_STATE_SQL = f"""{_WITH_CHANGES}
-    SELECT employee_id, change_id, snapshot_date, business_unit, scored."current_role", flight_risk_score, flight_risk_band
+    SELECT employee_id, change_id, snapshot_date, business_unit, scored."current_role",
+           flight_risk_score, flight_risk_band
     FROM scored WHERE {IDENTIFIED}
     QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY snapshot_date DESC, change_id DESC) = 1
 """

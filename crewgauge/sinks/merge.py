@@ -102,7 +102,8 @@ def _newer_than_stored(updates: Stored, stored: DataFrame, keys: Sequence[str],
     """Compares the key and sequence columns alone. Whole rows are touched only if some update is stale."""
     key_columns, position = [*map(quoted, keys)], F.struct(*map(quoted, sequence))
     reached = filled(stored, *sequence).groupBy(*key_columns).agg(F.max(position).alias("_reached"))
-    stale = materialize(updates.frame.join(reached, list(keys)).where(position <= F.col("_reached")).select(*key_columns))
+    outrun = updates.frame.join(reached, list(keys)).where(position <= F.col("_reached"))
+    stale = materialize(outrun.select(*key_columns))
     return materialize(attach(updates.frame, stale, keys, "left_anti")) if stale.rows else updates
 
 
@@ -119,7 +120,9 @@ def _publish(spark: SparkSession, staging: str, table: str, mode: str) -> None:
     # insertInto ignores the writer option of this name and would wipe the untouched partitions. The
     # setting goes on a session of its own, so that other threads' writes are not affected by it.
     session = spark.newSession()
-    session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    settings = spark.conf.getAll | {"spark.sql.sources.partitionOverwriteMode": mode}
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     target = _full_name(spark, table)
     in_table_order(session.table(staging), target).write.insertInto(target, overwrite=True)
     spark.catalog.refreshTable(table)

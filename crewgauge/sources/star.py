@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewgauge.functions.dates import snapshot_month
-from crewgauge.functions.numeric import as_double, number_sql
+from crewgauge.functions.numeric import as_double, number_sql, stable_sum
 from crewgauge.operators.conform import conform
 from crewgauge.operators.joins import as_of_join, attach
 from crewgauge.operators.snapshots import identified
@@ -88,8 +88,7 @@ def join_star_as_of(star: Star) -> DataFrame:
     Among rivals for one key, the highest pay, the lowest manager and the first label win.
     """
     facts = conform(star.workforce, RAW_ATTRIBUTE_NAMES, WORKFORCE_COLUMNS | {JOB_CODE: Kind.KEY})
-    payslips = identified(star.pay).groupBy(*SNAPSHOT_KEY)
-    pay = payslips.agg(F.max(as_double(_BASE_PAY)).alias("amount"), F.min(_PAY_GRADE).alias("grade"))
+    pay = _daily_pay(star.pay, _BASE_PAY, _PAY_GRADE)
     person = daily_versions(star.employees, ["manager_id", "gender"])
     families = star.jobs.groupBy(F.col("id").alias(JOB_CODE)).agg(F.min("job_family").alias("_family"))
 
@@ -135,3 +134,32 @@ def audit_star_join(star: Star) -> DataFrame:
             for side in ("pay", "employee", "job")
         ),
     )
+
+
+def reconcile_payroll(star: Star, tolerance: float = 0.01) -> DataFrame:
+    """Per month, where payroll and the workforce fact disagree. The star join silently prefers payroll.
+
+    Counts are of employee-dates. Pay differs when the fact is off by more than ``tolerance`` of
+    payroll's amount; ``net_pay_gap`` is payroll less the fact, wherever both have an amount.
+    """
+    sides = {
+        "fact": _daily_pay(conform(star.workforce, RAW_ATTRIBUTE_NAMES), "compensation_amount", "pay_band"),
+        "payroll": _daily_pay(star.pay, _BASE_PAY, _PAY_GRADE),
+    }
+    stated = F.struct("amount", "grade")
+    fact, payroll = (side.select(*SNAPSHOT_KEY, stated.alias(name)) for name, side in sides.items())
+    gap = F.col("payroll.amount") - F.col("fact.amount")
+    months = fact.join(payroll, list(SNAPSHOT_KEY), "full").groupBy(snapshot_month())
+    return months.agg(
+        F.count_if(F.isnotnull("fact") & F.isnotnull("payroll")).alias("in_both"),
+        F.count_if(F.isnull("payroll")).alias("not_on_payroll"),
+        F.count_if(F.isnull("fact")).alias("only_on_payroll"),
+        F.count_if(F.abs(gap) > F.abs("payroll.amount") * tolerance).alias("pay_differs"),
+        F.count_if(F.col("payroll.grade") != F.col("fact.grade")).alias("band_differs"),
+        stable_sum(gap).alias("net_pay_gap"),
+    )
+
+
+def _daily_pay(rows: DataFrame, amount: str, grade: str) -> DataFrame:
+    rivals = identified(rows).groupBy(*SNAPSHOT_KEY)
+    return rivals.agg(F.max(as_double(amount)).alias("amount"), F.min(grade).alias("grade"))

@@ -42,8 +42,8 @@ def flag_pay(feed: DataFrame, history: DataFrame, table: str, rules: PayRules =
     The norms are frozen in ``<table>_norms`` at the first start, so a restart judges by the same ones.
     """
     band, amount, norms_table = rules.pay_band_col, rules.compensation_col, f"{table}_norms"
-    write_table(pay.band_statistics(history, rules).select(band, pay.BAND_MEAN, pay.BAND_DEVIATION), norms_table, "ignore")
-    norms = materialize(history.sparkSession.table(norms_table))
+    write_table(pay.band_statistics(history, rules), norms_table, "ignore")
+    norms = materialize(history.sparkSession.table(norms_table).select(band, pay.BAND_MEAN, pay.BAND_DEVIATION))
     amounts = feed.select(CHANGE, EMPLOYEE, band, as_double(amount).alias(amount))
     columns = [*amounts.columns, pay.BAND_MEAN, pay.BAND_DEVIATION, pay.ANOMALY_SCORE, pay.ANOMALY_FLAG]
 

@@ -55,7 +55,8 @@ FEED_MONTHS = [(2026, month) for month in (3, 4, 5, 7)]
 UNITS = ["Sales", "Sales", "sales", "Sales ", "", " ", "R&D / Labs: 50%", "Études, Sud", "a=b", "007", "Ｚ", "𝐀"]
 ROLES = ["Clerk", "clerk", "Clerk ", "", 'Desk "A", North', "Analyst", "Lead", "Chief", "note " * 400, "Ｚ", "𝐀"]
 BANDS = ["A", "A", "A", "B", "a", "A ", "", "FLAT", "UNPAID"]
-NOT_NUMBERS = ["", " ", "N/A", "Y", "true", "12%", "3,5", "NaN", "Infinity", "1d", "2f", "0x1p3", "\t4", "1e", "-", "١٢"]
+NOT_NUMBERS = ["", " ", "N/A", "Y", "true", "12%", "3,5", "1e", "-", "١٢"]
+NOT_NUMBERS += ["NaN", "Infinity", "1d", "2f", "0x1p3", "\t4"]
 OTHER_SPELLINGS = [" 12 ", "+2.5", ".5", "1.", "4.5E1", "-0"]
 BAD_LINES = ["", ",", '"open', "," * 21, "," * 22, '1,2026-01-31,a"b' + "," * 19, '1,2026-01-31,"a"b' + "," * 19]
 

@@ -47,11 +47,11 @@ def test_stored_tables_keep_the_sources_own_names(spark, configure):
 
 
 def test_use_cases_may_bring_logical_names_of_their_own(spark, configure):
-    dated = {"date_col": "event_date"}
+    forecasts = dict.fromkeys(("workforce_demand", "dei_forecast"), {"date_col": "event_date"})
     config = configure(
         source={"sql_query": "SELECT employee_id, snapshot_date AS taken, tenure_months AS service FROM people"},
         column_mappings={"event_date": "taken", "loyalty": "service"},
-        use_cases={"attrition": {"features": ["loyalty"], "weights": [0.1]}, "workforce_demand": dated, "dei_forecast": dated},
+        use_cases={"attrition": {"features": ["loyalty"], "weights": [0.1]}, **forecasts},
     )
     scratch_before = set(Path(shared_folder(spark)).glob("crewgauge_scratch_*"))
     run_job(spark, config)

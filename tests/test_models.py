@@ -88,7 +88,7 @@ def test_later_exits_do_not_affect_a_probability(spark, awkward_folder):
     def probabilities(separations):
         cases = attrition_cases(rows, separations)
         model = train_leave_model(cases, day("2025-09-30"), candidates=[Settings(2, 3, 0.5)])
-        return [row[2] for row in sorted_rows(model.predict(cases), "employee_id", "snapshot_date", "leave_probability")]
+        return [row.leave_probability for row in model.predict(cases).orderBy("employee_id", "snapshot_date").collect()]
 
     assert probabilities(exits) == pytest.approx(probabilities(exits.where(F.col("separation_date") < HOLDOUT)))
 
@@ -169,7 +169,8 @@ def test_a_recent_move_is_expected_to_be_undone_but_never_into_an_unknown_role(s
     moves += [(3, "2026-01-31", "C", "b "), (3, "2026-02-28", "b ", "C")]
     moves += [(4, "2026-01-31", "New", "A"), (4, "2026-02-28", "A", "New")]
     columns = "employee_id int, move_date date, from_role string, to_role string"
-    predicted = predict_moves(frame(spark, columns, *((who, day(when), *roles) for who, when, *roles in moves)), HOLDOUT)
+    dated = frame(spark, columns, *((who, day(when), *roles) for who, when, *roles in moves))
+    predicted = predict_moves(dated, HOLDOUT)
     assert [row[4:] for row in sorted_rows(predicted)] == [
         ("A", "B", None),
         ("C", "A", "B"),

@@ -27,7 +27,9 @@ def skewed(spark):
     return spark.range(90_000, numPartitions=12).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
-@pytest.mark.parametrize(("name", "columns"), [("attrition_risk", 9), ("flight_risk", 5), ("mobility_recommendation", 4)])
+@pytest.mark.parametrize(
+    ("name", "columns"), [("attrition_risk", 9), ("flight_risk", 5), ("mobility_recommendation", 4)]
+)
 def test_row_level_scores_are_one_pruned_scan(spark, sample_folder, name, columns):
     plan = plan_of(QUERIES[name](spark, sample_folder))
     assert not re.search("Exchange|Python", plan)
@@ -101,8 +103,9 @@ def test_an_as_of_join_takes_the_version_in_force(spark):
 
 def test_adaptive_execution_splits_a_hot_key_in_every_join_of_the_star(spark, awkward_folder, no_broadcasts):
     star = Star.from_extracts(spark, awkward_folder)
-    keys = spark.range(60_000, numPartitions=12).selectExpr("IF(id % 2 = 0, 0, id) AS employee_id", "md5(string(id)) AS gs")
-    facts = keys.selectExpr("*", "employee_id AS job_code").unionByName(star.workforce, allowMissingColumns=True)
+    keys = spark.range(60_000, numPartitions=12).selectExpr("id", "IF(id % 2 = 0, 0, id) AS employee_id")
+    facts = keys.selectExpr("employee_id", "employee_id AS job_code", "md5(string(id)) AS gs")
+    facts = facts.unionByName(star.workforce, allowMissingColumns=True)
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

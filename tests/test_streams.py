@@ -18,7 +18,11 @@ JOBS = [name for name in vars(streams) if name.startswith("stream_")]
 def crash_before_commit(patch):
     """Let the next batch do all its writes and then fail, so that the checkpoint does not record it."""
     register = DataStreamWriter.foreachBatch
-    patch.setattr(DataStreamWriter, "foreachBatch", lambda job, store: register(job, lambda *batch: fail(store(*batch))))
+
+    def register_with_crash(job, store):
+        return register(job, lambda *batch: fail(store(*batch)))
+
+    patch.setattr(DataStreamWriter, "foreachBatch", register_with_crash)
 
 
 @pytest.mark.parametrize("name", JOBS)
