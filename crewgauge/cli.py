@@ -10,6 +10,8 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
+
 from crewgauge.config import PROFILES, load_config, load_profile
 from crewgauge.errors import ConfigError, InputRejected, WriteRefused
 from crewgauge.operators.snapshots import HISTORY_DAYS, newest_per_key
@@ -41,9 +43,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("crewgauge").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ConfigError, InputRejected, WriteRefused, FileNotFoundError) as refusal:
+    except (ConfigError, InputRejected, WriteRefused, FileNotFoundError, AnalysisException) as refusal:
         print(f"crewgauge: {refusal}", file=sys.stderr)
         return 2
+    except SparkRuntimeException as error:
+        if error.getCondition() == "LOCATION_ALREADY_EXISTS":
+            error.add_note("Without a metastore, Spark forgets its tables between runs but keeps their folders.")
+        raise
     return 0
 
 

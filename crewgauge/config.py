@@ -133,8 +133,15 @@ def load_config(path: str | Path, **overrides: Any) -> JobConfig:
     """Read a configuration file. Keyword arguments replace its top-level settings."""
     path = Path(path)
     parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
-    require_one_of("The file type", path.suffix, tuple(parsers))
-    return JobConfig.from_mapping(parsers[path.suffix](path.read_text(encoding="utf-8")) | overrides)
+    if path.suffix not in parsers:
+        raise ConfigError(f"{path} is neither a TOML, JSON or YAML file nor a profile ({', '.join(PROFILES)}).")
+    try:
+        settings = parsers[path.suffix](path.read_text(encoding="utf-8"))
+    except ValueError as error:
+        raise ConfigError(f"{path} cannot be read: {error}") from error
+    if not isinstance(settings, dict):
+        raise ConfigError(f"{path} does not hold named settings.")
+    return JobConfig.from_mapping(settings | overrides)
 
 
 def load_profile(name: str, **overrides: Any) -> JobConfig:
@@ -149,7 +156,10 @@ def _parse_yaml(text: str) -> dict[str, Any]:
         import yaml
     except ImportError as error:
         raise ConfigError("Reading YAML needs the PyYAML package; TOML and JSON work without it.") from error
-    return yaml.safe_load(text) or {}
+    try:
+        return yaml.safe_load(text) or {}
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error
 
 
 def _source(section: Mapping[str, Any]) -> Source:

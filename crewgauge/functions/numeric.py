@@ -55,7 +55,8 @@ def stable_sum(value: Column, over: WindowSpec | None = None) -> Column:
     """A sum of doubles in which values of up to six decimals add up exactly, in any order.
 
     Whole millionths are summed apart from whatever remains. Five hundred posts of 0.1 thus make 50,
-    not 49.999..., which would round a forecast the other way.
+    not 49.999..., which would round a forecast the other way. Beyond a total of nine billion it is only
+    as exact as any sum of doubles.
     """
     millionths = F.rint(value * _MILLIONTHS)
     whole, rest = F.sum(millionths), F.sum(F.nanvl(value - millionths / _MILLIONTHS, F.lit(0.0)))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewgauge.functions import scores
 from crewgauge.operators.joins import attach
-from crewgauge.operators.lineage import materialize
+from crewgauge.operators.lineage import Stored, materialize
 from crewgauge.operators.scoring import NEXT_ROLE
 from crewgauge.operators.skew import timelines
 from crewgauge.operators.snapshots import filled
@@ -62,19 +65,47 @@ def observed_paths(moves: DataFrame) -> DataFrame:
 def reachable_roles(moves: DataFrame) -> DataFrame:
     """For each role, every other role that chains of moves lead to, the fewest moves, and the first step.
 
-    A breadth-first search from all roles at once. Each pass extends only the pairs that the pass before
-    found, and it ends when one finds nothing new. The cost follows the role graph, not the workforce.
+    Moves are reduced to distinct steps, so the search costs what the role graph does, not the workforce.
+    A graph within the broadcast limit goes to every executor, and Spark deals out the starting roles.
+    A larger one is searched by joins.
     """
+    steps = materialize(moves.select(FROM_ROLE, TO_ROLE).distinct())
+    return _search_in_tasks(steps.frame) if steps.fits_broadcast else _search_by_joins(steps)
+
+
+def _search_in_tasks(steps: DataFrame) -> DataFrame:
+    onward = defaultdict(list)
+    for origin, destination in sorted(steps.collect()):
+        onward[origin].append(destination)
+    context = steps.sparkSession.sparkContext
+    graph = context.broadcast(dict(onward))
+    names = [FROM_ROLE, TO_ROLE, "min_moves", "next_role"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (role for batch in batches for role in batch[0].to_pylist()):
+            # The queue begins in the order of the first steps and so meets the best of equal paths first.
+            queue = [(role, 1, role) for role in graph.value[start]]
+            seen = {start, *graph.value[start]}
+            for role, distance, first_step in queue:
+                further = [found for found in graph.value.get(role, ()) if found not in seen]
+                seen.update(further)
+                queue.extend((found, distance + 1, first_step) for found in further)
+            ends, distances, first_steps = zip(*queue)
+            yield pa.record_batch([[start] * len(ends), ends, pa.array(distances, pa.int32()), first_steps], names)
+
+    starts = steps.select(FROM_ROLE).distinct().repartition(context.defaultParallelism, FROM_ROLE)
+    return starts.mapInArrow(search, f"{FROM_ROLE} string, {TO_ROLE} string, min_moves int, next_role string")
+
+
+def _search_by_joins(steps: Stored) -> DataFrame:
+    """From all roles at once. Each pass extends only the pairs that the pass before it found."""
     pair = [FROM_ROLE, TO_ROLE]
-    steps = materialize(moves.select(F.col(FROM_ROLE).alias("_via"), TO_ROLE).distinct())
-    frontier = steps.frame.select(F.col("_via").alias(FROM_ROLE), TO_ROLE, F.col(TO_ROLE).alias("next_role"))
-    levels = []
-    while True:
-        levels.append(frontier.select(*pair, F.lit(len(levels) + 1).alias("min_moves"), "next_role"))
+    onward = steps.select(TO_ROLE, via=FROM_ROLE)
+    frontier, levels = steps.select(*pair, next_role=TO_ROLE), []
+    while frontier.rows or not levels:
+        levels.append(frontier.frame.select(*pair, F.lit(len(levels) + 1).alias("min_moves"), "next_role"))
         known = reduce(DataFrame.unionByName, levels)
-        further = attach(frontier.withColumnRenamed(TO_ROLE, "_via"), steps, ["_via"], "inner")
+        further = attach(frontier.frame.withColumnRenamed(TO_ROLE, "via"), onward, ["via"], "inner")
         candidates = further.where(F.col(FROM_ROLE) != F.col(TO_ROLE)).groupBy(*pair)
-        found = materialize(candidates.agg(F.min("next_role").alias("next_role")).join(known, pair, "left_anti"))
-        if not found.rows:
-            return known
-        frontier = found.frame
+        frontier = materialize(candidates.agg(F.min("next_role").alias("next_role")).join(known, pair, "left_anti"))
+    return known

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from crewgauge.queries.sql import IDENTIFIED, WITH_CORRECTED, WITH_CURATED, banded, rounded, with_analytics
-from crewgauge.sources.extracts import CHANGES, extract_pattern, read_workforce
+from crewgauge.sources.extracts import CHANGES, extract_path, read_workforce
 from crewgauge.streaming import scores, totals
 from crewgauge.streaming.batches import BATCH
 from crewgauge.streaming.feed import catch_up, read_feed
@@ -27,7 +27,7 @@ def _caught_up(
 ) -> DataFrame:
     workspace = workspace or Workspace.create(spark, "stream")
     table = workspace.table(name)
-    feed = read_feed(spark, extract_pattern(folder, CHANGES))
+    feed = read_feed(spark, extract_path(folder, CHANGES))
     catch_up(job(feed, table=table), workspace.path(f"checkpoints/{name}"))
     spark.catalog.refreshTable(table)
     return spark.table(table).drop(BATCH)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from crewgauge.config import JobConfig
 from crewgauge.sinks.tables import Layout, create_schemas, write_table
 
+log = logging.getLogger(__name__)
+
 FINISHED, FAILED = "finished", "failed"
 
 
@@ -25,7 +28,10 @@ def tracked_run(spark: SparkSession, config: JobConfig, run_id: str) -> Iterator
     try:
         yield row_counts
     except Exception as error:
-        _record(spark, config, run_id, started, row_counts, error)
+        try:
+            _record(spark, config, run_id, started, row_counts, error)
+        except Exception as audit_error:
+            log.error("The failed attempt could not be recorded in %s: %s", config.audit_table, audit_error)
         raise
     _record(spark, config, run_id, started, row_counts, None)
 

@@ -90,11 +90,11 @@ def read_settled(spark: SparkSession, table: str) -> DataFrame:
 
 def _partitions_touched(stored: DataFrame, updates: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Literal filters that prune the scan. There are no more values than the catalog lists partitions."""
-    touched = updates.select(*map(quoted, partitions)).distinct().collect()
-    for name in partitions:
-        values, column = {row[name] for row in touched}, F.col(quoted(name))
-        listed = column.isin(*(values - {None}))
-        stored = stored.where(listed | column.isNull() if values & {None, ""} else listed)
+    texts = [F.col(quoted(name)).cast("string") for name in partitions]
+    touched = updates.select(*texts).distinct().collect()
+    for place, text in enumerate(texts):
+        # Partition folders do not tell empty text from null.
+        stored = stored.where(F.coalesce(text, F.lit("")).isin(*{row[place] or "" for row in touched}))
     return stored
 
 

@@ -16,9 +16,13 @@ UPLOAD_LINES = "upload_lines"
 SEPARATIONS = "separations"
 
 
+def extract_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One extract as it was delivered."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(extract_path(folder, name))
 
 
 def register_extracts(spark: SparkSession, folder: str, *names: str) -> None:
@@ -27,11 +31,6 @@ def register_extracts(spark: SparkSession, folder: str, *names: str) -> None:
         read_extract(spark, folder, name).createOrReplaceTempView(name)
 
 
-def extract_pattern(folder: str, name: str) -> str:
-    """A glob that matches just this extract. Streams accept it for a single file as well as a directory."""
-    return f"{folder}/{{{name}.parquet}}"
-
-
 def read_workforce(spark: SparkSession, folder: str) -> DataFrame:
     """The curated extract as the logical workforce table."""
     return conform(read_extract(spark, folder, CURATED))

@@ -35,8 +35,11 @@ FEED_SCHEMA = """
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land under ``path``, as a stream. A backlog is split into several batches."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """A folder in which Parquet files land, or one such file, as a stream. A backlog takes several batches."""
+    # A stream takes a single file only in the form of a glob.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:

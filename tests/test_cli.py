@@ -1,7 +1,9 @@
 import json
 
 from crewgauge.cli import main
+from crewgauge.queries.storage import SNAPSHOT_UPSERT_SQL
 from crewgauge.sources.extracts import CURATED, register_extracts
+from tests.comparison import assert_matches_sql
 
 
 def test_run_prints_the_row_counts(spark, workspace, awkward_folder, tmp_path, capsys):
@@ -26,6 +28,14 @@ def test_a_stream_catches_up_and_stops(spark, workspace, awkward_folder):
     assert spark.table(table).count() == 300
 
 
+def test_upsert_starts_a_history_only_when_told_from_what(spark, workspace, awkward_folder):
+    register_extracts(spark, awkward_folder, CURATED)
+    table = workspace.table("history")
+    command = ["upsert", f"{awkward_folder}/snapshot_changes.parquet", table]
+    assert [main(command), main([*command, "--start-from", CURATED]), main(command)] == [2, 0, 0]
+    assert_matches_sql(spark.table(table).drop("snapshot_month"), SNAPSHOT_UPSERT_SQL, awkward_folder)
+
+
 def test_list_describes_the_queries(capsys):
     assert main(["list"]) == 0
     assert "workforce_health: One index per unit" in capsys.readouterr().out

@@ -31,6 +31,13 @@ def test_each_file_type_gives_the_same_configuration(tmp_path, suffix, text):
     assert load_config(path) == JobConfig.from_mapping(SMALLEST)
 
 
+@pytest.mark.parametrize(("name", "text"), [("job.toml", "source = ["), ("job.json", "[1]"), ("job.ini", "")])
+def test_an_unreadable_file_is_named(tmp_path, name, text):
+    (tmp_path / name).write_text(text)
+    with pytest.raises(ConfigError, match=name):
+        load_config(tmp_path / name)
+
+
 @pytest.mark.parametrize("name", PROFILES)
 def test_every_profile_writes_all_seven_tables(name):
     assert tuple(load_profile(name).outputs) == OUTPUTS

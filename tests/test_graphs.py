@@ -10,8 +10,9 @@ from crewgauge import ConfigError
 from crewgauge.operators.careers import reachable_roles
 from crewgauge.operators.clipping import clip_pay_outliers
 from crewgauge.operators.hierarchy import roll_up
+from crewgauge.operators.lineage import BROADCAST_LIMIT_SETTING
 from crewgauge.rules import PayRules
-from tests.builders import frame, sorted_rows
+from tests.builders import frame, settings, sorted_rows
 
 
 def walk_up(bosses):
@@ -63,13 +64,15 @@ def search_from_each_role(steps):
     return sorted((*pair, *way) for pair, way in best.items())
 
 
-def test_reach_finds_shortest_paths_and_the_first_of_equal_ones(spark):
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"], ids=["in tasks", "by joins"])
+def test_reach_finds_shortest_paths_and_the_first_of_equal_ones(spark, broadcast_limit):
     chance = random.Random(3)
     roles = [f"role {number}" for number in range(25)] + ["Role 1", "Ｚ", "𝐀"]
     ladder = {(f"grade {grade}", f"grade {grade + 1}") for grade in range(12)} | {("role 0", "grade 0")}
     steps = ladder | {tuple(chance.sample(roles, 2)) for _ in range(70)}
     moves = frame(spark, "from_role string, to_role string", *steps, *ladder)
-    assert sorted_rows(reachable_roles(moves)) == search_from_each_role(steps)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        assert sorted_rows(reachable_roles(moves)) == search_from_each_role(steps)
 
 
 def clip_by_hand(amounts):

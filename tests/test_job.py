@@ -84,6 +84,13 @@ def test_a_retry_leaves_the_tables_as_an_unbroken_run_would(spark, configure, mo
     assert rows_of(attempts) == [("first", "finished", 8), ("second", "failed", 3), ("second", "finished", 8)]
 
 
+def test_a_broken_audit_table_does_not_hide_why_a_run_failed(spark, configure):
+    config = configure(required_columns=["pay_band"])
+    spark.range(1).write.saveAsTable(config.audit_table)
+    with pytest.raises(InputRejected):
+        run_job(spark, config)
+
+
 def test_ignore_and_error_leave_an_existing_table_alone(spark, configure, workspace):
     outputs = {"demand_forecast": workspace.table("demand")}
     spark.range(9).write.saveAsTable(workspace.table("demand"))

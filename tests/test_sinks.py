@@ -92,13 +92,13 @@ def test_rows_lost_in_an_interrupted_merge_come_back_with_the_next(spark, table,
 
 
 def test_history_rewrites_only_touched_months_and_ignores_stale_changes(spark, table):
-    january, february, march = map(day, ["2026-01-31", "2026-02-28", "2026-03-31"])
+    january, february, mistyped = map(day, ["2026-01-31", "2026-02-28", "0026-03-31"])
     columns = "employee_id int, snapshot_date date, note string"
     snapshots = [(1, january, "a"), (1, february, "b"), (2, february, "c"), (3, None, "d")]
     start_history(frame(spark, columns, *snapshots), table)
     before = set(spark.table(table).inputFiles())
 
-    late = [(1, february, "stale", 7), (1, march, "e", 5), (None, march, "f", 6)]
+    late = [(1, february, "stale", 7), (1, mistyped, "e", 5), (None, january, "f", 6)]
     for delivery in ([(1, february, "newer", 8)], late):
         apply_changes(frame(spark, f"{columns}, change_id bigint", *delivery), table)
 
