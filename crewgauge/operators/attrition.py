@@ -15,13 +15,16 @@ from crewgauge.functions import scores
 from crewgauge.functions.dates import snapshot_month
 from crewgauge.operators.exits import left_within, with_days_to_exit
 from crewgauge.operators.joins import attach
-from crewgauge.operators.lineage import materialize
+from crewgauge.operators.lineage import broadcast_limit, materialize
 from crewgauge.operators.scoring import RISK, RISK_BUCKET, with_attrition_risk
 from crewgauge.operators.skew import timelines
-from crewgauge.operators.snapshots import identified
+from crewgauge.operators.snapshots import filled, identified
 from crewgauge.rules import STANDARD, AttritionRules
 from crewgauge.schema import DATE, EMPLOYEE, MONTH, UNIT
 
+# One row of 32 bytes for each possible risk.
+_SCALE_BYTES_PER_MONTH = 10_001 * 32
+
 
 def risk_summary() -> list[Column]:
     """Aggregates over scored rows: ``row_count``, ``high_rows`` and ``mean_risk``."""
@@ -77,14 +80,27 @@ def bucket_migration(rows: DataFrame, rules: AttritionRules = STANDARD.attrition
 
 
 def risk_percentiles(rows: DataFrame, rules: AttritionRules = STANDARD.attrition) -> DataFrame:
-    """For each person and date, the percentage of that month's cases with a strictly lower risk."""
-    peaks = with_attrition_risk(identified(rows), rules).groupBy(EMPLOYEE, DATE).agg(F.max(RISK).alias(RISK))
-    cases = materialize(peaks).frame.withColumn(MONTH, snapshot_month())
+    """For each person and date, the percentage of that month's cases with a strictly lower risk.
+
+    The number of months bounds the size of the histogram. If that bound allows a broadcast, histogram
+    and result read the same shuffle; otherwise the cases are stored in between.
+    """
+    known, keys = identified(rows), [MONTH, RISK]
+    peaks = with_attrition_risk(known, rules).groupBy(EMPLOYEE, DATE).agg(F.max(RISK).alias(RISK))
+    cases = filled(peaks.withColumn(MONTH, snapshot_month()), MONTH)
+    if known.select(snapshot_month()).distinct().count() * _SCALE_BYTES_PER_MONTH <= broadcast_limit(rows.sparkSession):
+        ranked = cases.join(F.broadcast(_percentile_scale(cases)), keys, "left")
+    else:
+        cases = materialize(cases).frame
+        ranked = attach(cases, _percentile_scale(cases), keys)
+    return ranked.select(EMPLOYEE, DATE, RISK, "risk_percentile")
+
+
+def _percentile_scale(cases: DataFrame) -> DataFrame:
     month = Window.partitionBy(MONTH)
     lower = F.sum("count").over(month.orderBy(RISK)) - F.col("count")
-    percentile = (lower * 100 / F.sum("count").over(month)).alias("risk_percentile")
-    scale = cases.groupBy(MONTH, RISK).count().select(MONTH, RISK, percentile)
-    return attach(cases, scale, [MONTH, RISK]).select(EMPLOYEE, DATE, RISK, "risk_percentile")
+    percentile = lower * 100 / F.sum("count").over(month)
+    return cases.groupBy(MONTH, RISK).count().select(MONTH, RISK, percentile.alias("risk_percentile"))
 
 
 def backtest(

@@ -9,7 +9,9 @@ time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,7 +124,8 @@ def _publish(spark: SparkSession, staging: str, table: str, mode: str) -> None:
     session = spark.newSession()
     settings = spark.conf.getAll | {"spark.sql.sources.partitionOverwriteMode": mode}
     for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        with suppress(AnalysisException):  # application-wide settings cannot be set, and need not be
+            session.conf.set(key, value)
     target = _full_name(spark, table)
     in_table_order(session.table(staging), target).write.insertInto(target, overwrite=True)
     spark.catalog.refreshTable(table)

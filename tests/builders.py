@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crewgauge.operators.lineage import BROADCAST_LIMIT_SETTING
+
+# Makes every join take the way that it takes when its small side is too large to broadcast.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 day = dt.date.fromisoformat
 
 

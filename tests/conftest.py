@@ -6,11 +6,10 @@ import os
 
 import pytest
 
-from crewgauge.operators.lineage import BROADCAST_LIMIT_SETTING
 from crewgauge.session import build_session
 from crewgauge.workspace import Workspace
 from tests.awkward import awkward_extracts
-from tests.builders import settings, write_extracts
+from tests.builders import NO_BROADCASTS, settings, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +59,5 @@ def workspace(spark):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Make every join take the way that it takes when its small side is too large to broadcast."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield

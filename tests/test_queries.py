@@ -1,14 +1,13 @@
-"""Every query that SQL can state must return what its SQL returns."""
-
-from __future__ import annotations
+"""Every query must run on sample, awkward and empty extracts, and return what its SQL returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crewgauge.queries import all_queries
-from tests.builders import settings
-from tests.comparison import assert_matches_sql
+from tests.builders import NO_BROADCASTS, settings
+from tests.comparison import assert_same_table, run_sql
 
 QUERIES = all_queries()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
@@ -18,6 +17,32 @@ STATED = [name for name in QUERIES if SQL[name]]
 OTHER_CLUSTER = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Los_Angeles"}
 
 
+def run_side_by_side(request, spark, folder):
+    """Futures of the selected queries' results. On such small inputs one query leaves most cores idle."""
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in selected)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_folder):
+    return run_side_by_side(request, spark, sample_folder)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_folder):
+    with settings(spark, NO_BROADCASTS | OTHER_CLUSTER):
+        return run_side_by_side(request, spark, awkward_folder)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_folder):
+    return run_side_by_side(request, spark, empty_folder)
+
+
 def test_only_learned_and_approximate_queries_lack_sql():
     assert QUERIES.keys() - STATED == {
         "attrition_boosted_model",
@@ -31,20 +56,19 @@ def test_only_learned_and_approximate_queries_lack_sql():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_extracts(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), SQL[name], sample_folder)
+def test_on_sample_extracts(sample_results, sample_folder, name):
+    assert_same_table(sample_results[name].result(), run_sql(SQL[name], sample_folder))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_extracts_without_broadcasts(spark, awkward_folder, no_broadcasts, name):
-    with settings(spark, OTHER_CLUSTER):
-        assert_matches_sql(QUERIES[name](spark, awkward_folder), SQL[name], awkward_folder)
+def test_on_awkward_extracts_without_broadcasts(awkward_results, awkward_folder, name):
+    assert_same_table(awkward_results[name].result(), run_sql(SQL[name], awkward_folder))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_extracts(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
+def test_on_empty_extracts(empty_results, empty_folder, name):
+    result = empty_results[name].result()
     if SQL[name]:
-        assert_matches_sql(result, SQL[name], empty_folder)
+        assert_same_table(result, run_sql(SQL[name], empty_folder))
     else:
-        assert result.dropna().isEmpty()
+        assert result.drop_null().num_rows == 0

@@ -55,6 +55,12 @@ def test_the_watchlist_is_cut_down_before_its_shuffle(spark, sample_folder):
     assert re.search(r"WindowGroupLimit .*10, Partial", plan_of(QUERIES["key_talent_watchlist"](spark, sample_folder)))
 
 
+def test_percentiles_shuffle_the_cases_once(spark, sample_folder):
+    percentiles = QUERIES["attrition_risk_percentiles"](spark, sample_folder)
+    percentiles.toArrow()
+    assert "ReusedExchange" in plan_of(percentiles)
+
+
 def test_a_summary_is_broadcast_only_within_its_measured_size(spark, skewed):
     summary = materialize(spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS note"))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
