@@ -16,7 +16,7 @@ from typing import Any, TypeVar
 from crewgauge import rules
 from crewgauge.errors import ConfigError
 from crewgauge.rules import CareerStep, Rules, require_one_of, require_positive
-from crewgauge.schema import NAMINGS
+from crewgauge.schema import MONTH, NAMINGS, WORKFORCE_COLUMNS, Kind
 from crewgauge.sinks.tables import WRITE_MODES
 from crewgauge.sources.catalog import Source
 from crewgauge.sources.star import STAR_TABLES, star_join_sql
@@ -103,6 +103,17 @@ class JobConfig:
                 raise ConfigError(f"These outputs need the whole source and cannot be merged: {', '.join(pooled)}.")
         require_positive("parallel_writes", self.parallel_writes)
 
+    @property
+    def carried(self) -> list[str]:
+        """The columns that row-level tables hold beyond their inputs: those asked for, keys and partitions."""
+        return list(dict.fromkeys([*self.merge_keys, *self.carry, *self.partition_by]))
+
+    @property
+    def inputs(self) -> dict[str, Kind]:
+        """The logical columns to read from the source. The month is derived, not read."""
+        carried = {name: WORKFORCE_COLUMNS.get(name, Kind.KEY) for name in self.carried if name != MONTH}
+        return carried | self.rules.inputs
+
     @property
     def audit_table(self) -> str:
         schema, dot, _ = next(iter(self.outputs.values())).rpartition(".")

@@ -8,6 +8,7 @@ every snapshot.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -66,6 +67,27 @@ class LeaveModel:
         columns = "depth int, trees int, step_size double, validation_log_loss double, chosen boolean"
         return literal_rows(spark, trials, columns)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder on any file system that Spark can reach."""
+        about = {
+            "cuts": self.cuts,
+            "boosted": self.booster is not None,
+            "base_rate": self.base_rate,
+            "chosen": astuple(self.chosen),
+            "trials": [(astuple(tried), loss) for tried, loss in self.validation_loss.items()],
+        }
+        if self.booster is not None:
+            self.booster.save(f"{folder}/booster")
+        literal_rows(spark, [(json.dumps(about),)], "value string").write.text(f"{folder}/about")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LeaveModel:
+        """Read what ``save`` wrote, to score or explain new months without training again."""
+        about = json.loads(spark.read.text(f"{folder}/about").first().value)
+        booster = GBTClassificationModel.load(f"{folder}/booster") if about["boosted"] else None
+        losses = {Settings(*tried): loss for tried, loss in about["trials"]}
+        return cls(about["cuts"], booster, about["base_rate"], Settings(*about["chosen"]), losses)
+
 
 def train_leave_model(
     cases: DataFrame,

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from crewgauge.operators.quality import check_source, row_counts
 from crewgauge.operators.scoring import attrition_table, flight_table, mobility_table
 from crewgauge.operators.trends import company_forecasts
 from crewgauge.rules import STANDARD, Rules
-from crewgauge.schema import EMPLOYEE, MONTH, WORKFORCE_COLUMNS, Kind
+from crewgauge.schema import EMPLOYEE, MONTH
 from crewgauge.sinks.audit import tracked_run
 from crewgauge.sinks.loads import append_once
 from crewgauge.sinks.merge import merge_into
@@ -67,19 +67,9 @@ def run_job(
     """
     with tracked_run(spark, config, run_id or uuid.uuid4().hex) as counts:
         source = config.source.read(spark)
-        if prepare:
-            source = prepare(source)
-        carry = list(dict.fromkeys([*config.merge_keys, *config.carry, *config.partition_by]))
-        columns = {name: WORKFORCE_COLUMNS.get(name, Kind.KEY) for name in carry if name != MONTH} | config.rules.inputs
-        physical = physical_names(source.schema, config.column_mappings, columns)
-        check_source(source, config.required_columns, physical[EMPLOYEE] if config.reject_null_ids else None)
-        conformed = conform(source, physical, columns)
-        create_schemas(spark, config.outputs.values())
-
-        # Each output scans a table for just its own columns. A query would run its joins every time.
-        with scratch_copy(conformed) if config.source.kind == "sql" else nullcontext(conformed) as rows:
-            dated = rows.withColumn(MONTH, month_start(config.rules.demand.date_col))
-            builders = plan_outputs(dated, config.rules, carry)
+        with _workforce(prepare(source) if prepare else source, config) as (rows, physical):
+            create_schemas(spark, config.outputs.values())
+            builders = plan_outputs(rows, config.rules, config.carried)
 
             def publish(name: str) -> None:
                 written = _store(restore_names(builders[name](), physical), name, config, physical, run_id)
@@ -101,6 +91,17 @@ def read_outputs(spark: SparkSession, config: JobConfig) -> dict[str, DataFrame]
     return {name: spark.table(table) for name, table in config.outputs.items()}
 
 
+@contextmanager
+def _workforce(source: DataFrame, config: JobConfig) -> Iterator[tuple[DataFrame, dict[str, str]]]:
+    """The checked source as the logical workforce table, and the source's own name for each column."""
+    physical = physical_names(source.schema, config.column_mappings, config.inputs)
+    check_source(source, config.required_columns, physical[EMPLOYEE] if config.reject_null_ids else None)
+    conformed = conform(source, physical, config.inputs)
+    # Each output scans a table for just its own columns. A query would run its joins every time.
+    with scratch_copy(conformed) if config.source.kind == "sql" else nullcontext(conformed) as rows:
+        yield rows.withColumn(MONTH, month_start(config.rules.demand.date_col)), physical
+
+
 def _verify(spark: SparkSession, config: JobConfig, counts: Mapping[str, int]) -> None:
     """Count each stored table afresh. It must hold this run's rows, and after an overwrite no others."""
     for name, stored in row_counts(read_outputs(spark, config)).collect():

@@ -1,13 +1,15 @@
 """Keyed changes to tables whose format has no ``MERGE``, such as plain Parquet.
 
 The new contents go to a staging table first and are copied over from there. A process that dies
-during the copy therefore loses nothing: the next change to the table repeats the copy before it reads
-anything. Readers can see a partly copied table in the meantime, and a table must have one writer at a
-time.
+during the copy therefore loses nothing: the target's properties still name the staging table, and the
+next merge repeats the copy before it reads anything. Readers can see a partly copied table in the
+meantime, and a table must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -21,6 +23,7 @@ from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import Stored, materialize
 from crewgauge.operators.snapshots import filled
 from crewgauge.sinks.tables import (
+    MERGING_FROM,
     PLAIN,
     Layout,
     in_table_order,
@@ -30,10 +33,9 @@ from crewgauge.sinks.tables import (
     table_properties,
 )
 
-_STAGING_SUFFIX = "__crewgauge_staging"
+log = logging.getLogger(__name__)
 
-# Set on a staging table once it is complete; the value is the overwrite mode to publish it with.
-_READY = "crewgauge.ready"
+_OVERWRITE_MODE = "crewgauge.merging_mode"
 
 
 def merge_into(
@@ -83,10 +85,10 @@ def replace_groups(rows: DataFrame, table: str, groups: Stored) -> None:
 
 def read_settled(spark: SparkSession, table: str) -> DataFrame:
     """The table, after completing a rewrite of it that was interrupted."""
-    staging = _staging_table(spark, table)
-    if spark.catalog.tableExists(staging) and (mode := table_properties(spark, staging).get(_READY)):
-        _publish(spark, staging, table, mode)
-        set_table_properties(spark, staging, {_READY: ""})
+    marks = table_properties(spark, table)
+    if staging := marks.get(MERGING_FROM):
+        _publish(spark, staging, table, marks[_OVERWRITE_MODE])
+        log.warning("Completed an interrupted merge into %s. Its staging table %s can be dropped.", table, staging)
     return spark.table(table)
 
 
@@ -111,9 +113,13 @@ def _newer_than_stored(updates: Stored, stored: DataFrame, keys: Sequence[str],
 
 def _rewrite(contents: DataFrame, table: str, mode: str) -> None:
     spark = contents.sparkSession
-    staging = _staging_table(spark, table)
-    refill_table(contents, staging)
-    set_table_properties(spark, staging, {_READY: mode})
+    staging = _full_name(spark, table, f"__staging_{uuid.uuid4().hex[:12]}")
+    try:
+        refill_table(contents, staging)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
+    set_table_properties(spark, table, {MERGING_FROM: staging, _OVERWRITE_MODE: mode})
     _publish(spark, staging, table, mode)
     spark.sql(f"DROP TABLE {staging}")
 
@@ -128,13 +134,10 @@ def _publish(spark: SparkSession, staging: str, table: str, mode: str) -> None:
             session.conf.set(key, value)
     target = _full_name(spark, table)
     in_table_order(session.table(staging), target).write.insertInto(target, overwrite=True)
+    set_table_properties(spark, table, {MERGING_FROM: ""})
     spark.catalog.refreshTable(table)
 
 
-def _staging_table(spark: SparkSession, table: str) -> str:
-    return _full_name(spark, table, _STAGING_SUFFIX)
-
-
 def _full_name(spark: SparkSession, table: str, suffix: str = "") -> str:
     found = spark.catalog.getTable(table)
     return ".".join(map(quoted, [found.catalog, *found.namespace, found.name + suffix]))

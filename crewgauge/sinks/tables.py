@@ -13,6 +13,9 @@ from crewgauge.functions.names import quoted
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
+# Set on a table while a merge copies staged rows into it; the value names the staging table.
+MERGING_FROM = "crewgauge.merging_from"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,10 +37,14 @@ def write_table(frame: DataFrame, table: str, mode: str = "overwrite", layout: L
     """
     if mode not in WRITE_MODES:
         raise WriteRefused(f"The write mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}.")
-    if mode not in ("overwrite", "append") and frame.sparkSession.catalog.tableExists(table):
+    spark = frame.sparkSession
+    if mode != "overwrite" and spark.catalog.tableExists(table):
         if mode == "ignore":
             return None
-        raise WriteRefused(f"The table {table} already exists.")
+        if mode != "append":
+            raise WriteRefused(f"The table {table} already exists.")
+        if table_properties(spark, table).get(MERGING_FROM):
+            raise WriteRefused(f"A merge into {table} was interrupted. Run it again before appending.")
 
     if layout.partition_by:
         frame = frame.hint("rebalance", *(F.col(quoted(name)) for name in layout.partition_by))

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crewgauge.models.boosted import Settings, train_leave_model
+from crewgauge.models.boosted import LeaveModel, Settings, train_leave_model
 from crewgauge.models.cases import FEATURES, attrition_cases
 from crewgauge.models.expected_pay import LABELS, MEASURES, with_expected_pay
 from crewgauge.models.logistic import fit_weights
@@ -111,6 +111,14 @@ def test_tuning_prefers_the_trees_that_can_see_an_interaction(toy_model):
     assert toy_model[0].chosen.depth == 4
 
 
+def test_a_saved_model_predicts_the_same(spark, workspace, toy_model):
+    model, cases = toy_model
+    model.save(spark, workspace.path("model"))
+    loaded = LeaveModel.load(spark, workspace.path("model"))
+    assert rows_of(loaded.predict(cases)) == rows_of(model.predict(cases))
+    assert rows_of(loaded.tuning_record(spark)) == rows_of(model.tuning_record(spark))
+
+
 def test_contributions_are_the_shapley_values_and_add_up_to_the_prediction(spark, toy_model):
     model, cases = toy_model
     leaves, players = read_leaves(spark, model.booster), range(len(TOY_FEATURES))

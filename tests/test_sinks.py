@@ -78,7 +78,10 @@ def test_a_merge_needs_keys_that_are_present_and_unique(spark, table, keys, inco
     assert sorted_rows(spark.table(table)) == [(9,)]
 
 
-def test_rows_lost_in_an_interrupted_merge_come_back_with_the_next(spark, table, monkeypatch):
+@pytest.fixture
+def half_merged(spark, table, monkeypatch):
+    """A table that held key 1, left empty by a merge of key 2 that died while copying."""
+
     def wipe_and_fail(*_):
         spark.sql(f"TRUNCATE TABLE {table}")
         fail()
@@ -87,8 +90,21 @@ def test_rows_lost_in_an_interrupted_merge_come_back_with_the_next(spark, table,
     with monkeypatch.context() as patch, pytest.raises(Outage):
         patch.setattr(merge, "_publish", wipe_and_fail)
         merge_into(frame(spark, "key int", (2,)), table, ["key"])
-    merge_into(frame(spark, "key int", (3,)), table, ["key"])
-    assert sorted_rows(spark.table(table)) == [(1,), (2,), (3,)]
+    return table
+
+
+def test_rows_lost_in_an_interrupted_merge_come_back_with_the_next(spark, half_merged):
+    with pytest.raises(WriteRefused, match="interrupted"):
+        write_table(frame(spark, "key int", (4,)), half_merged, "append")
+    merge_into(frame(spark, "key int", (3,)), half_merged, ["key"])
+    write_table(frame(spark, "key int", (4,)), half_merged, "append")
+    assert sorted_rows(spark.table(half_merged)) == [(1,), (2,), (3,), (4,)]
+
+
+def test_an_interrupted_merge_is_not_replayed_over_a_later_overwrite(spark, half_merged):
+    write_table(frame(spark, "key int", (7,)), half_merged)
+    merge_into(frame(spark, "key int", (8,)), half_merged, ["key"])
+    assert sorted_rows(spark.table(half_merged)) == [(7,), (8,)]
 
 
 def test_history_rewrites_only_touched_months_and_ignores_stale_changes(spark, table):
