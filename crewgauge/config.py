@@ -10,6 +10,7 @@ import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from importlib import resources
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -40,6 +41,7 @@ MERGEABLE_OUTPUTS = ("attrition", "flight_risk", "internal_mobility")
 ROW_LEVEL_OUTPUTS = (*MERGEABLE_OUTPUTS, "comp_anomaly")
 
 PROFILES = ("curated", "raw_attributes", "business_names", "star_join")
+_SHIPPED = resources.files("crewgauge") / "profiles"
 
 # Section of ``use_cases`` -> the field of ``Rules`` that it fills, and that field's type.
 _USE_CASES = {
@@ -142,24 +144,33 @@ class JobConfig:
 
 def load_config(path: str | Path, **overrides: Any) -> JobConfig:
     """Read a configuration file. Keyword arguments replace its top-level settings."""
-    path = Path(path)
-    parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
-    if path.suffix not in parsers:
-        raise ConfigError(f"{path} is neither a TOML, JSON or YAML file nor a profile ({', '.join(PROFILES)}).")
-    try:
-        settings = parsers[path.suffix](path.read_text(encoding="utf-8"))
-    except ValueError as error:
-        raise ConfigError(f"{path} cannot be read: {error}") from error
-    if not isinstance(settings, dict):
-        raise ConfigError(f"{path} does not hold named settings.")
-    return JobConfig.from_mapping(settings | overrides)
+    return JobConfig.from_mapping(_read_settings(Path(path)) | overrides)
 
 
 def load_profile(name: str, **overrides: Any) -> JobConfig:
     """One of the shipped ``PROFILES``. Keyword arguments replace its top-level settings."""
     require_one_of("The profile", name, PROFILES)
-    text = (resources.files("crewgauge") / "profiles" / f"{name}.toml").read_text(encoding="utf-8")
-    return JobConfig.from_mapping(tomllib.loads(text) | overrides)
+    return JobConfig.from_mapping(_read_settings(_SHIPPED / f"{name}.toml") | overrides)
+
+
+def load_scenarios(path: str | Path | None = None) -> dict[str, Rules]:
+    """Named sets of rules for what-if comparisons, from a file like the shipped ``what_if.toml``."""
+    settings = _read_settings(Path(path) if path else _SHIPPED / "what_if.toml")
+    return {name: _rules(use_cases) for name, use_cases in settings.items()}
+
+
+def _read_settings(file: Traversable) -> dict[str, Any]:
+    parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
+    parse = parsers.get(Path(file.name).suffix)
+    if parse is None:
+        raise ConfigError(f"{file} is neither a TOML, JSON or YAML file nor a profile ({', '.join(PROFILES)}).")
+    try:
+        settings = parse(file.read_text(encoding="utf-8"))
+    except ValueError as error:
+        raise ConfigError(f"{file} cannot be read: {error}") from error
+    if not isinstance(settings, dict):
+        raise ConfigError(f"{file} does not hold named settings.")
+    return settings
 
 
 def _parse_yaml(text: str) -> dict[str, Any]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewgauge.config import load_scenarios
 from crewgauge.operators import attrition
 from crewgauge.operators.explain import explain_attrition
 from crewgauge.operators.scoring import attrition_table
 from crewgauge.queries.sql import IDENTIFIED, WITH_CURATED, banded, effect, rounded
-from crewgauge.rules import STANDARD, AttritionRules
+from crewgauge.rules import STANDARD
 from crewgauge.sources.extracts import SEPARATIONS, read_extract, read_workforce
 
 
@@ -24,26 +25,11 @@ ATTRITION_RISK_SQL = f"""{WITH_CURATED}
     FROM scored
 """
 
-CUSTOM_WEIGHTS = {
-    "tenure_months": 0.2,
-    "absence_days_90d": 3,
-    "manager_changes_12m": 12,
-    "engagement_score": -0.3,
-    "hiring_velocity_score": 0.5,
-}
-
-SCENARIOS = {
-    "shipped": STANDARD.attrition,
-    "custom": AttritionRules(features=tuple(CUSTOM_WEIGHTS), weights=tuple(CUSTOM_WEIGHTS.values())),
-    "unweighted": AttritionRules(features=("absence_days_90d", "manager_changes_12m", "tenure_months")),
-}
-
-
-def attrition_custom_weights(
-    spark: SparkSession, folder: str, scenarios: dict[str, AttritionRules] = SCENARIOS
-) -> DataFrame:
-    """How each unit's buckets shift when the score is built from other features and weights."""
-    return attrition.compare_scenarios(read_workforce(spark, folder), scenarios)
+
+def attrition_custom_weights(spark: SparkSession, folder: str, scenario_file: str | None = None) -> DataFrame:
+    """How each unit's buckets shift when the score is built from other, configured features and weights."""
+    scenarios = {name: rules.attrition for name, rules in load_scenarios(scenario_file).items()}
+    return attrition.compare_scenarios(read_workforce(spark, folder), {"shipped": STANDARD.attrition} | scenarios)
 
 
 ATTRITION_CUSTOM_WEIGHTS_SQL = f"""{WITH_CURATED}, sums AS (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewgauge.config import load_scenarios
 from crewgauge.operators import health
 from crewgauge.queries.sql import HEALTH_TERMS, STANDARD_HEALTH_INDEX, WITH_CURATED, health_index
 from crewgauge.rules import STANDARD, HealthRules, Rules
@@ -51,22 +52,10 @@ def unit_health_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 UNIT_HEALTH_INPUTS_SQL = f"{WITH_CURATED} SELECT * EXCLUDE (dei_ratio, forecast_hc) FROM signals"
 
-PEOPLE_FIRST = HealthRules(
-    weights={
-        "attrition": 0.1,
-        "hiring_velocity": 0.05,
-        "engagement": 0.3,
-        "diversity": 0.05,
-        "absenteeism": 0.2,
-        "mobility": 0.05,
-        "flight_risk": 0.2,
-        "comp_anomaly": 0.1,
-    }
-)
-
-
-def health_custom_weights(spark: SparkSession, folder: str, custom: HealthRules = PEOPLE_FIRST) -> DataFrame:
-    """Each unit's index and rank under the standard weights and under leadership's own."""
+
+def health_custom_weights(spark: SparkSession, folder: str, scenario_file: str | None = None) -> DataFrame:
+    """Each unit's index and rank under the standard weights and under those of the scenario ``custom``."""
+    custom = load_scenarios(scenario_file)["custom"].health
     signals = health.unit_signals(read_workforce(spark, folder))
     compared = health.compare_weightings(signals, {"default": STANDARD.health, "custom": custom})
     return compared.select(UNIT, "default_score", "custom_score", "default_rank", "custom_rank")

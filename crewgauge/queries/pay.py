@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewgauge.config import load_scenarios
 from crewgauge.functions.dates import snapshot_month
 from crewgauge.operators import pay
 from crewgauge.operators.clipping import clip_pay_outliers
 from crewgauge.operators.equity import gender_pay_gaps
 from crewgauge.operators.snapshots import in_latest_month
 from crewgauge.queries.sql import IDENTIFIED, IN_LATEST_MONTH, WITH_CURATED, banded, rounded
-from crewgauge.rules import PayRules
 from crewgauge.schema import DATE, MONTH, SNAPSHOT_KEY
 from crewgauge.sources.extracts import EMPLOYEES, read_extract, read_workforce
 
@@ -35,11 +35,10 @@ def pay_band_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 PAY_BAND_STATS_SQL = f"{WITH_CURATED} SELECT * FROM bands"
 
-STRICTER_THRESHOLDS = PayRules(high_threshold=3, medium_threshold=2)
 
-
-def compensation_custom_peers(spark: SparkSession, folder: str, rules: PayRules = STRICTER_THRESHOLDS) -> DataFrame:
-    """Anomalies within band and month, so that pay rises over the years do not blur the comparison."""
+def compensation_custom_peers(spark: SparkSession, folder: str, scenario_file: str | None = None) -> DataFrame:
+    """Anomalies within band and month, where pay rises cannot blur them, by the scenario ``custom``."""
+    rules = load_scenarios(scenario_file)["custom"].pay
     rows = read_workforce(spark, folder).select(*SNAPSHOT_KEY, *rules.inputs, snapshot_month())
     scored = pay.with_peer_anomaly(rows, [rules.pay_band_col, MONTH], rules)
     peers = ("peer_rows", "peer_avg_comp", "peer_std_comp")

@@ -3,8 +3,8 @@ import json
 import pytest
 
 from crewgauge import ConfigError, JobConfig, load_config, load_profile
-from crewgauge.config import OUTPUTS, PROFILES
-from crewgauge.rules import STANDARD, CareerStep
+from crewgauge.config import OUTPUTS, PROFILES, load_scenarios
+from crewgauge.rules import STANDARD, CareerStep, PayRules, Rules
 
 SMALLEST = {"source": {"table": "people"}, "outputs": {"attrition_table": "scores.risk"}}
 
@@ -61,6 +61,15 @@ def test_use_cases_and_mappings_override_only_what_they_name():
     assert (config.column_mappings["pay_band"], config.column_mappings["headcount"]) == ("Grade", "FTE_Factor")
 
 
+def test_scenarios_are_read_from_a_file_and_checked_like_any_rules(tmp_path):
+    path = tmp_path / "what_if.toml"
+    path.write_text("[strict.comp_anomaly]\nhigh_threshold = 4")
+    assert load_scenarios(path) == {"strict": Rules(pay=PayRules(high_threshold=4))}
+    path.write_text("[hollow.attrition]\nfeatures = []")
+    with pytest.raises(ConfigError, match="at least one feature"):
+        load_scenarios(path)
+
+
 def test_an_mlflow_section_is_read_as_tracking():
     config = JobConfig.from_mapping(SMALLEST | {"mlflow": {"enabled": False, "experiment": "people"}})
     assert (config.tracking.enabled, config.tracking.experiment) == (False, "people")
