@@ -43,21 +43,16 @@ def predict_moves(moves: DataFrame, trained_before: dt.date, choices: int = 3, u
     informed = attach(later, _destinations(paths, later.select(FROM_ROLE).distinct(), choices), [FROM_ROLE])
     informed = attach(informed, known_roles.distinct(), [_WAY_BACK])
 
-    going_back = F.array(F.when(F.col("known") & F.lit(undo_rate > 0), _option(F.lit(undo_rate), _WAY_BACK)))
-    onward = F.transform("options", lambda option: option.withField("doubt", option["doubt"] * (1 - undo_rate)))
-    likely = F.array_sort(F.array_compact(F.concat(going_back, F.coalesce(onward, F.array()))))["role"]
+    options = F.coalesce("options", F.array())
+    likelier = F.filter(options["chance"], lambda chance: chance * (1 - undo_rate) > undo_rate)
+    way_back = F.when(F.col("known"), F.col(_WAY_BACK))
+    likely = F.array_compact(F.array_insert(options[TO_ROLE], F.size(likelier) + 1, way_back))
     ranked = F.array_except(F.concat(likely, _most_common(paths, choices + 1)), F.array(FROM_ROLE))
     return informed.withColumn("ranked", ranked).select(
         *moves.columns, *(F.get("ranked", place).alias(f"choice_{place + 1}") for place in range(choices))
     )
 
 
-def _option(chance: Column, role: str, place: Column | None = None) -> Column:
-    """A struct that sorts the likeliest role first."""
-    tie_break = F.lit(0) if place is None else place
-    return F.struct((-chance).alias("doubt"), tie_break.alias("place"), F.col(role).alias("role"))
-
-
 def _destinations(paths: DataFrame, origins: DataFrame, choices: int) -> DataFrame:
     """Each origin's best ``options``. All spellings of its title together count as one further move."""
     title = F.lower(F.trim(FROM_ROLE)).alias("title")
@@ -72,13 +67,13 @@ def _destinations(paths: DataFrame, origins: DataFrame, choices: int) -> DataFra
         .agg(F.sum("moves").alias("moves"))
     )
     origin = Window.partitionBy(FROM_ROLE)
-    ranked = evidence.withColumn("chance", F.col("moves") / F.sum("moves").over(origin)).withColumn(
-        "place", F.row_number().over(origin.orderBy(F.desc("moves"), TO_ROLE))
-    )
-    options = F.collect_list(_option(F.col("chance"), TO_ROLE, F.col("place")))
+    place = F.row_number().over(origin.orderBy(F.desc("moves"), TO_ROLE))
+    ranked = evidence.withColumns({"place": place, "chance": F.col("moves") / F.sum("moves").over(origin)})
+    options = F.array_sort(F.collect_list(F.struct("place", TO_ROLE, "chance")))
     return ranked.where(F.col("place") <= choices).groupBy(FROM_ROLE).agg(options.alias("options"))
 
 
 def _most_common(paths: DataFrame, count: int) -> Column:
+    """The roles that most moves arrive in, best first, as a scalar subquery."""
     arrivals = paths.groupBy(TO_ROLE).agg(F.sum("moves").alias("moves")).orderBy(F.desc("moves"), TO_ROLE).limit(count)
-    return arrivals.select(F.array_sort(F.collect_list(_option(F.col("moves"), TO_ROLE)))["role"]).scalar()
+    return arrivals.select(F.array_sort(F.collect_list(F.struct(-F.col("moves"), TO_ROLE)))[TO_ROLE]).scalar()

@@ -41,9 +41,8 @@ def clip_pay_outliers(
     cutoff = _smallest_high_z(rules.high_threshold)
     if cutoff <= 1:
         raise ConfigError("Clipping needs a high threshold above one deviation, or it could remove a whole band.")
-    paid = filled(rows, rules.pay_band_col, rules.compensation_col)
-    amounts = paid.groupBy(F.col(rules.pay_band_col).alias("band"), as_double(rules.compensation_col).alias("pay"))
-    histogram = materialize(amounts.count())
+    paid = rows.select(F.col(rules.pay_band_col).alias("band"), as_double(rules.compensation_col).alias("pay"))
+    histogram = materialize(filled(paid, "band").where(F.abs("pay") < np.inf).groupBy("band", "pay").count())
 
     small, large = histogram.frame, None
     if histogram.rows > amounts_per_task:
@@ -75,7 +74,7 @@ def _clip_in_tasks(histogram: DataFrame, cutoff: float) -> DataFrame:
             if len(pay) > 1:
                 mean = np.average(pay, weights=rows)
                 deviation = np.sqrt(np.average((pay - mean) ** 2, weights=rows))
-            if not deviation > 0 or (ordinary := np.abs(pay - mean) / deviation < cutoff).all():
+            if deviation == 0 or (ordinary := np.abs(pay - mean) / deviation < cutoff).all():
                 figures = (paid_rows, paid_rows - rows.sum(), steps, mean, deviation, pay[0], pay[-1])
                 return pa.table([band["band"][:1], *([figure] for figure in figures)], names)
             pay, rows, steps = pay[ordinary], rows[ordinary], steps + np.int32(1)
@@ -85,44 +84,52 @@ def _clip_in_tasks(histogram: DataFrame, cutoff: float) -> DataFrame:
 
 def _clip_in_passes(histogram: DataFrame, cutoff: float) -> DataFrame:
     """What remains of a band is always a range of amounts, so a pass only has to carry a row per band."""
-    pay, rows = F.col("pay"), F.col("count")
-
-    def is_outlier(amount: str) -> Column:
-        return F.abs(z_score(amount, "clean_avg_comp", "clean_std_comp")) >= cutoff
-
-    # Moments are taken around an amount near the mean, so that squaring loses no digits.
-    shift = F.sum((pay - F.col("centre")) * rows) / F.sum(rows)
-    variance = F.sum((pay - F.col("centre")) ** 2 * rows) / F.sum(rows) - shift**2
-    uniform = F.min(pay) == F.max(pay)
-    figures = [
-        F.max("paid_rows").alias("paid_rows"),
-        (F.max("paid_rows") - F.sum(rows)).alias("outlier_rows"),
-        (F.max("rounds") + 1).alias("rounds"),
-        F.when(uniform, F.min(pay)).otherwise(F.max("centre") + shift).alias("clean_avg_comp"),
-        F.when(uniform, 0.0).otherwise(F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("clean_std_comp"),
-        F.min(pay).alias("clean_min_comp"),
-        F.max(pay).alias("clean_max_comp"),
-    ]
-    remains = pay.between(F.col("clean_min_comp"), F.col("clean_max_comp")) & ~is_outlier("pay")
-    unsettled = is_outlier("clean_min_comp") | is_outlier("clean_max_comp")
-
-    # With no deviation yet, the first pass removes nothing and only measures.
-    bands = histogram.groupBy("band").agg(
-        F.sum(rows).alias("paid_rows"),
+    # A deviation of 0 finds no outlier, so the first pass only measures.
+    start = histogram.groupBy("band").agg(
+        F.sum("count").alias("paid_rows"),
         F.lit(0).alias("outlier_rows"),
-        F.lit(-1).alias("rounds"),
-        (F.sum(pay * rows) / F.sum(rows)).alias("clean_avg_comp"),
+        F.lit(0).alias("rounds"),
+        _weighted_mean(F.col("pay")).alias("clean_avg_comp"),
         F.lit(0.0).alias("clean_std_comp"),
-        F.min(pay).alias("clean_min_comp"),
-        F.max(pay).alias("clean_max_comp"),
+        F.min("pay").alias("clean_min_comp"),
+        F.max("pay").alias("clean_max_comp"),
         F.lit(True).alias("open"),
     )
-    while True:
-        kept = attach(histogram, bands.where("open"), ["band"], "inner").where(remains)
-        measured = kept.withColumn("centre", F.col("clean_avg_comp")).groupBy("band").agg(*figures)
-        state = materialize(
-            bands.where("NOT open").unionByName(measured.withColumn("open", unsettled)), open=F.count_if("open")
-        )
-        bands = state.frame
-        if not state.metrics["open"]:
-            return bands.drop("open")
+    remains = F.col("pay").between(F.col("clean_min_comp"), F.col("clean_max_comp")) & ~_is_outlier("pay", cutoff)
+    bands = materialize(start, open=F.count_if("open"))
+    while bands.metrics["open"]:
+        measured = _measure(attach(histogram, bands, ["band"], "inner").where(F.col("open") & remains), cutoff)
+        bands = materialize(bands.frame.where("NOT open").unionByName(measured), open=F.count_if("open"))
+    return bands.frame.drop("open")
+
+
+def _measure(kept: DataFrame, cutoff: float) -> DataFrame:
+    """A band's figures after a pass, from moments around its mean before the pass.
+
+    If the mean has moved by very many deviations, those moments have lost digits. The deviation then
+    stays 0, which makes the next pass measure again around the new mean.
+    """
+    distance = F.col("pay") - F.col("clean_avg_comp")
+    shift = _weighted_mean(distance)
+    variance = _weighted_mean(distance**2) - shift**2
+    uniform, precise = F.min("pay") == F.max("pay"), shift**2 <= variance * 1e4
+    removed = F.col("paid_rows") - F.sum("count")
+    measured = kept.groupBy("band", "paid_rows").agg(
+        removed.alias("outlier_rows"),
+        (F.max("rounds") + (removed > F.max("outlier_rows")).cast("int")).alias("rounds"),
+        F.when(uniform, F.min("pay")).otherwise(F.max("clean_avg_comp") + shift).alias("clean_avg_comp"),
+        F.when(precise & ~uniform, F.sqrt(variance)).otherwise(0.0).alias("clean_std_comp"),
+        F.min("pay").alias("clean_min_comp"),
+        F.max("pay").alias("clean_max_comp"),
+        (~precise & ~uniform).alias("open"),
+    )
+    has_outliers = _is_outlier("clean_min_comp", cutoff) | _is_outlier("clean_max_comp", cutoff)
+    return measured.withColumn("open", F.col("open") | has_outliers)
+
+
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")
+
+
+def _is_outlier(amount: str, cutoff: float) -> Column:
+    return F.abs(z_score(amount, "clean_avg_comp", "clean_std_comp")) >= cutoff

@@ -1,5 +1,6 @@
 """The iterative operators against brute force, on shapes that real data rarely has."""
 
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -91,12 +92,14 @@ def test_clipping_gives_the_same_in_tasks_and_in_passes(spark, amounts_per_task)
     bands = {
         "alone": [5.0],
         "flat after clipping": [0.1] * 30 + [9e9],
+        "jump": [*(1e9 + cents for cents in range(30)), -1e13],
         "layers": [*(1e9 + cents / 100 for cents in range(15)), 1e9 + 3, 1e9 + 400, 0.0],
         "normal": [round(chance.gauss(50_000, 4000), 2) for _ in range(500)] + [500_000.0, 0.0, 0.0],
         "on the threshold": [0.0] * 25 + [1.0] * 4,
     }
     paid = [(band, pay) for band, amounts in bands.items() for pay in amounts]
-    rows = frame(spark, "pay_band string, compensation_amount double", *paid, (None, 1.0), ("unpaid", None))
+    unusable = [(None, 1.0), ("unpaid", None), ("alone", math.nan)]
+    rows = frame(spark, "pay_band string, compensation_amount double", *paid, *unusable)
     clipped = sorted_rows(clip_pay_outliers(rows, amounts_per_task=amounts_per_task))
     assert [band for band, *_ in clipped] == list(bands)
     for band, *figures in clipped:

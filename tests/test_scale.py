@@ -3,6 +3,7 @@
 import random
 import re
 import statistics
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -133,6 +134,17 @@ def test_medians_are_exact_when_a_group_spans_many_ranges(spark):
     assert medians == {name: statistics.median(members) for name, members in groups.items()}
 
 
+def test_a_stored_frame_needs_neither_its_source_nor_any_executors_memory(spark, workspace):
+    table = workspace.table("source")
+    spark.range(5).write.saveAsTable(table)
+    before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    stored = materialize(spark.table(table), total=F.sum("id"))
+    spark.sql(f"DROP TABLE {table}")
+    spark.catalog.clearCache()
+    assert (stored.frame.count(), stored.rows, stored.metrics) == (5, 5, {"total": 10})
+    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) - before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
