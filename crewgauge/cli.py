@@ -13,8 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from crewgauge.config import PROFILES, load_config, load_profile
-from crewgauge.errors import ConfigError, InputRejected, WriteRefused
-from crewgauge.operators.snapshots import HISTORY_DAYS, newest_per_key
+from crewgauge.errors import ConfigError, InputRejected, UploadRejected, WriteRefused
+from crewgauge.operators.snapshots import HISTORY_DAYS
 from crewgauge.plans.analytics import run_job
 from crewgauge.plans.history import apply_changes, start_history
 from crewgauge.plans.staging import load_upload, stage_star
@@ -22,7 +22,7 @@ from crewgauge.queries import all_queries
 from crewgauge.session import build_session
 from crewgauge.sinks.tables import WRITE_MODES, create_schemas, write_table
 from crewgauge.sources.star import Star
-from crewgauge.sources.uploads import read_lines
+from crewgauge.sources.uploads import check_headers, read_lines
 from crewgauge.streaming import scores, totals
 from crewgauge.streaming.feed import catch_up, read_feed
 
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("crewgauge").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ConfigError, InputRejected, WriteRefused, FileNotFoundError, AnalysisException) as refusal:
+    except (ConfigError, InputRejected, UploadRejected, WriteRefused, FileNotFoundError, AnalysisException) as refusal:
         print(f"crewgauge: {refusal}", file=sys.stderr)
         return 2
     except SparkRuntimeException as error:
@@ -65,10 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("config", help=f"a TOML, JSON or YAML file, or a profile: {', '.join(PROFILES)}")
     run.add_argument("--run-id", help="the same id on a retry keeps an append from doubling rows")
-    run.add_argument("--latest-changes", action="store_true", help="the source is a feed: keep each key's last change")
 
-    for name, command, what in (("stage", _stage, "Parquet extracts"), ("upload", _upload, "CSV files")):
-        load = add(name, command)
+    stage, upload = add("stage", _stage), add("upload", _upload)
+    upload.add_argument("--load-id", help="the same id on a retry keeps lines from being stored twice")
+    for load, what in ((stage, "Parquet extracts"), (upload, "CSV files")):
         load.add_argument("folder", help=f"where the {what} are")
         load.add_argument("schema", help="the schema to write to")
         load.add_argument("--as-of", type=dt.date.fromisoformat, help="the end of the history window (default: today)")
@@ -99,8 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(options: argparse.Namespace) -> None:
     """Write the analytics tables and print the row counts."""
     config = (load_profile if options.config in PROFILES else load_config)(options.config)
-    prepare = newest_per_key if options.latest_changes else None
-    print(json.dumps(run_job(build_session(config.app_name), config, run_id=options.run_id, prepare=prepare)))
+    print(json.dumps(run_job(build_session(config.app_name), config, run_id=options.run_id)))
 
 
 def _stage(options: argparse.Namespace) -> None:
@@ -111,7 +110,9 @@ def _stage(options: argparse.Namespace) -> None:
 
 def _upload(options: argparse.Namespace) -> None:
     """Append CSV files to the workforce fact, quarantining bad lines."""
-    outcome = load_upload(read_lines(build_session(), options.folder), options.schema, options.as_of, options.days)
+    lines = read_lines(build_session(), options.folder)
+    check_headers(lines)
+    outcome = load_upload(lines, options.schema, options.as_of, options.days, options.load_id)
     print(json.dumps(dict(outcome.groupBy("status").count().collect()), sort_keys=True))
 
 

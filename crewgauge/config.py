@@ -79,6 +79,7 @@ class JobConfig:
     verify_outputs: bool = False
     write_mode: str = "overwrite"
     merge_keys: Sequence[str] = ()
+    latest_by: Sequence[str] = ()
     carry: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     table_format: str = "parquet"
@@ -94,15 +95,14 @@ class JobConfig:
         tables = [table.lower() for table in (self.source.table, *self.outputs.values(), self.audit_table) if table]
         if len(set(tables)) < len(tables):
             raise ConfigError("The source, the outputs and the audit must not name the same table twice.")
-        for setting in ("required_columns", "merge_keys", "carry", "partition_by"):
+        for setting in ("required_columns", "merge_keys", "latest_by", "carry", "partition_by"):
             if isinstance(getattr(self, setting), str):
                 raise ConfigError(f"{setting} must be a list of columns.")
         require_one_of("write_mode", self.write_mode, (*WRITE_MODES, "merge"))
-        if self.write_mode == "merge":
-            if not self.merge_keys:
-                raise ConfigError("The write mode merge needs merge_keys.")
-            if pooled := [name for name in self.outputs if name not in MERGEABLE_OUTPUTS]:
-                raise ConfigError(f"These outputs need the whole source and cannot be merged: {', '.join(pooled)}.")
+        if (self.write_mode == "merge" or self.latest_by) and not self.merge_keys:
+            raise ConfigError("A job that merges or sets latest_by needs merge_keys.")
+        if self.write_mode == "merge" and (pooled := [name for name in self.outputs if name not in MERGEABLE_OUTPUTS]):
+            raise ConfigError(f"These outputs need the whole source and cannot be merged: {', '.join(pooled)}.")
         require_positive("parallel_writes", self.parallel_writes)
 
     @property
@@ -113,8 +113,8 @@ class JobConfig:
     @property
     def inputs(self) -> dict[str, Kind]:
         """The logical columns to read from the source. The month is derived, not read."""
-        carried = {name: WORKFORCE_COLUMNS.get(name, Kind.KEY) for name in self.carried if name != MONTH}
-        return carried | self.rules.inputs
+        extra = [name for name in (*self.carried, *self.latest_by) if name != MONTH]
+        return {name: WORKFORCE_COLUMNS.get(name, Kind.KEY) for name in extra} | self.rules.inputs
 
     @property
     def audit_table(self) -> str:
@@ -185,6 +185,10 @@ def _parse_yaml(text: str) -> dict[str, Any]:
 
 
 def _source(section: Mapping[str, Any]) -> Source:
+    """A subsection of the source, such as a note on where it is documented, is passed over."""
+    for key, value in section.items():
+        if not isinstance(value, Mapping):
+            require_one_of("A source setting", key, ("table", "gold_hr_table", "sql_query", "star_schema"))
     query = section.get("sql_query")
     if not query and (schema := section.get("star_schema")):
         query = star_join_sql(*(f"{schema}.{table}" for table in STAR_TABLES))

@@ -23,6 +23,10 @@ class InputRejected(ValueError):
         super().__init__(f"The source was rejected: {' and '.join(faults)}.")
 
 
+class UploadRejected(ValueError):
+    """An uploaded file does not begin with the expected header, so its fields cannot be placed."""
+
+
 class WriteRefused(ValueError):
     """A write was turned down before it changed the table."""
 

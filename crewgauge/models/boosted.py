@@ -35,6 +35,8 @@ _SMALLEST_LEAF = 0.005
 
 @dataclass(frozen=True)
 class Settings:
+    """The size of an ensemble, and how far each tree moves it."""
+
     depth: int
     trees: int
     step_size: float

@@ -45,7 +45,7 @@ def predict_moves(moves: DataFrame, trained_before: dt.date, choices: int = 3, u
 
     options = F.coalesce("options", F.array())
     likelier = F.filter(options["chance"], lambda chance: chance * (1 - undo_rate) > undo_rate)
-    way_back = F.when(F.col("known"), F.col(_WAY_BACK))
+    way_back = F.when(F.col("known") & F.lit(undo_rate > 0), F.col(_WAY_BACK))
     likely = F.array_compact(F.array_insert(options[TO_ROLE], F.size(likelier) + 1, way_back))
     ranked = F.array_except(F.concat(likely, _most_common(paths, choices + 1)), F.array(FROM_ROLE))
     return informed.withColumn("ranked", ranked).select(

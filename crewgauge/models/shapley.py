@@ -32,6 +32,8 @@ class Range(NamedTuple):
 
 
 class Leaf(NamedTuple):
+    """What a leaf adds to a prediction, and the range of each feature, by position, that leads to it."""
+
     log_odds: float
     ranges: Mapping[int, Range]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,14 +21,14 @@ _PROBE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The hashes of the hot keys, each with the number of pieces that it should be cut into.
 
     There cannot be more than four of them per shuffle partition, whatever the size of the table.
     """
     pieces = _PIECES_PER_PARTITION * _shuffle_partitions(rows)
     probed = Observation()
-    sizes = rows.select(_key_hash(keys)).sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
+    sizes = rows.select(key_hash.alias("_key_hash")).sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
     largest = sizes.observe(probed, F.sum("count").alias("rows")).orderBy(F.desc("count")).take(pieces)
     total = probed.get["rows"] if largest else 0
     return {key_hash: math.ceil(size * pieces / total) for key_hash, size in largest if size * pieces > total}
@@ -40,7 +41,10 @@ def salt_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[
     repeated for each. All other keys get one salt. The salt follows the input partition, so it splits
     even identical copies, and a task that is run again sends its rows to the same place.
     """
-    hot = hot_keys(rows, keys)
+    # An int and a bigint that are equal hash differently, so all sides are hashed in their common type.
+    common = reduce(DataFrame.union, (frame.select(*map(quoted, keys)) for frame in (rows, *lookups))).schema
+    key_hash = F.xxhash64(*(F.col(quoted(key.name)).try_cast(key.dataType) for key in common))
+    hot = hot_keys(rows, key_hash)
     if not hot:
         return [frame.withColumn(SALT, F.lit(0)) for frame in (rows, *lookups)]
 
@@ -48,7 +52,7 @@ def salt_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[
     salts = F.coalesce(F.col("_salts").cast("int"), F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.select("*", _key_hash(keys)).join(F.broadcast(pieces), "_key_hash", "left")
+        marked = frame.withColumn("_key_hash", key_hash).join(F.broadcast(pieces), "_key_hash", "left")
         return marked.withColumn(SALT, salt).drop("_key_hash", "_salts")
 
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
@@ -63,16 +67,12 @@ def timelines(rows: DataFrame, key: str, period: str, *aggregates: Column) -> Da
     them one row per period. So each aggregate must be named like its input column and leave a single
     value as it is, as ``min``, ``max``, ``sum`` and ``avg`` do.
     """
-    if hot := hot_keys(rows, [key]):
+    if hot := hot_keys(rows, F.xxhash64(quoted(key))):
         is_hot = F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(key, period).agg(*aggregates))
     return rows.repartition(key).groupBy(key, period).agg(*aggregates)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, keys)).alias("_key_hash")
-
-
 def _shuffle_partitions(frame: DataFrame) -> int:
     spark = frame.sparkSession
     setting = spark.conf.get("spark.sql.shuffle.partitions")

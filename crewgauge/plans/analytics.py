@@ -19,6 +19,7 @@ from crewgauge.operators.health import health_table, unit_signals
 from crewgauge.operators.pay import anomaly_table, band_norms
 from crewgauge.operators.quality import check_source, row_counts
 from crewgauge.operators.scoring import attrition_table, flight_table, mobility_table
+from crewgauge.operators.snapshots import newest_per_key
 from crewgauge.operators.trends import company_forecasts
 from crewgauge.rules import STANDARD, Rules
 from crewgauge.schema import EMPLOYEE, MONTH
@@ -97,6 +98,10 @@ def _workforce(source: DataFrame, config: JobConfig) -> Iterator[tuple[DataFrame
     physical = physical_names(source.schema, config.column_mappings, config.inputs)
     check_source(source, config.required_columns, physical[EMPLOYEE] if config.reject_null_ids else None)
     conformed = conform(source, physical, config.inputs)
+    if absent := [name for name in physical.values() if name not in source.columns]:
+        log.warning("The source lacks %s, which count as 0 in every row", ", ".join(absent))
+    if config.latest_by:
+        conformed = newest_per_key(conformed, config.merge_keys, config.latest_by)
     # Each output scans a table for just its own columns. A query would run its joins every time.
     with scratch_copy(conformed) if config.source.kind == "sql" else nullcontext(conformed) as rows:
         yield rows.withColumn(MONTH, month_start(config.rules.demand.date_col)), physical

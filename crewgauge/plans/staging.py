@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crewgauge.concurrency import run_together
 from crewgauge.operators.snapshots import HISTORY_DAYS, recent_history
+from crewgauge.sinks.loads import append_once
 from crewgauge.sinks.tables import PLAIN, Layout, create_schemas, write_table
 from crewgauge.sources.extracts import WORKFORCE_FACT
 from crewgauge.sources.star import RAW_FACT_COLUMNS, STAR_TABLES, Star
@@ -35,13 +36,14 @@ def stage_star(
 
 
 def load_upload(
-    lines: DataFrame, schema: str, as_of: dt.date | None = None, days: int = HISTORY_DAYS, mode: str = "append"
+    lines: DataFrame, schema: str, as_of: dt.date | None = None, days: int = HISTORY_DAYS, load_id: str | None = None
 ) -> DataFrame:
-    """Load CSV lines into the workforce fact of ``schema``, and return every line with its status.
+    """Append CSV lines to the workforce fact of ``schema``, and return every line with its status.
 
     Faulty lines go to ``upload_quarantine`` with their file, line number, reason and text, ready to be
     mended and sent again. Lines older than the history window are neither loaded nor quarantined. The
-    upload is parsed once, into the table ``last_upload``, from which the other two are filled.
+    upload is parsed once, into the table ``last_upload``, from which the other two are filled. Give
+    a retry the same ``load_id``, and no line is stored twice.
     """
     spark = lines.sparkSession
     oldest = (as_of or dt.date.today()) - dt.timedelta(days)
@@ -55,5 +57,6 @@ def load_upload(
         WORKFORCE_FACT: parsed.where(F.col("status") == LOADED).select(*RAW_FACT_COLUMNS),
         QUARANTINE: parsed.where(faulty).select("file_name", "line_no", F.col("status").alias("reason"), "line_text"),
     }
-    run_together(spark, {name: partial(write_table, part, f"{schema}.{name}", mode) for name, part in parts.items()})
+    append = partial(append_once, load_id=load_id) if load_id else partial(write_table, mode="append")
+    run_together(spark, {name: partial(append, part, f"{schema}.{name}") for name, part in parts.items()})
     return parsed

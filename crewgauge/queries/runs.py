@@ -13,7 +13,6 @@ from crewgauge.functions.literals import literal_rows
 from crewgauge.operators.lineage import materialize
 from crewgauge.operators.quality import row_counts, stacked
 from crewgauge.operators.scoring import RISK, RISK_BUCKET
-from crewgauge.operators.snapshots import newest_per_key
 from crewgauge.plans.analytics import read_outputs, run_job
 from crewgauge.plans.staging import stage_star
 from crewgauge.queries.sourcing import AS_OF, STAR_SNAPSHOT_SQL
@@ -25,12 +24,16 @@ from crewgauge.queries.sql import (
     WITH_CURATED,
     with_analytics,
 )
-from crewgauge.schema import MONTH, SNAPSHOT_KEY
+from crewgauge.schema import CHANGE, MONTH, SNAPSHOT_KEY
 from crewgauge.sinks.audit import run_metrics
 from crewgauge.sources.extracts import CHANGES, CURATED, WORKFORCE_FACT, register_extracts
 from crewgauge.sources.star import STAR_TABLES, Star, star_join_sql
 from crewgauge.workspace import Workspace
 
+# Settings for score tables that are stored by month, and for merging the feed into them.
+BY_MONTH = {"merge_keys": SNAPSHOT_KEY, "partition_by": [MONTH]}
+NIGHTLY_MERGE = BY_MONTH | {"source": {"table": CHANGES}, "write_mode": "merge", "latest_by": [CHANGE]}
+
 
 def curated_config(workspace: Workspace, **overrides: Any) -> JobConfig:
     """The curated profile, reading the registered extract and writing into the workspace."""
@@ -141,10 +144,8 @@ def merge_mode_run(spark: SparkSession, folder: str) -> DataFrame:
     register_extracts(spark, folder, CURATED, CHANGES)
     workspace = Workspace.create(spark, "merge")
     outputs = {name: workspace.table(name) for name in MERGEABLE_OUTPUTS}
-    storage = {"outputs": outputs, "merge_keys": SNAPSHOT_KEY, "partition_by": [MONTH]}
-    run_job(spark, curated_config(workspace, **storage))
-    nightly = curated_config(workspace, source={"table": CHANGES}, write_mode="merge", **storage)
-    run_job(spark, nightly, prepare=newest_per_key)
+    run_job(spark, curated_config(workspace, outputs=outputs, **BY_MONTH))
+    run_job(spark, curated_config(workspace, outputs=outputs, **NIGHTLY_MERGE))
     return spark.table(outputs["attrition"]).select(*SNAPSHOT_KEY, RISK, RISK_BUCKET)
 
 

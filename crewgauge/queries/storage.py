@@ -12,10 +12,10 @@ from crewgauge.operators.attrition import risk_summary
 from crewgauge.operators.lineage import materialize
 from crewgauge.operators.quality import preview
 from crewgauge.operators.scoring import RISK, RISK_BUCKET, attrition_table, flight_table
-from crewgauge.operators.snapshots import identified, newest_per_key
+from crewgauge.operators.snapshots import identified
 from crewgauge.plans.analytics import run_job
 from crewgauge.plans.history import apply_changes, start_history
-from crewgauge.queries.runs import curated_config
+from crewgauge.queries.runs import BY_MONTH, NIGHTLY_MERGE, curated_config
 from crewgauge.queries.sql import CORRECTED_WORKFORCE, WITH_CORRECTED, WITH_CURATED
 from crewgauge.schema import DATE, EMPLOYEE, MONTH, SNAPSHOT_KEY, UNIT
 from crewgauge.sinks.tables import Layout, write_table
@@ -96,16 +96,14 @@ def incremental_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
     register_extracts(spark, folder, CURATED, CHANGES)
     workspace = Workspace.create(spark, "by_month")
     table = workspace.table("attrition")
-    storage = {"outputs": {"attrition": table}, "merge_keys": SNAPSHOT_KEY, "partition_by": [MONTH]}
 
     def months(when: str) -> DataFrame:
         summary = spark.table(table).groupBy(MONTH).agg(*risk_summary()).drop("mean_risk")
         return summary.toDF(f"month_{when}", f"rows_{when}", f"high_{when}")
 
-    run_job(spark, curated_config(workspace, **storage))
+    run_job(spark, curated_config(workspace, outputs={"attrition": table}, **BY_MONTH))
     before = materialize(months("before")).frame
-    nightly = curated_config(workspace, source={"table": CHANGES}, write_mode="merge", **storage)
-    run_job(spark, nightly, prepare=newest_per_key)
+    run_job(spark, curated_config(workspace, outputs={"attrition": table}, **NIGHTLY_MERGE))
 
     touched = identified(spark.table(CHANGES)).select(snapshot_month(), F.lit(True).alias("rewritten")).distinct()
     return (

@@ -76,11 +76,30 @@ RAW_ATTRIBUTE_NAMES: dict[str, str] = {
     "hiring_velocity_score": "Attr_prmtn",
 }
 
-# Logical name -> caption in reporting models: capitalised words, but for three terms of their own.
-BUSINESS_NAMES: dict[str, str] = {name: name.replace("_", " ").title() for name in WORKFORCE_COLUMNS} | {
+# Logical name -> caption in reporting models.
+BUSINESS_NAMES: dict[str, str] = {
+    "employee_id": "Employee Id",
     "snapshot_date": "Event Date",
+    "tenure_months": "Tenure Months",
+    "salary_change_pct": "Salary Change Pct",
     "promotion_count_12m": "Promotion Count",
+    "performance_rating": "Performance Rating",
+    "manager_changes_12m": "Manager Changes 12M",
     "internal_moves_12m": "Lateral Move Count",
+    "absence_days_90d": "Absence Days 90D",
+    "engagement_score": "Engagement Score",
+    "location": "Location",
+    "job_family": "Job Family",
+    "top_performer_flag": "Top Performer Flag",
+    "critical_role_flag": "Critical Role Flag",
+    "leadership_pipeline_flag": "Leadership Pipeline Flag",
+    "current_role": "Current Role",
+    "headcount": "Headcount",
+    "diversity_ratio": "Diversity Ratio",
+    "compensation_amount": "Compensation Amount",
+    "pay_band": "Pay Band",
+    "business_unit": "Business Unit",
+    "hiring_velocity_score": "Hiring Velocity Score",
 }
 
 NAMINGS: dict[str, dict[str, str]] = {

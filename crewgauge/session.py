@@ -1,4 +1,4 @@
-"""The session that the command line runs in. The library itself works with any session it is given."""
+"""The session that the command line runs in. The library itself works with the session it is given."""
 
 from __future__ import annotations
 

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crewgauge.errors import WriteRefused
-from crewgauge.sinks.tables import PLAIN, Layout, create_table, set_table_properties, table_properties, write_table
+from crewgauge.sinks.tables import (
+    OPEN_LOAD,
+    PLAIN,
+    Layout,
+    create_table,
+    save_counted,
+    set_table_properties,
+    table_properties,
+)
 
-_OPEN_LOAD = "crewgauge.open_load"
 _ROWS_BEFORE = "crewgauge.rows_before_open_load"
 _LOADED = "crewgauge.loaded."
 
@@ -24,21 +31,21 @@ def append_once(frame: DataFrame, table: str, load_id: str, layout: Layout = PLA
     marks = table_properties(spark, table)
     stored_rows = spark.table(table).count()
 
-    if marks.get(_OPEN_LOAD) and (landed := stored_rows - int(marks[_ROWS_BEFORE])) > 0:
-        marks |= _close(frame, table, marks[_OPEN_LOAD], landed)
+    if marks.get(OPEN_LOAD) and (landed := stored_rows - int(marks[_ROWS_BEFORE])) > 0:
+        marks |= _close(frame, table, marks[OPEN_LOAD], landed)
 
     if (earlier := marks.get(_LOADED + load_id)) is not None:
         if (rows := frame.count()) != int(earlier):
             raise WriteRefused(f"{table} holds {earlier} rows of the load {load_id!r}, which now has {rows}.")
         return rows
 
-    set_table_properties(spark, table, {_OPEN_LOAD: load_id, _ROWS_BEFORE: str(stored_rows)})
-    rows = write_table(frame, table, "append", layout)
+    set_table_properties(spark, table, {OPEN_LOAD: load_id, _ROWS_BEFORE: str(stored_rows)})
+    rows = save_counted(frame, table, "append", layout)
     _close(frame, table, load_id, rows)
     return rows
 
 
 def _close(frame: DataFrame, table: str, load_id: str, rows: int) -> dict[str, str]:
-    marks = {_LOADED + load_id: str(rows), _OPEN_LOAD: ""}
+    marks = {_LOADED + load_id: str(rows), OPEN_LOAD: ""}
     set_table_properties(frame.sparkSession, table, marks)
     return marks

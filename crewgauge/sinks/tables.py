@@ -16,6 +16,9 @@ WRITE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 # Set on a table while a merge copies staged rows into it; the value names the staging table.
 MERGING_FROM = "crewgauge.merging_from"
 
+# Set on a table while a repeatable load appends to it; the value is the load's id.
+OPEN_LOAD = "crewgauge.open_load"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,8 +35,7 @@ def write_table(frame: DataFrame, table: str, mode: str = "overwrite", layout: L
     """Write a table and return the rows written, counted in the same pass.
 
     ``overwrite`` replaces the schema along with the rows. If the table exists, ``ignore`` returns
-    ``None`` and ``error`` refuses. A partitioned write is rebalanced first, so that small partitions
-    get one file each while a large one is shared among many tasks.
+    ``None`` and ``error`` refuses.
     """
     if mode not in WRITE_MODES:
         raise WriteRefused(f"The write mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}.")
@@ -43,9 +45,18 @@ def write_table(frame: DataFrame, table: str, mode: str = "overwrite", layout: L
             return None
         if mode != "append":
             raise WriteRefused(f"The table {table} already exists.")
-        if table_properties(spark, table).get(MERGING_FROM):
-            raise WriteRefused(f"A merge into {table} was interrupted. Run it again before appending.")
+        marks = table_properties(spark, table)
+        if marks.get(MERGING_FROM) or marks.get(OPEN_LOAD):
+            raise WriteRefused(f"A merge or load into {table} was interrupted. Run it again before appending.")
+    return save_counted(frame, table, mode, layout)
+
 
+def save_counted(frame: DataFrame, table: str, mode: str, layout: Layout) -> int:
+    """The write behind ``write_table``, without its checks.
+
+    A partitioned write is rebalanced first, so that small partitions get one file each while a large
+    one is shared among many tasks.
+    """
     if layout.partition_by:
         frame = frame.hint("rebalance", *(F.col(quoted(name)) for name in layout.partition_by))
     written = Observation()
@@ -88,10 +99,12 @@ def in_table_order(frame: DataFrame, table: str) -> DataFrame:
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns that the table is partitioned by, if any."""
     return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The table's properties, straight from the catalog."""
     return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
 
 

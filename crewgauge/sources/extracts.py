@@ -17,6 +17,7 @@ SEPARATIONS = "separations"
 
 
 def extract_path(folder: str, name: str) -> str:
+    """Where an extract lies within the folder."""
     return f"{folder}/{name}.parquet"
 
 

@@ -1,4 +1,4 @@
-"""CSV files uploaded for the workforce fact, judged line by line so that one bad line spoils no other."""
+"""CSV files uploaded for the workforce fact, checked line by line so that one bad line spoils no other."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crewgauge.errors import UploadRejected
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
 from crewgauge.schema import DATE, EMPLOYEE
@@ -46,6 +47,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return attach(lines, shifts, ["file_name", "split"]).select("file_name", line_no.alias("line_no"), "line_text")
 
 
+def check_headers(lines: DataFrame) -> None:
+    """Raise ``UploadRejected`` unless every file begins with the fact's column names, in any letter case."""
+    names = F.lower(F.regexp_replace("line_text", '["\ufeff ]', ""))
+    stranger = lines.where((F.col("line_no") == 1) & (names != ",".join(RAW_FACT_COLUMNS))).first()
+    if stranger:
+        raise UploadRejected(f"{stranger.file_name} must begin with the header {','.join(RAW_FACT_COLUMNS)}")
+
+
 def parse_lines(lines: DataFrame, oldest: dt.date) -> DataFrame:
     """Every line but the headers, with its ``status`` and, if that is ``loaded``, the fact's columns.
 

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewgauge.errors import WriteRefused
 from crewgauge.operators.lineage import materialize
 from crewgauge.schema import CHANGE
-from crewgauge.sinks.tables import Layout, create_table
+from crewgauge.sinks.tables import Layout, create_table, set_table_properties, table_properties
 
 BATCH = "batch_id"
 
+_OWNER = "crewgauge.stream_id"
+
 
 def write_batch(frame: DataFrame, table: str, batch_id: int) -> None:
     """Make the frame the table's partition for this batch."""
     spark = frame.sparkSession
     create_table(frame.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table, Layout(partition_by=[BATCH]))
-    stored = [int(row[0].partition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    if max(stored, default=batch_id) > batch_id:
-        raise WriteRefused(f"{table} holds batches after {batch_id}; it belongs to another checkpoint.")
+    _claim(spark, table)
     spark.sql(f"INSERT OVERWRITE {table} PARTITION ({BATCH} = {batch_id}) SELECT * FROM {{rows}}", rows=frame)
 
 
@@ -40,3 +40,13 @@ def append_unseen(changes: DataFrame, batch_id: int, table: str) -> None:
 def within_range_of(batch: DataFrame, column: str) -> Column:
     """A filter that Spark pushes into a scan: the column lies between its extremes in the batch."""
     return F.col(column).between(batch.select(F.min(column)).scalar(), batch.select(F.max(column)).scalar())
+
+
+def _claim(spark: SparkSession, table: str) -> None:
+    """Tie the table to the running stream's checkpoint. A new one would count from 0 and overwrite old batches."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    owner = table_properties(spark, table).get(_OWNER)
+    if owner is None and stream is not None:
+        set_table_properties(spark, table, {_OWNER: stream})
+    elif owner != stream:
+        raise WriteRefused(f"{table} belongs to another checkpoint. Resume from that one, or start a new table.")

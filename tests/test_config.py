@@ -20,7 +20,7 @@ def test_the_smallest_configuration_takes_the_standard_rules():
     [
         ("json", json.dumps(SMALLEST)),
         ("toml", 'source.table = "people"\noutputs.attrition = "scores.risk"'),
-        ("yaml", "source: {gold_hr_table: people}\noutputs: {attrition_table: scores.risk}\ncolumn_mappings:"),
+        ("yaml", "source: {gold_hr_table: people, notes: {a: b}}\noutputs: {attrition_table: scores.risk}\ncarry:"),
     ],
 )
 def test_each_file_type_gives_the_same_configuration(tmp_path, suffix, text):
@@ -82,6 +82,7 @@ def test_an_mlflow_section_is_read_as_tracking():
         ({"outputs": {}}, "lacks its outputs"),
         ({"source": "people"}, "source must be a section"),
         ({"source": {"sql_query": ""}}, "table name or a SQL query"),
+        ({"source": {"table": "t", "sql_querry": "SELECT 1"}}, "'sql_querry'"),
         ({"outputs": {"salary_table": "t"}}, "'salary'"),
         ({"outputs": {"attrition": "t", "flight_risk": "T"}}, "same table"),
         ({"outputs": {"attrition": "People"}}, "same table"),

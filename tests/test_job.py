@@ -84,6 +84,22 @@ def test_a_retry_leaves_the_tables_as_an_unbroken_run_would(spark, configure, mo
     assert rows_of(attempts) == [("first", "finished", 8), ("second", "failed", 3), ("second", "finished", 8)]
 
 
+def test_a_feed_under_other_names_is_reduced_to_its_last_changes_and_merged(spark, configure, workspace):
+    settings = {
+        "naming": "business_names",
+        "outputs": {"attrition": workspace.table("attrition")},
+        "write_mode": "merge",
+        "merge_keys": ["employee_id"],
+    }
+    spark.table("people").withColumnsRenamed(BUSINESS_NAMES).createOrReplaceTempView("people")
+    with pytest.raises(WriteRefused, match="null or repeated"):
+        run_job(spark, configure(**settings))
+    with pytest.raises(InputRejected):
+        run_job(spark, configure(**settings, latest_by=["snapshot_date"], reject_null_ids=True))
+    run_job(spark, configure(**settings, latest_by=["snapshot_date"]))
+    assert rows_of(spark.table(workspace.table("attrition")), "Employee Id", "Tenure Months") == [(1, 200)]
+
+
 def test_a_broken_audit_table_does_not_hide_why_a_run_failed(spark, configure):
     config = configure(required_columns=["pay_band"])
     spark.range(1).write.saveAsTable(config.audit_table)

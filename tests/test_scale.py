@@ -78,7 +78,8 @@ def test_identical_copies_and_nulls_are_spread_while_other_keys_are_not_repeated
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, no_broadcasts, how):
-    lookup = frame(spark, "key long, note string", (0, "hot"), (0, "hot again"), (4, "cold"), (None, "never"))
+    # The key is an int here and a bigint in the rows.
+    lookup = frame(spark, "key int, note string", (0, "hot"), (0, "hot again"), (4, "cold"), (None, "never"))
     salted, plain = attach(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how)
     assert salted.columns == plain.columns
     assert sorted_rows(salted.groupBy(*plain.columns).count()) == sorted_rows(plain.groupBy(*plain.columns).count())

@@ -42,12 +42,14 @@ def test_a_load_lands_once_even_after_other_loads(spark, table):
     assert spark.table(table).count() == 6
 
 
-@pytest.mark.parametrize("crashes_in", ["write_table", "_close"])
+@pytest.mark.parametrize("crashes_in", ["save_counted", "_close"])
 @pytest.mark.parametrize("between", [[], ["other"]])
 def test_a_load_lands_once_wherever_it_was_interrupted(spark, table, monkeypatch, crashes_in, between):
     with monkeypatch.context() as patch, pytest.raises(Outage):
         patch.setattr(loads, crashes_in, fail)
         append_once(spark.range(3), table, "nightly")
+    with pytest.raises(WriteRefused, match="interrupted"):
+        write_table(spark.range(3), table, "append")
     for load in [*between, "nightly"]:
         append_once(spark.range(3), table, load)
     assert spark.table(table).count() == 3 * (1 + len(between))

@@ -3,6 +3,7 @@ import csv
 import pytest
 
 from crewgauge import InputRejected, conform
+from crewgauge.errors import UploadRejected
 from crewgauge.operators.conform import physical_names, restore_names
 from crewgauge.operators.scoring import mobility_table, with_flight_risk
 from crewgauge.operators.snapshots import recent_history
@@ -10,7 +11,7 @@ from crewgauge.plans.staging import load_upload, stage_star
 from crewgauge.schema import Kind
 from crewgauge.sources.extracts import UPLOAD_LINES, read_extract, register_extracts
 from crewgauge.sources.star import RAW_FACT_COLUMNS, STAR_TABLES, Star, star_join_sql
-from crewgauge.sources.uploads import parse_lines, read_lines
+from crewgauge.sources.uploads import check_headers, parse_lines, read_lines
 from tests.builders import day, frame, rows_of, settings, sorted_rows
 
 AS_OF = day("2026-12-26")
@@ -89,7 +90,8 @@ def test_an_upload_is_split_into_fact_and_quarantine(spark, workspace, tmp_path)
     rest = "," * 20
     lines = ["header", f"7,2026-01-31{rest}legacy", "7,2026", f"TBD,2026-01-31{rest}", f"7,2026-02-30{rest}"]
     (tmp_path / "january.csv").write_text("\n".join([*lines, f"7,2025-12-30{rest}"]))
-    load_upload(read_lines(spark, str(tmp_path)), workspace.schema, AS_OF)
+    for _ in range(2):
+        load_upload(read_lines(spark, str(tmp_path)), workspace.schema, AS_OF, load_id="january")
 
     assert rows_of(spark.table(workspace.table("fact_workforce_snapshot"))) == [(7, day("2026-01-31"), *[None] * 20)]
     quarantine = spark.table(workspace.table("upload_quarantine")).where("file_name LIKE '%/january.csv'")
@@ -100,6 +102,15 @@ def test_an_upload_is_split_into_fact_and_quarantine(spark, workspace, tmp_path)
     ]
 
 
+def test_a_header_may_differ_in_case_and_quotes_but_not_in_order(spark):
+    def headed(names):
+        return frame(spark, "file_name string, line_no int, line_text string", ("a.csv", 1, ",".join(names)))
+
+    check_headers(headed(f'"{name.upper()}"' for name in RAW_FACT_COLUMNS))
+    with pytest.raises(UploadRejected, match="a.csv"):
+        check_headers(headed(sorted(RAW_FACT_COLUMNS)))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name in ("a", "b"):
         (tmp_path / f"{name}.csv").write_text("".join(f"{number}\r\n" for number in range(1, 2001)))

@@ -5,9 +5,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from crewgauge import WriteRefused
 from crewgauge.queries import streams
 from crewgauge.streaming.batches import write_batch
+from crewgauge.streaming.feed import catch_up, read_feed
+from crewgauge.streaming.scores import score_changes
 from tests.awkward import awkward_extracts
 from tests.builders import fail, sorted_rows, write_extracts
 from tests.comparison import assert_matches_sql
@@ -47,5 +48,11 @@ def test_a_batch_that_runs_again_replaces_only_its_own_rows(spark, workspace):
     for rows, batch_id in ((1, 0), (5, 1), (2, 1)):
         write_batch(spark.range(rows), table, batch_id)
     assert sorted_rows(spark.table(table)) == [(0, 0), (0, 1), (1, 1)]
-    with pytest.raises(WriteRefused, match="another checkpoint"):
-        write_batch(spark.range(1), table, 0)
+
+
+def test_a_new_checkpoint_cannot_overwrite_the_batches_of_an_old_one(spark, workspace, awkward_folder):
+    feed, table = read_feed(spark, f"{awkward_folder}/snapshot_changes.parquet"), workspace.table("scores")
+    catch_up(score_changes(feed, table), workspace.path("old"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(score_changes(feed.where("change_id = 1"), table), workspace.path("new"))
+    assert spark.table(table).count() == 300
