@@ -20,7 +20,6 @@ from crewgauge.rules import CareerStep, Rules, require_one_of, require_positive
 from crewgauge.schema import MONTH, NAMINGS, WORKFORCE_COLUMNS, Kind
 from crewgauge.sinks.tables import WRITE_MODES
 from crewgauge.sources.catalog import Source
-from crewgauge.sources.star import STAR_TABLES, star_join_sql
 
 Built = TypeVar("Built")
 
@@ -186,13 +185,8 @@ def _parse_yaml(text: str) -> dict[str, Any]:
 
 def _source(section: Mapping[str, Any]) -> Source:
     """A subsection of the source, such as a note on where it is documented, is passed over."""
-    for key, value in section.items():
-        if not isinstance(value, Mapping):
-            require_one_of("A source setting", key, ("table", "gold_hr_table", "sql_query", "star_schema"))
-    query = section.get("sql_query")
-    if not query and (schema := section.get("star_schema")):
-        query = star_join_sql(*(f"{schema}.{table}" for table in STAR_TABLES))
-    return Source(table=section.get("table") or section.get("gold_hr_table"), sql_query=query)
+    settings = {key: value for key, value in section.items() if not isinstance(value, Mapping)}
+    return _build("source", Source, {"table": settings.pop("gold_hr_table", None)} | settings)
 
 
 def _outputs(section: Mapping[str, str]) -> dict[str, str]:

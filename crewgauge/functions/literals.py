@@ -12,3 +12,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     """A handful of rows as literals in the plan. ``createDataFrame`` would start Python workers for them."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))
+
+
+def with_empty_cell(cells: DataFrame, *counters: str) -> DataFrame:
+    """Add a row with zero counters and nulls elsewhere, since Spark gives no grand total of no rows."""
+    empty = cells.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in counters))
+    return cells.unionByName(empty, allowMissingColumns=True)

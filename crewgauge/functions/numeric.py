@@ -58,14 +58,18 @@ def stable_sum(value: Column, over: WindowSpec | None = None) -> Column:
     not 49.999..., which would round a forecast the other way. Beyond a total of nine billion it is only
     as exact as any sum of doubles.
     """
-    millionths = F.rint(value * _MILLIONTHS)
-    whole, rest = F.sum(millionths), F.sum(F.nanvl(value - millionths / _MILLIONTHS, F.lit(0.0)))
-    if over is not None:
-        whole, rest = whole.over(over), rest.over(over)
-    return whole / _MILLIONTHS + rest
+    millionths, rest = _split_sum(value, over)
+    return millionths / _MILLIONTHS + rest
 
 
 def stable_mean(value: Column, over: WindowSpec | None = None) -> Column:
-    """The mean of the non-null values, built on ``stable_sum``; null if there is none."""
+    """The mean of the non-null values, as exact as ``stable_sum``; null if there is none."""
+    millionths, rest = _split_sum(value, over)
     values = F.count(value) if over is None else F.count(value).over(over)
-    return F.try_divide(stable_sum(value, over), values)
+    return F.try_divide(millionths, values * _MILLIONTHS) + F.try_divide(rest, values)
+
+
+def _split_sum(value: Column, over: WindowSpec | None) -> list[Column]:
+    millionths = F.rint(value * _MILLIONTHS)
+    sums = [F.sum(millionths), F.sum(F.nanvl(value - millionths / _MILLIONTHS, F.lit(0.0)))]
+    return sums if over is None else [total.over(over) for total in sums]

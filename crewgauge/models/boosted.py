@@ -102,15 +102,14 @@ def train_leave_model(
     """Train on the cases dated up to ``trained_until``, with the candidate that validates best.
 
     Candidates are compared on the last ``validation_days``. They are fitted on cases whose outcome was
-    known before those days began, so that no exit is both learned and tested. If that leaves nothing
-    to compare on, the first candidate is taken.
+    known before those days began, so that no exit is both learned and tested. In a short history, each
+    of those two spans shrinks to a quarter of it. With a single date, the first candidate is taken.
     """
-    validated = F.col(DATE) > trained_until - dt.timedelta(validation_days)
-    settled_before = F.col(DATE) <= trained_until - dt.timedelta(validation_days + HORIZON_DAYS)
     with scratch_copy(cases.where(F.col(DATE) <= trained_until).select(DATE, LEFT, *features)) as training:
         cuts = _cut_points(training, features, bins)
-        labels = [F.col(LEFT).cast("double").alias("label"), validated.alias("late"), settled_before.alias("early")]
-        merged = training.groupBy(*labels, *_bins(cuts)).agg(F.count("*").alias("weight"))
+        labels = [F.col(LEFT).cast("double").alias("label"), *_periods(training, validation_days)]
+        binned = training.select(*labels, *_bins(cuts))
+        merged = binned.groupBy(*binned.columns).agg(F.count("*").alias("weight"))
         weight = F.col("weight")
         cells = materialize(
             merged.select("label", "late", "early", weight, F.array(*features).alias(BINS)),
@@ -129,6 +128,14 @@ def train_leave_model(
     return LeaveModel(cuts, _fit(cells.frame, chosen), base_rate, chosen, losses)
 
 
+def _periods(training: DataFrame, validation_days: int) -> list[Column]:
+    """Whether a case is ``late`` enough to validate on, and ``early`` enough to fit the candidates on."""
+    dates = training.select(F.struct(F.min(DATE).alias("first"), F.max(DATE).alias("last"))).scalar()
+    age, quarter = F.datediff(dates["last"], DATE), F.datediff(dates["last"], dates["first"]) / 4
+    validation, gap = (F.least(F.lit(days), quarter) for days in (validation_days, HORIZON_DAYS))
+    return [(age < validation).alias("late"), (age >= validation + gap).alias("early")]
+
+
 def _cut_points(training: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Exact quantiles, since those of a sketch would make the model depend on the order of the rows."""
     values = filled(training.unpivot([], list(features), "feature", "value"), "value")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewgauge.operators.careers import FROM_ROLE, MOVE_DATE, TO_ROLE
+from crewgauge.operators.careers import FROM_ROLE, HELD_UNTIL, MOVE_DATE, TO_ROLE
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
 from crewgauge.schema import EMPLOYEE
@@ -20,14 +20,15 @@ from crewgauge.schema import EMPLOYEE
 _WAY_BACK = "way_back"
 
 
-def predict_moves(moves: DataFrame, trained_before: dt.date, choices: int = 3, undo_days: int = 93) -> DataFrame:
+def predict_moves(moves: DataFrame, trained_before: dt.date, choices: int = 3, undo_days: int = 62) -> DataFrame:
     """The ``role_moves`` from ``trained_before`` on, each with ``choice_1`` and so on, best first.
 
     Choices are distinct roles that occur in earlier moves, never the role being left. They depend only on
-    those earlier moves and on the person's own move before this one.
+    those earlier moves and on the person's own move before this one, if they had made it at most
+    ``undo_days`` before they were last seen.
     """
     history = Window.partitionBy(EMPLOYEE).orderBy(MOVE_DATE)
-    recently = F.datediff(MOVE_DATE, F.lag(MOVE_DATE).over(history)) <= undo_days
+    recently = F.datediff(HELD_UNTIL, F.lag(MOVE_DATE).over(history)) <= undo_days
     all_moves = materialize(moves.withColumn(_WAY_BACK, F.when(recently, F.lag(FROM_ROLE).over(history)))).frame
     later = all_moves.where(F.col(MOVE_DATE) >= trained_before)
 
@@ -48,9 +49,8 @@ def predict_moves(moves: DataFrame, trained_before: dt.date, choices: int = 3, u
     way_back = F.when(F.col("known") & F.lit(undo_rate > 0), F.col(_WAY_BACK))
     likely = F.array_compact(F.array_insert(options[TO_ROLE], F.size(likelier) + 1, way_back))
     ranked = F.array_except(F.concat(likely, _most_common(paths, choices + 1)), F.array(FROM_ROLE))
-    return informed.withColumn("ranked", ranked).select(
-        *moves.columns, *(F.get("ranked", place).alias(f"choice_{place + 1}") for place in range(choices))
-    )
+    named = [F.get("ranked", place).alias(f"choice_{place + 1}") for place in range(choices)]
+    return informed.withColumn("ranked", ranked).select(EMPLOYEE, MOVE_DATE, FROM_ROLE, TO_ROLE, *named)
 
 
 def _destinations(paths: DataFrame, origins: DataFrame, choices: int) -> DataFrame:

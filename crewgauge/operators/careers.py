@@ -21,6 +21,9 @@ from crewgauge.schema import DATE, EMPLOYEE, SNAPSHOT_KEY
 
 FROM_ROLE, TO_ROLE, MOVE_DATE = "from_role", "to_role", "move_date"
 
+# The last date on which a person was seen in the role that they then left.
+HELD_UNTIL = "held_until"
+
 
 def recommended_paths(rows: DataFrame, rules: MobilityRules = STANDARD.mobility) -> DataFrame:
     """How many rows and people of each role are pointed to each recommended role."""
@@ -46,8 +49,14 @@ def role_moves(rows: DataFrame, role: str = STANDARD.mobility.current_role_col)
     """
     titled = filled(rows, *SNAPSHOT_KEY, role).select(*SNAPSHOT_KEY, F.col(role).alias(TO_ROLE))
     held = timelines(titled, EMPLOYEE, DATE, F.min(TO_ROLE).alias(TO_ROLE))
-    before = F.lag(TO_ROLE).over(Window.partitionBy(EMPLOYEE).orderBy(DATE))
-    steps = held.select(EMPLOYEE, F.col(DATE).alias(MOVE_DATE), before.alias(FROM_ROLE), TO_ROLE)
+    history = Window.partitionBy(EMPLOYEE).orderBy(DATE)
+    steps = held.select(
+        EMPLOYEE,
+        F.col(DATE).alias(MOVE_DATE),
+        F.lag(TO_ROLE).over(history).alias(FROM_ROLE),
+        TO_ROLE,
+        F.lag(DATE).over(history).alias(HELD_UNTIL),
+    )
     return steps.where(F.col(FROM_ROLE) != F.col(TO_ROLE))
 
 

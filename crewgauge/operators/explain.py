@@ -31,6 +31,9 @@ EFFECT_NAMES = {
     "leadership_pipeline_flag": "leadership",
 }
 
+# Effects that differ by less than this are tied, and the earlier input is named.
+_ROUNDING_NOISE = 1e-12
+
 
 def explain_attrition(rows: DataFrame, rules: AttritionRules = STANDARD.attrition) -> DataFrame:
     """Each row's attrition points, before clamping, split into the effects of its features."""
@@ -63,6 +66,6 @@ def _explain(rows: DataFrame, points: Column, terms: Mapping[str, tuple[Column,
         mean["raw_score"].alias("base_score"),
         *(((F.col(name) - mean[name]) * weight).alias(effect_of[name]) for name, (_, weight) in terms.items()),
     )
-    strongest = F.greatest(F.lit(float("-inf")), *effect_of.values())
-    first_strongest = F.coalesce(*(F.when(F.col(effect) == strongest, name) for name, effect in effect_of.items()))
+    strongest = F.greatest(F.lit(float("-inf")), *effect_of.values()) - _ROUNDING_NOISE
+    first_strongest = F.coalesce(*(F.when(F.col(effect) >= strongest, name) for name, effect in effect_of.items()))
     return effects.withColumn("top_driver", first_strongest)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewgauge.functions import scores
 from crewgauge.functions.dates import latest_month, month_number, snapshot_month
+from crewgauge.functions.literals import with_empty_cell
 from crewgauge.functions.numeric import as_double, stable_sum
 from crewgauge.operators.scoring import FLIGHT_BAND, FLIGHT_SCORE, with_flight_risk
 from crewgauge.operators.snapshots import filled, identified
@@ -32,13 +33,14 @@ def band_rollup(rows: DataFrame, rules: FlightRules = STANDARD.flight) -> DataFr
     )
     level = F.when(F.grouping(UNIT) == 1, "company").when(F.grouping("job_family") == 1, "unit").otherwise("family")
     counts = ("high_rows", "medium_rows", "low_rows")
-    totals = cells.rollup(UNIT, "job_family").agg(
+    totals = with_empty_cell(cells, *counts, "high_headcount", "rows").rollup(UNIT, "job_family").agg(
         level.alias("rollup_level"),
         *(F.sum(name).alias(name) for name in counts),
         stable_sum(F.col("high_headcount")).alias("high_headcount"),
-        (F.sum("points") / F.sum("rows")).alias("mean_score"),
+        F.try_divide(F.sum("points"), F.sum("rows")).alias("mean_score"),
     )
-    return totals.select("rollup_level", UNIT, "job_family", *counts, "high_headcount", "mean_score")
+    shown = totals.where("mean_score IS NOT NULL OR rollup_level = 'company'")
+    return shown.select("rollup_level", UNIT, "job_family", *counts, "high_headcount", "mean_score")
 
 
 def watchlist(rows: DataFrame, size: int = 10, by: str = UNIT, rules: FlightRules = STANDARD.flight) -> DataFrame:

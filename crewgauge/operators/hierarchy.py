@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewgauge.functions.scores import HIGH
@@ -43,7 +43,7 @@ def flight_risk_by_manager(rows: DataFrame, employees: DataFrame, rules: FlightR
     return roll_up(reporting_lines(employees).join(people, EMPLOYEE, "left").fillna(0, counts), counts)
 
 
-def roll_up(lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+def roll_up(lines: DataFrame, measures: Sequence[str] = (), arc_length: int = 100_000) -> DataFrame:
     """Per manager: ``direct_reports``, ``all_reports``, ``depth`` and the sums of ``measures`` below.
 
     ``lines`` is ``reporting_lines`` with non-null measures per employee. In a circle every other member
@@ -62,7 +62,8 @@ def roll_up(lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     on_circles = summed.where("on_circle").select(MANAGER, "leader", "to_leader")
     on_circles = on_circles.join(managers.frame.drop(*start), MANAGER)
     columns = [MANAGER, "direct_reports", _PEOPLE, F.col("depth").cast("int"), *measures]
-    return in_trees.select(*columns).unionByName(_around_circles(on_circles, in_trees, totals).select(*columns))
+    circled = _around_circles(on_circles, in_trees, totals, arc_length)
+    return in_trees.select(*columns).unionByName(circled.select(*columns))
 
 
 def _double_up(managers: Stored, totals: Sequence[str]) -> DataFrame:
@@ -71,7 +72,7 @@ def _double_up(managers: Stored, totals: Sequence[str]) -> DataFrame:
     Before the pass with stride s, a manager holds the teams less than s steps below, and points to the
     manager s steps ``above``. The pass hands those totals up and doubles the pointer. A manager in a
     tree is complete once nobody reaches them any more. Those who are reached for ever lie on a circle,
-    where the totals go round and mean nothing. Instead they learn its lowest id, the ``leader``, and
+    where the totals circulate and mean nothing. Instead they learn its lowest id, the ``leader``, and
     their distance to it.
     """
     state, stride, reached = managers, 1, managers.rows
@@ -107,24 +108,41 @@ def _double_up(managers: Stored, totals: Sequence[str]) -> DataFrame:
         stride, reached = 2 * stride, state.metrics["reached"]
 
 
-def _around_circles(members: DataFrame, in_trees: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """Totals for the members of circles: everything on and under their circle, less themselves."""
+def _around_circles(members: DataFrame, in_trees: DataFrame, totals: Sequence[str], arc_length: int) -> DataFrame:
+    """Totals for the members of circles: everything on and under their circle, less themselves.
+
+    A member's ``reach`` is the most steps from anyone in its own branches to the leader. A circle is
+    cut into arcs, which are summed up separately, so that not even a huge one is sorted in one task.
+    """
     branches = in_trees.groupBy(F.col("boss").alias(MANAGER)).agg(
         F.struct(F.max("depth").alias("depth"), *(F.sum(name).alias(name) for name in totals)).alias("branches")
     )
     # One direct report is the neighbour on the circle; any further one hangs at least a step below it.
     height = F.coalesce(F.col("branches.depth") + 1, (F.col(_PEOPLE) > 1).cast("int"))
-    hung = members.join(branches, MANAGER, "left").withColumn("reach", F.col("to_leader") + height)
+    placed = {"reach": F.col("to_leader") + height, "arc": F.floor(F.col("to_leader") / arc_length)}
+    hung = materialize(members.join(branches, MANAGER, "left").withColumns(placed)).frame
 
     circle = Window.partitionBy("leader")
-    nearer_the_leader = circle.orderBy("to_leader").rowsBetween(Window.unboundedPreceding, -1)
-    # Those nearer to the leader have to go all the way round to arrive at this member.
-    the_long_way = F.max("reach").over(nearer_the_leader) + F.count("*").over(circle)
-    furthest = F.greatest(F.max("reach").over(circle), the_long_way)
-    sums = [F.sum(F.col(name) + F.coalesce(f"branches.{name}", F.lit(0))).over(circle) for name in totals]
-    return hung.select(
+    arcs = hung.groupBy("leader", "arc").agg(
+        F.count("*").alias("members"),
+        F.max("reach").alias("reach"),
+        *(F.sum(F.col(name) + F.coalesce(f"branches.{name}", F.lit(0))).alias(name) for name in totals),
+    )
+    whole = F.struct(
+        F.max("reach").over(circle).alias("reach"),
+        F.max("reach").over(_before(circle, "arc")).alias("reach_of_nearer_arcs"),
+        *(F.sum(name).over(circle).alias(name) for name in ("members", *totals)),
+    )
+    # Those nearer to the leader have to pass it, and so the whole circle, to arrive at this member.
+    nearer = F.max("reach").over(_before(Window.partitionBy("leader", "arc"), "to_leader"))
+    the_long_way = F.greatest(nearer, "circle.reach_of_nearer_arcs") + F.col("circle.members")
+    return hung.join(arcs.select("leader", "arc", whole.alias("circle")), ["leader", "arc"]).select(
         MANAGER,
         F.col(_PEOPLE).alias("direct_reports"),
-        (furthest - F.col("to_leader")).alias("depth"),
-        *((total - F.col("own")[name]).alias(name) for name, total in zip(totals, sums)),
+        (F.greatest("circle.reach", the_long_way) - F.col("to_leader")).alias("depth"),
+        *((F.col("circle")[name] - F.col("own")[name]).alias(name) for name in totals),
     )
+
+
+def _before(group: WindowSpec, order: str) -> WindowSpec:
+    return group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewgauge.functions.dates import latest_month
+from crewgauge.functions.literals import with_empty_cell
 from crewgauge.functions.numeric import add_up
 from crewgauge.operators.health import SCORE_MEANS, with_all_scores
 from crewgauge.operators.pay import ANOMALY_SCORE
@@ -48,9 +49,10 @@ def distinct_people(rows: DataFrame, precision: int = 14) -> DataFrame:
     )
     # Indexed by grouping id: its high bit is set when units are totalled, its low bit for quarters.
     levels = F.lit(["unit_quarter", "unit", "quarter", "company"])
-    totals = cells.cube(UNIT, "quarter_start").agg(
+    totals = with_empty_cell(cells, "rows").cube(UNIT, "quarter_start").agg(
         F.get(levels, F.grouping_id().cast("int")).alias("rollup_level"),
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("people")).alias("approx_employees"),
     )
-    return totals.select("rollup_level", UNIT, "quarter_start", "row_count", "approx_employees")
+    shown = totals.where("row_count > 0 OR rollup_level = 'company'")
+    return shown.select("rollup_level", UNIT, "quarter_start", "row_count", "approx_employees")

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -48,12 +47,11 @@ def salt_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[
     if not hot:
         return [frame.withColumn(SALT, F.lit(0)) for frame in (rows, *lookups)]
 
-    pieces = rows.sparkSession.createDataFrame(pa.table({"_key_hash": list(hot), "_salts": list(hot.values())}))
-    salts = F.coalesce(F.col("_salts").cast("int"), F.lit(1))
+    pieces = ", ".join(f"{hot_hash}L, {count}" for hot_hash, count in hot.items())
+    salts = F.when(_among("_key_hash", hot), F.expr(f"map({pieces})[_key_hash]")).otherwise(1)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key_hash", key_hash).join(F.broadcast(pieces), "_key_hash", "left")
-        return marked.withColumn(SALT, salt).drop("_key_hash", "_salts")
+        return frame.withColumn("_key_hash", key_hash).withColumn(SALT, salt).drop("_key_hash")
 
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return [salted(rows, F.pmod(F.spark_partition_id(), salts)), *(salted(side, every_salt) for side in lookups)]
@@ -68,11 +66,15 @@ def timelines(rows: DataFrame, key: str, period: str, *aggregates: Column) -> Da
     value as it is, as ``min``, ``max``, ``sum`` and ``avg`` do.
     """
     if hot := hot_keys(rows, F.xxhash64(quoted(key))):
-        is_hot = F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
+        is_hot = _among(f"xxhash64({quoted(key)})", hot)
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(key, period).agg(*aggregates))
     return rows.repartition(key).groupBy(key, period).agg(*aggregates)
 
 
+def _among(hash_sql: str, hashes: Iterable[int]) -> Column:
+    return F.expr(f"{hash_sql} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def _shuffle_partitions(frame: DataFrame) -> int:
     spark = frame.sparkSession
     setting = spark.conf.get("spark.sql.shuffle.partitions")

@@ -102,8 +102,8 @@ def _workforce(source: DataFrame, config: JobConfig) -> Iterator[tuple[DataFrame
         log.warning("The source lacks %s, which count as 0 in every row", ", ".join(absent))
     if config.latest_by:
         conformed = newest_per_key(conformed, config.merge_keys, config.latest_by)
-    # Each output scans a table for just its own columns. A query would run its joins every time.
-    with scratch_copy(conformed) if config.source.kind == "sql" else nullcontext(conformed) as rows:
+    # Each output scans a table for just its own columns. Any other source would run its joins every time.
+    with nullcontext(conformed) if config.source.kind == "table" else scratch_copy(conformed) as rows:
         yield rows.withColumn(MONTH, month_start(config.rules.demand.date_col)), physical
 
 

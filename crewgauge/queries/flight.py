@@ -60,7 +60,7 @@ FLIGHT_BAND_ROLLUP_SQL = f"""{WITH_CURATED}
            count(*) FILTER (flight_risk_band = 'Low') AS low_rows,
            coalesce(sum(headcount) FILTER (flight_risk_band = 'High'), 0)::DOUBLE AS high_headcount,
            avg(flight_risk_score) AS mean_score
-    FROM scored WHERE {IN_LATEST_MONTH} GROUP BY ROLLUP (business_unit, job_family) HAVING count(*) > 0
+    FROM scored WHERE {IN_LATEST_MONTH} GROUP BY ROLLUP (business_unit, job_family)
 """
 
 

@@ -1,4 +1,4 @@
-"""A job's source: a table of the catalog, or any SQL query."""
+"""A job's source: a table of the catalog, the star in one of its schemas, or any SQL query."""
 
 from __future__ import annotations
 
@@ -7,22 +7,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from crewgauge.errors import ConfigError
+from crewgauge.sources.star import Star, join_star
 
 
 @dataclass(frozen=True)
 class Source:
-    """A query that is not blank wins over a table named beside it."""
+    """A query that is not blank wins over a star, and a star over a table."""
 
     table: str | None = None
     sql_query: str | None = None
+    star_schema: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind == "table" and not self.table:
-            raise ConfigError("The source needs a table name or a SQL query.")
+            raise ConfigError("The source needs a star schema, a table name or a SQL query.")
 
     @property
     def kind(self) -> str:
-        return "sql" if (self.sql_query or "").strip() else "table"
+        if (self.sql_query or "").strip():
+            return "sql"
+        return "star" if self.star_schema else "table"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.sql(self.sql_query) if self.kind == "sql" else spark.table(self.table)
+        if self.kind == "sql":
+            return spark.sql(self.sql_query)
+        return join_star(Star.from_schema(spark, self.star_schema)) if self.kind == "star" else spark.table(self.table)

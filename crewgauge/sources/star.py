@@ -11,7 +11,8 @@ from crewgauge.functions.dates import snapshot_month
 from crewgauge.functions.numeric import as_double, number_sql, stable_sum
 from crewgauge.operators.conform import conform
 from crewgauge.operators.joins import as_of_join, attach
-from crewgauge.operators.snapshots import identified
+from crewgauge.operators.skew import SALT, salt_hot_keys
+from crewgauge.operators.snapshots import filled, identified
 from crewgauge.operators.versions import daily_versions
 from crewgauge.schema import DATE, EMPLOYEE, MONTH, RAW_ATTRIBUTE_NAMES, SNAPSHOT_KEY, WORKFORCE_COLUMNS, Kind
 from crewgauge.sources.extracts import EMPLOYEES, JOBS, PAY_FACT, WORKFORCE_FACT, read_extract
@@ -28,10 +29,13 @@ RAW_FACT_COLUMNS: dict[str, Kind] = {
 
 # Logical columns for which another table knows better than the workforce fact.
 _PREFERRED = {
-    "job_family": "job.job_family",
-    "compensation_amount": f"TRY_CAST(pay.{_BASE_PAY} AS DOUBLE)",
-    "pay_band": f"pay.{_PAY_GRADE}",
+    "job_family": "family_of_job",
+    "compensation_amount": f"TRY_CAST({_BASE_PAY} AS DOUBLE)",
+    "pay_band": _PAY_GRADE,
 }
+_CHOSEN = [
+    f"COALESCE({_PREFERRED[name]}, {name}) AS {name}" if name in _PREFERRED else name for name in WORKFORCE_COLUMNS
+]
 
 
 class Star(NamedTuple):
@@ -46,6 +50,10 @@ class Star(NamedTuple):
     def from_extracts(cls, spark: SparkSession, folder: str) -> Star:
         return cls(*(read_extract(spark, folder, name) for name in STAR_TABLES))
 
+    @classmethod
+    def from_schema(cls, spark: SparkSession, schema: str) -> Star:
+        return cls(*(spark.table(f"{schema}.{name}") for name in STAR_TABLES))
+
 
 def star_join_sql(
     workforce: str = WORKFORCE_FACT, pay: str = PAY_FACT, employees: str | None = EMPLOYEES, jobs: str = JOBS
@@ -61,24 +69,25 @@ def star_join_sql(
         f"{number_sql(raw) if WORKFORCE_COLUMNS[name] in (Kind.MEASURE, Kind.FLAG) else raw} AS {name}"
         for name, raw in RAW_ATTRIBUTE_NAMES.items()
     ]
-    chosen = [
-        f"COALESCE({_PREFERRED[name]}, fact.{name}) AS {name}" if name in _PREFERRED else f"fact.{name}"
-        for name in WORKFORCE_COLUMNS
-    ]
     clauses = [
-        f"SELECT {', '.join(chosen)}",
-        f"FROM (SELECT {', '.join(parsed)}, {JOB_CODE} FROM {workforce}) AS fact",
-        f"LEFT JOIN {pay} AS pay ON pay.{EMPLOYEE} = fact.{EMPLOYEE} AND pay.{DATE} = fact.{DATE}",
-        f"LEFT JOIN {employees} AS person ON person.{EMPLOYEE} = fact.{EMPLOYEE}" if employees else "",
-        f"LEFT JOIN {jobs} AS job ON job.id = fact.{JOB_CODE}",
+        f"SELECT {', '.join(_CHOSEN)}",
+        f"FROM (SELECT {', '.join(parsed)}, {JOB_CODE} FROM {workforce})",
+        f"LEFT JOIN (SELECT {EMPLOYEE}, {DATE}, {_BASE_PAY}, {_PAY_GRADE} FROM {pay}) USING ({EMPLOYEE}, {DATE})",
+        f"LEFT JOIN (SELECT {EMPLOYEE} FROM {employees}) USING ({EMPLOYEE})" if employees else "",
+        f"LEFT JOIN (SELECT id AS {JOB_CODE}, job_family AS family_of_job FROM {jobs}) USING ({JOB_CODE})",
     ]
     return "\n".join(filter(None, clauses))
 
 
 def join_star(star: Star) -> DataFrame:
-    """``star_join_sql`` for frames in hand."""
-    placeholders = (f"{{{name}}}" for name in Star._fields)
-    return star.workforce.sparkSession.sql(star_join_sql(*placeholders), **star._asdict())
+    """The rows of ``star_join_sql``, with the fact's hot and null ids salted whatever the session's settings."""
+    facts = conform(star.workforce, RAW_ATTRIBUTE_NAMES, WORKFORCE_COLUMNS | {JOB_CODE: Kind.KEY})
+    jobs = star.jobs.select(F.col("id").alias(JOB_CODE), F.col("job_family").alias("family_of_job"))
+    pay = identified(star.pay).select(*SNAPSHOT_KEY, _BASE_PAY, _PAY_GRADE)
+    people = filled(star.employees, EMPLOYEE).select(EMPLOYEE)
+
+    facts, pay, people = salt_hot_keys(attach(facts, jobs, [JOB_CODE]), [pay, people], [EMPLOYEE])
+    return facts.join(pay, [*SNAPSHOT_KEY, SALT], "left").join(people, [EMPLOYEE, SALT], "left").selectExpr(*_CHOSEN)
 
 
 def join_star_as_of(star: Star) -> DataFrame:

@@ -46,9 +46,10 @@ def maintain_forecasts(feed: DataFrame, history: DataFrame, table: str, rules: R
         latest = materialize(newest_per_key(batch))
         earlier = batch.sparkSession.table(snapshots).where(F.col(BATCH) < batch_id)
         winners = materialize(_displacing(latest, earlier, totals)).frame
-        net = [(added - stable_sum(as_double(f"old.{name}", if_null=0))).alias(name) for name, added in totals.items()]
+        added = winners.groupBy(month).agg(*totals.values())
+        taken_back = winners.groupBy(month).agg(*(stable_sum(-F.col("old")[name]).alias(name) for name in totals))
         write_batch(winners.drop("old"), snapshots, batch_id)
-        publish(winners.groupBy(month).agg(*net), batch_id)
+        publish(added.unionByName(taken_back), batch_id)
 
     spark = history.sparkSession
     if not spark.catalog.tableExists(table):

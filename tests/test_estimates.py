@@ -10,7 +10,7 @@ from tests.builders import rows_of
 from tests.comparison import sql_rows
 
 
-@pytest.fixture(params=["awkward_folder", "large_folder"])
+@pytest.fixture(params=["awkward_folder", "empty_folder", "large_folder"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

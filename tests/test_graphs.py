@@ -53,7 +53,7 @@ def circle(members):
 )
 def test_roll_up_equals_walking_up_from_everyone(spark, bosses):
     lines = frame(spark, "employee_id long, manager_id long", *bosses.items()).selectExpr("*", "employee_id AS id_sum")
-    assert sorted_rows(roll_up(lines, ["id_sum"])) == walk_up(bosses)
+    assert sorted_rows(roll_up(lines, ["id_sum"], arc_length=5)) == walk_up(bosses)
 
 
 def search_from_each_role(steps):

@@ -111,6 +111,12 @@ def test_tuning_prefers_the_trees_that_can_see_an_interaction(toy_model):
     assert toy_model[0].chosen.depth == 4
 
 
+def test_a_short_history_is_still_tuned(toy_model):
+    recent = toy_model[1].where(F.col("snapshot_date") > HOLDOUT - dt.timedelta(100))
+    tuned = train_leave_model(recent, HOLDOUT, TOY_FEATURES, [Settings(1, 1, 0.3)])
+    assert None not in tuned.validation_loss.values()
+
+
 def test_a_saved_model_predicts_the_same(spark, workspace, toy_model):
     model, cases = toy_model
     model.save(spark, workspace.path("model"))
@@ -178,7 +184,7 @@ def test_a_recent_move_is_expected_to_be_undone_but_never_into_an_unknown_role(s
     moves += [(4, "2026-01-31", "New", "A"), (4, "2026-02-28", "A", "New")]
     columns = "employee_id int, move_date date, from_role string, to_role string"
     dated = frame(spark, columns, *((who, day(when), *roles) for who, when, *roles in moves))
-    predicted = predict_moves(dated, HOLDOUT)
+    predicted = predict_moves(dated.withColumn("held_until", F.date_sub("move_date", 28)), HOLDOUT)
     assert [row[4:] for row in sorted_rows(predicted)] == [
         ("A", "B", None),
         ("C", "A", "B"),

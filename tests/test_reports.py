@@ -52,6 +52,11 @@ def test_effects_lead_from_the_mean_score_to_each_rows_own(spark):
     ]
 
 
+def test_equal_effects_name_the_earlier_feature_despite_rounding_noise(spark):
+    rows = frame(spark, f"{KEY}, x double, y double", (1, JAN, 0, 0.2), (2, JAN, 2, 2.2))
+    assert rows_of(explain.explain_attrition(rows, AttritionRules(["x", "y"])), "top_driver") == [("x",), ("x",)]
+
+
 @pytest.fixture
 def placements(spark):
     """Person 1 stays in A, 2 moves to B, 3 leaves, and 4 joins C. March is missing."""

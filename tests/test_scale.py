@@ -15,7 +15,7 @@ from crewgauge.operators.lineage import BROADCAST_LIMIT_SETTING, materialize
 from crewgauge.operators.ranks import exact_median, with_positions
 from crewgauge.operators.skew import SALT, salt_hot_keys, timelines
 from crewgauge.queries import all_queries
-from crewgauge.sources.star import Star, join_star
+from crewgauge.sources.star import Star, join_star, star_join_sql
 from crewgauge.workspace import shared_folder
 from tests.builders import frame, plan_of, rows_of, settings, sorted_rows
 
@@ -109,18 +109,29 @@ def test_an_as_of_join_takes_the_version_in_force(spark):
     ]
 
 
-def test_adaptive_execution_splits_a_hot_key_in_every_join_of_the_star(spark, awkward_folder, no_broadcasts):
+@pytest.fixture
+def skewed_star(spark, awkward_folder):
+    """A star in which half of the workforce fact has one employee id and one job code."""
     star = Star.from_extracts(spark, awkward_folder)
-    keys = spark.range(60_000, numPartitions=12).selectExpr("id", "IF(id % 2 = 0, 0, id) AS employee_id")
+    keys = spark.range(60_000, numPartitions=24).selectExpr("id", "IF(id % 2 = 0, -1, id) AS employee_id")
     facts = keys.selectExpr("employee_id", "employee_id AS job_code", "md5(string(id)) AS gs")
-    facts = facts.unionByName(star.workforce, allowMissingColumns=True)
+    return star._replace(workforce=facts.unionByName(star.workforce, allowMissingColumns=True))
+
+
+def test_the_star_join_spreads_a_hot_id_by_itself(spark, skewed_star):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = rows_of(join_star(skewed_star).withColumn("task", F.spark_partition_id()).groupBy("task").count())
+    assert max(rows for _, rows in tasks) < 0.25 * sum(rows for _, rows in tasks)
+
+
+def test_adaptive_execution_can_split_every_join_of_the_stars_sql(spark, skewed_star, no_broadcasts):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
     }
     with settings(spark, small_partitions):
-        joined = join_star(star._replace(workforce=facts))
+        joined = spark.sql(star_join_sql("{workforce}", "{pay}", "{employees}", "{jobs}"), **skewed_star._asdict())
         joined.toArrow()
     assert plan_of(joined).count("SortMergeJoin(skew=true)") == 3
 

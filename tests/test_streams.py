@@ -1,5 +1,8 @@
 """However the feed is cut into deliveries, and wherever a job is stopped, it must end with the same table."""
 
+from decimal import Decimal
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +12,8 @@ from crewgauge.queries import streams
 from crewgauge.streaming.batches import write_batch
 from crewgauge.streaming.feed import catch_up, read_feed
 from crewgauge.streaming.scores import score_changes
-from tests.awkward import awkward_extracts
-from tests.builders import fail, sorted_rows, write_extracts
+from tests.awkward import CURATED_SCHEMA, FEED_SCHEMA, awkward_extracts
+from tests.builders import day, fail, sorted_rows, write_extracts
 from tests.comparison import assert_matches_sql
 
 JOBS = [name for name in vars(streams) if name.startswith("stream_")]
@@ -43,6 +46,18 @@ def test_deliveries_in_any_order_with_a_crash_and_restarts(spark, workspace, tmp
     assert_matches_sql(job(spark, folder, workspace), sql, folder)
 
 
+def test_a_correction_is_taken_back_to_the_last_digit(spark, workspace, tmp_path):
+    def post(person, headcount, **change):
+        return {"employee_id": person, "snapshot_date": day("2026-01-31"), "headcount": Decimal(headcount), **change}
+
+    history = [*[post(1, "8.04")] * 5, post(2, "9.70")]
+    changes = [post(person, "8.06", change_id=person) for person in (1, 3, 4, 5, 6)]
+    tables = {"employee_curated": (history, CURATED_SCHEMA), "snapshot_changes": (changes, FEED_SCHEMA)}
+    folder = write_extracts(tmp_path, {name: pa.Table.from_pylist(*table) for name, table in tables.items()})
+    forecasts = streams.stream_monthly_forecasts(spark, folder, workspace)
+    assert sorted_rows(forecasts, "actual_headcount", "forecast_headcount") == [(50, 51)]
+
+
 def test_a_batch_that_runs_again_replaces_only_its_own_rows(spark, workspace):
     table = workspace.table("log")
     for rows, batch_id in ((1, 0), (5, 1), (2, 1)):
