@@ -1,7 +1,8 @@
 """The streaming jobs on the change feed of a folder of extracts.
 
 Each call processes the files that have arrived and returns the job's table. Pass the same ``workspace``
-again, and the job resumes from its checkpoint with only the files that are new.
+again, and the job resumes from its checkpoint with only the files that are new. ``landing`` names the
+folder that deliveries arrive in, if that is not the folder's own extract.
 """
 
 from __future__ import annotations
@@ -23,19 +24,26 @@ _WITH_CHANGES = with_analytics("(SELECT DISTINCT * FROM snapshot_changes)")
 
 
 def _caught_up(
-    spark: SparkSession, folder: str, workspace: Workspace | None, name: str, job: Callable[..., DataStreamWriter]
+    spark: SparkSession,
+    folder: str,
+    workspace: Workspace | None,
+    landing: str | None,
+    name: str,
+    job: Callable[..., DataStreamWriter],
 ) -> DataFrame:
     workspace = workspace or Workspace.create(spark, "stream")
     table = workspace.table(name)
-    feed = read_feed(spark, extract_path(folder, CHANGES))
+    feed = read_feed(spark, landing or extract_path(folder, CHANGES))
     catch_up(job(feed, table=table), workspace.path(f"checkpoints/{name}"))
     spark.catalog.refreshTable(table)
     return spark.table(table).drop(BATCH)
 
 
-def stream_risk_scores(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_risk_scores(
+    spark: SparkSession, folder: str, workspace: Workspace | None = None, landing: str | None = None
+) -> DataFrame:
     """Attrition and flight scores for every change, stored exactly once."""
-    return _caught_up(spark, folder, workspace, "risk_scores", scores.score_changes)
+    return _caught_up(spark, folder, workspace, landing, "risk_scores", scores.score_changes)
 
 
 STREAM_RISK_SCORES_SQL = f"""{_WITH_CHANGES}
@@ -45,10 +53,12 @@ STREAM_RISK_SCORES_SQL = f"""{_WITH_CHANGES}
 """
 
 
-def stream_pay_anomalies(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_pay_anomalies(
+    spark: SparkSession, folder: str, workspace: Workspace | None = None, landing: str | None = None
+) -> DataFrame:
     """The changes whose pay is unusual for their band's history."""
     job = partial(scores.flag_pay, history=read_workforce(spark, folder))
-    return _caught_up(spark, folder, workspace, "pay_anomalies", job)
+    return _caught_up(spark, folder, workspace, landing, "pay_anomalies", job)
 
 
 STREAM_PAY_ANOMALIES_SQL = f"""{WITH_CURATED}, judged AS (
@@ -61,9 +71,11 @@ STREAM_PAY_ANOMALIES_SQL = f"""{WITH_CURATED}, judged AS (
 """
 
 
-def stream_current_state(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_current_state(
+    spark: SparkSession, folder: str, workspace: Workspace | None = None, landing: str | None = None
+) -> DataFrame:
     """One current, scored row for each employee in the feed."""
-    return _caught_up(spark, folder, workspace, "current_state", scores.track_current_state)
+    return _caught_up(spark, folder, workspace, landing, "current_state", scores.track_current_state)
 
 
 STREAM_CURRENT_STATE_SQL = f"""{_WITH_CHANGES}
@@ -74,9 +86,11 @@ STREAM_CURRENT_STATE_SQL = f"""{_WITH_CHANGES}
 """
 
 
-def stream_risk_alerts(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_risk_alerts(
+    spark: SparkSession, folder: str, workspace: Workspace | None = None, landing: str | None = None
+) -> DataFrame:
     """An alert for each rise of a person's flight band, withdrawn if a correction undoes the rise."""
-    return _caught_up(spark, folder, workspace, "risk_alerts", scores.alert_on_rising_risk)
+    return _caught_up(spark, folder, workspace, landing, "risk_alerts", scores.alert_on_rising_risk)
 
 
 STREAM_RISK_ALERTS_SQL = f"""{_WITH_CHANGES}, settled AS (
@@ -90,18 +104,22 @@ STREAM_RISK_ALERTS_SQL = f"""{_WITH_CHANGES}, settled AS (
 """
 
 
-def stream_monthly_forecasts(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_monthly_forecasts(
+    spark: SparkSession, folder: str, workspace: Workspace | None = None, landing: str | None = None
+) -> DataFrame:
     """The monthly headcount and diversity forecasts, following new snapshots and late corrections."""
     job = partial(totals.maintain_forecasts, history=read_workforce(spark, folder))
-    return _caught_up(spark, folder, workspace, "forecasts", job)
+    return _caught_up(spark, folder, workspace, landing, "forecasts", job)
 
 
 STREAM_MONTHLY_FORECASTS_SQL = f"{WITH_CORRECTED} SELECT * FROM forecasts"
 
 
-def stream_extract_monitor(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_extract_monitor(
+    spark: SparkSession, folder: str, workspace: Workspace | None = None, landing: str | None = None
+) -> DataFrame:
     """The feed's own health per extract day: deliveries, redeliveries, late rows and rows without a key."""
-    return _caught_up(spark, folder, workspace, "extract_days", totals.monitor_extracts)
+    return _caught_up(spark, folder, workspace, landing, "extract_days", totals.monitor_extracts)
 
 
 STREAM_EXTRACT_MONITOR_SQL = f"""
