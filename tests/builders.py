@@ -7,6 +7,7 @@ import io
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,6 +47,11 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def entries(folder: str, pattern: str) -> set[Path]:
+    """What a local folder, given as a path or a URI, holds under the pattern."""
+    return set(Path(urlparse(folder).path).glob(pattern))
+
+
 def write_extracts(folder: Path, tables: Mapping[str, pa.Table], files: int = 3) -> str:
     """Write each table as a directory of several Parquet files."""
     for name, table in tables.items():

@@ -1,7 +1,6 @@
 """The analytics job as a whole: names, checks, retries and the audit."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
@@ -10,7 +9,7 @@ from crewgauge.errors import OutputMismatch
 from crewgauge.plans.analytics import read_outputs
 from crewgauge.schema import BUSINESS_NAMES
 from crewgauge.workspace import shared_folder
-from tests.builders import Outage, day, fail, frame, rows_of, sorted_rows
+from tests.builders import Outage, day, entries, fail, frame, rows_of, sorted_rows
 
 COLUMNS = "employee_id int, snapshot_date date, tenure_months int, business_unit string"
 ROWS = [(1, day("2026-01-31"), 100, "East"), (1, day("2026-02-28"), 200, "East"), (None, day("2026-02-28"), 5, "East")]
@@ -53,11 +52,11 @@ def test_use_cases_may_bring_logical_names_of_their_own(spark, configure):
         column_mappings={"event_date": "taken", "loyalty": "service"},
         use_cases={"attrition": {"features": ["loyalty"], "weights": [0.1]}, **forecasts},
     )
-    scratch_before = set(Path(shared_folder(spark)).glob("crewgauge_scratch_*"))
+    scratch_before = entries(shared_folder(spark), "crewgauge_scratch_*")
     run_job(spark, config)
     attrition = spark.table(config.outputs["attrition"])
     assert sorted_rows(attrition, "service", "risk_60_days") == [(5, 0.5), (100, 10), (200, 20)]
-    assert set(Path(shared_folder(spark)).glob("crewgauge_scratch_*")) <= scratch_before
+    assert entries(shared_folder(spark), "crewgauge_scratch_*") <= scratch_before
 
 
 def test_a_refused_source_names_all_its_faults_and_writes_no_output(spark, configure):

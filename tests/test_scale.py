@@ -3,7 +3,6 @@
 import random
 import re
 import statistics
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,9 +14,10 @@ from crewgauge.operators.lineage import BROADCAST_LIMIT_SETTING, materialize
 from crewgauge.operators.ranks import exact_median, with_positions
 from crewgauge.operators.skew import SALT, salt_hot_keys, timelines
 from crewgauge.queries import all_queries
+from crewgauge.sinks.tables import Layout, write_table
 from crewgauge.sources.star import Star, join_star, star_join_sql
 from crewgauge.workspace import shared_folder
-from tests.builders import frame, plan_of, rows_of, settings, sorted_rows
+from tests.builders import entries, frame, plan_of, rows_of, settings, sorted_rows
 
 QUERIES = all_queries()
 
@@ -136,6 +136,15 @@ def test_adaptive_execution_can_split_every_join_of_the_stars_sql(spark, skewed_
     assert plan_of(joined).count("SortMergeJoin(skew=true)") == 3
 
 
+def test_a_hot_partition_is_written_by_many_tasks(spark, workspace):
+    table = workspace.table("by_unit")
+    numbers = spark.range(60_000, numPartitions=12)
+    rows = numbers.selectExpr("md5(string(id)) AS note", "IF(id < 9, 'small', 'hot') AS unit")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        assert write_table(rows, table, layout=Layout(partition_by=["unit"])) == 60_000
+    assert sum("unit=hot" in path for path in spark.table(table).inputFiles()) >= 6
+
+
 def test_medians_are_exact_when_a_group_spans_many_ranges(spark):
     chance = random.Random(5)
     groups = {"huge": [chance.randrange(3000) for _ in range(5000)], "odd": [1, 2, 2, 9, 9], "even": [1, 4], "one": [7]}
@@ -149,12 +158,12 @@ def test_medians_are_exact_when_a_group_spans_many_ranges(spark):
 def test_a_stored_frame_needs_neither_its_source_nor_any_executors_memory(spark, workspace):
     table = workspace.table("source")
     spark.range(5).write.saveAsTable(table)
-    before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    before = entries(spark.sparkContext.getCheckpointDir(), "rdd-*")
     stored = materialize(spark.table(table), total=F.sum("id"))
     spark.sql(f"DROP TABLE {table}")
     spark.catalog.clearCache()
     assert (stored.frame.count(), stored.rows, stored.metrics) == (5, 5, {"total": 10})
-    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) - before
+    assert entries(spark.sparkContext.getCheckpointDir(), "rdd-*") - before
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
