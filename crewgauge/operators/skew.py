@@ -30,7 +30,7 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     sizes = rows.select(key_hash.alias("_key_hash")).sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
     largest = sizes.observe(probed, F.sum("count").alias("rows")).orderBy(F.desc("count")).take(pieces)
     total = probed.get["rows"] if largest else 0
-    return {key_hash: math.ceil(size * pieces / total) for key_hash, size in largest if size * pieces > total}
+    return {found: math.ceil(size * pieces / total) for found, size in largest if size * pieces > total}
 
 
 def salt_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:

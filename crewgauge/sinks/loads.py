@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 
 from crewgauge.errors import WriteRefused
@@ -27,6 +29,7 @@ def append_once(frame: DataFrame, table: str, load_id: str, layout: Layout = PLA
     added to the table. Like any plain file table, it must have one writer at a time.
     """
     spark = frame.sparkSession
+    load = hashlib.sha256(load_id.encode()).hexdigest()[:32]
     create_table(frame, table, layout)
     marks = table_properties(spark, table)
     stored_rows = spark.table(table).count()
@@ -34,18 +37,18 @@ def append_once(frame: DataFrame, table: str, load_id: str, layout: Layout = PLA
     if marks.get(OPEN_LOAD) and (landed := stored_rows - int(marks[_ROWS_BEFORE])) > 0:
         marks |= _close(frame, table, marks[OPEN_LOAD], landed)
 
-    if (earlier := marks.get(_LOADED + load_id)) is not None:
+    if (earlier := marks.get(_LOADED + load)) is not None:
         if (rows := frame.count()) != int(earlier):
             raise WriteRefused(f"{table} holds {earlier} rows of the load {load_id!r}, which now has {rows}.")
         return rows
 
-    set_table_properties(spark, table, {OPEN_LOAD: load_id, _ROWS_BEFORE: str(stored_rows)})
+    set_table_properties(spark, table, {OPEN_LOAD: load, _ROWS_BEFORE: str(stored_rows)})
     rows = save_counted(frame, table, "append", layout)
-    _close(frame, table, load_id, rows)
+    _close(frame, table, load, rows)
     return rows
 
 
-def _close(frame: DataFrame, table: str, load_id: str, rows: int) -> dict[str, str]:
-    marks = {_LOADED + load_id: str(rows), OPEN_LOAD: ""}
+def _close(frame: DataFrame, table: str, load: str, rows: int) -> dict[str, str]:
+    marks = {_LOADED + load: str(rows), OPEN_LOAD: ""}
     set_table_properties(frame.sparkSession, table, marks)
     return marks

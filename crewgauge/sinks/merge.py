@@ -86,7 +86,8 @@ def replace_groups(rows: DataFrame, table: str, groups: Stored) -> None:
 def read_settled(spark: SparkSession, table: str) -> DataFrame:
     """The table, after completing a rewrite of it that was interrupted."""
     marks = table_properties(spark, table)
-    if staging := marks.get(MERGING_FROM):
+    if suffix := marks.get(MERGING_FROM):
+        staging = _full_name(spark, table, suffix)
         _publish(spark, staging, table, marks[_OVERWRITE_MODE])
         log.warning("Completed an interrupted merge into %s. Its staging table %s can be dropped.", table, staging)
     return spark.table(table)
@@ -113,13 +114,14 @@ def _newer_than_stored(updates: Stored, stored: DataFrame, keys: Sequence[str],
 
 def _rewrite(contents: DataFrame, table: str, mode: str) -> None:
     spark = contents.sparkSession
-    staging = _full_name(spark, table, f"__staging_{uuid.uuid4().hex[:12]}")
+    suffix = f"__staging_{uuid.uuid4().hex[:12]}"
+    staging = _full_name(spark, table, suffix)
     try:
         refill_table(contents, staging)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    set_table_properties(spark, table, {MERGING_FROM: staging, _OVERWRITE_MODE: mode})
+    set_table_properties(spark, table, {MERGING_FROM: suffix, _OVERWRITE_MODE: mode})
     _publish(spark, staging, table, mode)
     spark.sql(f"DROP TABLE {staging}")
 

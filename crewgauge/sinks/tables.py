@@ -13,10 +13,10 @@ from crewgauge.functions.names import quoted
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
-# Set on a table while a merge copies staged rows into it; the value names the staging table.
+# Set on a table while a merge copies staged rows into it; the value is the staging table's suffix.
 MERGING_FROM = "crewgauge.merging_from"
 
-# Set on a table while a repeatable load appends to it; the value is the load's id.
+# Set on a table while a repeatable load appends to it; the value is a digest of the load's id.
 OPEN_LOAD = "crewgauge.open_load"
 
 
@@ -104,15 +104,11 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
-    """The table's properties, straight from the catalog."""
+    """The table's properties. Spark masks any that look like a secret or a URL, so store no free text in them."""
     return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
 
 
 def set_table_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
-    """Set several properties in one catalog update."""
-    pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+    """Set several properties, which are plain words or digests, in one catalog update."""
+    pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,7 +15,8 @@ BY_PART = Layout(partition_by=["part"])
 
 @pytest.fixture
 def table(workspace):
-    return workspace.table("target")
+    # Spark hides table properties in which it finds "url", as in this name.
+    return workspace.table("hourly")
 
 
 def test_overwrite_replaces_rows_schema_and_partitions(spark, table):
@@ -37,7 +38,7 @@ def test_the_table_format_is_a_parameter(spark, table):
 
 
 def test_a_load_lands_once_even_after_other_loads(spark, table):
-    for load in ("monday", "it's tuesday", "monday"):
+    for load in ("hourly", "it's tuesday", "hourly"):
         assert append_once(spark.range(3), table, load) == 3
     assert spark.table(table).count() == 6
 
@@ -69,7 +70,7 @@ def test_an_update_replaces_every_row_of_its_key_and_merging_twice_changes_nothi
         assert merge_into(frame(spark, KEYED, ("c", 1, None), ("c", 3, "new")), table, ["key"]) == 2
         merged = sorted_rows(spark.table(table), "part", "key", "value")
         assert merged == [stored[4], *stored[2:4], ("c", 1, None), ("c", 3, "new")]
-    assert [found.name for found in spark.catalog.listTables(table.partition(".")[0], "target*")] == ["target"]
+    assert [found.name for found in spark.catalog.listTables(table.partition(".")[0], "hourly*")] == ["hourly"]
 
 
 @pytest.mark.parametrize(("keys", "incoming"), [([], [1]), (["key"], [1, 1]), (["key"], [None])])
