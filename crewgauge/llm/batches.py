@@ -12,16 +12,21 @@ import pyarrow.compute as pc
 ROW_BYTES = 32
 
 
-def slices(values: pa.Array, limit: int) -> Iterator[slice]:
-    """Consecutive ranges of strings or binaries within ``limit`` bytes each. A larger value is a range alone."""
-    bounds = bounds_of(pc.binary_length(values).to_numpy() + ROW_BYTES)
+def weighed_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive ranges of rows that weigh at most ``limit`` each. A heavier row is a range alone."""
+    bounds = bounds_of(weights)
     start = 0
-    while start < len(values):
+    while start < len(weights):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
+def slices(values: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive ranges of strings or binaries within about ``limit`` bytes each."""
+    return weighed_slices(pc.binary_length(values).to_numpy() + ROW_BYTES, limit)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The batches cut by the bytes of one column, which bounds the working memory that each takes."""
     for batch in batches:

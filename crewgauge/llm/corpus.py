@@ -7,8 +7,10 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewgauge.functions.names import quoted
 from crewgauge.operators.skew import SALT, salt_hot_keys
@@ -81,7 +83,7 @@ def expose_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
-def map_batches(frame: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, function: Callable[[Iterator], Iterator], schema: str | pa.Schema) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     expose_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))

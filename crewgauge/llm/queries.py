@@ -10,18 +10,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewgauge.llm.corpus import document_text
+from crewgauge.llm.byte_bpe import round_trip
+from crewgauge.llm.corpus import document_text, new_folder
 from crewgauge.llm.credentials import scan_secrets
 from crewgauge.llm.exact_dedup import find_copies, sha256
+from crewgauge.llm.jaccard import find_near_copies
+from crewgauge.llm.packing import pack_documents
 from crewgauge.llm.quality import assess_quality
 from crewgauge.llm.sharding import shuffle_into_shards
+from crewgauge.llm.token_counts import count_tokens
+from crewgauge.llm.token_files import read_token_files, write_token_files
+from crewgauge.llm.tokenizing import tokenizer_file
+from crewgauge.llm.warc_reader import read_archives, resolve_revisits
+from crewgauge.llm.warc_writer import PAGE_ID_FIELD, write_archives
+from crewgauge.operators.lineage import materialize
 from crewgauge.sources.extracts import read_extract
 
 DOCUMENTS = "documents"
 PAGES = "pages"
 
+# Vocabulary files in the folder that TOKENIZER_DIR names.
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 SHARDS = 40
 SHARD_ROW_OVERHEAD_BYTES = 16
+TOKEN_FILE_END_ID = 2
+PACKING_END_ID = 1
+SEQUENCE_TOKENS = 2048
+TOKEN_LIMIT = 1024
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, and report what is read back for each, with revisits resolved."""
+    archives = new_folder(spark, "archives")
+    write_archives(read_extract(spark, folder, PAGES), archives)
+    records = read_archives(spark, archives).select(
+        F.col("fields")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        sha256(F.col("payload")).alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    of_payload = ("payload_bytes", "payload_digest")
+    return resolve_revisits(materialize(records).frame, "page_id", *of_payload).select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in of_payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       CASE WHEN first_id = page_id OR strlen(payload) < 100 THEN 'response' ELSE 'revisit' END AS record_type,
+       CASE WHEN record_type = 'revisit' THEN first_id END AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS first_id FROM pages)
+"""
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +102,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number and a digest of its byte-level BPE ids, and a digest of what they decode to."""
+    return round_trip(read_extract(spark, folder, DOCUMENTS), tokenizer_file(BYTE_RANKS)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Where a uniform shuffle into 40 shards of equal row counts puts each document."""
     content = document_text().cast("binary")
@@ -69,8 +126,37 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ids of all documents to Huffman-coded files, and report what is read back for each."""
+    token_folder = new_folder(spark, "tokens")
+    docs = read_extract(spark, folder, DOCUMENTS)
+    write_token_files(docs, token_folder, tokenizer_file(WORD_TOKENIZER), TOKEN_FILE_END_ID)
+    stored = read_token_files(spark, token_folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share at least 80% of their five-word shingles, link by link."""
+    groups = find_near_copies(read_extract(spark, folder, DOCUMENTS))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word counts, and whether the base rules and the adaptive fences keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdicts = assess_quality(read_extract(spark, folder, DOCUMENTS))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces into which documents are cut, and their places in sequences of 2048 tokens."""
+    docs = read_extract(spark, folder, DOCUMENTS)
+    pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it has more than 1024 tokens."""
+    counted = count_tokens(read_extract(spark, folder, DOCUMENTS), tokenizer_file(BYTE_TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))

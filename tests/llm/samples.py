@@ -6,9 +6,11 @@ import random
 import re
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -65,3 +67,19 @@ def by_id(frame: DataFrame, *columns: str) -> dict:
     found = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def scrambled(count: int, seed: int = 0) -> list[str]:
+    """Short texts of the characters at which tokenizers are most easily led astray."""
+    fragments = [*"abst'revlmd  \n\t.,#(<|=1éßà日😀\u00a0\u2003\u0301", "<|endoftext|>", "ing", " the", "\n\n"]
+    draw = random.Random(seed)
+    return ["".join(draw.choices(fragments, k=draw.randrange(40))) for _ in range(count)]
+
+
+def library_ids(tokenizer_path: str, texts: Iterable[str | None]) -> list[list[int]]:
+    encodings = Tokenizer.from_file(tokenizer_path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
+
+
+def unpacked(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()
