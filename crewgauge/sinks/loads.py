@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crewgauge.errors import WriteRefused
 from crewgauge.sinks.tables import (
+    MERGING_FROM,
     OPEN_LOAD,
     PLAIN,
     Layout,
     create_table,
+    recover_table,
     save_counted,
     set_table_properties,
     table_properties,
 )
 
+# A table remembers this many of its latest loads, which is years of nightly ones.
+REMEMBERED_LOADS = 1000
+
 _ROWS_BEFORE = "crewgauge.rows_before_open_load"
 _LOADED = "crewgauge.loaded."
 
@@ -28,27 +33,55 @@ def append_once(frame: DataFrame, table: str, load_id: str, layout: Layout = PLA
     closing its load, the next one tells from the count whether the write was committed. No column is
     added to the table. Like any plain file table, it must have one writer at a time.
     """
-    spark = frame.sparkSession
-    load = hashlib.sha256(load_id.encode()).hexdigest()[:32]
+    spark, load = frame.sparkSession, _digest(load_id)
+    stored_rows, loads = _settle(spark, table)
+    if load in loads:
+        if (rows := frame.count()) != loads[load]:
+            raise WriteRefused(f"{table} holds {loads[load]} rows of the load {load_id!r}, which now has {rows}.")
+        return rows
+
     create_table(frame, table, layout)
+    set_table_properties(spark, table, {OPEN_LOAD: load, _ROWS_BEFORE: str(stored_rows)})
+    rows = save_counted(frame, table, "append", layout)
+    _close(spark, table, load, rows)
+    return rows
+
+
+def rows_of_other_loads(spark: SparkSession, table: str, load_id: str) -> int:
+    """The rows that the table holds apart from any of this load."""
+    stored_rows, loads = _settle(spark, table)
+    return stored_rows - loads.get(_digest(load_id), 0)
+
+
+def _digest(load_id: str) -> str:
+    return hashlib.sha256(load_id.encode()).hexdigest()[:32]
+
+
+def _settle(spark: SparkSession, table: str) -> tuple[int, dict[str, int]]:
+    """Close a load that landed before its process died. Returns the table's rows, and those of each load."""
+    recover_table(spark, table)
+    if not spark.catalog.tableExists(table):
+        return 0, {}
     marks = table_properties(spark, table)
+    if marks.get(MERGING_FROM):
+        raise WriteRefused(f"A merge into {table} was interrupted. Run it again before appending.")
     stored_rows = spark.table(table).count()
-
+    loads = {load: rows for _, load, rows in _history(marks)}
     if marks.get(OPEN_LOAD) and (landed := stored_rows - int(marks[_ROWS_BEFORE])) > 0:
-        marks |= _close(frame, table, marks[OPEN_LOAD], landed)
+        _close(spark, table, marks[OPEN_LOAD], landed)
+        loads[marks[OPEN_LOAD]] = landed
+    return stored_rows, loads
 
-    if (earlier := marks.get(_LOADED + load)) is not None:
-        if (rows := frame.count()) != int(earlier):
-            raise WriteRefused(f"{table} holds {earlier} rows of the load {load_id!r}, which now has {rows}.")
-        return rows
 
-    set_table_properties(spark, table, {OPEN_LOAD: load, _ROWS_BEFORE: str(stored_rows)})
-    rows = save_counted(frame, table, "append", layout)
-    _close(frame, table, load, rows)
-    return rows
+def _history(marks: dict[str, str]) -> list[tuple[int, str, int]]:
+    """The number, digest and rows of each remembered load, oldest first."""
+    loads = ((key.removeprefix(_LOADED), *mark.partition(" ")) for key, mark in marks.items() if key.startswith(_LOADED))
+    return sorted((int(number or 0), load, int(rows)) for load, rows, _, number in loads)
 
 
-def _close(frame: DataFrame, table: str, load: str, rows: int) -> dict[str, str]:
-    marks = {_LOADED + load: str(rows), OPEN_LOAD: ""}
-    set_table_properties(frame.sparkSession, table, marks)
-    return marks
+def _close(spark: SparkSession, table: str, load: str, rows: int) -> None:
+    history = _history(table_properties(spark, table))
+    number = history[-1][0] + 1 if history else 1
+    set_table_properties(spark, table, {_LOADED + load: f"{rows} {number}", OPEN_LOAD: ""})
+    if forgotten := [f"'{_LOADED}{old}'" for place, old, _ in history if place <= number - REMEMBERED_LOADS]:
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ({', '.join(forgotten)})")

@@ -1,15 +1,14 @@
 """Keyed changes to tables whose format has no ``MERGE``, such as plain Parquet.
 
-The new contents go to a staging table first and are copied over from there. A process that dies
-during the copy therefore loses nothing: the target's properties still name the staging table, and the
-next merge repeats the copy before it reads anything. Readers can see a partly copied table in the
-meantime, and a table must have one writer at a time.
+The new contents are written once, to a staging table in the target's layout, and their files are then
+moved over. A process that dies during the move loses nothing: the target's properties still name the
+staging table, and the next merge completes the move before it reads anything. Readers can see a partly
+filled table in the meantime, and a table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -22,20 +21,26 @@ from crewgauge.functions.names import quoted
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import Stored, materialize
 from crewgauge.operators.snapshots import filled
+from crewgauge.sinks import partitions
 from crewgauge.sinks.tables import (
     MERGING_FROM,
     PLAIN,
     Layout,
     in_table_order,
     partition_columns,
+    recover_table,
     refill_table,
     set_table_properties,
+    sibling,
+    staging_table,
     table_properties,
 )
 
 log = logging.getLogger(__name__)
 
+# Which stored rows have yet to make way for the staged ones: all, those of the staged partitions, or none.
 _OVERWRITE_MODE = "crewgauge.merging_mode"
+_ALL, _STAGED_PARTITIONS, _CLEARED = "static", "dynamic", "cleared"
 
 
 def merge_into(
@@ -54,79 +59,93 @@ def merge_into(
     if filled(incoming.frame, *keys).select(*map(quoted, keys)).distinct().count() < incoming.rows:
         raise WriteRefused(f"The rows to merge into {table} have null or repeated values of {', '.join(keys)}.")
 
-    if not spark.catalog.tableExists(table):
+    if (stored := read_settled(spark, table)) is None:
         refill_table(incoming.frame, table, layout)
         return incoming.rows
 
-    stored = read_settled(spark, table)
-    partitions = partition_columns(spark, table)
-    prunable = bool(partitions) and set(partitions) <= set(keys)
+    columns = partition_columns(spark, table)
+    prunable = bool(columns) and set(columns) <= set(keys)
     if prunable:
-        stored = _partitions_touched(stored, incoming.frame, partitions)
+        stored = partitions.restricted(stored, columns, partitions.touched(incoming.frame, columns))
     winners = _newer_than_stored(incoming, stored, keys, sequence) if sequence else incoming
     if winners.rows:
         kept = attach(stored, winners.select(*keys), keys, "left_anti")
-        _rewrite(kept.unionByName(winners.frame), table, "dynamic" if prunable else "static")
+        _rewrite(kept.unionByName(winners.frame), table, columns, _STAGED_PARTITIONS if prunable else _ALL)
     return incoming.rows
 
 
-def replace_groups(rows: DataFrame, table: str, groups: Stored) -> None:
+def replace_groups(rows: DataFrame, table: str, groups: Stored, layout: Layout = PLAIN) -> None:
     """Remove all stored rows whose key is in ``groups``, and add ``rows`` in their place.
 
-    Unlike a merge, this can leave a key with fewer rows than before, or with none.
+    Unlike a merge, this can leave a key with fewer rows than before, or with none. If the table is
+    partitioned by key columns, only the partitions of the groups are read and rewritten.
     """
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        refill_table(rows, table)
+    spark, keys = rows.sparkSession, groups.frame.columns
+    if (stored := read_settled(spark, table)) is None:
+        refill_table(rows, table, layout)
         return
-    kept = attach(read_settled(spark, table), groups, groups.frame.columns, "left_anti")
-    _rewrite(kept.unionByName(rows), table, "static")
+
+    columns, mode, touched = partition_columns(spark, table), _ALL, []
+    if columns and set(columns) <= set(keys) and partitions.Storage.of(spark, table).movable:
+        mode, touched = _STAGED_PARTITIONS, partitions.touched(groups.frame, columns)
+        stored = partitions.restricted(stored, columns, touched)
+    _rewrite(attach(stored, groups, keys, "left_anti").unionByName(rows), table, columns, mode, touched)
 
 
-def read_settled(spark: SparkSession, table: str) -> DataFrame:
-    """The table, after completing a rewrite of it that was interrupted."""
+def read_settled(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table, if there is one, after completing a rewrite of it that was interrupted."""
+    recover_table(spark, table)
+    if not spark.catalog.tableExists(table):
+        return None
     marks = table_properties(spark, table)
     if suffix := marks.get(MERGING_FROM):
-        staging = _full_name(spark, table, suffix)
+        staging = sibling(table, suffix)
         _publish(spark, staging, table, marks[_OVERWRITE_MODE])
         log.warning("Completed an interrupted merge into %s. Its staging table %s can be dropped.", table, staging)
     return spark.table(table)
 
 
-def _partitions_touched(stored: DataFrame, updates: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    """Literal filters that prune the scan. There are no more values than the catalog lists partitions."""
-    texts = [F.col(quoted(name)).cast("string") for name in partitions]
-    touched = updates.select(*texts).distinct().collect()
-    for place, text in enumerate(texts):
-        # Partition folders do not tell empty text from null.
-        stored = stored.where(F.coalesce(text, F.lit("")).isin(*{row[place] or "" for row in touched}))
-    return stored
-
-
 def _newer_than_stored(updates: Stored, stored: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> Stored:
     """Compares the key and sequence columns alone. Whole rows are touched only if some update is stale."""
     key_columns, position = [*map(quoted, keys)], F.struct(*map(quoted, sequence))
-    reached = filled(stored, *sequence).groupBy(*key_columns).agg(F.max(position).alias("_reached"))
+    rivals = attach(filled(stored, *sequence), updates.select(*keys), keys, "left_semi")
+    reached = rivals.groupBy(*key_columns).agg(F.max(position).alias("_reached"))
     outrun = updates.frame.join(reached, list(keys)).where(position <= F.col("_reached"))
     stale = materialize(outrun.select(*key_columns))
     return materialize(attach(updates.frame, stale, keys, "left_anti")) if stale.rows else updates
 
 
-def _rewrite(contents: DataFrame, table: str, mode: str) -> None:
+def _rewrite(
+    contents: DataFrame, table: str, columns: Sequence[str], mode: str, emptied: Sequence[partitions.Spec] = ()
+) -> None:
+    """Stage and publish the contents. The ``emptied`` partitions are replaced even if no row is left for them."""
     spark = contents.sparkSession
-    suffix = f"__staging_{uuid.uuid4().hex[:12]}"
-    staging = _full_name(spark, table, suffix)
-    try:
-        refill_table(contents, staging)
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        raise
+    storage = partitions.Storage.of(spark, table)
+    with staging_table(spark.table(table), table, Layout(storage.format, columns) if storage.movable else PLAIN) as suffix:
+        staging = sibling(table, suffix)
+        refill_table(contents, staging, Layout(partition_by=columns))
+        partitions.add(spark, staging, emptied)
     set_table_properties(spark, table, {MERGING_FROM: suffix, _OVERWRITE_MODE: mode})
     _publish(spark, staging, table, mode)
     spark.sql(f"DROP TABLE {staging}")
 
 
 def _publish(spark: SparkSession, staging: str, table: str, mode: str) -> None:
+    """Put the staged rows in place. Whatever part of this has happened, it can be done again."""
+    if partitions.Storage.of(spark, table).movable:
+        if mode == _ALL:
+            spark.sql(f"TRUNCATE TABLE {table}")
+        elif mode == _STAGED_PARTITIONS:
+            partitions.drop(spark, table, partitions.listed(spark, staging).values())
+        set_table_properties(spark, table, {_OVERWRITE_MODE: _CLEARED})
+        partitions.move_files(spark, staging, table)
+    else:
+        _copy(spark, _full_name(spark, staging), _full_name(spark, table), mode)
+    set_table_properties(spark, table, {MERGING_FROM: ""})
+    spark.catalog.refreshTable(table)
+
+
+def _copy(spark: SparkSession, staging: str, table: str, mode: str) -> None:
     # insertInto ignores the writer option of this name and would wipe the untouched partitions. The
     # setting goes on a session of its own, so that other threads' writes are not affected by it.
     session = spark.newSession()
@@ -134,12 +153,9 @@ def _publish(spark: SparkSession, staging: str, table: str, mode: str) -> None:
     for key, value in settings.items() - session.conf.getAll.items():
         with suppress(AnalysisException):  # application-wide settings cannot be set, and need not be
             session.conf.set(key, value)
-    target = _full_name(spark, table)
-    in_table_order(session.table(staging), target).write.insertInto(target, overwrite=True)
-    set_table_properties(spark, table, {MERGING_FROM: ""})
-    spark.catalog.refreshTable(table)
+    in_table_order(session.table(staging), table).write.insertInto(table, overwrite=True)
 
 
-def _full_name(spark: SparkSession, table: str, suffix: str = "") -> str:
+def _full_name(spark: SparkSession, table: str) -> str:
     found = spark.catalog.getTable(table)
-    return ".".join(map(quoted, [found.catalog, *found.namespace, found.name + suffix]))
+    return ".".join(map(quoted, [found.catalog, *found.namespace, found.name]))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,7 +15,13 @@ from crewgauge.functions.names import quoted
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
-# Set on a table while a merge copies staged rows into it; the value is the staging table's suffix.
+# Formats that are plain files. Any other is taken to have transactions of its own.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
+
+# What a table is called, with this suffix, between giving way to its replacement and being dropped.
+_REPLACED = "__replaced"
+
+# Set on a table while a merge publishes staged rows in it; the value is the staging table's suffix.
 MERGING_FROM = "crewgauge.merging_from"
 
 # Set on a table while a repeatable load appends to it; the value is a digest of the load's id.
@@ -34,31 +42,80 @@ PLAIN = Layout()
 def write_table(frame: DataFrame, table: str, mode: str = "overwrite", layout: Layout = PLAIN) -> int | None:
     """Write a table and return the rows written, counted in the same pass.
 
-    ``overwrite`` replaces the schema along with the rows. If the table exists, ``ignore`` returns
-    ``None`` and ``error`` refuses.
+    ``overwrite`` replaces the schema along with the rows, and leaves the old table whole if it fails. If
+    the table exists, ``ignore`` returns ``None`` and ``error`` refuses.
     """
     if mode not in WRITE_MODES:
         raise WriteRefused(f"The write mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}.")
     spark = frame.sparkSession
-    if mode != "overwrite" and spark.catalog.tableExists(table):
-        if mode == "ignore":
-            return None
-        if mode != "append":
-            raise WriteRefused(f"The table {table} already exists.")
-        marks = table_properties(spark, table)
-        if marks.get(MERGING_FROM) or marks.get(OPEN_LOAD):
-            raise WriteRefused(f"A merge or load into {table} was interrupted. Run it again before appending.")
+    recover_table(spark, table)
+    if mode == "overwrite" or not spark.catalog.tableExists(table):
+        is_staged = layout.format.lower() in FILE_FORMATS and mode != "append"
+        return _replace_table(frame, table, layout) if is_staged else save_counted(frame, table, mode, layout)
+    if mode == "ignore":
+        return None
+    if mode != "append":
+        raise WriteRefused(f"The table {table} already exists.")
+    marks = table_properties(spark, table)
+    if marks.get(MERGING_FROM) or marks.get(OPEN_LOAD):
+        raise WriteRefused(f"A merge or load into {table} was interrupted. Run it again before appending.")
     return save_counted(frame, table, mode, layout)
 
 
-def save_counted(frame: DataFrame, table: str, mode: str, layout: Layout) -> int:
-    """The write behind ``write_table``, without its checks.
+def _replace_table(frame: DataFrame, table: str, layout: Layout) -> int:
+    """Write a table beside the old one, and only then exchange their names."""
+    spark = frame.sparkSession
+    with staging_table(frame, table, layout) as suffix:
+        rows = save_counted(frame, sibling(table, suffix), "append", layout)
+        try:
+            if spark.catalog.tableExists(table):
+                _rename(spark, table, "", _REPLACED)
+            _rename(spark, table, suffix, "")
+        finally:
+            recover_table(spark, table)
+    return rows
+
+
+def recover_table(spark: SparkSession, table: str) -> None:
+    """End an exchange of names: drop the old table if the new one took its place, else put it back."""
+    replaced = sibling(table, _REPLACED)
+    if spark.catalog.tableExists(replaced):
+        if spark.catalog.tableExists(table):
+            spark.sql(f"DROP TABLE {replaced}")
+        else:
+            _rename(spark, table, _REPLACED, "")
+
+
+@contextmanager
+def staging_table(like: DataFrame, table: str, layout: Layout) -> Iterator[str]:
+    """Yield the suffix of a new, empty ``sibling`` of the table. It is dropped if the block fails."""
+    suffix = f"__staging_{uuid.uuid4().hex[:12]}"
+    create_table(like, sibling(table, suffix), layout)
+    try:
+        yield suffix
+    except Exception:
+        like.sparkSession.sql(f"DROP TABLE IF EXISTS {sibling(table, suffix)}")
+        raise
+
+
+def sibling(table: str, suffix: str) -> str:
+    """The name of a table in the same schema, whether or not the given name is quoted."""
+    return f"{table[:-1]}{suffix}`" if table.endswith("`") else table + suffix
+
+
+def _rename(spark: SparkSession, table: str, old_suffix: str, new_suffix: str) -> None:
+    """Rename one sibling of the table to another."""
+    old, new = sibling(table, old_suffix), sibling(table, new_suffix)
+    name = spark.catalog.getTable(old).name.removesuffix(old_suffix) + new_suffix
+    spark.sql(f"ALTER TABLE {old} RENAME TO {quoted(name)}")
+    # Spark's own catalog moves the folders, but can leave partitions pointing to where they no longer are.
+    if partition_columns(spark, new):
+        spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
 
-    A partitioned write is rebalanced first, so that small partitions get one file each while a large
-    one is shared among many tasks.
-    """
-    if layout.partition_by:
-        frame = frame.hint("rebalance", *(F.col(quoted(name)) for name in layout.partition_by))
+
+def save_counted(frame: DataFrame, table: str, mode: str, layout: Layout) -> int:
+    """The write behind ``write_table``, without its checks."""
+    frame = _balanced(frame, layout)
     written = Observation()
     writer = frame.observe(written, F.count("*").alias("rows")).write.format(layout.format).mode(mode)
     if layout.partition_by:
@@ -76,7 +133,13 @@ def refill_table(frame: DataFrame, table: str, layout: Layout = PLAIN) -> None:
     orphaned folder that would block the next attempt.
     """
     create_table(frame, table, layout)
-    in_table_order(frame, table).write.insertInto(table, overwrite=True)
+    _balanced(in_table_order(frame, table), layout).write.insertInto(table, overwrite=True)
+
+
+def _balanced(frame: DataFrame, layout: Layout) -> DataFrame:
+    """Give small partitions one file each, and share a large one among many tasks."""
+    columns = [F.col(quoted(name)) for name in layout.partition_by]
+    return frame.hint("rebalance", *columns) if columns else frame
 
 
 def create_table(like: DataFrame, table: str, layout: Layout = PLAIN) -> None:

@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewgauge import WriteRefused
+from crewgauge.operators.lineage import materialize
 from crewgauge.plans.history import apply_changes, start_history
-from crewgauge.sinks import loads, merge
+from crewgauge.sinks import loads, merge, partitions, tables
 from crewgauge.sinks.loads import append_once
-from crewgauge.sinks.merge import merge_into
+from crewgauge.sinks.merge import merge_into, replace_groups
 from crewgauge.sinks.tables import Layout, write_table
 from tests.builders import Outage, day, fail, frame, plan_of, sorted_rows
 
@@ -25,6 +26,49 @@ def test_overwrite_replaces_rows_schema_and_partitions(spark, table):
     assert sorted_rows(spark.table(table)) == [(5, "new"), (6, "new")]
 
 
+def test_partitions_with_odd_names_survive_one_overwrite_after_another(spark, table):
+    for run in range(3):
+        rows = [(part, run, "x") for part in (None, "R&D / 50%: É ", "plain", "two words")]
+        write_table(frame(spark, KEYED, *rows), table, layout=BY_PART)
+        assert sorted_rows(spark.table(table), "part", "key", "value") == rows
+        merge_into(frame(spark, KEYED, ("plain", 9, "y")), table, ["part", "key"])
+
+
+def names_like(spark, table):
+    schema, _, name = table.partition(".")
+    return [found.name for found in spark.catalog.listTables(schema, f"{name}*")]
+
+
+@pytest.mark.parametrize("layout", [Layout(), BY_PART])
+@pytest.mark.parametrize("columns", [("part", "key", "value"), ("part", "value", "id")])
+def test_a_failed_overwrite_leaves_the_old_table_and_can_be_retried(spark, table, layout, columns):
+    write_table(frame(spark, KEYED, ("old one", 1, "x")), table, layout=layout)
+    new = spark.range(8, numPartitions=4).selectExpr("'new' AS part", "int(id) AS key", "'y' AS value", "id")
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(new.where(F.assert_true(F.col("id") < 7, "made to fail").isNull()).select(*columns), table, layout=layout)
+    assert sorted_rows(spark.table(table), "part", "key", "value") == [("old one", 1, "x")]
+
+    assert write_table(new.select(*columns), table, layout=layout) == 8
+    assert sorted_rows(spark.table(table), *columns) == sorted_rows(new, *columns)
+    assert names_like(spark, table) == ["hourly"]
+
+
+def test_a_table_comes_back_if_its_overwrite_died_between_the_two_renames(spark, table, monkeypatch):
+    write_table(spark.range(3), table)
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        rename = tables._rename
+        patch.setattr(tables, "_rename", lambda *step: rename(*step) if step[-1] else fail())
+        write_table(spark.range(9), table)
+    write_table(spark.range(1), table, "append")
+    assert (spark.table(table).count(), names_like(spark, table)) == (4, ["hourly"])
+
+
+def test_a_table_can_be_overwritten_from_itself_under_a_quoted_name(spark, workspace):
+    table = f"spark_catalog.`{workspace.schema}`.`Order`"
+    write_table(spark.range(3), table)
+    assert write_table(spark.table(table).where("id > 0"), table) == spark.table(table).count() == 2
+
+
 def test_one_partition_is_read_without_the_others(spark, table):
     write_table(frame(spark, KEYED, ("R&D / 50%: É ", 1, "x"), ("other", 2, "y")), table, layout=BY_PART)
     one = spark.table(table).where(F.col("part") == "R&D / 50%: É ")
@@ -56,6 +100,14 @@ def test_a_load_lands_once_wherever_it_was_interrupted(spark, table, monkeypatch
     assert spark.table(table).count() == 3 * (1 + len(between))
 
 
+def test_a_table_remembers_only_its_latest_loads(spark, table, monkeypatch):
+    monkeypatch.setattr(loads, "REMEMBERED_LOADS", 2)
+    for load in "abcbc":
+        append_once(spark.range(1), table, load)
+    assert spark.table(table).count() == 3
+    assert sum(".loaded." in key for key in tables.table_properties(spark, table)) == 2
+
+
 def test_a_load_id_cannot_be_reused_for_other_rows(spark, table):
     append_once(spark.range(3), table, "nightly")
     with pytest.raises(WriteRefused, match="holds 3 rows"):
@@ -110,6 +162,32 @@ def test_an_interrupted_merge_is_not_replayed_over_a_later_overwrite(spark, half
     assert sorted_rows(spark.table(half_merged)) == [(7,), (8,)]
 
 
+def test_merged_files_are_written_once_and_a_move_can_be_resumed(spark, table, monkeypatch):
+    odd = "it's 50% / a=b: É\\"
+    write_table(frame(spark, KEYED, (odd, 1, "old"), (None, 2, "kept"), ("other", 3, "kept")), table, layout=BY_PART)
+    staged, move_files = [], partitions.move_files
+
+    def move_and_fail(spark, staging, table):
+        staged.extend(path.rpartition("/")[2] for path in spark.table(staging).inputFiles())
+        fail(move_files(spark, staging, table))
+
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(partitions, "move_files", move_and_fail)
+        merge_into(frame(spark, KEYED, (odd, 1, "new"), ("", 4, "new")), table, ["part", "key"])
+    merged = merge.read_settled(spark, table)
+    assert sorted_rows(merged) == [(1, "new", odd), (2, "kept", None), (3, "kept", "other"), (4, "new", None)]
+    assert len(staged) == 2 and set(staged) < {path.rpartition("/")[2] for path in merged.inputFiles()}
+
+
+@pytest.mark.parametrize("external", [False, True])
+def test_merges_and_replaced_groups_keep_other_partitions(spark, workspace, table, external):
+    stored = frame(spark, KEYED, ("a", 1, "old"), ("b", 2, "gone"), ("c", 3, "kept"))
+    stored.write.partitionBy("part").saveAsTable(table, **({"path": workspace.path("elsewhere")} if external else {}))
+    merge_into(frame(spark, KEYED, ("a", 1, "new")), table, ["part", "key"])
+    replace_groups(frame(spark, KEYED), table, materialize(frame(spark, "part string, key int", ("b", 2))))
+    assert sorted_rows(spark.table(table), "part", "value") == [("a", "new"), ("c", "kept")]
+
+
 def test_history_rewrites_only_touched_months_and_ignores_stale_changes(spark, table):
     january, february, mistyped = map(day, ["2026-01-31", "2026-02-28", "0026-03-31"])
     columns = "employee_id int, snapshot_date date, note string"
