@@ -33,3 +33,7 @@ class WriteRefused(ValueError):
 
 class OutputMismatch(RuntimeError):
     """A table, read back after a run, does not hold the rows that the run wrote."""
+
+
+class NotConverged(RuntimeError):
+    """A model's solver stopped before it had reached the solution."""

@@ -2,35 +2,39 @@
 
 Log pay is fitted by least squares, with a slope per measure and an effect per value of each label. The
 design is never of full rank, but its fitted values are unique all the same.
+
+Spark sums the normal equations in one pass. They are sparse, with an entry for each two label values that
+occur together, however many rows there are, and conjugate gradients solve them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewgauge.errors import ConfigError, NotConverged
 from crewgauge.functions.numeric import add_up, as_double
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
-from crewgauge.operators.ranks import with_positions
 from crewgauge.operators.snapshots import filled
 from crewgauge.rules import STANDARD
 
 MEASURES = ("tenure_months", "performance_rating")
 LABELS = ("pay_band", "job_family", "location")
 
-# Up to this many label values, the normal equations (32 MB at most) are solved directly.
-DIRECT_SOLVE_LEVELS = 2000
+# The most bytes of normal equations that are fetched. Labels with a value for every person can exceed it.
+MAX_EQUATION_BYTES = 512 * 1024 * 1024
+
+# At the solution, the residuals of each label value's rows average 0. This much of the log pay may remain.
+_ACCEPTED_RESIDUAL, _ROUNDING_NOISE = 1e-11, 1e-14
 
-_TARGET, _FITTED = "_log_pay", "_fitted"
+_TARGET = "_log_pay"
 
 
 def with_expected_pay(
@@ -38,48 +42,29 @@ def with_expected_pay(
     measures: Sequence[str] = MEASURES,
     labels: Sequence[str] = LABELS,
     pay_col: str = STANDARD.pay.compensation_col,
-    direct_solve_levels: int = DIRECT_SOLVE_LEVELS,
+    max_iterations: int = 20_000,
 ) -> DataFrame:
     """The rows with positive pay and all measures, plus ``expected_pay`` and ``pay_ratio``.
 
     Null is a value of a label like any other. At least one label is needed; its effects include the
-    intercept.
+    intercept. A fit that does not satisfy its equations raises ``NotConverged``.
     """
     pay = as_double(pay_col)
     # A prefix keeps the values of different labels apart, and gives null a key that can be joined on.
     keys = {f"_key_{place}": F.concat_ws("=", F.lit(place), name) for place, name in enumerate(labels)}
-    usable = filled(rows, *measures).where(pay > 0).withColumns({_TARGET: F.log(pay), **keys})
-    usable = materialize(usable).frame
-    levels = usable.unpivot([], list(keys), "label", "level").distinct()
-
-    if levels.count() <= direct_solve_levels:
-        fitted = _solve_directly(usable, measures, list(keys))
-    else:
-        fitted = _solve_iteratively(usable, measures, list(keys), levels)
-    expected = F.exp(_FITTED)
-    return fitted.select(*rows.columns, expected.alias("expected_pay"), (pay / expected).alias("pay_ratio"))
-
-
-def _solve_directly(rows: DataFrame, measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Spark sums the normal equations in one pass; only that small matrix is solved locally."""
-    products = _cross_products(rows, measures, keys).toArrow()
-    terms = sorted({_TARGET, *measures, *products["one"].unique().to_pylist()})
-    one, other = (pc.index_in(products[side], pa.array(terms)).to_numpy() for side in ("one", "other"))
-    gram = np.zeros((len(terms), len(terms)))
-    gram[one, other] = gram[other, one] = products["total"].to_numpy()
-
-    target = terms.index(_TARGET)
-    moments = gram[target].copy()
-    gram[target] = gram[:, target] = moments[target] = 0.0
-    # At a unit diagonal, a value held by one person is not mistaken for a redundant direction.
-    scale = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
-    solution = np.linalg.lstsq(gram / np.outer(scale, scale), moments / scale, rcond=1e-11)[0] / scale
-
-    effects = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"term": terms, "effect": solution})))
+    usable = materialize(filled(rows, *measures).where(pay > 0).withColumns({_TARGET: F.log(pay), **keys}))
+    products = materialize(_cross_products(usable.frame, measures, list(keys)))
+    if sum(products.column_bytes.values()) > MAX_EQUATION_BYTES:
+        raise ConfigError(f"The labels {', '.join(labels)} have too many values to fit an effect for each.")
+
+    terms, solution = _solve(products.frame.toArrow(), measures, usable.rows, max_iterations)
+    effects = materialize(rows.sparkSession.createDataFrame(pa.table({"term": terms, "effect": solution})))
+    fitted = usable.frame
     for key in keys:
-        rows = rows.join(effects.toDF(key, f"{key}_effect"), key)
-    slopes = [as_double(name) * float(solution[terms.index(name)]) for name in measures]
-    return rows.withColumn(_FITTED, add_up([*slopes, *(F.col(f"{key}_effect") for key in keys)]))
+        fitted = attach(fitted, effects.select(**{key: "term", f"{key}_effect": "effect"}), [key])
+    slopes = [as_double(name) * float(slope) for name, slope in zip(measures, solution)]
+    expected = F.exp(add_up([*slopes, *(F.col(f"{key}_effect") for key in keys)]))
+    return fitted.select(*rows.columns, expected.alias("expected_pay"), (pay / expected).alias("pay_ratio"))
 
 
 def _cross_products(rows: DataFrame, measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -93,15 +78,44 @@ def _cross_products(rows: DataFrame, measures: Sequence[str], keys: Sequence[str
     return cells.select(F.inline("entries")).groupBy("one", "other").agg(F.sum("total").alias("total"))
 
 
-def _solve_iteratively(rows: DataFrame, measures: Sequence[str], keys: Sequence[str], levels: DataFrame) -> DataFrame:
-    """L-BFGS on sparse one-hot rows, whose memory grows with the number of values rather than its square."""
-    numbered = materialize(with_positions(levels.withColumn("one", F.lit(1)), ["label"], "level", "one")).frame
-    places, indicators = [f"{key}_place" for key in keys], [f"{key}_indicator" for key in keys]
-    for key, place in zip(keys, places):
-        rows = attach(rows, numbered.where(F.col("label") == key).select("level", "below").toDF(key, place), [key])
-    encoded = OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=False, handleInvalid="keep").fit(rows)
-    design = VectorAssembler(inputCols=[*measures, *indicators], outputCol="_design").transform(encoded.transform(rows))
-    learner = LinearRegression(
-        featuresCol="_design", labelCol=_TARGET, predictionCol=_FITTED, solver="l-bfgs", tol=1e-14, maxIter=1000
-    )
-    return learner.fit(design).transform(design)
+def _solve(products: pa.Table, measures: Sequence[str], rows: int, max_iterations: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms, measures first, and their coefficients."""
+    terms = pa.chunked_array([[*measures, _TARGET], *products["one"].chunks], pa.string()).unique()
+    one, other = (pc.index_in(products[side], terms).to_numpy() for side in ("one", "other"))
+    halves = products["total"].to_numpy() / np.where(one == other, 2, 1)
+    target = np.arange(len(terms)) == len(measures)
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        sides = (np.bincount(row, halves * vector[column], len(terms)) for row, column in ((one, other), (other, one)))
+        return np.where(target, 0.0, sum(sides))
+
+    diagonal = np.bincount(one, 2 * halves * (one == other), len(terms))
+    diagonal = np.where(diagonal > 0, diagonal, 1.0)
+    rows_of_term = np.where(np.arange(len(terms)) <= len(measures), max(rows, 1), diagonal)
+    scale = np.sqrt(diagonal * rows_of_term * diagonal[target] / max(rows, 1))
+    return terms, _conjugate_gradients(times, times(target), diagonal, scale, max_iterations)
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, diagonal: np.ndarray, scale: np.ndarray, limit: int
+) -> np.ndarray:
+    """Solve ``times(x) = wanted``, with residuals measured against ``scale``.
+
+    Once a singular system is solved, rounding noise drives the iteration away again, so the best step is kept.
+    """
+    best = solution = direction = np.zeros(len(wanted))
+    residual, least, previous = wanted, np.inf, np.inf
+    for _ in range(limit):
+        error = np.abs(residual / scale).max()
+        if error < least:
+            best, least = solution, error
+        if not error > _ROUNDING_NOISE or least < _ACCEPTED_RESIDUAL < error / 1000:
+            break
+        progress = residual @ (residual / diagonal)
+        direction, previous = residual / diagonal + progress / previous * direction, progress
+        image = times(direction)
+        step = progress / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+    if not (error := np.abs((wanted - times(best)) / scale).max()) <= _ACCEPTED_RESIDUAL:
+        raise NotConverged(f"The fit of expected pay stopped with a relative residual of {error:.1e}.")
+    return best

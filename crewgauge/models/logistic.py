@@ -9,17 +9,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewgauge.errors import NotConverged
 from crewgauge.functions.literals import literal_rows
 from crewgauge.functions.numeric import as_double
 from crewgauge.models.cases import FEATURES, LEFT
 from crewgauge.workspace import scratch_copy
 
 
-def fit_weights(cases: DataFrame, features: Sequence[str] = FEATURES, penalty: float = 0.0005) -> DataFrame:
+def fit_weights(
+    cases: DataFrame, features: Sequence[str] = FEATURES, penalty: float = 0.0005, max_iterations: int = 300
+) -> DataFrame:
     """The coefficients of a logistic regression, on the features' own scales, as one row per ``term``.
 
     It minimises the mean log loss plus ``penalty`` times the squared weights, the intercept being free.
     Missing features count as 0, as they do in the score. With only one outcome the weights are null.
+    A fit that uses up ``max_iterations`` raises ``NotConverged``.
     """
     inputs = cases.select(F.col(LEFT).cast("double").alias("label"), *(as_double(f, 0).alias(f) for f in features))
     weights = [None] * (len(features) + 1)
@@ -27,8 +31,10 @@ def fit_weights(cases: DataFrame, features: Sequence[str] = FEATURES, penalty: f
         total, leavers = stored.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if 0 < leavers < total:
             # MLlib halves its L2 term.
-            learner = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=300)
+            learner = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=max_iterations)
             model = learner.fit(stored.select("label", array_to_vector(F.array(*features)).alias("features")))
+            if model.summary.totalIterations >= max_iterations:
+                raise NotConverged(f"The attrition weights had not settled after {max_iterations} iterations.")
             weights = [*map(float, model.coefficients), model.intercept]
     terms = [(term, weight, total, leavers) for term, weight in zip([*features, "intercept"], weights)]
     return literal_rows(cases.sparkSession, terms, "term string, weight double, cases bigint, leavers bigint")
