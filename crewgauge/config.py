@@ -103,6 +103,8 @@ class JobConfig:
         if self.write_mode == "merge" and (pooled := [name for name in self.outputs if name not in MERGEABLE_OUTPUTS]):
             raise ConfigError(f"These outputs need the whole source and cannot be merged: {', '.join(pooled)}.")
         require_positive("parallel_writes", self.parallel_writes)
+        if unknown := sorted(self.column_mappings.keys() - WORKFORCE_COLUMNS.keys() - self.inputs.keys()):
+            raise ConfigError(f"column_mappings names what is no logical column and no input: {', '.join(unknown)}.")
 
     @property
     def carried(self) -> list[str]:
@@ -184,8 +186,8 @@ def _parse_yaml(text: str) -> dict[str, Any]:
 
 
 def _source(section: Mapping[str, Any]) -> Source:
-    """A subsection of the source, such as a note on where it is documented, is passed over."""
-    settings = {key: value for key, value in section.items() if not isinstance(value, Mapping)}
+    """Any other subsection than ``star_columns``, such as a note on where the source is documented, is passed over."""
+    settings = {key: value for key, value in section.items() if key == "star_columns" or not isinstance(value, Mapping)}
     return _build("source", Source, {"table": settings.pop("gold_hr_table", None)} | settings)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crewgauge.concurrency import run_together
 from crewgauge.functions.names import quoted
 
 SALT = "_salt"
@@ -19,13 +20,21 @@ _PROBE_FRACTION = 0.01
 # A key is hot when it would fill more than a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+_COPIES_PER_RUN = 1024
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+
 
 def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The hashes of the hot keys, each with the number of pieces that it should be cut into.
 
     There cannot be more than four of them per shuffle partition, whatever the size of the table.
     """
-    pieces = _PIECES_PER_PARTITION * _shuffle_partitions(rows)
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     probed = Observation()
     sizes = rows.select(key_hash.alias("_key_hash")).sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
     largest = sizes.observe(probed, F.sum("count").alias("rows")).orderBy(F.desc("count")).take(pieces)
@@ -40,21 +49,39 @@ def salt_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[
     repeated for each. All other keys get one salt. The salt follows the input partition, so it splits
     even identical copies, and a task that is run again sends its rows to the same place.
     """
-    # An int and a bigint that are equal hash differently, so all sides are hashed in their common type.
-    common = reduce(DataFrame.union, (frame.select(*map(quoted, keys)) for frame in (rows, *lookups))).schema
-    key_hash = F.xxhash64(*(F.col(quoted(key.name)).try_cast(key.dataType) for key in common))
-    hot = hot_keys(rows, key_hash)
+    key_hash = _key_hash([rows, *lookups], keys)
+    hot = hot_keys(rows, F.expr(key_hash))
     if not hot:
         return [frame.withColumn(SALT, F.lit(0)) for frame in (rows, *lookups)]
+    pieces = _pieces(hot, key_hash)
+    return [rows.withColumn(SALT, _one_salt(pieces)), *(side.withColumn(SALT, _every_salt(pieces)) for side in lookups)]
 
-    pieces = ", ".join(f"{hot_hash}L, {count}" for hot_hash, count in hot.items())
-    salts = F.when(_among("_key_hash", hot), F.expr(f"map({pieces})[_key_hash]")).otherwise(1)
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.withColumn("_key_hash", key_hash).withColumn(SALT, salt).drop("_key_hash")
+def left_join_skewed(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of two large tables, in which a key may be hot on either side or on both.
 
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return [salted(rows, F.pmod(F.spark_partition_id(), salts)), *(salted(side, every_salt) for side in lookups)]
+    Each side deals out the rows of its own hot keys, and repeats its rows for the other side's. A key
+    that is hot among the matches surely has one, so a repeated row that found none is dropped again.
+    """
+    key_hash, sides = _key_hash([rows, matches], keys), {"_row_salt": rows, "_match_salt": matches}
+    probes = {salt: partial(hot_keys, side, F.expr(key_hash)) for salt, side in sides.items()}
+    hot = run_together(rows.sparkSession, probes)
+    pieces = {salt: _pieces(found, key_hash) for salt, found in hot.items() if found}
+    sides["_row_salt"] = rows.withColumn("_repeated", pieces.get("_match_salt", F.lit(1)) > 1)
+    sides["_match_salt"] = matches.withColumn("_matched", F.lit(True))
+    for salt, count in pieces.items():
+        for own in sides:
+            sides[own] = sides[own].withColumn(salt, _one_salt(count) if own == salt else _every_salt(count))
+    joined = sides["_row_salt"].join(sides["_match_salt"], [*keys, *pieces], "left")
+    return joined.where("_matched OR NOT _repeated").drop("_repeated", "_matched", *pieces)
+
+
+def repeat_rows(rows: DataFrame, times: Column, most: int) -> DataFrame:
+    """Each row ``times`` over, from once to ``most`` times. Very many copies are made by many tasks."""
+    if most > _COPIES_PER_RUN:
+        runs = rows.withColumn("_made", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_RUN))))
+        rows, times = runs.repartition(shuffle_partitions(rows.sparkSession)), times - F.col("_made")
+    return rows.withColumn("_copy", _every_salt(F.least(times, F.lit(_COPIES_PER_RUN)))).drop("_made", "_copy")
 
 
 def timelines(rows: DataFrame, key: str, period: str, *aggregates: Column) -> DataFrame:
@@ -75,7 +102,21 @@ def _among(hash_sql: str, hashes: Iterable[int]) -> Column:
     return F.expr(f"{hash_sql} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    spark = frame.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+def _key_hash(frames: Sequence[DataFrame], keys: Sequence[str]) -> str:
+    # An int and a bigint that are equal hash differently, so all sides are hashed in their common type.
+    common = reduce(DataFrame.union, (frame.select(*map(quoted, keys)) for frame in frames)).schema
+    return f"xxhash64({', '.join(f'TRY_CAST({quoted(key.name)} AS {key.dataType.simpleString()})' for key in common)})"
+
+
+def _pieces(hot: dict[int, int], key_hash: str) -> Column:
+    """How many salts the key of a row has."""
+    counts = ", ".join(f"{hot_hash}L, {count}" for hot_hash, count in hot.items())
+    return F.when(_among(key_hash, hot), F.expr(f"map({counts})[{key_hash}]")).otherwise(1)
+
+
+def _one_salt(pieces: Column) -> Column:
+    return F.pmod(F.spark_partition_id(), pieces)
+
+
+def _every_salt(pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), pieces - 1))

@@ -106,18 +106,21 @@ def payroll_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 PAYROLL_RECONCILIATION_SQL = f"""
     WITH fact AS (
-        SELECT employee_id, snapshot_date, true AS employed, max({number("wage")}) AS stated, min(gs) AS band
-        FROM fact_workforce_snapshot WHERE {IDENTIFIED} GROUP BY ALL
+        SELECT DISTINCT ON (employee_id, snapshot_month) employee_id, {MONTH} AS snapshot_month,
+               true AS employed, {number("wage")} AS stated, gs AS band
+        FROM fact_workforce_snapshot WHERE {IDENTIFIED}
+        ORDER BY snapshot_date DESC, stated DESC NULLS LAST, band NULLS LAST
     ), payroll AS (
-        SELECT employee_id, snapshot_date, true AS listed, max(base_pay_amount)::DOUBLE AS paid,
-               min(supervisory_current_position_pay_grade) AS grade
-        FROM fact_compensation_snapshot WHERE {IDENTIFIED} GROUP BY ALL
+        SELECT DISTINCT ON (employee_id, snapshot_month) employee_id, {MONTH} AS snapshot_month,
+               true AS listed, base_pay_amount::DOUBLE AS paid, supervisory_current_position_pay_grade AS grade
+        FROM fact_compensation_snapshot WHERE {IDENTIFIED}
+        ORDER BY snapshot_date DESC, paid DESC NULLS LAST, grade NULLS LAST
     )
-    SELECT {MONTH} AS snapshot_month, count(*) FILTER (employed AND listed) AS in_both,
+    SELECT snapshot_month, count(*) FILTER (employed AND listed) AS in_both,
            count(*) - count(listed) AS not_on_payroll, count(*) - count(employed) AS only_on_payroll,
            count(*) FILTER (abs(paid - stated) > 0.01e0 * abs(paid)) AS pay_differs,
            count(*) FILTER (band <> grade) AS band_differs, sum(paid - stated) AS net_pay_gap
-    FROM fact FULL JOIN payroll USING (employee_id, snapshot_date) GROUP BY ALL
+    FROM fact FULL JOIN payroll USING (employee_id, snapshot_month) GROUP BY ALL
 """
 
 

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewgauge.errors import ConfigError
-from crewgauge.sources.star import Star, join_star
+from crewgauge.sources.star import Star, StarColumns, check_star_columns, join_star
 
 
 @dataclass(frozen=True)
 class Source:
-    """A query that is not blank wins over a star, and a star over a table."""
+    """A query that is not blank wins over a star, and a star over a table.
+
+    ``star_columns`` says how the star's tables spell their columns, where that is not the library's way.
+    """
 
     table: str | None = None
     sql_query: str | None = None
     star_schema: str | None = None
+    star_columns: StarColumns = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        check_star_columns(self.star_columns)
         if self.kind == "table" and not self.table:
             raise ConfigError("The source needs a star schema, a table name or a SQL query.")
 
@@ -31,4 +36,18 @@ class Source:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.kind == "sql":
             return spark.sql(self.sql_query)
-        return join_star(Star.from_schema(spark, self.star_schema)) if self.kind == "star" else spark.table(self.table)
+        return join_star(self.star(spark)) if self.kind == "star" else spark.table(self.table)
+
+    def star(self, spark: SparkSession) -> Star:
+        """The four tables of ``star_schema``, under the library's column names."""
+        if not self.star_schema:
+            raise ConfigError("The source names no star schema.")
+        return Star.from_schema(spark, self.star_schema).mapped(self.star_columns)
+
+
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether reading the frame again costs no more than a scan, unlike a view with joins or aggregates."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()

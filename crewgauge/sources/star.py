@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewgauge.concurrency import run_together
+from crewgauge.errors import ConfigError, InputRejected
 from crewgauge.functions.dates import snapshot_month
+from crewgauge.functions.names import find_field, quoted
 from crewgauge.functions.numeric import as_double, number_sql, stable_sum
 from crewgauge.operators.conform import conform
 from crewgauge.operators.joins import as_of_join, attach
-from crewgauge.operators.skew import SALT, salt_hot_keys
-from crewgauge.operators.snapshots import filled, identified
+from crewgauge.operators.lineage import materialize
+from crewgauge.operators.skew import left_join_skewed, repeat_rows
+from crewgauge.operators.snapshots import filled, first_per_key, identified
 from crewgauge.operators.versions import daily_versions
 from crewgauge.schema import DATE, EMPLOYEE, MONTH, RAW_ATTRIBUTE_NAMES, SNAPSHOT_KEY, WORKFORCE_COLUMNS, Kind
 from crewgauge.sources.extracts import EMPLOYEES, JOBS, PAY_FACT, WORKFORCE_FACT, read_extract
@@ -27,6 +32,20 @@ RAW_FACT_COLUMNS: dict[str, Kind] = {
     raw.lower(): WORKFORCE_COLUMNS[logical] for logical, raw in RAW_ATTRIBUTE_NAMES.items()
 } | {JOB_CODE: Kind.KEY}
 
+# The names by which the library knows the columns of each table.
+STAR_COLUMNS = {
+    WORKFORCE_FACT: tuple(RAW_FACT_COLUMNS),
+    PAY_FACT: (*SNAPSHOT_KEY, "job_level_pay_code", _BASE_PAY, _PAY_GRADE),
+    EMPLOYEES: (*SNAPSHOT_KEY, "email_address", "first_name", "last_name", "gender", "ethnicity", "manager_id"),
+    JOBS: ("id", "job_profile", "job_function", "job_family", "compensation_grade"),
+}
+
+# Per table, a source's own spelling of any of those names.
+StarColumns = Mapping[str, Mapping[str, str]]
+
+# In SQL, a key with more than this share of the pay fact is dealt over as many salts.
+_SQL_SALTS = 256
+
 # Logical columns for which another table knows better than the workforce fact.
 _PREFERRED = {
     "job_family": "family_of_job",
@@ -54,40 +73,92 @@ class Star(NamedTuple):
     def from_schema(cls, spark: SparkSession, schema: str) -> Star:
         return cls(*(spark.table(f"{schema}.{name}") for name in STAR_TABLES))
 
+    def mapped(self, columns: StarColumns) -> Star:
+        """The tables under the library's column names, given the source's own in any letter case."""
+        check_star_columns(columns)
+        return Star(*(_renamed(table, columns.get(name, {})) for name, table in zip(STAR_TABLES, self)))
+
+
+def check_star_columns(columns: StarColumns) -> None:
+    """Refuse a mapping that names a table or a column that the star does not have."""
+    for table, mapping in columns.items():
+        if table not in STAR_COLUMNS or not isinstance(mapping, Mapping):
+            raise ConfigError(f"star_columns takes a section for any of {', '.join(STAR_TABLES)}, not {table!r}.")
+        if unknown := [name for name in mapping if name.lower() not in STAR_COLUMNS[table]]:
+            raise ConfigError(f"{table} has no column {', '.join(unknown)} to map.")
+
 
 def star_join_sql(
     workforce: str = WORKFORCE_FACT, pay: str = PAY_FACT, employees: str | None = EMPLOYEES, jobs: str = JOBS
 ) -> str:
     """SQL that joins the named tables into the logical workforce table.
 
-    These are plain left joins, so a repeated key multiplies rows. That includes each version in the
-    employee dimension, which adds no column; pass ``None`` to leave it out. Text is parsed before the
-    joins widen the data. No aggregate sits between a join and its shuffles, which is what lets
-    adaptive execution split the partitions of a hot or null key.
+    The result is that of plain left joins, so a repeated key multiplies rows. That includes each version
+    in the employee dimension, which adds no column; pass ``None`` to leave it out.
+
+    Adaptive execution splits the fact's hot keys, but never those of the right side of a left join. So the
+    dimension is reduced to counts, and the hot keys that a sample of the pay fact shows are salted.
     """
     parsed = [
         f"{number_sql(raw) if WORKFORCE_COLUMNS[name] in (Kind.MEASURE, Kind.FLAG) else raw} AS {name}"
         for name, raw in RAW_ATTRIBUTE_NAMES.items()
     ]
-    clauses = [
-        f"SELECT {', '.join(_CHOSEN)}",
-        f"FROM (SELECT {', '.join(parsed)}, {JOB_CODE} FROM {workforce})",
-        f"LEFT JOIN (SELECT {EMPLOYEE}, {DATE}, {_BASE_PAY}, {_PAY_GRADE} FROM {pay}) USING ({EMPLOYEE}, {DATE})",
-        f"LEFT JOIN (SELECT {EMPLOYEE} FROM {employees}) USING ({EMPLOYEE})" if employees else "",
-        f"LEFT JOIN (SELECT id AS {JOB_CODE}, job_family AS family_of_job FROM {jobs}) USING ({JOB_CODE})",
-    ]
-    return "\n".join(filter(None, clauses))
+    key = f"{EMPLOYEE}, {DATE}"
+    beside_hot_keys = "SELECT *, (SELECT keys FROM hot_pay) AS hot_keys FROM"
+    is_hot = f"exists(hot_keys, hot -> hot.{EMPLOYEE} = {EMPLOYEE} AND hot.{DATE} = {DATE})"
+    # Without the hint the aggregate would share its shuffle with the join, which could then not be split.
+    versions = f"SELECT /*+ REBALANCE */ {EMPLOYEE}, count(*) AS versions FROM {employees} GROUP BY 1 HAVING versions > 1"
+    return f"""
+        WITH probed AS (
+            SELECT {key} FROM {pay} TABLESAMPLE (1 PERCENT) REPEATABLE (0)
+        ), hot_pay AS (
+            SELECT collect_list(struct({key})) AS keys FROM (
+                SELECT {key} FROM probed GROUP BY {key}
+                HAVING (count(*) - 1) * {_SQL_SALTS} > (SELECT count(*) FROM probed)
+            )
+        ), facts AS (
+            SELECT {", ".join(parsed)}, {JOB_CODE}, salts, explode(sequence(0, salts - 1)) AS salt
+            FROM (SELECT *, IF({is_hot}, {_SQL_SALTS}, 1) AS salts FROM ({beside_hot_keys} {workforce}))
+        ), payroll AS (
+            SELECT {key}, {_BASE_PAY}, {_PAY_GRADE}, true AS paid,
+                   IF({is_hot}, spark_partition_id() % {_SQL_SALTS}, 0) AS salt
+            FROM ({beside_hot_keys} {pay}) WHERE {EMPLOYEE} IS NOT NULL AND {DATE} IS NOT NULL
+        )
+        SELECT {", ".join(_CHOSEN)}
+        FROM facts
+        LEFT JOIN (SELECT id AS {JOB_CODE}, job_family AS family_of_job FROM {jobs}) USING ({JOB_CODE})
+        {f"LEFT JOIN ({versions}) USING ({EMPLOYEE})" if employees else ""}
+        LEFT JOIN payroll USING ({key}, salt)
+        {_REPEAT_SQL if employees else ""}
+        WHERE paid OR salts = 1
+    """
+
+
+# Makes a copy of each row per version, in runs, so that no array grows with a hot id.
+_REPEAT_SQL = """
+    LATERAL VIEW explode(sequence(0, nvl(versions, 1) - 1, 1024)) runs AS made
+    LATERAL VIEW explode(sequence(1, least(nvl(versions, 1) - made, 1024))) copies AS copy
+"""
 
 
 def join_star(star: Star) -> DataFrame:
-    """The rows of ``star_join_sql``, with the fact's hot and null ids salted whatever the session's settings."""
+    """The rows of ``star_join_sql``, with the hot keys of every table split whatever the session's settings.
+
+    The fact is shuffled once, for the pay. The employee dimension adds no column, so it is reduced to a
+    count for the ids with several versions, and their rows are repeated last.
+    """
     facts = conform(star.workforce, RAW_ATTRIBUTE_NAMES, WORKFORCE_COLUMNS | {JOB_CODE: Kind.KEY})
-    jobs = star.jobs.select(F.col("id").alias(JOB_CODE), F.col("job_family").alias("family_of_job"))
     pay = identified(star.pay).select(*SNAPSHOT_KEY, _BASE_PAY, _PAY_GRADE)
-    people = filled(star.employees, EMPLOYEE).select(EMPLOYEE)
-
-    facts, pay, people = salt_hot_keys(attach(facts, jobs, [JOB_CODE]), [pay, people], [EMPLOYEE])
-    return facts.join(pay, [*SNAPSHOT_KEY, SALT], "left").join(people, [EMPLOYEE, SALT], "left").selectExpr(*_CHOSEN)
+    families = star.jobs.select(F.col("id").alias(JOB_CODE), F.col("job_family").alias("family_of_job"))
+    repeated = filled(star.employees, EMPLOYEE).groupBy(EMPLOYEE).count().where("count > 1")
+    steps = {
+        "paid": lambda: left_join_skewed(facts, pay, SNAPSHOT_KEY),
+        "jobs": lambda: materialize(families),
+        "versions": lambda: materialize(repeated, most=F.max("count")),
+    }
+    paid, jobs, versions = run_together(facts.sparkSession, steps).values()
+    joined = attach(attach(paid, jobs, [JOB_CODE]), versions, [EMPLOYEE]).selectExpr(*_CHOSEN, "count")
+    return repeat_rows(joined, F.coalesce("count", F.lit(1)), versions.metrics["most"] or 1).drop("count")
 
 
 def join_star_as_of(star: Star) -> DataFrame:
@@ -148,17 +219,14 @@ def audit_star_join(star: Star) -> DataFrame:
 def reconcile_payroll(star: Star, tolerance: float = 0.01) -> DataFrame:
     """Per month, where payroll and the workforce fact disagree. The star join silently prefers payroll.
 
-    Counts are of employee-dates. Pay differs when the fact is off by more than ``tolerance`` of
-    payroll's amount; ``net_pay_gap`` is payroll less the fact, wherever both have an amount.
+    Counts are of people, each by their last row of the month on either side, so the two need not agree on
+    the day. Pay differs when the fact is off by more than ``tolerance`` of payroll's amount;
+    ``net_pay_gap`` is payroll less the fact, wherever both have an amount.
     """
-    sides = {
-        "fact": _daily_pay(conform(star.workforce, RAW_ATTRIBUTE_NAMES), "compensation_amount", "pay_band"),
-        "payroll": _daily_pay(star.pay, _BASE_PAY, _PAY_GRADE),
-    }
-    stated = F.struct("amount", "grade")
-    fact, payroll = (side.select(*SNAPSHOT_KEY, stated.alias(name)) for name, side in sides.items())
+    fact = _monthly_pay(conform(star.workforce, RAW_ATTRIBUTE_NAMES), "compensation_amount", "pay_band", "fact")
+    payroll = _monthly_pay(star.pay, _BASE_PAY, _PAY_GRADE, "payroll")
     gap = F.col("payroll.amount") - F.col("fact.amount")
-    months = fact.join(payroll, list(SNAPSHOT_KEY), "full").groupBy(snapshot_month())
+    months = fact.join(payroll, [EMPLOYEE, MONTH], "full").groupBy(MONTH)
     return months.agg(
         F.count_if(F.isnotnull("fact") & F.isnotnull("payroll")).alias("in_both"),
         F.count_if(F.isnull("payroll")).alias("not_on_payroll"),
@@ -172,3 +240,19 @@ def reconcile_payroll(star: Star, tolerance: float = 0.01) -> DataFrame:
 def _daily_pay(rows: DataFrame, amount: str, grade: str) -> DataFrame:
     rivals = identified(rows).groupBy(*SNAPSHOT_KEY)
     return rivals.agg(F.max(as_double(amount)).alias("amount"), F.min(grade).alias("grade"))
+
+
+def _monthly_pay(rows: DataFrame, amount: str, grade: str, name: str) -> DataFrame:
+    """Each person's last row of a month as a struct; among rivals, that with the highest pay and the first grade."""
+    stated = rows.select(*SNAPSHOT_KEY, snapshot_month(), as_double(amount).alias("amount"), F.col(grade).alias("grade"))
+    order = [F.desc(DATE), F.desc_nulls_last("amount"), F.asc_nulls_last("grade")]
+    return first_per_key(stated, [EMPLOYEE, MONTH], order).select(EMPLOYEE, MONTH, F.struct("amount", "grade").alias(name))
+
+
+def _renamed(table: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    fields = {name.lower(): find_field(table.schema, physical) for name, physical in mapping.items()}
+    if missing := [physical for name, physical in mapping.items() if fields[name.lower()] is None]:
+        raise InputRejected(missing)
+    taken = {*fields, *(field.name.lower() for field in fields.values())}
+    others = [quoted(name) for name in table.columns if name.lower() not in taken]
+    return table.selectExpr(*(f"{quoted(field.name)} AS {name}" for name, field in fields.items()), *others)
