@@ -3,10 +3,15 @@
 Both analyses count person-months, and an exit counts against the month before the one it falls in,
 which is the last that the person was seen to complete. A month missing from the table thus takes its
 exits with it and leaves the rates unbiased.
+
+A month's outcome is known only if exits were recorded to the end of the next. ``observed_until`` is the last
+day that the separations cover; by default, the day of the last one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,39 +27,58 @@ _VOLUNTARY = "resignation"
 
 
 def turnover(
-    rows: DataFrame, separations: DataFrame, window_months: int = 12, rules: FlightRules = STANDARD.flight
+    rows: DataFrame,
+    separations: DataFrame,
+    window_months: int = 12,
+    rules: FlightRules = STANDARD.flight,
+    observed_until: dt.date | None = None,
 ) -> DataFrame:
     """Per unit and month: its people, how many of them left in the next month, and the yearly rate.
 
     An exit is regretted when key talent resigns. ``annual_turnover`` is twelve times the exits per
-    person-month over the last ``window_months`` calendar months.
+    person-month over the last ``window_months`` calendar months. Where the outcome is not known yet,
+    the exits and the rate are null.
     """
     months = _person_months(rows, separations, F.min(UNIT).alias(UNIT), F.bool_or(is_key_talent(rules)).alias("key"))
+    outcomes = {"exits": "left", "resignations": "resigned", "regretted_exits": F.col("resigned") & F.col("key")}
     cells = months.groupBy(UNIT, MONTH).agg(
-        F.count("*").alias("people"),
-        F.count_if("left").alias("exits"),
-        F.count_if("resigned").alias("resignations"),
-        F.count_if(F.col("resigned") & F.col("key")).alias("regretted_exits"),
+        F.count("*").alias("people"), *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items())
     )
+    cells = cells.withColumn("known", _is_known(separations, observed_until))
+    cells = cells.withColumns({name: F.when(F.col("known"), F.col(name)) for name in outcomes})
     trailing = Window.partitionBy(UNIT).orderBy(month_number(MONTH)).rangeBetween(1 - window_months, 0)
-    return cells.withColumn("annual_turnover", F.sum("exits").over(trailing) * 12 / F.sum("people").over(trailing))
+    rate = F.sum("exits").over(trailing) * 12 / F.sum("people").over(trailing)
+    return cells.withColumn("annual_turnover", F.when(F.col("known"), rate)).drop("known")
 
 
 def survival(
-    rows: DataFrame, separations: DataFrame, by: str = "job_family", tenure: str = "tenure_months"
+    rows: DataFrame,
+    separations: DataFrame,
+    by: str = "job_family",
+    tenure: str = "tenure_months",
+    observed_until: dt.date | None = None,
+    tenure_range: tuple[float, float] = (0, 720),
 ) -> DataFrame:
     """Kaplan-Meier curves: the share of each group's hires that is still there after each month of tenure.
 
-    People count only at the tenures at which they were seen, so neither those hired before the table
-    begins nor those who are still employed distort a curve.
+    People count only at the tenures at which they were seen and whose outcome is known, so neither those
+    hired before the table begins nor those who are still employed distort a curve. A tenure outside
+    ``tenure_range``, sixty years by default, is taken for a placeholder and left out.
     """
     whole_months = F.floor(F.min(as_double(tenure))).alias(tenure)
-    months = _person_months(rows.where(as_double(tenure) >= 0), separations, F.min(by).alias(by), whole_months)
-    steps = months.groupBy(by, tenure).agg(F.count("*").alias("at_risk"), F.count_if("left").alias("exits"))
+    plausible = rows.where(as_double(tenure).between(*tenure_range))
+    months = _person_months(plausible, separations, F.min(by).alias(by), whole_months)
+    known = months.where(_is_known(separations, observed_until))
+    steps = known.groupBy(by, tenure).agg(F.count("*").alias("at_risk"), F.count_if("left").alias("exits"))
     hazards = steps.withColumn("hazard", F.col("exits") / F.col("at_risk"))
     return hazards.withColumn("retained", F.product(1 - F.col("hazard")).over(Window.partitionBy(by).orderBy(tenure)))
 
 
+def _is_known(separations: DataFrame, observed_until: dt.date | None) -> Column:
+    last_day = F.lit(observed_until) if observed_until else separations.select(F.max(EXIT_DATE)).scalar()
+    return F.last_day(F.add_months(MONTH, 1)) <= last_day
+
+
 def _person_months(rows: DataFrame, separations: DataFrame, *attributes: Column) -> DataFrame:
     """Both sides are grouped by the keys of the join, so it adds no shuffle and meets no hot key."""
     month_before = F.add_months(month_start(EXIT_DATE), -1).alias(MONTH)

@@ -119,6 +119,7 @@ _LEAVES_NEXT_MONTH = """
     SELECT 1 FROM separations AS s
     WHERE s.employee_id = seen.employee_id AND date_trunc('month', separation_date) = snapshot_month + INTERVAL 1 MONTH
 """
+_OUTCOME_KNOWN = "snapshot_month + INTERVAL 2 MONTH <= (SELECT max(separation_date) + 1 FROM separations)"
 
 
 def unit_turnover(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +141,10 @@ UNIT_TURNOVER_SQL = f"""
                count(*) FILTER (resigned) AS resignations, count(*) FILTER (resigned AND talent) AS regretted_exits
         FROM outcomes GROUP BY ALL
     )
-    SELECT *, 12 * sum(exits) OVER last_year / sum(people) OVER last_year AS annual_turnover FROM cells
+    SELECT business_unit, snapshot_month, people, if(known, exits, NULL) AS exits,
+           if(known, resignations, NULL) AS resignations, if(known, regretted_exits, NULL) AS regretted_exits,
+           if(known, 12 * sum(exits) OVER last_year / sum(people) OVER last_year, NULL) AS annual_turnover
+    FROM (SELECT *, {_OUTCOME_KNOWN} AS known FROM cells)
     WINDOW last_year AS (PARTITION BY business_unit ORDER BY snapshot_month RANGE INTERVAL 11 MONTH PRECEDING)
 """
 
@@ -153,11 +157,12 @@ def tenure_survival(spark: SparkSession, folder: str) -> DataFrame:
 TENURE_SURVIVAL_SQL = f"""
     WITH seen AS (
         SELECT employee_id, {MONTH} AS snapshot_month, min(job_family) AS job_family, min(tenure_months) AS tenure
-        FROM employee_curated WHERE {IDENTIFIED} AND tenure_months >= 0 GROUP BY ALL
+        FROM employee_curated WHERE {IDENTIFIED} AND tenure_months BETWEEN 0 AND 720 GROUP BY ALL
     ), steps AS (
         SELECT job_family, tenure::BIGINT AS tenure_months, count(*) AS at_risk, count(*) FILTER (gone) AS exits,
                exits / at_risk AS hazard
-        FROM (SELECT *, EXISTS ({_LEAVES_NEXT_MONTH}) AS gone FROM seen) GROUP BY job_family, tenure
+        FROM (SELECT *, EXISTS ({_LEAVES_NEXT_MONTH}) AS gone FROM seen WHERE {_OUTCOME_KNOWN})
+        GROUP BY job_family, tenure
     )
     SELECT *, product(1 - hazard) OVER (PARTITION BY job_family ORDER BY tenure_months) AS retained FROM steps
 """

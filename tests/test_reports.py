@@ -115,9 +115,9 @@ def test_exits_count_against_the_month_before_them(spark):
     people = [(1, JAN, "A", 0, 1), (2, JAN, "A", 0, 0), (2, FEB, "A", 1, 0), (3, FEB, "A", 1, 0), (4, FEB, "A", 1, 0)]
     rows = frame(spark, f"{KEY}, business_unit string, tenure_months int, x int", *people)
     exits = frame(spark, EXITS, (1, day("2026-02-10"), "resignation "), (3, MAR, "Dismissal"), (3, MAR, "Dismissal"))
-    turnover = retention.turnover(rows, exits, rules=FLIGHT_IS_X)
+    turnover = retention.turnover(rows, exits, rules=FLIGHT_IS_X, observed_until=APR)
     assert sorted_rows(turnover) == [("A", JAN, 2, 1, 1, 1, 6), ("A", FEB, 3, 1, 0, 0, 4.8)]
-    curve = retention.survival(rows, exits, by="business_unit")
+    curve = retention.survival(rows, exits, by="business_unit", observed_until=APR)
     assert sorted_rows(curve, "tenure_months", "at_risk", "retained") == [(0, 2, 0.5), (1, 3, approx(1 / 3))]
 
 
