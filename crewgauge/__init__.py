@@ -4,6 +4,7 @@ from crewgauge.config import JobConfig, load_config, load_profile
 from crewgauge.errors import ConfigError, InputRejected, WriteRefused
 from crewgauge.operators.conform import conform
 from crewgauge.plans.analytics import plan_outputs, run_job
+from crewgauge.plans.views import define_views
 from crewgauge.rules import Rules
 
 __all__ = [
@@ -13,6 +14,7 @@ __all__ = [
     "Rules",
     "WriteRefused",
     "conform",
+    "define_views",
     "load_config",
     "load_profile",
     "plan_outputs",

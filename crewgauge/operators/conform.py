@@ -30,21 +30,30 @@ def conform(
     no number or date becomes null rather than an error. An absent column is zero in every row, which
     the scores tell apart from a null; only keys and dates have to be there.
     """
-    schema = source.schema
-    physical = physical_names(schema, mapping or {}, columns)
+    return source.selectExpr(*conforming_sql(source.schema, mapping or {}, columns))
+
+
+def conforming_sql(schema: StructType, mapping: Mapping[str, str], columns: Mapping[str, Kind]) -> list[str]:
+    """The projection of ``conform`` as SQL expressions."""
+    physical = physical_names(schema, mapping, columns)
     found = {name: find_field(schema, physical[name]) for name in columns}
     mandatory = [name for name, kind in columns.items() if kind in (Kind.KEY, Kind.DATE)]
     if missing := {physical[name] for name in mandatory if found[name] is None}:
         raise InputRejected(missing)
-    return source.selectExpr(*(f"{_reading(found[name], kind)} AS {quoted(name)}" for name, kind in columns.items()))
+    return [f"{_reading(found[name], kind)} AS {quoted(name)}" for name, kind in columns.items()]
 
 
 def restore_names(result: DataFrame, physical: Mapping[str, str]) -> DataFrame:
     """Rename the columns that a result passes on from its source. A shared source column appears once."""
+    return result.selectExpr(*restoring_sql(result.columns, physical))
+
+
+def restoring_sql(columns: Iterable[str], physical: Mapping[str, str]) -> list[str]:
+    """The projection of ``restore_names`` as SQL expressions."""
     renamed: dict[str, str] = {}
-    for name in result.columns:
+    for name in columns:
         renamed.setdefault(physical.get(name, name), name)
-    return result.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in renamed.items()))
+    return [f"{quoted(old)} AS {quoted(new)}" for new, old in renamed.items()]
 
 
 def _reading(field: StructField | None, kind: Kind) -> str:

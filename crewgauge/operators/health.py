@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewgauge.concurrency import run_together
 from crewgauge.functions.dates import snapshot_month
 from crewgauge.functions.numeric import add_up, as_double, round_half_up
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import Stored
-from crewgauge.operators.pay import ANOMALY_SCORE, with_pay_anomaly
+from crewgauge.operators.pay import ANOMALY_SCORE, band_norms, with_pay_anomaly
 from crewgauge.operators.scoring import (
     CONFIDENCE,
     FLIGHT_SCORE,
@@ -23,11 +22,12 @@ from crewgauge.operators.scoring import (
     with_mobility,
 )
 from crewgauge.operators.snapshots import filled
-from crewgauge.operators.trends import FORECAST_MONTH, company_forecasts, monthly_forecasts
+from crewgauge.operators.trends import FORECAST_MONTH, company_series, monthly_forecasts
 from crewgauge.rules import STANDARD, HealthRules, Rules, Trend
 from crewgauge.schema import DATE, EMPLOYEE, MONTH
 
 HEALTH_SCORE = "workforce_health_score"
+SHOWN_SIGNALS = ("avg_attrition_risk", "avg_engagement", "avg_absenteeism", "dei_ratio", "forecast_hc")
 
 
 @dataclass(frozen=True)
@@ -71,49 +71,61 @@ def with_all_scores(rows: DataFrame, rules: Rules = STANDARD, norms: Stored | No
     return with_pay_anomaly(with_mobility(scored, rules.mobility), rules.pay, norms)
 
 
+def health_index(weights: Mapping[str, float]) -> Column:
+    """The index before rounding, from the columns of the eight signals. The weights are not normalised."""
+    return add_up(signal.points() * float(weights[key]) for key, signal in SIGNALS.items())
+
+
 def with_health_index(signals: DataFrame, weights: Mapping[str, float], name: str = HEALTH_SCORE) -> DataFrame:
-    """Add the index to a frame that holds the eight signals. The weights are not normalised."""
-    index = add_up(signal.points() * float(weights[key]) for key, signal in SIGNALS.items())
-    return signals.withColumn(name, index).withColumn(name, round_half_up(F.col(name), 2))
+    """Add the index to a frame that holds the eight signals."""
+    return signals.withColumn(name, health_index(weights)).withColumn(name, round_half_up(F.col(name), 2))
+
+
+def input_columns(rules: HealthRules) -> dict[str, str]:
+    """The source column behind each of the three input means."""
+    return {
+        "avg_absenteeism": rules.absenteeism_col,
+        "avg_engagement": rules.engagement_col,
+        "avg_hiring_velocity": rules.hiring_velocity_col,
+    }
 
 
 def unit_means(rows: DataFrame, rules: Rules = STANDARD, norms: Stored | None = None) -> DataFrame:
     """Per unit, the null unit included: its rows, three input means and four score means."""
-    unit = rules.health.business_unit_col
     scored = with_all_scores(rows, rules, norms)
     if rules.health.attribution == "snapshot":
-        return scored.groupBy(unit).agg(*_input_means(rules.health), *_own_score_means())
-    inputs = rows.groupBy(unit).agg(*_input_means(rules.health))
-    return inputs.join(_career_score_means(scored, unit), unit, "left")
+        return scored.groupBy(rules.health.business_unit_col).agg(*_input_means(rules.health), *_own_score_means())
+    return _career_means(scored, rules.health)
 
 
 def unit_signals(
-    rows: DataFrame,
-    rules: Rules = STANDARD,
-    norms: Stored | None = None,
-    forecasts: tuple[DataFrame, DataFrame] | None = None,
+    rows: DataFrame, rules: Rules = STANDARD, norms: Stored | None = None, series: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """``unit_means`` with the company's diversity and headcount forecasts beside every unit.
 
-    ``norms`` and ``forecasts`` take what ``band_norms`` and ``company_forecasts`` gave for the same
-    rows, where a caller already has it.
+    This is a lazy plan of three scans that needs no checkpoint folder. ``norms`` and ``series`` take what
+    ``band_norms`` and ``company_series`` gave for the same rows, and each spares it a scan.
     """
-    steps = {
-        "means": lambda: unit_means(rows, rules, norms),
-        "forecasts": lambda: forecasts or company_forecasts(rows, rules),
-    }
-    means, (demand, diversity) = run_together(rows.sparkSession, steps).values()
-    company = {
-        "dei_ratio": _headline(diversity, rules.diversity.trend, rules.health),
-        "forecast_hc": _headline(demand, rules.demand.trend, rules.health),
-    }
-    return means.withColumns(company)
+    means, company = unit_means(rows, rules, norms), headline_trends(rules)
+    for date, forecasts in (series or company_series(rows, rules)).items():
+        figures = [headline(t, rules.health).alias(name) for name, t in company.items() if t.date_col == date]
+        means = means.select("*", F.inline(forecasts.select(F.array(F.struct(*figures))).scalar()))
+    return means
+
+
+def headline_trends(rules: Rules) -> dict[str, Trend]:
+    """The company's trends, by the column that shows each beside the units."""
+    return {"dei_ratio": rules.diversity.trend, "forecast_hc": rules.demand.trend}
+
+
+def headline(trend: Trend, rules: HealthRules) -> Column:
+    """An aggregate over a trend's months: its highest forecast, or by the rules its latest."""
+    return F.max_by(trend.forecast_col, FORECAST_MONTH) if rules.forecast == "latest" else F.max(trend.forecast_col)
 
 
 def health_table(signals: DataFrame, rules: HealthRules = STANDARD.health) -> DataFrame:
     """The published health table, from ``unit_signals``."""
-    shown = ("avg_attrition_risk", "avg_engagement", "avg_absenteeism", "dei_ratio", "forecast_hc")
-    return with_health_index(signals, rules.weights).select(rules.business_unit_col, HEALTH_SCORE, *shown)
+    return with_health_index(signals, rules.weights).select(rules.business_unit_col, HEALTH_SCORE, *SHOWN_SIGNALS)
 
 
 def compare_weightings(signals: DataFrame, scenarios: Mapping[str, HealthRules]) -> DataFrame:
@@ -145,7 +157,7 @@ def monthly_health(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The index per unit and month, from that cell's own rows and that month's diversity forecast."""
     unit, diversity = rules.health.business_unit_col, rules.diversity.trend
     cells = (
-        filled(with_all_scores(rows, rules), DATE)
+        filled(with_all_scores(rows, rules, band_norms(rows, rules.pay)), DATE)
         .groupBy(unit, snapshot_month())
         .agg(*_input_means(rules.health), *_own_score_means())
     )
@@ -158,46 +170,39 @@ def monthly_health(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def _input_means(rules: HealthRules) -> list[Column]:
-    return [
-        F.count("*").alias("row_count"),
-        F.avg(as_double(rules.absenteeism_col)).alias("avg_absenteeism"),
-        F.avg(as_double(rules.engagement_col)).alias("avg_engagement"),
-        F.avg(as_double(rules.hiring_velocity_col)).alias("avg_hiring_velocity"),
-    ]
+    means = [F.avg(as_double(column)).alias(mean) for mean, column in input_columns(rules).items()]
+    return [F.count("*").alias("row_count"), *means]
 
 
 def _own_score_means() -> list[Column]:
     return [F.avg(score).alias(mean) for score, mean in SCORE_MEANS.items()]
 
 
-def _career_score_means(scored: DataFrame, unit: str) -> DataFrame:
-    """Score means in which each row of a unit brings along all the scores of its employee.
+def _career_means(scored: DataFrame, rules: HealthRules) -> DataFrame:
+    """The input means, and score means in which each row of a unit brings along all the scores of its employee.
 
     Pairing the rows would be quadratic in a person's snapshots. Over those pairs, a unit's total is
     the sum of (person's rows in the unit) x (person's score total), and its count likewise. So rows
     are first reduced to one per person and unit, and a person's window holds one row per unit at most.
-    Counts are doubles because their products outgrow a long for a shared placeholder id.
+    Counts are doubles because their products outgrow a long for a shared placeholder id. Rows without an
+    id count toward the input means alone, and the null unit has no score means.
     """
+    unit, inputs = rules.business_unit_col, input_columns(rules)
     # Only the pay score can be null, so the others share the row count.
     counted_by = dict.fromkeys(SCORE_MEANS, "rows") | {ANOMALY_SCORE: "paid_rows"}
-    stints = (
-        filled(scored, EMPLOYEE)
-        .groupBy(EMPLOYEE, unit)
-        .agg(
-            F.count("*").cast("double").alias("rows"),
-            F.count(ANOMALY_SCORE).cast("double").alias("paid_rows"),
-            *(F.sum(score).alias(score) for score in SCORE_MEANS),
-        )
+    stints = scored.groupBy(EMPLOYEE, unit).agg(
+        F.count("*").alias("row_count"),
+        F.count("*").cast("double").alias("rows"),
+        F.count(ANOMALY_SCORE).cast("double").alias("paid_rows"),
+        *(F.sum(score).alias(score) for score in SCORE_MEANS),
+        *(F.sum(as_double(column)).alias(f"{mean}_sum") for mean, column in inputs.items()),
+        *(F.count(as_double(column)).alias(f"{mean}_rows") for mean, column in inputs.items()),
     )
     career = Window.partitionBy(EMPLOYEE)
-    totals = ("rows", "paid_rows", *SCORE_MEANS)
-    pairs = stints.select(unit, *((F.col("rows") * F.sum(total).over(career)).alias(total) for total in totals))
+    weight = F.when(F.isnotnull(EMPLOYEE) & F.isnotnull(unit), F.col("rows"))
+    pairs = stints.withColumns({n: weight * F.sum(n).over(career) for n in ("rows", "paid_rows", *SCORE_MEANS)})
     return pairs.groupBy(unit).agg(
-        *(F.try_divide(F.sum(score), F.sum(counted_by[score])).alias(mean) for score, mean in SCORE_MEANS.items())
+        F.sum("row_count").alias("row_count"),
+        *(F.try_divide(F.sum(f"{mean}_sum"), F.sum(f"{mean}_rows")).alias(mean) for mean in inputs),
+        *(F.try_divide(F.sum(score), F.sum(counted_by[score])).alias(mean) for score, mean in SCORE_MEANS.items()),
     )
-
-
-def _headline(forecast: DataFrame, trend: Trend, rules: HealthRules) -> Column:
-    if rules.forecast == "latest":
-        return forecast.select(F.max_by(trend.forecast_col, FORECAST_MONTH)).scalar()
-    return forecast.select(F.max(trend.forecast_col)).scalar()

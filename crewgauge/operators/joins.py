@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewgauge.operators.lineage import Stored, materialize
-from crewgauge.operators.skew import SALT, salt_hot_keys
+from crewgauge.operators.skew import SALT, salt_hot_keys, shuffle_partitions
+
+MAX_BLIND_SALTS = 256
 
 
 def attach(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,17 @@ def attach(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how
     return salted_rows.join(salted_lookup, [*keys, SALT], how).drop(SALT)
 
 
+def attach_lazily(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a summary with few keys, without running a job or storing anything.
+
+    With no look at the rows, every key is salted. Adaptive execution broadcasts the summary once it has
+    seen that it is small, and splits salts that are still too large.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_BLIND_SALTS)
+    repeated = summary.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn(SALT, F.spark_partition_id() % salts).join(repeated, [*keys, SALT], "left").drop(SALT)
+
+
 def as_of_join(rows: DataFrame, key: str, date: str, **histories: DataFrame) -> DataFrame:
     """Give each row the version of each history that was in force on its date.
 

@@ -9,30 +9,36 @@ from pyspark.sql import functions as F
 
 from crewgauge.functions import scores
 from crewgauge.functions.numeric import as_double, round_half_up
-from crewgauge.operators.joins import attach
+from crewgauge.operators.joins import attach, attach_lazily
 from crewgauge.operators.lineage import Stored, materialize
 from crewgauge.operators.scoring import passed_on
 from crewgauge.operators.snapshots import filled
 from crewgauge.rules import STANDARD, PayRules
+from crewgauge.workspace import has_shared_folder
 
 BAND_MEAN, BAND_DEVIATION = "band_avg_comp", "band_std_comp"
 Z_SCORE, ANOMALY_SCORE, ANOMALY_FLAG = "z_score", "anomaly_score", "anomaly_flag"
 
 
-def peer_statistics(rows: DataFrame, peers: Sequence[str], pay_col: str, prefix: str) -> DataFrame:
-    """Rows, paid rows, mean pay and its population deviation for each group of peers.
+def pay_norms(pay_col: str, prefix: str) -> dict[str, Column]:
+    """Aggregates for the mean pay and its population deviation, by column name.
 
     Merging partial moments leaves rounding noise even where everyone earns the same, and dividing by
     that noise would flag the whole group. Such a group gets its exact figures instead.
     """
     pay = as_double(pay_col)
     uniform = F.min(pay) == F.max(pay)
-    return rows.groupBy(*peers).agg(
-        F.count("*").alias("row_count"),
-        F.count(pay).alias("paid_rows"),
-        F.when(uniform, F.min(pay)).otherwise(F.avg(pay)).alias(f"{prefix}_avg_comp"),
-        F.when(uniform, 0.0).otherwise(F.stddev_pop(pay)).alias(f"{prefix}_std_comp"),
-    )
+    return {
+        f"{prefix}_avg_comp": F.when(uniform, F.min(pay)).otherwise(F.avg(pay)),
+        f"{prefix}_std_comp": F.when(uniform, 0.0).otherwise(F.stddev_pop(pay)),
+    }
+
+
+def peer_statistics(rows: DataFrame, peers: Sequence[str], pay_col: str, prefix: str) -> DataFrame:
+    """Rows, paid rows, mean pay and its population deviation for each group of peers."""
+    norms = [norm.alias(name) for name, norm in pay_norms(pay_col, prefix).items()]
+    paid_rows = F.count(as_double(pay_col)).alias("paid_rows")
+    return rows.groupBy(*peers).agg(F.count("*").alias("row_count"), paid_rows, *norms)
 
 
 def band_statistics(rows: DataFrame, rules: PayRules = STANDARD.pay) -> DataFrame:
@@ -40,14 +46,21 @@ def band_statistics(rows: DataFrame, rules: PayRules = STANDARD.pay) -> DataFram
     return peer_statistics(rows, [rules.pay_band_col], rules.compensation_col, "band")
 
 
-def band_norms(rows: DataFrame, rules: PayRules = STANDARD.pay) -> Stored:
-    """Each band's mean and deviation, stored so that several analyses can be scored against them."""
-    return materialize(band_statistics(rows, rules).select(rules.pay_band_col, BAND_MEAN, BAND_DEVIATION))
+def band_norms(rows: DataFrame, rules: PayRules = STANDARD.pay) -> Stored | None:
+    """Each band's mean and deviation, stored and measured; ``None`` if the session has nowhere to store them.
+
+    Analyses that are handed these share one pass for them, and can be joined to them without a shuffle.
+    """
+    return materialize(_norms(rows, rules)) if has_shared_folder(rows.sparkSession) else None
 
 
 def with_pay_anomaly(rows: DataFrame, rules: PayRules = STANDARD.pay, norms: Stored | None = None) -> DataFrame:
-    """Add the band's norms (by default those of ``rows``), the z-score, its size and its flag."""
-    compared = attach(rows, norms or band_norms(rows, rules), [rules.pay_band_col])
+    """Add the band's norms, the z-score, its size and its flag.
+
+    Without stored ``norms`` those of ``rows`` become part of the plan, and nothing runs until it is used.
+    """
+    band = [rules.pay_band_col]
+    compared = attach(rows, norms, band) if norms else attach_lazily(rows, _norms(rows, rules), band)
     return _scored(compared, BAND_MEAN, BAND_DEVIATION, rules)
 
 
@@ -89,6 +102,10 @@ def pay_percentiles(
     )
 
 
+def _norms(rows: DataFrame, rules: PayRules) -> DataFrame:
+    return band_statistics(rows, rules).select(rules.pay_band_col, BAND_MEAN, BAND_DEVIATION)
+
+
 def _scored(compared: DataFrame, mean: str, deviation: str, rules: PayRules) -> DataFrame:
     signed = compared.withColumn(Z_SCORE, scores.z_score(rules.compensation_col, mean, deviation))
     sized = signed.withColumn(ANOMALY_SCORE, round_half_up(F.abs(Z_SCORE), scores.ANOMALY_PLACES))

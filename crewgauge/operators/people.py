@@ -9,7 +9,7 @@ from crewgauge.functions.dates import latest_month
 from crewgauge.functions.literals import with_empty_cell
 from crewgauge.functions.numeric import add_up
 from crewgauge.operators.health import SCORE_MEANS, with_all_scores
-from crewgauge.operators.pay import ANOMALY_SCORE
+from crewgauge.operators.pay import ANOMALY_SCORE, band_norms
 from crewgauge.operators.scoring import FLIGHT_SCORE, RISK
 from crewgauge.operators.skew import timelines
 from crewgauge.operators.snapshots import identified
@@ -19,7 +19,7 @@ from crewgauge.schema import DATE, EMPLOYEE, SNAPSHOT_KEY, UNIT
 
 def latest_scores(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per employee with the four scores of their last date, the highest if rows compete."""
-    scored = identified(with_all_scores(rows, rules))
+    scored = identified(with_all_scores(rows, rules, band_norms(rows, rules.pay)))
     days = timelines(
         scored.select(*SNAPSHOT_KEY, F.lit(1).alias("snapshot_rows"), UNIT, *SCORE_MEANS),
         EMPLOYEE,

@@ -6,7 +6,7 @@ rows than the calendar has months, however large the unit behind it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,14 +58,23 @@ def monthly_forecasts(
     return with_forecasts(monthly_actuals(rows, trends, by), trends, by, rounded)
 
 
-def company_forecasts(rows: DataFrame, rules: Rules = STANDARD) -> tuple[DataFrame, DataFrame]:
-    """The demand and the diversity forecast, stored for reuse. With one date column they share a scan."""
+def company_series(rows: DataFrame, rules: Rules = STANDARD, stored: bool = False) -> dict[str, DataFrame]:
+    """The demand and the diversity forecast, in one frame per date column that they go by.
+
+    Nothing runs here, unless the frames are to be ``stored`` for several readers.
+    """
     both = (rules.demand.trend, rules.diversity.trend)
-    stored = {
-        date: materialize(monthly_forecasts(rows, [trend for trend in both if trend.date_col == date])).frame
-        for date in {trend.date_col for trend in both}
-    }
-    demand, diversity = (stored[t.date_col].select(FORECAST_MONTH, t.actual_col, t.forecast_col) for t in both)
+    dates = {trend.date_col for trend in both}
+    series = {date: monthly_forecasts(rows, [trend for trend in both if trend.date_col == date]) for date in dates}
+    return {date: materialize(frame).frame if stored else frame for date, frame in series.items()}
+
+
+def company_forecasts(
+    rows: DataFrame, rules: Rules = STANDARD, series: Mapping[str, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The demand table and the diversity table, from ``company_series`` if the caller already has them."""
+    series, both = series or company_series(rows, rules), (rules.demand.trend, rules.diversity.trend)
+    demand, diversity = (series[t.date_col].select(FORECAST_MONTH, t.actual_col, t.forecast_col) for t in both)
     return demand, diversity
 
 

@@ -20,14 +20,15 @@ from crewgauge.operators.pay import anomaly_table, band_norms
 from crewgauge.operators.quality import check_source, row_counts
 from crewgauge.operators.scoring import attrition_table, flight_table, mobility_table
 from crewgauge.operators.snapshots import newest_per_key
-from crewgauge.operators.trends import company_forecasts
+from crewgauge.operators.trends import company_forecasts, company_series
 from crewgauge.rules import STANDARD, Rules
 from crewgauge.schema import EMPLOYEE, MONTH
 from crewgauge.sinks.audit import tracked_run
-from crewgauge.sinks.loads import append_once
+from crewgauge.sinks.loads import append_once, rows_of_other_loads
 from crewgauge.sinks.merge import merge_into
 from crewgauge.sinks.tables import Layout, create_schemas, write_table
-from crewgauge.workspace import scratch_copy
+from crewgauge.sources.catalog import is_plain_scan
+from crewgauge.workspace import has_shared_folder, scratch_copy
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +36,20 @@ log = logging.getLogger(__name__)
 def plan_outputs(
     rows: DataFrame, rules: Rules = STANDARD, carry: Sequence[str] = ()
 ) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each output. The summaries that several outputs need are computed once, on demand."""
+    """A builder for each output. The summaries that several outputs need are computed once, on demand.
+
+    In a session without a shared folder nothing is stored, and each output is a lazy plan of its own.
+    """
     norms = once(lambda: band_norms(rows, rules.pay))
-    forecasts = once(lambda: company_forecasts(rows, rules))
+    series = once(lambda: company_series(rows, rules, stored=has_shared_folder(rows.sparkSession)))
     return {
         "attrition": lambda: attrition_table(rows, rules.attrition, carry),
-        "demand_forecast": lambda: forecasts()[0],
+        "demand_forecast": lambda: company_forecasts(rows, rules, series())[0],
         "flight_risk": lambda: flight_table(rows, rules.flight, carry),
         "internal_mobility": lambda: mobility_table(rows, rules.mobility, carry),
-        "dei_forecast": lambda: forecasts()[1],
+        "dei_forecast": lambda: company_forecasts(rows, rules, series())[1],
         "comp_anomaly": lambda: anomaly_table(rows, rules.pay, carry, norms()),
-        "workforce_health": lambda: health_table(unit_signals(rows, rules, norms(), forecasts()), rules.health),
+        "workforce_health": lambda: health_table(unit_signals(rows, rules, norms(), series()), rules.health),
     }
 
 
@@ -55,6 +59,7 @@ def run_job(
     *,
     run_id: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> dict[str, int]:
     """Check the source, write the configured outputs side by side and record the attempt.
@@ -62,18 +67,27 @@ def run_job(
     Returns ``source_row_count`` and an ``<output>_row_count`` for each table: the rows that this run
     read and produced, counted during the writes.
 
-    A failed run can simply be started again. In append mode, give both attempts the same ``run_id``,
-    and tables that already hold the run's rows are left alone. ``prepare`` transforms the source before
-    anything else sees it. ``on_written`` is told the name of each output once it is stored.
+    A failed run can simply be started again. In append mode, give the retry the ``run_id`` under which the
+    audit table recorded the failure, and tables that already hold the run's rows are left alone.
+
+    ``prepare`` transforms the source before anything else sees it, and ``finish`` each output just before
+    it is stored. ``on_written`` is told the name of each output once it is stored.
     """
-    with tracked_run(spark, config, run_id or uuid.uuid4().hex) as counts:
+    run_id = run_id or uuid.uuid4().hex
+    log.info("Starting the run %s", run_id)
+    with tracked_run(spark, config, run_id) as counts:
         source = config.source.read(spark)
         with _workforce(prepare(source) if prepare else source, config) as (rows, physical):
             create_schemas(spark, config.outputs.values())
-            builders = plan_outputs(rows, config.rules, config.carried)
+            latest = newest_per_key(rows, config.merge_keys, config.latest_by) if config.latest_by else rows
+            builders = plan_outputs(latest, config.rules, config.carried)
+            earlier_rows = dict.fromkeys(config.outputs, 0)
 
             def publish(name: str) -> None:
-                written = _store(restore_names(builders[name](), physical), name, config, physical, run_id)
+                if config.verify_outputs and config.write_mode == "append":
+                    earlier_rows[name] = rows_of_other_loads(spark, config.outputs[name], run_id)
+                result = restore_names(builders[name](), physical)
+                written = _store(finish(result) if finish else result, name, config, physical, run_id)
                 counts[_metric(name)] = written
                 log.info("Stored %d rows of %s in %s", written, name, config.outputs[name])
                 if on_written:
@@ -81,9 +95,9 @@ def run_job(
 
             run_together(spark, {name: partial(publish, name) for name in config.outputs}, config.parallel_writes)
             per_row = [counts[_metric(name)] for name in config.outputs if name in ROW_LEVEL_OUTPUTS]
-            counts[_metric("source")] = per_row[0] if per_row else rows.count()
+            counts[_metric("source")] = per_row[0] if per_row and latest is rows else rows.count()
         if config.verify_outputs:
-            _verify(spark, config, counts)
+            _verify(spark, config, counts, earlier_rows)
     return {_metric(name): counts[_metric(name)] for name in ("source", *config.outputs)}
 
 
@@ -100,28 +114,27 @@ def _workforce(source: DataFrame, config: JobConfig) -> Iterator[tuple[DataFrame
     conformed = conform(source, physical, config.inputs)
     if absent := [name for name in physical.values() if name not in source.columns]:
         log.warning("The source lacks %s, which count as 0 in every row", ", ".join(absent))
-    if config.latest_by:
-        conformed = newest_per_key(conformed, config.merge_keys, config.latest_by)
     # Each output scans a table for just its own columns. Any other source would run its joins every time.
-    with nullcontext(conformed) if config.source.kind == "table" else scratch_copy(conformed) as rows:
+    is_copied = has_shared_folder(source.sparkSession) and not is_plain_scan(source)
+    with scratch_copy(conformed) if is_copied else nullcontext(conformed) as rows:
         yield rows.withColumn(MONTH, month_start(config.rules.demand.date_col)), physical
 
 
-def _verify(spark: SparkSession, config: JobConfig, counts: Mapping[str, int]) -> None:
-    """Count each stored table afresh. It must hold this run's rows, and after an overwrite no others."""
+def _verify(spark: SparkSession, config: JobConfig, counts: Mapping[str, int], earlier_rows: Mapping[str, int]) -> None:
+    """Count each stored table afresh. It must hold exactly its earlier rows and this run's; after a merge, at least."""
     for name, stored in row_counts(read_outputs(spark, config)).collect():
-        produced = counts[_metric(name)]
-        log.info("%s holds %d rows", config.outputs[name], stored)
-        keeps_earlier_rows = config.write_mode in ("append", "merge")
-        if config.write_mode != "ignore" and (stored < produced if keeps_earlier_rows else stored != produced):
-            raise OutputMismatch(f"{config.outputs[name]} holds {stored} rows after {produced} were written.")
+        table, produced, earlier = config.outputs[name], counts[_metric(name)], earlier_rows[name]
+        log.info("%s holds %d rows", table, stored)
+        is_wrong = stored < produced if config.write_mode == "merge" else stored != earlier + produced
+        if is_wrong and config.write_mode != "ignore":
+            raise OutputMismatch(f"{table} holds {stored} rows after {produced} were written on top of {earlier}.")
 
 
 def _metric(name: str) -> str:
     return f"{name}_row_count"
 
 
-def _store(result: DataFrame, name: str, config: JobConfig, physical: Mapping[str, str], run_id: str | None) -> int:
+def _store(result: DataFrame, name: str, config: JobConfig, physical: Mapping[str, str], run_id: str) -> int:
     def stored_as(columns: Sequence[str]) -> list[str]:
         return [physical.get(column, column) for column in columns]
 
@@ -132,7 +145,7 @@ def _store(result: DataFrame, name: str, config: JobConfig, physical: Mapping[st
         by_month = MONTH in config.partition_by and config.rules.demand.date_col in config.merge_keys
         keys = dict.fromkeys([*config.merge_keys, MONTH] if by_month else config.merge_keys)
         return merge_into(result, table, stored_as(keys), layout=layout)
-    if config.write_mode == "append" and run_id:
+    if config.write_mode == "append":
         return append_once(result, table, run_id, layout)
     written = write_table(result, table, config.write_mode, layout)
     return result.count() if written is None else written

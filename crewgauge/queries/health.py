@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewgauge.config import load_scenarios
 from crewgauge.operators import health
+from crewgauge.operators.pay import band_norms
 from crewgauge.queries.sql import HEALTH_TERMS, STANDARD_HEALTH_INDEX, WITH_CURATED, health_index
 from crewgauge.rules import STANDARD, HealthRules, Rules
 from crewgauge.schema import UNIT
 from crewgauge.sources.extracts import read_workforce
 
 
+def _signals(spark: SparkSession, folder: str, rules: Rules = STANDARD) -> DataFrame:
+    rows = read_workforce(spark, folder)
+    return health.unit_signals(rows, rules, band_norms(rows, rules.pay))
+
+
 def workforce_health(spark: SparkSession, folder: str) -> DataFrame:
     """One index per unit, weighing eight signals from the source and the other six analytics."""
-    return health.health_table(health.unit_signals(read_workforce(spark, folder)))
+    return health.health_table(_signals(spark, folder))
 
 
 WORKFORCE_HEALTH_SQL = f"{WITH_CURATED} SELECT * FROM health"
@@ -30,7 +36,7 @@ _OWN_ROW_MEANS = """
 def workforce_health_own_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The index with each score counted toward its own unit only, and the latest forecasts for the peaks."""
     rules = Rules(health=HealthRules(attribution="snapshot", forecast="latest"))
-    return health.health_table(health.unit_signals(read_workforce(spark, folder), rules), rules.health)
+    return health.health_table(_signals(spark, folder, rules), rules.health)
 
 
 WORKFORCE_HEALTH_OWN_ROWS_SQL = f"""{WITH_CURATED}
@@ -47,7 +53,8 @@ WORKFORCE_HEALTH_OWN_ROWS_SQL = f"""{WITH_CURATED}
 
 def unit_health_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The seven means behind each unit's index, including those that the health table leaves out."""
-    return health.unit_means(read_workforce(spark, folder))
+    rows = read_workforce(spark, folder)
+    return health.unit_means(rows, norms=band_norms(rows))
 
 
 UNIT_HEALTH_INPUTS_SQL = f"{WITH_CURATED} SELECT * EXCLUDE (dei_ratio, forecast_hc) FROM signals"
@@ -56,7 +63,7 @@ UNIT_HEALTH_INPUTS_SQL = f"{WITH_CURATED} SELECT * EXCLUDE (dei_ratio, forecast_
 def health_custom_weights(spark: SparkSession, folder: str, scenario_file: str | None = None) -> DataFrame:
     """Each unit's index and rank under the standard weights and under those of the scenario ``custom``."""
     custom = load_scenarios(scenario_file)["custom"].health
-    signals = health.unit_signals(read_workforce(spark, folder))
+    signals = _signals(spark, folder)
     compared = health.compare_weightings(signals, {"default": STANDARD.health, "custom": custom})
     return compared.select(UNIT, "default_score", "custom_score", "default_rank", "custom_rank")
 
@@ -74,7 +81,7 @@ HEALTH_CUSTOM_WEIGHTS_SQL = f"""{WITH_CURATED}
 
 def health_score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """What each of the eight signals adds to a unit's index, and where the unit has most to gain."""
-    return health.index_breakdown(health.unit_signals(read_workforce(spark, folder)))
+    return health.index_breakdown(_signals(spark, folder))
 
 
 HEALTH_SCORE_BREAKDOWN_SQL = f"""{WITH_CURATED}

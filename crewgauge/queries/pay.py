@@ -18,7 +18,8 @@ from crewgauge.sources.extracts import EMPLOYEES, read_extract, read_workforce
 
 def compensation_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot's pay as a z-score within its band, flagged where it lies far out."""
-    return pay.anomaly_table(read_workforce(spark, folder))
+    rows = read_workforce(spark, folder)
+    return pay.anomaly_table(rows, norms=pay.band_norms(rows))
 
 
 COMPENSATION_ANOMALY_SQL = f"""{WITH_CURATED}

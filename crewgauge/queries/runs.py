@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from crewgauge.plans.analytics import read_outputs, run_job
 from crewgauge.plans.staging import stage_star
 from crewgauge.queries.sourcing import AS_OF, STAR_SNAPSHOT_SQL
 from crewgauge.queries.sql import (
+    OUTPUT_CHECKSUMS,
     OUTPUT_ROWS,
     RAW_WORKFORCE,
     RUN_METRICS,
@@ -76,31 +78,29 @@ MAIN_SCORES = {
 }
 
 
+def checksums(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per output, the number of its rows and columns and the sum of its main score."""
+    summaries = {
+        name: table.agg(
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+            F.sum(MAIN_SCORES[name]).alias("score_sum"),
+        )
+        for name, table in outputs.items()
+    }
+    return stacked(summaries, "output_name")
+
+
 def star_join_run(spark: SparkSession, folder: str) -> DataFrame:
     """The job on the star, joined by configured SQL; returns each stored table's rows and checksum."""
     register_extracts(spark, folder, *STAR_TABLES)
     source = {"sql_query": star_join_sql(), "table": WORKFORCE_FACT}
     config = load_profile("star_join", source=source, outputs={"schema": Workspace.create(spark, "star").schema})
     run_job(spark, config)
-    checksums = {
-        name: table.agg(F.count("*").alias("row_count"), F.sum(MAIN_SCORES[name]).alias("score_sum"))
-        for name, table in read_outputs(spark, config).items()
-    }
-    return stacked(checksums, "output_name")
+    return checksums(read_outputs(spark, config)).drop("column_count")
 
 
-STAR_JOIN_RUN_SQL = f"""{with_analytics(f"({STAR_SNAPSHOT_SQL})")}
-    SELECT unnest(['attrition', 'flight_risk', 'internal_mobility', 'comp_anomaly']) AS output_name,
-           count(*) AS row_count,
-           unnest([sum(risk_60_days), sum(flight_risk_score), sum(mobility_confidence), sum(anomaly_score)])
-               AS score_sum
-    FROM scored
-    UNION ALL
-    SELECT unnest(['demand_forecast', 'dei_forecast']), count(*),
-           unnest([sum(forecast_headcount), sum(forecast_diversity_ratio)])
-    FROM forecasts
-    UNION ALL SELECT 'workforce_health', count(*), sum(workforce_health_score) FROM health
-"""
+STAR_JOIN_RUN_SQL = f"{with_analytics(f'({STAR_SNAPSHOT_SQL})')} {OUTPUT_CHECKSUMS}"
 
 
 def staged_production_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

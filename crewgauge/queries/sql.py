@@ -180,6 +180,20 @@ OUTPUT_ROWS = """
     UNION ALL SELECT 'workforce_health', count(*) FROM own_means
 """
 
+# The same with the sum of each output's main score.
+OUTPUT_CHECKSUMS = """
+    SELECT unnest(['attrition', 'flight_risk', 'internal_mobility', 'comp_anomaly']) AS output_name,
+           count(*) AS row_count,
+           unnest([sum(risk_60_days), sum(flight_risk_score), sum(mobility_confidence), sum(anomaly_score)])
+               AS score_sum
+    FROM scored
+    UNION ALL
+    SELECT unnest(['demand_forecast', 'dei_forecast']), count(*),
+           unnest([sum(forecast_headcount), sum(forecast_diversity_ratio)])
+    FROM forecasts
+    UNION ALL SELECT 'workforce_health', count(*), sum(workforce_health_score) FROM health
+"""
+
 # The eight counts that such a run returns.
 RUN_METRICS = f"""
     SELECT output_name || '_row_count' AS metric, row_count FROM ({OUTPUT_ROWS})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,21 +15,28 @@ from crewgauge.errors import ConfigError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+
+
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder, or is a local one and so can do without."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    return bool(named) or context.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 
     Only a local session that names none gets a temporary folder instead.
     """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ConfigError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="crewgauge-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    if not has_shared_folder(spark):
+        raise ConfigError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    with _CHOOSING_FOLDER:
+        in_use = spark.sparkContext.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or tempfile.mkdtemp(prefix="crewgauge-")
+        if not in_use:
+            spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

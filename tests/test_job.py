@@ -4,12 +4,17 @@ from dataclasses import replace
 
 import pytest
 
-from crewgauge import InputRejected, JobConfig, WriteRefused, run_job
+from crewgauge import ConfigError, InputRejected, JobConfig, WriteRefused, conform, define_views, plan_outputs, run_job
 from crewgauge.errors import OutputMismatch
+from crewgauge.operators import pay
+from crewgauge.plans import analytics
 from crewgauge.plans.analytics import read_outputs
 from crewgauge.schema import BUSINESS_NAMES
+from crewgauge.sinks.tables import write_table
+from crewgauge.sources.extracts import CURATED, read_extract
 from crewgauge.workspace import shared_folder
 from tests.builders import Outage, day, entries, fail, frame, rows_of, sorted_rows
+from tests.comparison import assert_same_table
 
 COLUMNS = "employee_id int, snapshot_date date, tenure_months int, business_unit string"
 ROWS = [(1, day("2026-01-31"), 100, "East"), (1, day("2026-02-28"), 200, "East"), (None, day("2026-02-28"), 5, "East")]
@@ -122,3 +127,69 @@ def test_verification_notices_a_table_that_lost_rows(spark, configure, workspace
     config = configure(outputs={"attrition": table}, verify_outputs=True)
     with pytest.raises(OutputMismatch, match="holds 0 rows after 3"):
         run_job(spark, config, on_written=lambda _: spark.sql(f"TRUNCATE TABLE {table}"))
+
+
+def test_an_append_is_retried_with_the_id_from_the_audit_table(spark, configure):
+    config = configure(write_mode="append", verify_outputs=True)
+    with pytest.raises(Outage):
+        run_job(spark, replace(config, parallel_writes=1), on_written=lambda name: name == "flight_risk" and fail())
+    run_job(spark, config, run_id=spark.table(config.audit_table).first().run_id)
+    assert sizes(spark, config) == SIZES
+
+
+def test_verification_notices_surplus_rows_after_an_append(spark, configure, workspace):
+    table = workspace.table("attrition")
+    config = configure(outputs={"attrition": table}, write_mode="append", verify_outputs=True)
+    run_job(spark, config)
+    with pytest.raises(OutputMismatch, match="holds 7 rows after 3 were written on top of 3"):
+        run_job(spark, config, on_written=lambda _: spark.sql(f"INSERT INTO {table} SELECT * FROM {table} LIMIT 1"))
+
+
+def test_the_source_count_includes_superseded_and_keyless_changes(spark, configure, workspace):
+    merging = {"write_mode": "merge", "merge_keys": ["employee_id"], "latest_by": ["snapshot_date"]}
+    counts = run_job(spark, configure(outputs={"attrition": workspace.table("attrition")}, **merging))
+    assert counts == {"source_row_count": 3, "attrition_row_count": 1}
+
+
+@pytest.mark.parametrize(("view", "copies"), [("SELECT DISTINCT * FROM people", 1), ("SELECT * FROM people", 0)])
+def test_a_view_is_computed_once_unless_it_is_a_plain_scan(spark, configure, workspace, monkeypatch, view, copies):
+    spark.sql(view).createOrReplaceTempView("derived")
+    copied, scratch_copy = [], analytics.scratch_copy
+    monkeypatch.setattr(analytics, "scratch_copy", lambda rows: copied.append(rows) or scratch_copy(rows))
+    run_job(spark, configure(source={"table": "derived"}, outputs={"attrition": workspace.table("attrition")}))
+    assert len(copied) == copies
+
+
+def test_a_misspelt_mapping_is_refused(configure):
+    with pytest.raises(ConfigError, match="engagment_score"):
+        configure(column_mappings={"engagment_score": "mood"})
+
+
+def test_without_a_shared_folder_all_outputs_are_lazy_plans_with_the_same_rows(spark, awkward_folder, monkeypatch):
+    rows = conform(read_extract(spark, awkward_folder, CURATED))
+    expected = {name: build().toArrow() for name, build in plan_outputs(rows).items()}
+    for module in (analytics, pay):
+        monkeypatch.setattr(module, "has_shared_folder", lambda _: False)
+    jobs_before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    unreadable = [build() for build in plan_outputs(rows.where("raise_error(pay_band) IS NULL")).values()]
+    assert len(unreadable) == 7 and set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= jobs_before
+    for name, build in plan_outputs(rows).items():
+        assert_same_table(build().toArrow(), expected[name])
+
+
+@pytest.mark.parametrize("health", [{}, {"attribution": "snapshot", "forecast": "latest"}])
+def test_views_follow_their_source_and_equal_the_jobs_tables(spark, configure, workspace, awkward_folder, health):
+    source = workspace.table("source")
+    rows = read_extract(spark, awkward_folder, CURATED).withColumnsRenamed(BUSINESS_NAMES)
+    use_cases = {"workforce_health_score": health, "attrition": {"features": ["tenure_months"], "weights": [0.35]}}
+    settings = {"source": {"table": source}, "naming": "business_names", "carry": ["snapshot_month"], "use_cases": use_cases}
+    job, views = configure(**settings), configure(**settings, outputs={"schema": f"{workspace.schema}_views"})
+
+    write_table(rows.limit(0), source)
+    define_views(spark, views)
+    assert sizes(spark, views) == [0] * 7
+    for _ in range(2):
+        write_table(rows, source, "append")
+    run_job(spark, job)
+    for view, table in zip(read_outputs(spark, views).values(), read_outputs(spark, job).values()):
+        assert_same_table(view.toArrow(), table.toArrow())

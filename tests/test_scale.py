@@ -3,18 +3,23 @@
 import random
 import re
 import statistics
+import uuid
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from crewgauge import ConfigError
+from crewgauge.operators.health import unit_signals
 from crewgauge.operators.joins import as_of_join, attach
 from crewgauge.operators.lineage import BROADCAST_LIMIT_SETTING, materialize
+from crewgauge.operators.pay import anomaly_table
 from crewgauge.operators.ranks import exact_median, with_positions
-from crewgauge.operators.skew import SALT, salt_hot_keys, timelines
+from crewgauge.operators.skew import SALT, left_join_skewed, salt_hot_keys, timelines
 from crewgauge.queries import all_queries
 from crewgauge.sinks.tables import Layout, write_table
+from crewgauge.sources.extracts import read_workforce
 from crewgauge.sources.star import Star, join_star, star_join_sql
 from crewgauge.workspace import shared_folder
 from tests.builders import entries, frame, plan_of, rows_of, settings, sorted_rows
@@ -136,6 +141,66 @@ def test_adaptive_execution_can_split_every_join_of_the_stars_sql(spark, skewed_
     assert plan_of(joined).count("SortMergeJoin(skew=true)") == 3
 
 
+def shuffle_shares(spark, action):
+    """For each stage of the action that reads over 10,000 shuffled rows, the share of its largest task."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, shares = context.statusTracker(), []
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1000)
+        rows = [tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size())]
+        if sum(rows) > 10_000:
+            shares.append(max(rows) / sum(rows))
+    return shares
+
+
+@pytest.mark.parametrize("form", ["frames", "sql"])
+def test_an_id_that_is_hot_only_in_pay_or_employees_is_split(spark, awkward_folder, no_broadcasts, form):
+    star = Star.from_extracts(spark, awkward_folder)
+
+    def grown(table, rows, employee):
+        keys = spark.range(rows, numPartitions=24).selectExpr(f"{employee} AS employee_id", "DATE '2020-01-31' AS snapshot_date")
+        return keys.unionByName(table.limit(0), allowMissingColumns=True)
+
+    star = star._replace(
+        workforce=grown(star.workforce, 30_000, "id").withColumn("job_code", F.col("employee_id") + 10**6),
+        pay=grown(star.pay, 90_000, "IF(id % 3 = 0, 0, id)"),
+        employees=grown(star.employees, 90_000, "IF(id % 3 = 0, 3, id)"),
+    )
+    sql, counts = star_join_sql("{workforce}", "{pay}", "{employees}", "{jobs}"), Counter()
+
+    def join():
+        joined = join_star(star) if form == "frames" else spark.sql(sql, **star._asdict())
+        counts.update(joined.toArrow()["employee_id"].to_pylist())
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        assert max(shuffle_shares(spark, join)) < 0.25
+    assert counts == dict.fromkeys(range(30_000), 1) | {0: 30_000, 3: 30_000}
+
+
+def test_a_left_join_with_keys_hot_on_either_side_or_both_equals_a_plain_one(spark, no_broadcasts):
+    rows = spark.range(1500, numPartitions=6).selectExpr("CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id END AS key")
+    matches = spark.range(1500, numPartitions=5).selectExpr("int(CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 2 ELSE id END) AS key", "id")
+    salted, plain = left_join_skewed(rows, matches, ["key"]), rows.join(matches, "key", "left")
+    assert "_row_salt" in plan_of(salted) and "_match_salt" in plan_of(salted)
+    assert sorted_rows(salted.groupBy("key", "id").count()) == sorted_rows(plain.groupBy("key", "id").count())
+
+
+def test_health_is_three_scans_and_splits_a_hot_band_without_storing_anything(spark, sample_folder, no_broadcasts):
+    signals = unit_signals(read_workforce(spark, sample_folder))
+    assert signals._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 3
+
+    people = spark.range(60_000, numPartitions=24).selectExpr("id AS employee_id", "id AS compensation_amount")
+    anomalies = anomaly_table(people.withColumn("pay_band", F.expr("IF(employee_id % 2 = 0, -1, employee_id % 99)")))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        assert max(shuffle_shares(spark, anomalies.toArrow)) < 0.25
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, workspace):
     table = workspace.table("by_unit")
     numbers = spark.range(60_000, numPartitions=12)
