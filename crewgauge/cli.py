@@ -9,16 +9,22 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from crewgauge.config import PROFILES, load_config, load_profile
+from crewgauge.config import PROFILES, JobConfig, load_config, load_profile
 from crewgauge.errors import ConfigError, InputRejected, UploadRejected, WriteRefused
+from crewgauge.models.boosted import LeaveModel
+from crewgauge.operators.conform import conform
 from crewgauge.operators.snapshots import HISTORY_DAYS
 from crewgauge.plans.analytics import run_job
 from crewgauge.plans.history import apply_changes, start_history
 from crewgauge.plans.staging import load_upload, stage_star
+from crewgauge.plans.star import run_star_job
+from crewgauge.plans.views import define_views
 from crewgauge.queries import all_queries
+from crewgauge.rules import STANDARD
 from crewgauge.session import build_session
 from crewgauge.sinks.tables import WRITE_MODES, create_schemas, write_table
 from crewgauge.sources.star import Star
@@ -33,8 +39,12 @@ STREAMS = {
     "risk_alerts": scores.alert_on_rising_risk,
     "forecasts": totals.maintain_forecasts,
     "extract_monitor": totals.monitor_extracts,
+    "leave_probabilities": scores.predict_leaving,
 }
 
+# Streams that take one section of a job's rules instead of all.
+_RULE_SECTIONS = {"pay_anomalies": "pay", "current_state": "flight", "risk_alerts": "flight"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand. A refused configuration, source or write ends with a message and exit code 2."""
@@ -62,9 +72,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run)
-    run.add_argument("config", help=f"a TOML, JSON or YAML file, or a profile: {', '.join(PROFILES)}")
-    run.add_argument("--run-id", help="the same id on a retry keeps an append from doubling rows")
+    run, views = add("run", _run), add("views", _views)
+    for job in (run, views):
+        job.add_argument("config", help=f"a TOML, JSON or YAML file, or a profile: {', '.join(PROFILES)}")
+    run.add_argument("--run-id", help="the failed attempt's id keeps the retry of an append from doubling rows")
+    run.add_argument("--keep-star", metavar="SCHEMA", help="also store the star's joins and their audit there")
 
     stage, upload = add("stage", _stage), add("upload", _upload)
     upload.add_argument("--load-id", help="the same id on a retry keeps lines from being stored twice")
@@ -85,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", help="the table to keep current")
     stream.add_argument("--checkpoint", required=True, help="a shared folder; keep it to resume")
     stream.add_argument("--history", help="the curated table, for pay_anomalies and forecasts")
+    stream.add_argument("--model", help="the folder of a saved model, for leave_probabilities")
+    stream.add_argument("--config", help="the job whose rules to score by: a file or a profile (default: standard rules)")
+    stream.add_argument("--buckets", type=int, default=scores.BUCKETS, help="for current_state and risk_alerts")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
@@ -96,10 +111,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _job_config(name: str) -> JobConfig:
+    return (load_profile if name in PROFILES else load_config)(name)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Write the analytics tables and print the row counts."""
-    config = (load_profile if options.config in PROFILES else load_config)(options.config)
-    print(json.dumps(run_job(build_session(config.app_name), config, run_id=options.run_id)))
+    config = _job_config(options.config)
+    run = partial(run_star_job, schema=options.keep_star) if options.keep_star else run_job
+    print(json.dumps(run(build_session(config.app_name), config, run_id=options.run_id)))
+
+
+def _views(options: argparse.Namespace) -> None:
+    """Define the analytics as views instead of writing them as tables."""
+    config = _job_config(options.config)
+    define_views(build_session(config.app_name), config)
+    print(*config.outputs.values(), sep="\n")
 
 
 def _stage(options: argparse.Namespace) -> None:
@@ -130,13 +157,22 @@ def _upsert(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Bring a table up to date with the change feed, then stop."""
     job = STREAMS[options.job]
-    needs_history = "history" in inspect.signature(job).parameters
-    if needs_history and not options.history:
-        raise ConfigError(f"The stream {options.job} needs --history.")
+    wanted = inspect.signature(job).parameters
+    for name in ("history", "model"):
+        if name in wanted and not getattr(options, name):
+            raise ConfigError(f"The stream {options.job} needs --{name}.")
+    config = _job_config(options.config) if options.config else None
+    rules = config.rules if config else STANDARD
     spark = build_session()
     create_schemas(spark, [options.table])
-    history = {"history": spark.table(options.history)} if needs_history else {}
-    catch_up(job(read_feed(spark, options.feed), table=options.table, **history), options.checkpoint)
+    offered = {
+        "rules": lambda: getattr(rules, _RULE_SECTIONS[options.job]) if options.job in _RULE_SECTIONS else rules,
+        "history": lambda: conform(spark.table(options.history), config and config.column_mappings),
+        "model": lambda: LeaveModel.load(spark, options.model),
+        "buckets": lambda: options.buckets,
+    }
+    arguments = {name: make() for name, make in offered.items() if name in wanted}
+    catch_up(job(read_feed(spark, options.feed), table=options.table, **arguments), options.checkpoint)
 
 
 def _query(options: argparse.Namespace) -> None:

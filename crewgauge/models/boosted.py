@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -73,20 +74,26 @@ class LeaveModel:
         """Write the model to a new folder on any file system that Spark can reach."""
         about = {
             "cuts": self.cuts,
-            "boosted": self.booster is not None,
+            "booster": self.booster and f"booster_{uuid.uuid4().hex[:12]}",
             "base_rate": self.base_rate,
             "chosen": astuple(self.chosen),
             "trials": [(astuple(tried), loss) for tried, loss in self.validation_loss.items()],
         }
         if self.booster is not None:
-            self.booster.save(f"{folder}/booster")
+            self.booster.save(f"{folder}/{about['booster']}")
         literal_rows(spark, [(json.dumps(about),)], "value string").write.text(f"{folder}/about")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether ``save`` got as far as the description, which it writes last."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/about")
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LeaveModel:
         """Read what ``save`` wrote, to score or explain new months without training again."""
         about = json.loads(spark.read.text(f"{folder}/about").first().value)
-        booster = GBTClassificationModel.load(f"{folder}/booster") if about["boosted"] else None
+        booster = GBTClassificationModel.load(f"{folder}/{about['booster']}") if about["booster"] else None
         losses = {Settings(*tried): loss for tried, loss in about["trials"]}
         return cls(about["cuts"], booster, about["base_rate"], Settings(*about["chosen"]), losses)
 

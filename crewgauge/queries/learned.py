@@ -1,4 +1,7 @@
-"""Models learned from the extracts. Their results are judged by accuracy, so they have no SQL."""
+"""Models learned from the extracts. Their results are judged by accuracy, so they have no SQL.
+
+The boosted model is kept in the ``workspace``. Pass the same one again, and it is loaded instead of trained.
+"""
 
 from __future__ import annotations
 
@@ -60,14 +63,24 @@ def _cases(spark: SparkSession, folder: str) -> DataFrame:
     return attrition_cases(read_workforce(spark, folder), read_extract(spark, folder, SEPARATIONS))
 
 
+def stored_leave_model(
+    workspace: Workspace, spark: SparkSession, folder: str, holdout_start: dt.date = HOLDOUT_START
+) -> LeaveModel:
+    """The boosted model as loaded from the workspace. Only the first call trains it, and records the tuning."""
+    # Training ends with the last month whose outcomes were all known before the holdout began.
+    trained_until = (holdout_start - dt.timedelta(HORIZON_DAYS)).replace(day=1) - dt.timedelta(1)
+    path = workspace.path(f"models/leave_until_{trained_until}")
+    if not LeaveModel.is_saved(spark, path):
+        model = train_leave_model(_cases(spark, folder), trained_until)
+        record = model.tuning_record(spark).withColumn("trained_until", F.lit(trained_until))
+        write_table(record, workspace.table("model_tuning"), "append")
+        model.save(spark, path)
+    return LeaveModel.load(spark, path)
+
+
 def _trained(
     spark: SparkSession, folder: str, holdout_start: dt.date, workspace: Workspace | None
 ) -> tuple[LeaveModel, DataFrame]:
-    """The model and the cases that it has not seen. Its tuning is recorded in the table ``model_tuning``."""
-    cases = _cases(spark, folder)
-    # Training ends with the last month whose outcomes were all known before the holdout began.
-    trained_until = (holdout_start - dt.timedelta(HORIZON_DAYS)).replace(day=1) - dt.timedelta(1)
-    model = train_leave_model(cases, trained_until)
-    record = model.tuning_record(spark).withColumn("trained_until", F.lit(trained_until))
-    write_table(record, (workspace or Workspace.create(spark, "model")).table("model_tuning"), "append")
-    return model, cases.where(F.col(DATE) >= holdout_start)
+    """The model and the cases that it has not seen."""
+    model = stored_leave_model(workspace or Workspace.create(spark, "model"), spark, folder, holdout_start)
+    return model, _cases(spark, folder).where(F.col(DATE) >= holdout_start)

@@ -13,10 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewgauge.queries.learned import stored_leave_model
 from crewgauge.queries.sql import IDENTIFIED, WITH_CORRECTED, WITH_CURATED, banded, rounded, with_analytics
+from crewgauge.schema import MONTH
 from crewgauge.sources.extracts import CHANGES, extract_path, read_workforce
 from crewgauge.streaming import scores, totals
-from crewgauge.streaming.batches import BATCH
+from crewgauge.streaming.batches import BATCH, BUCKET
 from crewgauge.streaming.feed import catch_up, read_feed
 from crewgauge.workspace import Workspace
 
@@ -36,7 +38,7 @@ def _caught_up(
     feed = read_feed(spark, landing or extract_path(folder, CHANGES))
     catch_up(job(feed, table=table), workspace.path(f"checkpoints/{name}"))
     spark.catalog.refreshTable(table)
-    return spark.table(table).drop(BATCH)
+    return spark.table(table).drop(BATCH, BUCKET, MONTH)
 
 
 def stream_risk_scores(
@@ -131,3 +133,12 @@ STREAM_EXTRACT_MONITOR_SQL = f"""
     FROM (SELECT *, make_timestamp(epoch_us(extracted_at))::DATE AS extract_day FROM snapshot_changes)
     GROUP BY extract_day
 """
+
+
+def attrition_model_serving(
+    spark: SparkSession, folder: str, workspace: Workspace | None = None, landing: str | None = None
+) -> DataFrame:
+    """Each arriving snapshot's chance of an exit within 90 days, by a model that is trained once and stored."""
+    workspace = workspace or Workspace.create(spark, "serving")
+    job = partial(scores.predict_leaving, model=stored_leave_model(workspace, spark, folder))
+    return _caught_up(spark, folder, workspace, landing, "leave_probabilities", job)

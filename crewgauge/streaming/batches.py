@@ -2,38 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewgauge.errors import WriteRefused
+from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
-from crewgauge.schema import CHANGE
+from crewgauge.rules import require_positive
+from crewgauge.schema import CHANGE, EMPLOYEE
 from crewgauge.sinks.tables import Layout, create_table, set_table_properties, table_properties
 
-BATCH = "batch_id"
+BATCH, BUCKET = "batch_id", "employee_bucket"
+BY_BUCKET = Layout(partition_by=[BUCKET])
 
 _OWNER = "crewgauge.stream_id"
+_BUCKETS = "crewgauge.buckets"
 
 
-def write_batch(frame: DataFrame, table: str, batch_id: int) -> None:
-    """Make the frame the table's partition for this batch."""
+def write_batch(frame: DataFrame, table: str, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Make the frame the table's partition for this batch, divided further by its last columns ``within``."""
     spark = frame.sparkSession
-    create_table(frame.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table, Layout(partition_by=[BATCH]))
+    create_table(frame.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table, Layout(partition_by=[BATCH, *within]))
     _claim(spark, table)
-    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({BATCH} = {batch_id}) SELECT * FROM {{rows}}", rows=frame)
+    partition = ", ".join([f"{BATCH} = {batch_id}", *within])
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=frame)
+
+
+def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the hash bucket of each employee, by which per-person tables are partitioned."""
+    require_positive("buckets", buckets)
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(EMPLOYEE), F.lit(buckets)).cast("int"))
+
+
+def create_bucketed(like: DataFrame, table: str, buckets: int) -> None:
+    """Create a table partitioned by bucket, or make sure that the existing one has as many buckets."""
+    spark = like.sparkSession
+    create_table(like, table, BY_BUCKET)
+    if BUCKET not in spark.table(table).columns:
+        raise WriteRefused(f"{table} is not partitioned by {BUCKET}. Start a new table.")
+    if (found := table_properties(spark, table).get(_BUCKETS)) is None:
+        set_table_properties(spark, table, {_BUCKETS: str(buckets)})
+    elif int(found) != buckets:
+        raise WriteRefused(f"{table} has {found} buckets, not {buckets}. Keep that number, or start a new table.")
 
 
 def append_unseen(changes: DataFrame, batch_id: int, table: str) -> None:
     """Add the changes that no earlier batch delivered, each once. A sink for ``foreachBatch``.
 
-    Change ids rise over time, so only the stored row groups within the batch's range of ids are read.
+    Of the stored rows, only the ids within the batch's range are read, and only redelivered ones are kept.
     """
     spark = changes.sparkSession
     unseen = changes.distinct()
     if spark.catalog.tableExists(table):
-        seen = spark.table(table).where((F.col(BATCH) < batch_id) & within_range_of(changes, CHANGE))
-        # The ids are set aside first, since Spark will not overwrite part of a table that it is reading.
-        unseen = unseen.join(materialize(seen.select(CHANGE)).hinted, CHANGE, "left_anti").select(*changes.columns)
+        delivered = materialize(unseen)
+        earlier = spark.table(table).where((F.col(BATCH) < batch_id) & within_range_of(delivered.frame, CHANGE))
+        # These are set aside first, since Spark will not overwrite part of a table that it is reading.
+        seen = materialize(attach(earlier.select(CHANGE), delivered.select(CHANGE), [CHANGE], "left_semi"))
+        unseen = delivered.frame.join(seen.hinted, CHANGE, "left_anti").select(*changes.columns)
     write_batch(unseen, table, batch_id)
 
 

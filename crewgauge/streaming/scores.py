@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewgauge.functions.dates import snapshot_month
 from crewgauge.functions.numeric import as_double
 from crewgauge.functions.scores import band_level
+from crewgauge.models.boosted import PROBABILITY, LeaveModel
 from crewgauge.operators import pay
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
@@ -23,10 +25,14 @@ from crewgauge.operators.scoring import (
 )
 from crewgauge.operators.snapshots import identified, newest_per_key
 from crewgauge.rules import STANDARD, FlightRules, PayRules, Rules
-from crewgauge.schema import CHANGE, DATE, EMPLOYEE, UNIT
+from crewgauge.schema import CHANGE, DATE, EMPLOYEE, MONTH, SNAPSHOT_KEY, UNIT
+from crewgauge.sinks import partitions
 from crewgauge.sinks.merge import merge_into, replace_groups
-from crewgauge.sinks.tables import write_table
-from crewgauge.streaming.batches import BATCH, append_unseen, write_batch
+from crewgauge.sinks.tables import Layout, write_table
+from crewgauge.streaming.batches import BATCH, BUCKET, append_unseen, create_bucketed, with_bucket, write_batch
+
+# Enough for some hundred million people. Choose about one bucket per gigabyte of table; it cannot change later.
+BUCKETS = 16
 
 
 def score_changes(feed: DataFrame, table: str, rules: Rules = STANDARD) -> DataStreamWriter:
@@ -54,37 +60,61 @@ def flag_pay(feed: DataFrame, history: DataFrame, table: str, rules: PayRules =
     return amounts.writeStream.foreachBatch(store)
 
 
-def track_current_state(feed: DataFrame, table: str, rules: FlightRules = STANDARD.flight) -> DataStreamWriter:
+def track_current_state(
+    feed: DataFrame, table: str, rules: FlightRules = STANDARD.flight, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Keep one row per employee in ``table``: their latest date, in its latest correction.
 
-    A late correction to an older month therefore never displaces newer data.
+    A late correction to an older month therefore never displaces newer data. The table is partitioned
+    into hash ``buckets`` of employees, and a batch reads and rewrites only those that it touches.
     """
     recency = (DATE, CHANGE)
 
     def store(batch: DataFrame, _: int) -> None:
-        merge_into(newest_per_key(batch, [EMPLOYEE], recency), table, [EMPLOYEE], recency)
+        merge_into(newest_per_key(batch, [EMPLOYEE], recency), table, [EMPLOYEE, BUCKET], recency)
 
-    scored = with_flight_risk(identified(feed), rules)
-    states = scored.select(EMPLOYEE, CHANGE, DATE, UNIT, "current_role", FLIGHT_SCORE, FLIGHT_BAND)
+    scored = with_bucket(with_flight_risk(identified(feed), rules), buckets)
+    states = scored.select(EMPLOYEE, CHANGE, DATE, UNIT, "current_role", FLIGHT_SCORE, FLIGHT_BAND, BUCKET)
+    create_bucketed(states, table, buckets)
     return states.writeStream.foreachBatch(store)
 
 
-def alert_on_rising_risk(feed: DataFrame, table: str, rules: FlightRules = STANDARD.flight) -> DataStreamWriter:
+def alert_on_rising_risk(
+    feed: DataFrame, table: str, rules: FlightRules = STANDARD.flight, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Keep in ``table`` every date on which a person's flight band is higher than on their date before.
 
     Scores are logged in ``<table>_scores``. A batch recomputes the alerts of the people it mentions
-    from that log, so a late row can add, alter or withdraw an alert.
+    from that log, so a late row can add, alter or withdraw an alert. Both tables are partitioned into
+    hash ``buckets`` of employees, and a batch reads and rewrites only those that it touches.
     """
     log = f"{table}_scores"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(newest_per_key(batch), log, batch_id)
-        people = materialize(batch.select(EMPLOYEE).distinct())
-        histories = attach(batch.sparkSession.table(log).drop(BATCH), people, [EMPLOYEE], "left_semi")
+        write_batch(newest_per_key(batch), log, batch_id, within=[BUCKET])
+        people = materialize(batch.select(EMPLOYEE, BUCKET).distinct())
+        logged = partitions.restricted(batch.sparkSession.table(log), [BUCKET], partitions.touched(people.frame, [BUCKET]))
+        histories = attach(logged.drop(BATCH), people.select(EMPLOYEE), [EMPLOYEE], "left_semi")
         replace_groups(rising_bands(newest_per_key(histories)), table, people)
 
-    scored = with_flight_risk(identified(feed), rules)
-    return scored.select(EMPLOYEE, DATE, CHANGE, FLIGHT_SCORE, FLIGHT_BAND).writeStream.foreachBatch(store)
+    scored = with_bucket(with_flight_risk(identified(feed), rules), buckets)
+    scores = scored.select(EMPLOYEE, DATE, CHANGE, FLIGHT_SCORE, FLIGHT_BAND, BUCKET)
+    create_bucketed(rising_bands(scores), table, buckets)
+    return scores.writeStream.foreachBatch(store)
+
+
+def predict_leaving(feed: DataFrame, model: LeaveModel, table: str) -> DataStreamWriter:
+    """Keep in ``table`` a trained model's chance of leaving for each employee and date, by the latest change.
+
+    The table is partitioned by month, and a batch rewrites only the months that it touches.
+    """
+
+    def store(batch: DataFrame, _: int) -> None:
+        scored = model.predict(newest_per_key(batch)).select(*SNAPSHOT_KEY, CHANGE, PROBABILITY, snapshot_month())
+        merge_into(scored, table, [*SNAPSHOT_KEY, MONTH], [CHANGE], Layout(partition_by=[MONTH]))
+
+    features = [as_double(name).alias(name) for name in model.cuts]
+    return identified(feed).select(*SNAPSHOT_KEY, CHANGE, *features).writeStream.foreachBatch(store)
 
 
 def rising_bands(scored: DataFrame) -> DataFrame:

@@ -11,17 +11,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from crewgauge.errors import NotConverged
 from crewgauge.models.boosted import LeaveModel, Settings, train_leave_model
 from crewgauge.models.cases import FEATURES, attrition_cases
 from crewgauge.models.expected_pay import LABELS, MEASURES, with_expected_pay
 from crewgauge.models.logistic import fit_weights
 from crewgauge.models.next_role import predict_moves
 from crewgauge.models.shapley import explain_predictions, read_leaves
-from crewgauge.queries import learned
+from crewgauge.queries import learned, streams
 from crewgauge.queries.careers import ROLE_MOVES
 from crewgauge.sources.extracts import SEPARATIONS, read_extract, read_workforce
-from tests.builders import day, frame, rows_of, sorted_rows
-from tests.comparison import sql_rows
+from tests.builders import day, fail, frame, rows_of, sorted_rows
+from tests.comparison import run_sql, sql_rows
 
 CASES_SQL = f"""
     SELECT employee_id, snapshot_date,
@@ -31,6 +32,13 @@ CASES_SQL = f"""
     FROM employee_curated AS e WHERE employee_id IS NOT NULL AND snapshot_date IS NOT NULL
     GROUP BY employee_id, snapshot_date
 """
+LAST_CHANGES_SQL = """
+    SELECT employee_id, snapshot_date, max(change_id) AS change_id,
+           EXISTS (SELECT 1 FROM separations AS s
+                   WHERE s.employee_id = c.employee_id AND separation_date - snapshot_date BETWEEN 1 AND 90) AS left_90d
+    FROM snapshot_changes AS c WHERE employee_id IS NOT NULL AND snapshot_date IS NOT NULL
+    GROUP BY employee_id, snapshot_date
+"""
 HOLDOUT = day("2026-01-01")
 TOY_FEATURES = ["a", "b", "c", "unused"]
 
@@ -67,20 +75,40 @@ def test_one_outcome_gives_no_weights_and_a_constant_probability(spark):
 
 
 @pytest.mark.parametrize(("extracts", "least_auc"), [("sample_folder", 0.65), ("large_folder", 0.73)])
-def test_the_boosted_model_ranks_and_is_calibrated_on_later_months(spark, workspace, request, extracts, least_auc):
+def test_the_boosted_model_ranks_and_is_calibrated_on_later_months(
+    spark, workspace, request, monkeypatch, extracts, least_auc
+):
     folder = request.getfixturevalue(extracts)
     scored = learned.attrition_boosted_model(spark, folder, workspace=workspace).toPandas()
     expected = sorted(row[:3] for row in sql_rows(CASES_SQL, folder) if row[1] >= HOLDOUT)
     assert sorted(zip(scored.employee_id, scored.snapshot_date, scored.left_90d)) == expected
 
-    leavers, stayers = scored.left_90d.sum(), (~scored.left_90d).sum()
-    wins = scored.leave_probability.rank()[scored.left_90d].sum() - leavers * (leavers + 1) / 2
-    assert wins / (leavers * stayers) >= least_auc
+    assert area_under_curve(scored) >= least_auc
     assert scored.leave_probability.between(0, 1).all()
     assert scored.leave_probability.mean() == pytest.approx(scored.left_90d.mean(), abs=0.02)
     tuning = sorted_rows(spark.table(workspace.table("model_tuning")), "validation_log_loss", "chosen")
     assert [chosen for _, chosen in tuning] == [True, False, False]
 
+    monkeypatch.setattr(learned, "train_leave_model", fail)
+    assert learned.attrition_model_explanations(spark, folder, workspace=workspace).count() == len(scored)
+    assert_serves_the_feed(streams.attrition_model_serving(spark, folder, workspace), folder, least_auc)
+
+
+def assert_serves_the_feed(served, folder, least_auc):
+    """The stored model must score the last change of every key, and rank the months with known outcomes."""
+    changes = run_sql(LAST_CHANGES_SQL, folder).to_pandas()
+    scored = changes.merge(served.toPandas(), how="outer", validate="1:1")
+    assert len(scored) == len(changes) and scored.leave_probability.between(0, 1).all()
+    judged = scored[scored.snapshot_date.between(HOLDOUT, day("2026-09-30"))]
+    assert area_under_curve(judged) >= least_auc
+    assert judged.leave_probability.mean() == pytest.approx(judged.left_90d.mean(), abs=0.02)
+
+
+def area_under_curve(scored):
+    leavers, stayers = scored.left_90d.sum(), (~scored.left_90d).sum()
+    wins = scored.leave_probability.rank()[scored.left_90d].sum() - leavers * (leavers + 1) / 2
+    return wins / (leavers * stayers)
+
 
 def test_later_exits_do_not_affect_a_probability(spark, awkward_folder):
     rows, exits = read_workforce(spark, awkward_folder), read_extract(spark, awkward_folder, SEPARATIONS)
@@ -147,15 +175,40 @@ def test_contributions_are_the_shapley_values_and_add_up_to_the_prediction(spark
         assert 1 / (1 + math.exp(-row.base_log_odds - sum(contributions))) == pytest.approx(row.leave_probability)
 
 
-@pytest.mark.parametrize(("direct_solve_levels", "precision"), [(2000, 1e-9), (0, 1e-4)], ids=["direct", "iterative"])
-def test_expected_pay_equals_a_dense_least_squares_fit(spark, folder, direct_solve_levels, precision):
-    rows = read_workforce(spark, folder).where("snapshot_date >= DATE '2026-04-01'")
-    fitted = with_expected_pay(rows, direct_solve_levels=direct_solve_levels).toPandas()
+def assert_least_squares_fit(fitted):
     design = pd.get_dummies(fitted[[*MEASURES, *LABELS]], columns=list(LABELS), dummy_na=True).to_numpy(float)
     expected = np.exp(design @ np.linalg.lstsq(design, np.log(fitted.compensation_amount), rcond=None)[0])
+    assert fitted.expected_pay.to_numpy() == pytest.approx(expected, rel=1e-9)
+    assert fitted.pay_ratio.to_numpy() == pytest.approx(fitted.compensation_amount / expected, rel=1e-9)
+
+
+def test_expected_pay_equals_a_dense_least_squares_fit(spark, folder):
+    rows = read_workforce(spark, folder).where("snapshot_date >= DATE '2026-04-01'")
+    fitted = with_expected_pay(rows).toPandas()
     assert len(fitted) == rows.dropna(subset=MEASURES).where("compensation_amount > 0").count()
-    assert fitted.expected_pay.to_numpy() == pytest.approx(expected, rel=precision)
-    assert fitted.pay_ratio.to_numpy() == pytest.approx(fitted.compensation_amount / expected, rel=precision)
+    assert_least_squares_fit(fitted)
+
+
+def test_expected_pay_is_as_exact_with_thousands_of_sites(spark):
+    chance = random.Random(8)
+
+    def person(band, site):
+        measures = chance.randrange(300), chance.uniform(1, 5), chance.lognormvariate(11, 0.4)
+        return band, f"family {chance.randrange(12)}", f"site {site}", *measures
+
+    people = [person("alone", 0), *(person(f"band {chance.randrange(40)}", number % 2100) for number in range(4400))]
+    columns = f"{' string, '.join(LABELS)} string, tenure_months int, performance_rating double, compensation_amount double"
+    fitted = with_expected_pay(frame(spark, columns, *people)).toPandas()
+    assert_least_squares_fit(fitted)
+    assert fitted.pay_ratio[fitted.pay_band == "alone"].item() == pytest.approx(1, rel=1e-9)
+
+
+def test_a_fit_that_is_cut_short_raises(spark, awkward_folder):
+    rows = read_workforce(spark, awkward_folder)
+    with pytest.raises(NotConverged):
+        with_expected_pay(rows, max_iterations=3)
+    with pytest.raises(NotConverged):
+        fit_weights(attrition_cases(rows, read_extract(spark, awkward_folder, SEPARATIONS)), max_iterations=2)
 
 
 @pytest.mark.parametrize("extracts", ["awkward_folder", "sample_folder", "large_folder"])

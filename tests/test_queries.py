@@ -47,6 +47,7 @@ def test_only_learned_and_approximate_queries_lack_sql():
     assert QUERIES.keys() - STATED == {
         "attrition_boosted_model",
         "attrition_model_explanations",
+        "attrition_model_serving",
         "attrition_weights_fit",
         "distinct_employees",
         "expected_pay_model",

@@ -1,6 +1,7 @@
 """However the feed is cut into deliveries, and wherever a job is stopped, it must end with the same table."""
 
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,12 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewgauge import WriteRefused
 from crewgauge.queries import streams
-from crewgauge.streaming.batches import write_batch
+from crewgauge.streaming import batches
+from crewgauge.streaming.batches import BUCKET, append_unseen, write_batch
 from crewgauge.streaming.feed import catch_up, read_feed
-from crewgauge.streaming.scores import score_changes
+from crewgauge.streaming.scores import score_changes, track_current_state
 from tests.awkward import CURATED_SCHEMA, FEED_SCHEMA, awkward_extracts
-from tests.builders import day, fail, sorted_rows, write_extracts
+from tests.builders import day, fail, frame, sorted_rows, write_extracts
 from tests.comparison import assert_matches_sql
 
 JOBS = [name for name in vars(streams) if name.startswith("stream_")]
@@ -71,3 +74,45 @@ def test_a_new_checkpoint_cannot_overwrite_the_batches_of_an_old_one(spark, work
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         catch_up(score_changes(feed.where("change_id = 1"), table), workspace.path("new"))
     assert spark.table(table).count() == 300
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_several_batches_within_one_start(spark, awkward_folder, monkeypatch, name):
+    monkeypatch.setattr(streams, "read_feed", partial(read_feed, files_per_batch=1))
+    job, sql = getattr(streams, name), getattr(streams, f"{name.upper()}_SQL")
+    assert_matches_sql(job(spark, awkward_folder), sql, awkward_folder)
+
+
+@pytest.mark.parametrize("name", ["current_state", "risk_alerts"])
+def test_a_small_batch_leaves_the_files_of_other_buckets_alone(spark, workspace, tmp_path, name):
+    def changes(first_id, people, date, talent):
+        flags = {"top_performer_flag": talent, "snapshot_date": day(date)}
+        return [{"change_id": first_id + person, "employee_id": person, **flags} for person in range(people)]
+
+    rises = changes(0, 200, "2026-01-31", talent=0) + changes(1000, 200, "2026-02-28", talent=1)
+    folder = write_extracts(tmp_path, {"snapshot_changes": pa.Table.from_pylist(rises, FEED_SCHEMA)})
+    job = getattr(streams, f"stream_{name}")
+    before = set(job(spark, folder, workspace).inputFiles())
+
+    corrections = pa.Table.from_pylist(changes(2000, 2, "2026-02-28", talent=0), FEED_SCHEMA)
+    pq.write_table(corrections, tmp_path / "snapshot_changes.parquet" / "late.parquet")
+    after = job(spark, folder, workspace)
+    assert_matches_sql(after, getattr(streams, f"STREAM_{name.upper()}_SQL"), folder)
+    rewritten = {path.partition(BUCKET)[2].partition("/")[0] for path in before ^ set(after.inputFiles())}
+    assert len(before) == 16 and 1 <= len(rewritten) <= 2
+
+
+def test_the_number_of_buckets_cannot_change(spark, workspace, awkward_folder):
+    feed = read_feed(spark, f"{awkward_folder}/snapshot_changes.parquet")
+    track_current_state(feed, workspace.table("state"), buckets=4)
+    with pytest.raises(WriteRefused, match="has 4 buckets"):
+        track_current_state(feed, workspace.table("state"), buckets=8)
+
+
+def test_only_redelivered_ids_are_set_aside(spark, workspace, monkeypatch):
+    table, stored, materialize = workspace.table("scores"), [], batches.materialize
+    append_unseen(spark.range(5000).toDF("change_id"), 0, table)
+    monkeypatch.setattr(batches, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    append_unseen(frame(spark, "change_id bigint", (3,), (9000,)), 1, table)
+    assert spark.table(table).count() == 5001
+    assert max(checkpoint.rows for checkpoint in stored) <= 2
