@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _downward(pairs: DataFrame) -> DataFrame:
-    return pairs.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct()
+    edges = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    return edges.where("node != root").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

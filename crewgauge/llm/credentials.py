@@ -183,9 +183,9 @@ def _without_spans(text: Column, spans: Column, marker: str) -> Column:
     # With starts and ends sorted separately, the text between the i-th end and the next start is uncovered.
     resumes = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
     stops = F.concat(spans["start"], F.array(F.length(text)))
-    gaps = F.filter(F.arrays_zip(resumes.alias("at"), stops.alias("to")), lambda gap: gap["at"] <= gap["to"])
+    gaps = F.filter(F.arrays_zip(resumes.alias("at"), stops.alias("to")), lambda gap: gap.at <= gap.to)
 
     def uncovered(characters: Column) -> Column:
-        return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap["at"] + 1, gap["to"] - gap["at"]), ""))
+        return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap.at + 1, gap.to - gap.at), ""))
 
     return F.array_join(F.transform(F.array(F.split(text, "")), uncovered)[0], marker)

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crewgauge.llm.components import connected_components
-from crewgauge.llm.corpus import keep_only, lookup, shuffle_partitions, store
+from crewgauge.llm.corpus import keep_only, lookup, store
 from crewgauge.llm.prefix_index import index_texts
 from crewgauge.llm.prefixes import Similarity
 from crewgauge.llm.tiles import Tile
 from crewgauge.operators.lineage import materialize
+from crewgauge.operators.skew import shuffle_partitions
 
 BLOCK_SHINGLES = 1 << 18
 
@@ -48,7 +49,7 @@ def find_near_copies(
     labelled = materialize(_with_labels(worded, _components(index, similarity, block_shingles))).frame
     first = F.min(F.struct(F.col("identity.doc_id").isNull(), "identity"))["identity"]
     components = labelled.groupBy("label").agg(first.alias("first"), F.count("*").alias("component_size"))
-    alone = index.where("node IS NULL").selectExpr("identity", "n_shingles", "identity AS first", "1L AS component_size")
+    alone = index.where("node IS NULL").selectExpr("*", "identity AS first", "1L AS component_size")
     return (
         lookup(labelled, components, ["label"])
         .unionByName(alone, allowMissingColumns=True)
@@ -117,7 +118,9 @@ def _place(index: DataFrame, block_shingles: int) -> DataFrame:
     members = members.selectExpr("node", "label AS hub", f"n_shingles + {_TEXT_WEIGHT} AS weight")
     members = materialize(members, weight=F.sum("weight"))
 
-    blocks = max(math.ceil(2 * (members.metrics["weight"] or 0) / block_shingles), shuffle_partitions(index.sparkSession))
+    # Blocks are half full on average, which leaves room for the unevenness of hashing.
+    needed = math.ceil(2 * (members.metrics["weight"] or 0) / block_shingles)
+    blocks = max(needed, shuffle_partitions(index.sparkSession))
     spans = members.frame.groupBy("hub").agg(F.ceil(F.sum("weight") / block_shingles).alias("span"))
     block = (F.pmod(F.xxhash64("hub"), F.lit(blocks)) + F.pmod(F.xxhash64("node"), "span")) % blocks
     return materialize(lookup(members.frame, spans, ["hub"]).select("node", "hub", block.alias("block"))).frame

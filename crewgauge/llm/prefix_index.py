@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewgauge.llm.batches import ROW_BYTES, binaries, bounds_of, flat_bytes
-from crewgauge.llm.corpus import document_text, expose_package, identity, shuffle_partitions
+from crewgauge.llm.corpus import document_text, expose_package, identity
 from crewgauge.llm.prefixes import UNIQUE, Similarity, frequency_levels
 from crewgauge.llm.shingles import hashed_sets
-from crewgauge.operators.skew import hot_keys
+from crewgauge.operators.skew import hot_keys, shuffle_partitions
 
 _BUNDLE_BYTES = 3 << 20
 _BUNDLES_PER_RANGE = 4

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewgauge.errors import ConfigError
-from crewgauge.llm.corpus import shuffle_partitions, store, unfold_row, whole_row
+from crewgauge.llm.corpus import store, unfold_row, whole_row
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
+from crewgauge.operators.skew import shuffle_partitions
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _POSITION_BITS = 33

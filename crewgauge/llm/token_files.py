@@ -36,9 +36,10 @@ from tokenizers import Tokenizer
 from crewgauge.errors import ConfigError
 from crewgauge.llm import files
 from crewgauge.llm.batches import binaries, bounded, bounds_of, flat_bytes
-from crewgauge.llm.corpus import document_id, document_text, map_batches, shuffle_partitions, store
+from crewgauge.llm.corpus import document_id, document_text, map_batches, store
 from crewgauge.llm.huffman import Code, code_lengths
 from crewgauge.llm.tokenizing import TEXT_SLICE_BYTES, append_id, library_encoder
+from crewgauge.operators.skew import shuffle_partitions
 from crewgauge.workspace import scratch_folder
 
 _MAGIC = b"HUFTOK01"

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from crewgauge.errors import ConfigError
 from crewgauge.llm import files
-from crewgauge.llm.corpus import lookup, map_batches, shuffle_partitions
+from crewgauge.llm.corpus import lookup, map_batches
 from crewgauge.llm.warc_records import Split, payload_of
 from crewgauge.operators.lineage import materialize
+from crewgauge.operators.skew import shuffle_partitions
 
 _RECORD = pa.schema(
     [("uri", pa.string()), ("offset", pa.int64())]
@@ -70,7 +71,8 @@ def reachable_entries(candidates: DataFrame, hops: int) -> DataFrame:
         marks = gates.where("reached").selectExpr("uri", "exit AS offset", "true AS marked")
         onward = gates.selectExpr("uri", "offset AS exit", "exit AS onward")
         jumped = gates.join(marks, ["uri", "offset"], "left").join(onward, ["uri", "exit"], "left")
-        gates = materialize(jumped.selectExpr("uri", "offset", "onward AS exit", "nvl(marked, reached) AS reached")).frame
+        jumped = jumped.selectExpr("uri", "offset", "onward AS exit", "nvl(marked, reached) AS reached")
+        gates = materialize(jumped).frame
     return gates.where("reached").select("uri", "offset")
 
 
@@ -102,9 +104,8 @@ def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         pointers = np.where(np.append(offsets, -1)[following] == successors, following, np.arange(len(offsets)))
         for _ in range(len(offsets).bit_length()):
             pointers = pointers[pointers]
-        exits = successors[pointers]
-        columns = {"uri": pa.repeat(uri, len(offsets)), "offset": offsets, "exit": pa.array(exits, mask=exits < split.stop)}
-        yield pa.record_batch(columns)
+        exits = pa.array(successors[pointers], mask=successors[pointers] < split.stop)
+        yield pa.record_batch({"uri": pa.repeat(uri, len(offsets)), "offset": offsets, "exit": exits})
 
 
 def _read_records(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:

@@ -106,7 +106,8 @@ def _parse_header(data: bytes) -> tuple[dict[str, str], int, int] | None:
     """The fields of the header that the data begins with, and where its block starts and stops."""
     if not _PLAIN_MAGIC.match(data) or (end := data.find(_BLANK_LINE)) < 0:
         return None
-    fields = {name.lower(): " ".join(value.split()) for name, value in _FIELD.findall(data[:end].decode(errors="replace"))}
+    lines = _FIELD.findall(data[:end].decode(errors="replace"))
+    fields = {name.lower(): " ".join(value.split()) for name, value in lines}
     if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
         return None
     first = end + len(_BLANK_LINE)

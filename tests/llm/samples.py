@@ -22,11 +22,11 @@ ODD_TEXTS = [
     "a",
     "two  spaces,   three\n\n\nlines \n and a tail  ",
     "it's we're I'll they'd've 'tis ' 're 'r 'l 'v ''s x'sa 'S",
-    "Ünïcödé ßß é è à 日本語のテキスト、句読点。 Ελληνικά ΟΔΟΣ İstanbul é ́x \ń",
-    "👩‍👩‍👧 emoji😀😀 𝔘𝔫𝔦 ٣٤٥ ½ 1234567 3.14 a1b2",
-    "no break  em  space  x 　 next\u0085line \x1c\x1d\x1e\x1f nul\x00byte ﻿",
+    "Ünïcödé ßß é è à 日本語のテキスト、句読点。 Ελληνικά ΟΔΟΣ İstanbul e\u0301 \u0301x \n\u0301",
+    "👩\u200d👩\u200d👧 emoji😀😀 𝔘𝔫𝔦 ٣٤٥ ½ 1234567 3.14 a1b2",
+    "no\u00a0break\u00a0 em\u2003 space \u2003x \u3000 next\u0085line \x1c\x1d\x1e\x1f nul\x00byte \ufeff",
     "<|endoftext|>a  <|endoftext|> b<|endof <<|endoftext|><|endoftext|>'s <|startoftext|>c <|endoftext|",
-    "newer letters ࢏౜ a\U000323b0b \U00011de0 1\U00011de01",
+    "newer letters \u088f\u0c5c a\U000323b0b \U00011de0 1\U00011de01",
     "a" * 3000 + " " * 700 + "=" * 900 + "\n" * 301 + "ab" * 700,
     "<unk> ▁ </w> Ġ Ċ",
 ]
@@ -35,7 +35,7 @@ ODD_TEXTS = [
 def prose(words: int, seed: int, vocabulary: int = 5000) -> str:
     """Random words of about five letters, in lines of about twelve."""
     draw = random.Random(seed)
-    syllables = ["th", "an", "er", "on", "re", "in", "ed", "nd", "ha", "at", "en", "es", "of", "or", "nt", "ea", "ti", "st"]
+    syllables = "th an er on re in ed nd ha at en es of or nt ea ti st".split()
 
     def word(number: int) -> str:
         return syllables[number % 18] + (word(number // 18 - 1) if number >= 18 else "")
@@ -77,7 +77,8 @@ def scrambled(count: int, seed: int = 0) -> list[str]:
 
 
 def library_ids(tokenizer_path: str, texts: Iterable[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 

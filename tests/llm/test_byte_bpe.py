@@ -14,7 +14,8 @@ from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, sample_texts,
 
 
 def expected_encoder(rank_file, pattern=BYTE_LEVEL_PATTERN):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=read_ranks(rank_file), special_tokens={}).encode_ordinary
+    ranks = read_ranks(rank_file)
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def test_sample_matches_tiktoken(spark, sample_folder):
@@ -48,7 +49,8 @@ def test_gaps_unreachable_tokens_and_another_pattern(spark, tmp_path):
     rank_file = tmp_path / "small.tiktoken"
     rank_file.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for token, rank in ranks.items()))
     text, pattern = "xyz,xyzx,aaa a a", "[^,]+|,"
-    assert by_id(encode_texts(documents(spark, [text]), rank_file, pattern), "ids")[0] == expected_encoder(rank_file, pattern)(text)
+    encoded = encode_texts(documents(spark, [text]), rank_file, pattern)
+    assert encoded.first().ids == expected_encoder(rank_file, pattern)(text)
 
     def decoded(*rows):
         return by_id(decode_ids(frame(spark, "doc_id long, ids array<int>", *rows), rank_file), "decoded")

@@ -12,15 +12,21 @@ ACCESS = "AKIA" + "EXAMPLE0" * 2
 OPAQUE = "madeUpValue0/madeUpValue1+madeUpValue2xy"
 HEX = "0123456789abcdef" * 2
 
+ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 STRONG = (
-    ("assign", re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 8),
+    ("assign", re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 8),
     ("access", re.compile("(AKIA[A-Z0-9]+)"), 16),
     ("hex", re.compile("([0-9a-f]+)"), 32),
 )
 
 
 def strong_spans(text):
-    found = [(kind, *m.span(1)) for kind, pattern, least in STRONG for m in pattern.finditer(text or "") if len(m[1]) >= least]
+    found = [
+        (kind, *match.span(1))
+        for kind, pattern, least in STRONG
+        for match in pattern.finditer(text or "")
+        if len(match[1]) >= least
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -32,7 +38,8 @@ def findings(spark, texts, **options):
 def test_sample_matches_brute_force(spark, sample_folder):
     def summary(spans):
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        return *(sum(span[0] == kind for span in spans) for kind, *_ in STRONG), hashlib.sha256(listed.encode()).hexdigest()
+        counts = [sum(span[0] == kind for span in spans) for kind, *_ in STRONG]
+        return *counts, hashlib.sha256(listed.encode()).hexdigest()
 
     expected = {doc_id: summary(strong_spans(text)) for doc_id, text in sample_texts(sample_folder).items()}
     assert by_id(queries.secret_spans(spark, sample_folder), "n_assign", "n_access", "n_hex", "base_sha256") == expected
@@ -61,7 +68,9 @@ def test_weak_parts_need_a_complementary_part(spark):
 
 
 def test_links_end_with_the_scope_and_the_reach(spark):
-    texts = [f"user=alice{between}pwd=tiger" for between in ("\n\n", "\n \r\n", "\n[other]\n", " " * 17, " " * 16, "\n")]
+    texts = [
+        f"user=alice{between}pwd=tiger" for between in ("\n\n", "\n \r\n", "\n[other]\n", " " * 17, " " * 16, "\n")
+    ]
     assert [len(found) for found in findings(spark, texts, reach=20)] == [0, 0, 0, 0, 2, 2]
 
 

@@ -31,7 +31,9 @@ def test_groups_follow_the_content_whatever_the_digest(spark, no_broadcasts, dig
 
 def test_partitions_combine_their_own_copies_before_the_salted_shuffle(spark):
     rows = spark.range(100).selectExpr("id AS doc_id", "string(id % 2) AS content", "id % 2 AS digest")
-    steps = re.findall(r"Exchange hashpartitioning\(digest#\d+L?, (salt)?|(partial_min\(doc_id)", plan_of(combine_copies(rows, 4)))
+    steps = re.findall(
+        r"Exchange hashpartitioning\(digest#\d+L?, (salt)?|(partial_min\(doc_id)", plan_of(combine_copies(rows, 4))
+    )
     assert steps == [("", ""), ("salt", ""), ("", "partial_min(doc_id")]
 
 

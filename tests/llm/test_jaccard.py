@@ -83,7 +83,9 @@ def test_the_join_returns_every_link_once(spark):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.integers(1, 300), st.sampled_from([30, 50, 80, 95, 100]), st.integers(0, 2**32), st.sampled_from([4, 100, 5000]))
+@given(
+    st.integers(1, 300), st.sampled_from([30, 50, 80, 95, 100]), st.integers(0, 2**32), st.sampled_from([4, 100, 5000])
+)
 def test_sets_at_the_threshold_share_a_signature(shared, percent, seed, top_count):
     draw, similarity = np.random.default_rng(seed), Similarity(percent)
     union = 100 * shared // percent
@@ -115,7 +117,17 @@ def test_components_of_a_long_path_and_a_hub(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, twice = prose(150_000, 1), prose(50, 2)
-    rows = [(9, long), (8, long + " more"), (1, twice), (1, twice), (None, twice), (1, "own"), (None, "lone"), (2, ""), (3, None)]
+    rows = [
+        (9, long),
+        (8, long + " more"),
+        (1, twice),
+        (1, twice),
+        (None, twice),
+        (1, "own"),
+        (None, "lone"),
+        (2, ""),
+        (3, None),
+    ]
     ids, texts = zip(*rows)
     docs = with_clashes(documents(spark, texts, ids), "node", "bundle", "kept", "signatures")
     kept = drop_near_copies(docs)

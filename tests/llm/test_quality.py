@@ -25,7 +25,8 @@ def base_counts(text):
 def test_counts_match_brute_force(spark, sample_folder):
     texts = [*ODD_TEXTS, "a a a a", "x\nx\n x\n \n \nx\r\nx", "a b", "c a b c", prose(300_000, 1, vocabulary=200)]
     texts += sample_texts(sample_folder).values()
-    assert by_id(assess_quality(documents(spark, texts)), *BASE) == {i: base_counts(t or "") for i, t in enumerate(texts)}
+    expected = {doc_id: base_counts(text or "") for doc_id, text in enumerate(texts)}
+    assert by_id(assess_quality(documents(spark, texts)), *BASE) == expected
 
 
 def test_verdicts_agree_with_labels(spark, large_folder):

@@ -23,7 +23,9 @@ def draws(spark, count, good, pool, wanted):
 
 def test_sample_is_sharded_whole(spark, sample_folder):
     found = by_id(queries.shuffled_shards(spark, sample_folder), "size", "text_crc32", "shard", "slot")
-    expected = {i: (len(text.encode()) + 16, zlib.crc32(text.encode())) for i, text in sample_texts(sample_folder).items()}
+    expected = {
+        i: (len(text.encode()) + 16, zlib.crc32(text.encode())) for i, text in sample_texts(sample_folder).items()
+    }
     assert {doc_id: row[:2] for doc_id, row in found.items()} == expected
     assert_exact_shards([row[2:] for row in found.values()], 40)
 

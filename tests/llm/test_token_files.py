@@ -17,7 +17,9 @@ from tests.llm.samples import ODD_TEXTS, by_id, documents, library_ids, prose, s
 
 def test_sample_matches_the_tokenizer(spark, sample_folder):
     texts = dict(sorted(sample_texts(sample_folder).items()))
-    encoded = [np.array([*ids, 2], "<u4") for ids in library_ids(tokenizer_file(queries.WORD_TOKENIZER), texts.values())]
+    encoded = [
+        np.array([*ids, 2], "<u4") for ids in library_ids(tokenizer_file(queries.WORD_TOKENIZER), texts.values())
+    ]
     starts = accumulate(map(len, encoded), initial=0)
     expected = {doc_id: (start, len(ids), zlib.crc32(ids)) for doc_id, start, ids in zip(texts, starts, encoded)}
     assert by_id(queries.stored_token_ids(spark, sample_folder), "start", "n_tokens", "ids_crc32") == expected

@@ -16,7 +16,8 @@ def test_segments_give_the_ids_of_whole_texts(name):
     assert allows_cuts(json.loads(definition))
     around_spaces = [f"a {c}b  {c}\n{c} a{c}\n\n{c}" for c in map(chr, range(0x3100))]
     for texts in ([""], ODD_TEXTS[1:], scrambled(20_000), around_spaces):
-        assert lists(*library_encoder(definition)(pa.array(texts))).to_pylist() == library_ids(tokenizer_file(name), texts)
+        encoded = lists(*library_encoder(definition)(pa.array(texts)))
+        assert encoded.to_pylist() == library_ids(tokenizer_file(name), texts)
 
 
 def test_tokenizers_that_look_across_cuts_get_whole_texts():

@@ -39,14 +39,18 @@ def test_records_within_payloads_are_rejected(spark, tmp_path, split_bytes):
         return gzip.compress(content, compresslevel=0)
 
     # Made-up payloads: a quoted archive, a record whose successor is a true one, and lengths that lead nowhere.
-    payloads = [record(b"a") * 9, record(b"joins the chain")[:-4], b"", record(b"b", 10**15), stored(record(b"c")) * 4, b"z"]
+    payloads = [
+        record(b"a") * 9, record(b"joins the chain")[:-4], b"", record(b"b", 10**15), stored(record(b"c")) * 4, b"z"
+    ]
     folder = tmp_path / "two words é"
     folder.mkdir()
     (folder / "plain 100%.warc").write_bytes(b"".join(map(record, payloads)))
     (folder / "zipped.warc.gz").write_bytes(b"".join(stored(record(payload)) for payload in payloads))
     records = read_archives(spark, str(folder), split_bytes).orderBy("uri", "offset").collect()
     assert [row.payload for row in records] == payloads * 2
-    assert {(row.record_type, row.url, row.fields["x-note"]) for row in records} == {("resource", None, "folded over lines")}
+    assert {(row.record_type, row.url, row.fields["x-note"]) for row in records} == {
+        ("resource", None, "folded over lines")
+    }
 
 
 def test_a_broken_chain_is_reported_or_ends_the_archive(spark, tmp_path):
@@ -59,7 +63,9 @@ def test_a_broken_chain_is_reported_or_ends_the_archive(spark, tmp_path):
 
 def test_plain_archives_hold_repeated_rows_and_null_ids(spark, tmp_path):
     pages = frame(spark, PAGES, (1, "u", "same"), (1, "u", "same"), (None, "a b", "same"), (None, None, None))
-    write_archives(with_clashes(pages, "digest", "payload", "size"), str(tmp_path), min_revisit_bytes=4, gzip_level=None)
+    write_archives(
+        with_clashes(pages, "digest", "payload", "size"), str(tmp_path), min_revisit_bytes=4, gzip_level=None
+    )
     assert all(path.read_bytes().startswith(b"WARC/1.1\r\nWARC-Type: re") for path in tmp_path.iterdir())
     assert sorted_rows(read_archives(spark, str(tmp_path)), "url", "record_type", "payload") == [
         ("a%20b", "revisit", b""),
