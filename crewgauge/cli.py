@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a shared folder; keep it to resume")
     stream.add_argument("--history", help="the curated table, for pay_anomalies and forecasts")
     stream.add_argument("--model", help="the folder of a saved model, for leave_probabilities")
-    stream.add_argument("--config", help="the job whose rules to score by: a file or a profile (default: standard rules)")
+    stream.add_argument("--config", help="a job's file or profile, whose rules replace the standard ones")
     stream.add_argument("--buckets", type=int, default=scores.BUCKETS, help="for current_state and risk_alerts")
 
     query = add("query", _query)

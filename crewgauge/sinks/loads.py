@@ -75,8 +75,8 @@ def _settle(spark: SparkSession, table: str) -> tuple[int, dict[str, int]]:
 
 def _history(marks: dict[str, str]) -> list[tuple[int, str, int]]:
     """The number, digest and rows of each remembered load, oldest first."""
-    loads = ((key.removeprefix(_LOADED), *mark.partition(" ")) for key, mark in marks.items() if key.startswith(_LOADED))
-    return sorted((int(number or 0), load, int(rows)) for load, rows, _, number in loads)
+    loads = ((key, *mark.partition(" ")) for key, mark in marks.items() if key.startswith(_LOADED))
+    return sorted((int(number or 0), key.removeprefix(_LOADED), int(rows)) for key, rows, _, number in loads)
 
 
 def _close(spark: SparkSession, table: str, load: str, rows: int) -> None:

@@ -121,7 +121,8 @@ def _rewrite(
     """Stage and publish the contents. The ``emptied`` partitions are replaced even if no row is left for them."""
     spark = contents.sparkSession
     storage = partitions.Storage.of(spark, table)
-    with staging_table(spark.table(table), table, Layout(storage.format, columns) if storage.movable else PLAIN) as suffix:
+    layout = Layout(storage.format, columns) if storage.movable else PLAIN
+    with staging_table(spark.table(table), table, layout) as suffix:
         staging = sibling(table, suffix)
         refill_table(contents, staging, Layout(partition_by=columns))
         partitions.add(spark, staging, emptied)

@@ -74,22 +74,34 @@ def drop(spark: SparkSession, table: str, specs: Iterable[Spec]) -> None:
 
 
 def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Rename the files still left in one table into the same partitions of another with the same layout."""
+    """Rename what is still left in one table into the same partitions of another with the same layout."""
     storage = Storage.of(spark, source)
     specs = listed(spark, source) if storage.partitioned else {}
     path = spark._jvm.org.apache.hadoop.fs.Path
-    old_root, new_root = path(storage.location), path(Storage.of(spark, target).location)
-    filesystem = old_root.getFileSystem(spark._jsc.hadoopConfiguration())
+    roots = path(storage.location), path(Storage.of(spark, target).location)
+    filesystem = roots[0].getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(relative: str) -> None:
+        old, new = (path(root, relative) for root in roots)
+        if not filesystem.exists(old):
+            return
+        if filesystem.isDirectory(new):
+            for name in (entry.getPath().getName() for entry in filesystem.listStatus(old)):
+                if not name.startswith(("_", ".")):
+                    move(f"{relative}/{name}")
+        elif not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+            raise OSError(f"{relative} could not be moved from {source} to {target}.")
+
+    for folder in specs if storage.partitioned else [""]:
+        move(f"./{folder}")
     add(spark, target, specs.values())
-    for folder in specs if storage.partitioned else ["."]:
-        for file in filesystem.listStatus(path(old_root, f"./{folder}")):
-            name = file.getPath().getName()
-            if not name.startswith(("_", ".")) and not filesystem.rename(file.getPath(), path(new_root, f"./{folder}/{name}")):
-                raise OSError(f"{name} could not be moved from {source} to {target}.")
 
 
 def _clause(spec: Spec) -> str:
-    def literal(value: str | None) -> str:
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if value and value != _NULL_FOLDER else "NULL"
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {_literal(value)}' for name, value in spec.items())})"
 
-    return f"PARTITION ({', '.join(f'{quoted(name)} = {literal(value)}' for name, value in spec.items())})"
+
+def _literal(value: str | None) -> str:
+    if not value or value == _NULL_FOLDER:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

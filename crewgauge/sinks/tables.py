@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +164,10 @@ def in_table_order(frame: DataFrame, table: str) -> DataFrame:
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     """The columns that the table is partitioned by, if any."""
-    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    # catalog.listColumns() would run a job for each column.
+    lines = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {table}").collect()]
+    heading = "# Partition Information"
+    return list(takewhile(bool, lines[lines.index(heading) + 2 :])) if heading in lines else []
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:

@@ -107,7 +107,7 @@ def star_join_sql(
     beside_hot_keys = "SELECT *, (SELECT keys FROM hot_pay) AS hot_keys FROM"
     is_hot = f"exists(hot_keys, hot -> hot.{EMPLOYEE} = {EMPLOYEE} AND hot.{DATE} = {DATE})"
     # Without the hint the aggregate would share its shuffle with the join, which could then not be split.
-    versions = f"SELECT /*+ REBALANCE */ {EMPLOYEE}, count(*) AS versions FROM {employees} GROUP BY 1 HAVING versions > 1"
+    versions = f"SELECT /*+ REBALANCE */ {EMPLOYEE}, count(*) AS versions FROM {employees} GROUP BY ALL"
     return f"""
         WITH probed AS (
             SELECT {key} FROM {pay} TABLESAMPLE (1 PERCENT) REPEATABLE (0)
@@ -127,7 +127,7 @@ def star_join_sql(
         SELECT {", ".join(_CHOSEN)}
         FROM facts
         LEFT JOIN (SELECT id AS {JOB_CODE}, job_family AS family_of_job FROM {jobs}) USING ({JOB_CODE})
-        {f"LEFT JOIN ({versions}) USING ({EMPLOYEE})" if employees else ""}
+        {f"LEFT JOIN ({versions} HAVING versions > 1) USING ({EMPLOYEE})" if employees else ""}
         LEFT JOIN payroll USING ({key}, salt)
         {_REPEAT_SQL if employees else ""}
         WHERE paid OR salts = 1
@@ -244,9 +244,10 @@ def _daily_pay(rows: DataFrame, amount: str, grade: str) -> DataFrame:
 
 def _monthly_pay(rows: DataFrame, amount: str, grade: str, name: str) -> DataFrame:
     """Each person's last row of a month as a struct; among rivals, that with the highest pay and the first grade."""
-    stated = rows.select(*SNAPSHOT_KEY, snapshot_month(), as_double(amount).alias("amount"), F.col(grade).alias("grade"))
-    order = [F.desc(DATE), F.desc_nulls_last("amount"), F.asc_nulls_last("grade")]
-    return first_per_key(stated, [EMPLOYEE, MONTH], order).select(EMPLOYEE, MONTH, F.struct("amount", "grade").alias(name))
+    figures = F.struct(as_double(amount).alias("amount"), F.col(grade).alias("grade"))
+    stated = rows.select(*SNAPSHOT_KEY, snapshot_month(), figures.alias(name))
+    order = [F.desc(DATE), F.desc_nulls_last(f"{name}.amount"), F.asc_nulls_last(f"{name}.grade")]
+    return first_per_key(stated, [EMPLOYEE, MONTH], order).drop(DATE)
 
 
 def _renamed(table: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

@@ -93,7 +93,8 @@ def alert_on_rising_risk(
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(newest_per_key(batch), log, batch_id, within=[BUCKET])
         people = materialize(batch.select(EMPLOYEE, BUCKET).distinct())
-        logged = partitions.restricted(batch.sparkSession.table(log), [BUCKET], partitions.touched(people.frame, [BUCKET]))
+        touched = partitions.touched(people.frame, [BUCKET])
+        logged = partitions.restricted(batch.sparkSession.table(log), [BUCKET], touched)
         histories = attach(logged.drop(BATCH), people.select(EMPLOYEE), [EMPLOYEE], "left_semi")
         replace_groups(rising_bands(newest_per_key(histories)), table, people)
 

@@ -33,7 +33,9 @@ def test_streams_score_by_the_jobs_rules(spark, workspace, awkward_folder, tmp_p
     lowered = "use_cases.flight_risk = {high_threshold = -900, medium_threshold = -999}"
     config.write_text(f'source.table = "unused"\noutputs.schema = "unused"\n{lowered}')
     for job in ("risk_scores", "current_state"):
-        places = [f"{awkward_folder}/snapshot_changes.parquet", workspace.table(job), "--checkpoint", workspace.path(job)]
+        places = [
+            f"{awkward_folder}/snapshot_changes.parquet", workspace.table(job), "--checkpoint", workspace.path(job)
+        ]
         assert main(["stream", job, *places, "--config", str(config)]) == 0
         assert {row.flight_risk_band for row in spark.newSession().table(workspace.table(job)).collect()} == {"High"}
 

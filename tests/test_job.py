@@ -182,7 +182,9 @@ def test_views_follow_their_source_and_equal_the_jobs_tables(spark, configure, w
     source = workspace.table("source")
     rows = read_extract(spark, awkward_folder, CURATED).withColumnsRenamed(BUSINESS_NAMES)
     use_cases = {"workforce_health_score": health, "attrition": {"features": ["tenure_months"], "weights": [0.35]}}
-    settings = {"source": {"table": source}, "naming": "business_names", "carry": ["snapshot_month"], "use_cases": use_cases}
+    settings = {
+        "source": {"table": source}, "naming": "business_names", "carry": ["snapshot_month"], "use_cases": use_cases
+    }
     job, views = configure(**settings), configure(**settings, outputs={"schema": f"{workspace.schema}_views"})
 
     write_table(rows.limit(0), source)

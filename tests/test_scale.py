@@ -164,7 +164,9 @@ def test_an_id_that_is_hot_only_in_pay_or_employees_is_split(spark, awkward_fold
     star = Star.from_extracts(spark, awkward_folder)
 
     def grown(table, rows, employee):
-        keys = spark.range(rows, numPartitions=24).selectExpr(f"{employee} AS employee_id", "DATE '2020-01-31' AS snapshot_date")
+        keys = spark.range(rows, numPartitions=24).selectExpr(
+            f"{employee} AS employee_id", "DATE '2020-01-31' AS snapshot_date"
+        )
         return keys.unionByName(table.limit(0), allowMissingColumns=True)
 
     star = star._replace(
@@ -184,8 +186,12 @@ def test_an_id_that_is_hot_only_in_pay_or_employees_is_split(spark, awkward_fold
 
 
 def test_a_left_join_with_keys_hot_on_either_side_or_both_equals_a_plain_one(spark, no_broadcasts):
-    rows = spark.range(1500, numPartitions=6).selectExpr("CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id END AS key")
-    matches = spark.range(1500, numPartitions=5).selectExpr("int(CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 2 ELSE id END) AS key", "id")
+    rows = spark.range(1500, numPartitions=6).selectExpr(
+        "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id END AS key"
+    )
+    matches = spark.range(1500, numPartitions=5).selectExpr(
+        "int(CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 2 ELSE id END) AS key", "id"
+    )
     salted, plain = left_join_skewed(rows, matches, ["key"]), rows.join(matches, "key", "left")
     assert "_row_salt" in plan_of(salted) and "_match_salt" in plan_of(salted)
     assert sorted_rows(salted.groupBy("key", "id").count()) == sorted_rows(plain.groupBy("key", "id").count())

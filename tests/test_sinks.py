@@ -45,7 +45,9 @@ def test_a_failed_overwrite_leaves_the_old_table_and_can_be_retried(spark, table
     write_table(frame(spark, KEYED, ("old one", 1, "x")), table, layout=layout)
     new = spark.range(8, numPartitions=4).selectExpr("'new' AS part", "int(id) AS key", "'y' AS value", "id")
     with pytest.raises(Exception, match="made to fail"):
-        write_table(new.where(F.assert_true(F.col("id") < 7, "made to fail").isNull()).select(*columns), table, layout=layout)
+        write_table(
+            new.where(F.assert_true(F.col("id") < 7, "made to fail").isNull()).select(*columns), table, layout=layout
+        )
     assert sorted_rows(spark.table(table), "part", "key", "value") == [("old one", 1, "x")]
 
     assert write_table(new.select(*columns), table, layout=layout) == 8

@@ -24,9 +24,13 @@ def workforce(spark, columns, *rows):
 
 
 def test_a_heatmap_counts_repeats_as_rows_but_not_as_people(spark):
-    snapshots = [(1, JAN, "A", 75), (1, MID_JAN, "A", 75), (None, JAN, "A", None), (2, JAN, "a", 74), (2, None, None, 500)]
+    snapshots = [
+        (1, JAN, "A", 75), (1, MID_JAN, "A", 75), (None, JAN, "A", None), (2, JAN, "a", 74), (2, None, None, 500)
+    ]
     cells = attrition.risk_heatmap(workforce(spark, "business_unit tenure_months", *snapshots), rules=RISK_IS_TENURE)
-    assert sorted_rows(cells) == [(None, None, 1, 1, 1, 100, 1), ("A", JAN, 3, 1, 2, 50, 2 / 3), ("a", JAN, 1, 1, 0, 74, 0)]
+    assert sorted_rows(cells) == [
+        (None, None, 1, 1, 1, 100, 1), ("A", JAN, 3, 1, 2, 50, 2 / 3), ("a", JAN, 1, 1, 0, 74, 0)
+    ]
 
 
 def test_scenarios_bucket_the_same_rows_differently(spark):
@@ -50,11 +54,15 @@ def test_migration_pairs_the_worst_buckets_of_adjacent_months_only(spark):
 def test_equal_risks_share_the_percentile_of_those_strictly_below(spark):
     risks = [(1, JAN, 0), (2, JAN, 30), (3, JAN, 5), (3, JAN, 30), (4, MID_JAN, 90), (1, FEB, 90), (None, JAN, 1)]
     ranked = attrition.risk_percentiles(workforce(spark, "tenure_months", *risks), RISK_IS_TENURE)
-    assert sorted_rows(ranked) == [(1, JAN, 0, 0), (1, FEB, 90, 0), (2, JAN, 30, 25), (3, JAN, 30, 25), (4, MID_JAN, 90, 75)]
+    assert sorted_rows(ranked) == [
+        (1, JAN, 0, 0), (1, FEB, 90, 0), (2, JAN, 30, 25), (3, JAN, 30, 25), (4, MID_JAN, 90, 75)
+    ]
 
 
 def test_recommended_paths_share_out_each_role(spark):
-    snapshots = [(1, JAN, "Cook", 4.5, 2), (1, JAN, "Cook", 4.5, 2), (2, JAN, "Cook", 5, 1), (None, JAN, "Cook", None, 9)]
+    snapshots = [
+        (1, JAN, "Cook", 4.5, 2), (1, JAN, "Cook", 4.5, 2), (2, JAN, "Cook", 5, 1), (None, JAN, "Cook", None, 9)
+    ]
     rows = workforce(spark, "current_role performance_rating tenure_months", *snapshots, (3, JAN, None, 5, 5))
     assert sorted_rows(careers.recommended_paths(rows)) == [
         ("Cook", "Cook", 1, 0, 0.25, 1),
@@ -75,7 +83,9 @@ def test_observed_paths_count_moves_and_the_people_who_make_them(spark):
 
 def test_a_rollup_tells_a_null_family_from_a_subtotal(spark):
     columns = "business_unit job_family top_performer_flag engagement_score headcount"
-    rows = workforce(spark, columns, (1, JAN, "A", "F", 2, 0, 0.5), (2, JAN, "A", None, 1, None, 1), (3, JAN, None, "F", 0, 100, 1))
+    rows = workforce(
+        spark, columns, (1, JAN, "A", "F", 2, 0, 0.5), (2, JAN, "A", None, 1, None, 1), (3, JAN, None, "F", 0, 100, 1)
+    )
     assert sorted_rows(flight.band_rollup(rows)) == [
         ("company", None, None, 1, 1, 1, 0.5, 40),
         ("family", None, "F", 0, 0, 1, 0, 0),
@@ -89,12 +99,18 @@ def test_a_rollup_tells_a_null_family_from_a_subtotal(spark):
 def test_flight_effects_are_points_above_the_mean(spark):
     rows = workforce(spark, "top_performer_flag engagement_score", (1, JAN, 1, 90), (2, JAN, None, None))
     effects = ("top_performer_effect", "critical_role_effect", "engagement_effect")
-    assert sorted_rows(explain.explain_flight_risk(rows), "employee_id", *effects) == [(1, 12.5, 0, -6), (2, -12.5, 0, 6)]
+    assert sorted_rows(explain.explain_flight_risk(rows), "employee_id", *effects) == [
+        (1, 12.5, 0, -6), (2, -12.5, 0, 6)
+    ]
 
 
 def test_the_monthly_index_takes_its_own_months_diversity_and_spans_gaps(spark):
-    rows = workforce(spark, "engagement_score diversity_ratio", (1, JAN, 100, 0.4), (None, MAR, 0, 0.8), (1, None, 50, None))
-    assert sorted_rows(health.monthly_health(rows)) == [(None, JAN, 1, 73.56, None, 0.404), (None, MAR, 1, 60.09, 73.56, 0.606)]
+    rows = workforce(
+        spark, "engagement_score diversity_ratio", (1, JAN, 100, 0.4), (None, MAR, 0, 0.8), (1, None, 50, None)
+    )
+    assert sorted_rows(health.monthly_health(rows)) == [
+        (None, JAN, 1, 73.56, None, 0.404), (None, MAR, 1, 60.09, 73.56, 0.606)
+    ]
 
 
 def test_weightings_rank_with_gaps_and_the_breakdown_adds_up(spark):
@@ -122,9 +138,13 @@ def test_weightings_rank_with_gaps_and_the_breakdown_adds_up(spark):
 
 def test_peers_are_only_those_with_the_whole_key_and_pay(spark):
     amounts = [*[(1, JAN, "G", 10)] * 4, (2, JAN, "G", 60), (3, FEB, "G", 999), (4, JAN, None, 5), (5, JAN, "G", None)]
-    rows, rules = workforce(spark, "pay_band compensation_amount", *amounts), PayRules(high_threshold=3, medium_threshold=2)
+    rows, rules = workforce(spark, "pay_band compensation_amount", *amounts), PayRules(
+        high_threshold=3, medium_threshold=2
+    )
     scored = pay.with_peer_anomaly(rows, ["pay_band", "snapshot_date"], rules)
-    assert sorted_rows(scored, "employee_id", "peer_rows", "peer_avg_comp", "peer_std_comp", "anomaly_score", "anomaly_flag") == [
+    assert sorted_rows(
+        scored, "employee_id", "peer_rows", "peer_avg_comp", "peer_std_comp", "anomaly_score", "anomaly_flag"
+    ) == [
         *[(1, 5, 20, 20, 0.5, "Low")] * 4,
         (2, 5, 20, 20, 2, "Medium"),
         (3, 1, 999, 0, 0, "Low"),
@@ -133,7 +153,9 @@ def test_peers_are_only_those_with_the_whole_key_and_pay(spark):
 
 def test_pay_gaps_count_each_person_once_under_their_latest_gender(spark):
     amounts = [(1, 10), (1, 30), (2, 30), (3, 100), (4, 40), (5, 60), (5, 0), (6, 999)]
-    rows = workforce(spark, "pay_band compensation_amount", *((who, JAN, "G", paid) for who, paid in amounts), (4, JAN, "H", 7))
+    rows = workforce(
+        spark, "pay_band compensation_amount", *((who, JAN, "G", paid) for who, paid in amounts), (4, JAN, "H", 7)
+    )
     genders = [(1, JAN, "Male"), (1, FEB, " female"), (2, JAN, "Female"), (3, JAN, "Male"), (3, JAN, "Female")]
     genders += [(4, JAN, "MALE"), (5, JAN, "Male"), (6, JAN, "Non-binary")]
     gaps = equity.gender_pay_gaps(rows, frame(spark, "employee_id int, snapshot_date date, gender string", *genders))
@@ -142,7 +164,9 @@ def test_pay_gaps_count_each_person_once_under_their_latest_gender(spark):
 
 def test_latest_scores_take_the_highest_of_each_among_rivals(spark):
     columns = "business_unit tenure_months top_performer_flag"
-    snapshots = [(1, JAN, "A", 160, 0), (1, FEB, "C", 125, 0), (1, FEB, "B", 10, 3), (2, JAN, None, 10, 0), (3, None, "A", 0, 0)]
+    snapshots = [
+        (1, JAN, "A", 160, 0), (1, FEB, "C", 125, 0), (1, FEB, "B", 10, 3), (2, JAN, None, 10, 0), (3, None, "A", 0, 0)
+    ]
     assert sorted_rows(people.latest_scores(workforce(spark, columns, *snapshots))) == [
         (1, FEB, 2, "B", 75, 90, 1, 0, True, 2),
         (2, JAN, 1, None, 6, 15, 1, 0, False, 0),
@@ -150,7 +174,9 @@ def test_latest_scores_take_the_highest_of_each_among_rivals(spark):
 
 
 def test_a_profile_passes_at_its_limits_and_fails_beyond(spark):
-    rows = workforce(spark, "headcount", *[(1, JAN, 1)] * 9, (1, JAN, None), (1, FEB, -1), (1, FEB, 0), (1, FEB, 4), (1, None, None))
+    rows = workforce(
+        spark, "headcount", *[(1, JAN, 1)] * 9, (1, JAN, None), (1, FEB, -1), (1, FEB, 0), (1, FEB, 4), (1, None, None)
+    )
     assert sorted_rows(quality.monthly_profile(rows, {"headcount": (0, 1)})) == [
         (None, "headcount", 1, 1, 0, 0, None, None, None, False),
         (JAN, "headcount", 10, 1, 0, 0, 1, 1, 1, True),
@@ -159,7 +185,9 @@ def test_a_profile_passes_at_its_limits_and_fails_beyond(spark):
 
 
 def test_grain_violations_are_copies_conflicts_or_off_cycle(spark):
-    snapshots = [(1, JAN, None), (1, JAN, None), (2, JAN, 1), (2, MID_JAN, 0.5), (3, JAN, 1), (3, JAN, 0.25), (3, MID_JAN, 1)]
+    snapshots = [
+        (1, JAN, None), (1, JAN, None), (2, JAN, 1), (2, MID_JAN, 0.5), (3, JAN, 1), (3, JAN, 0.25), (3, MID_JAN, 1)
+    ]
     rows = workforce(spark, "headcount", *snapshots, (4, JAN, 1), (4, FEB, 1), (None, JAN, 1), (None, JAN, 1))
     assert sorted_rows(quality.grain_violations(rows)) == [
         (1, JAN, 2, 1, 1, "copy", 0),
@@ -175,7 +203,9 @@ def test_a_preview_numbers_its_first_rows_with_repeats(spark):
 
 def test_a_month_with_unknown_outcome_lowers_no_rate_and_a_placeholder_tenure_is_no_point(spark):
     snapshots = [(1, JAN, 0), (2, JAN, 0), (3, JAN, 999), (4, JAN, -1), (2, FEB, 1), (5, FEB, 0)]
-    rows, exits = workforce(spark, "tenure_months", *snapshots), frame(spark, EXITS, (1, day("2026-02-28"), "Dismissal"))
+    rows, exits = workforce(spark, "tenure_months", *snapshots), frame(
+        spark, EXITS, (1, day("2026-02-28"), "Dismissal")
+    )
     figures = ("snapshot_month", "people", "exits", "annual_turnover")
     assert sorted_rows(retention.turnover(rows, exits), *figures) == [(JAN, 4, 1, 3), (FEB, 2, None, None)]
     assert sorted_rows(retention.turnover(rows, exits, observed_until=day("2026-03-31")), *figures)[1] == (FEB, 2, 0, 2)
