@@ -91,8 +91,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 def piece_lengths(tokens: int, capacity: int, max_padding: float) -> Iterator[int]:
     """Cut a length into pieces, each of which fills its share of a bin up to ``max_padding``."""
     while tokens:
-        per_bin = capacity // tokens
-        length = tokens if per_bin * tokens >= (1 - max_padding) * capacity else capacity // (per_bin + 1)
+        length = min(tokens, capacity)
+        while capacity % length > max_padding * capacity:
+            length = capacity // (capacity // length + 1)
         yield length
         tokens -= length
 
