@@ -3,7 +3,8 @@
 Nothing else in the library depends on this package. Its operators take documents: any DataFrame with an
 integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
-- A null text is an empty text, and a text of any length is processed whole.
+- A null text is an empty text, and a text of any length is processed whole. Bytes that are not UTF-8
+  are read as U+FFFD.
 - Every input row has its own result, even if its id is null or the row is repeated.
 - An empty table gives an empty result with the usual columns.
 - Further columns never affect a result. Operators that return documents pass them on, and a column

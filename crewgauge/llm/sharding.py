@@ -18,6 +18,7 @@ from crewgauge.llm.corpus import store, unfold_row, whole_row
 from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
 from crewgauge.operators.skew import shuffle_partitions
+from crewgauge.workspace import scratch_folder
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _POSITION_BITS = 33
@@ -26,16 +27,18 @@ _POSITION_BITS = 33
 _LEVELS_PER_STAGE = 4
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, scratch: str | None = None) -> DataFrame:
     """The rows with ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
     Shard sizes are at most one apart, the larger ones first, and every such arrangement is equally likely.
     No column is looked at, so nulls, long texts and repeated rows are rows like any other, and copies do
     not gather. The same seed and input partitions give the same result. No rows give no rows.
+
+    The locally permuted rows are stored, in ``scratch`` or else in the shared folder, and the result reads them.
     """
     if shards < 1:
         raise ConfigError("There must be at least one shard.")
-    permuted = store(_permute_locally(rows, seed))
+    permuted = store(_permute_locally(rows, seed), scratch)
     sizes = materialize(permuted.groupBy("source").agg(F.count("*").alias("rows")))
     matrix = communication_matrix(sizes.frame, sizes.rows, shards, seed)
 
@@ -48,8 +51,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> None:
     """Shuffle the rows into a new Parquet table with one ``shard=N`` folder each. Files are ordered by slot."""
-    shuffled = shuffle_into_shards(rows, shards, seed)
-    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    with scratch_folder(rows.sparkSession) as scratch:
+        shuffled = shuffle_into_shards(rows, shards, seed, scratch)
+        shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def communication_matrix(sizes: DataFrame, sources: int, shards: int, seed: int) -> DataFrame:

@@ -60,6 +60,12 @@ def test_gaps_unreachable_tokens_and_another_pattern(spark, tmp_path):
         decoded((1, [257]))
 
 
+def test_bytes_that_are_not_utf8_become_the_replacement_character(spark):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert round_trip(docs, tokenizer_file(queries.BYTE_RANKS)).first().decoded == "a\ufffdb".encode()
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     ranks = tokenizer_file(queries.BYTE_RANKS)
     docs = with_clashes(documents(spark, ["a", "a", None], ids=[1, 1, None]), "ids", "decoded")
