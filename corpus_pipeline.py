@@ -1,12 +1,16 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the stage before it kept. All but the last
-return the columns of the documents. Every result is written as Parquet to the shared checkpoint folder and
+return the columns of the documents. Every result is written as Parquet to a shared folder and
 read back, so a lost executor never costs more than the stage in progress.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewgauge.llm.corpus import new_folder, store
@@ -17,6 +21,7 @@ from crewgauge.llm.packing import pack_documents
 from crewgauge.llm.quality import keep_good_documents
 from crewgauge.llm.queries import BYTE_TOKENIZER, DOCUMENTS, PACKING_END_ID, SEQUENCE_TOKENS
 from crewgauge.llm.tokenizing import tokenizer_file
+from crewgauge.session import build_session
 from crewgauge.sources.extracts import read_extract
 
 
@@ -54,9 +59,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of a folder. An empty table gives no pieces."""
-    docs, results = read_extract(spark, folder, DOCUMENTS), new_folder(spark, "pipeline")
+def run(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table of a folder. An empty table gives no pieces.
+
+    Each stage's table is kept under its name in ``results``, by default a new folder in the shared one.
+    """
+    docs, results = read_extract(spark, folder, DOCUMENTS), results or new_folder(spark, "pipeline")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, folder), f"{results}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and print how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("folder", help="where documents.parquet is")
+    parser.add_argument("results", help="a new shared folder for the table of each stage")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    run(spark, options.folder, options.results)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{options.results}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
