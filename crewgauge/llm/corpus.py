@@ -24,12 +24,16 @@ def document_id() -> Column:
 
 def document_text() -> Column:
     """The column ``text``, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+    return F.make_valid_utf8(_stored_text()).alias("text")
+
+
+def _stored_text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def identity() -> Column:
     """A join key for a document that is never null, and that tells different texts under one id apart."""
-    return F.struct(document_id(), F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("identity")
+    return F.struct(document_id(), F.xxhash64(_stored_text()).alias("text_hash")).alias("identity")
 
 
 def whole_row() -> Column:

@@ -67,4 +67,7 @@ def combine_copies(rows: DataFrame, salts: int) -> DataFrame:
 
 def drop_copies(docs: DataFrame, salts: int = 256) -> DataFrame:
     """Exactly one row of each group of equal texts, unchanged and with all its columns."""
-    return keep_only(docs, find_copies(docs, salts).where("kept"))
+    # Rows that share the smallest id of their group may still differ in their spacing.
+    kept = find_copies(docs, salts).where("kept").groupBy("digest", "doc_id")
+    first = F.struct("doc_id", F.min("identity.text_hash").alias("text_hash"))
+    return keep_only(docs, kept.agg(first.alias("identity")))

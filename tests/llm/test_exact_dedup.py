@@ -44,6 +44,10 @@ def test_repeated_rows_and_null_ids(spark):
     assert sorted((row.text, row.doc_id) for row in drop_copies(docs).collect()) == [("x", 1), ("y", 1), ("z", None)]
 
 
+def test_one_of_two_spacings_under_the_same_id_stays(spark):
+    assert drop_copies(documents(spark, ["a b", "a  b", None, ""], ids=[1, 1, 2, 2])).count() == 2
+
+
 def test_survivors_keep_every_column(spark):
     docs = with_clashes(documents(spark, [None, "", "a  b", "a b"]), "content", "digest", "kept", "turn", "salt")
     assert sorted(drop_copies(docs).collect()) == sorted(docs.where("doc_id IN (0, 2)").collect())

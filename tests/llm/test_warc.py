@@ -1,5 +1,4 @@
 import gzip
-import hashlib
 
 import pyarrow as pa
 import pytest
