@@ -197,7 +197,8 @@ def test_expected_pay_is_as_exact_with_thousands_of_sites(spark):
         return band, f"family {chance.randrange(12)}", f"site {site}", *measures
 
     people = [person("alone", 0), *(person(f"band {chance.randrange(40)}", number % 2100) for number in range(4400))]
-    columns = f"{' string, '.join(LABELS)} string, tenure_months int, performance_rating double, compensation_amount double"
+    labels = ", ".join(f"{label} string" for label in LABELS)
+    columns = f"{labels}, tenure_months int, performance_rating double, compensation_amount double"
     fitted = with_expected_pay(frame(spark, columns, *people)).toPandas()
     assert_least_squares_fit(fitted)
     assert fitted.pay_ratio[fitted.pay_band == "alone"].item() == pytest.approx(1, rel=1e-9)
