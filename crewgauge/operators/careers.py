@@ -24,6 +24,9 @@ FROM_ROLE, TO_ROLE, MOVE_DATE = "from_role", "to_role", "move_date"
 # The last date on which a person was seen in the role that they then left.
 HELD_UNTIL = "held_until"
 
+# About a minute of following steps in Python.
+_MAX_VISITS_PER_TASK = 500_000_000
+
 
 def recommended_paths(rows: DataFrame, rules: MobilityRules = STANDARD.mobility) -> DataFrame:
     """How many rows and people of each role are pointed to each recommended role."""
@@ -76,10 +79,12 @@ def reachable_roles(moves: DataFrame) -> DataFrame:
 
     Moves are reduced to distinct steps, so the search costs what the role graph does, not the workforce.
     A graph within the broadcast limit goes to every executor, and Spark deals out the starting roles.
-    A larger one is searched by joins.
+    A larger one is searched by joins, and so is one whose roles times steps would keep a Python task too long.
     """
-    steps = materialize(moves.select(FROM_ROLE, TO_ROLE).distinct())
-    return _search_in_tasks(steps.frame) if steps.fits_broadcast else _search_by_joins(steps)
+    steps = materialize(moves.select(FROM_ROLE, TO_ROLE).distinct(), roles=F.approx_count_distinct(FROM_ROLE))
+    visits = steps.metrics["roles"] * steps.rows / moves.sparkSession.sparkContext.defaultParallelism
+    is_small = steps.fits_broadcast and visits <= _MAX_VISITS_PER_TASK
+    return _search_in_tasks(steps.frame) if is_small else _search_by_joins(steps)
 
 
 def _search_in_tasks(steps: DataFrame) -> DataFrame:

@@ -11,25 +11,32 @@ from crewgauge.functions.numeric import add_up
 from crewgauge.operators.health import SCORE_MEANS, with_all_scores
 from crewgauge.operators.pay import ANOMALY_SCORE, band_norms
 from crewgauge.operators.scoring import FLIGHT_SCORE, RISK
-from crewgauge.operators.skew import timelines
-from crewgauge.operators.snapshots import identified
+from crewgauge.operators.skew import SALT
+from crewgauge.operators.snapshots import first_per_key, identified
 from crewgauge.rules import STANDARD, Rules
 from crewgauge.schema import DATE, EMPLOYEE, SNAPSHOT_KEY, UNIT
 
 
 def latest_scores(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """One row per employee with the four scores of their last date, the highest if rows compete."""
+    """One row per employee with the four scores of their last date, the highest if rows compete.
+
+    Each input partition passes on only a person's last date in it, so few rows are shuffled, and those of
+    a shared placeholder id stay spread over many tasks.
+    """
     scored = identified(with_all_scores(rows, rules, band_norms(rows, rules.pay)))
-    days = timelines(
-        scored.select(*SNAPSHOT_KEY, F.lit(1).alias("snapshot_rows"), UNIT, *SCORE_MEANS),
-        EMPLOYEE,
-        DATE,
-        F.sum("snapshot_rows").alias("snapshot_rows"),
-        F.min(UNIT).alias(UNIT),
-        *(F.max(score).alias(score) for score in SCORE_MEANS),
+    scored = scored.select(*SNAPSHOT_KEY, UNIT, *SCORE_MEANS, F.spark_partition_id().alias(SALT))
+    recency = F.rank().over(Window.partitionBy(EMPLOYEE, SALT).orderBy(F.desc(DATE)))
+    days = (
+        scored.withColumn("_recency", recency)
+        .where("_recency = 1")
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            F.count("*").alias("snapshot_rows"),
+            F.min(UNIT).alias(UNIT),
+            *(F.max(score).alias(score) for score in SCORE_MEANS),
+        )
     )
-    next_day = F.lead(DATE).over(Window.partitionBy(EMPLOYEE).orderBy(DATE))
-    last_days = days.withColumn("_next_day", next_day).where("_next_day IS NULL").drop("_next_day")
+    last_days = first_per_key(days, [EMPLOYEE], [F.desc(DATE)])
     limits = {RISK: rules.attrition, FLIGHT_SCORE: rules.flight, ANOMALY_SCORE: rules.pay}
     alerts = add_up(F.when(F.col(score) >= limit.high_threshold, 1).otherwise(0) for score, limit in limits.items())
     status = {"is_current": F.col(DATE) >= latest_month(rows), "high_alerts": alerts}
