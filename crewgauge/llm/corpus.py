@@ -16,6 +16,9 @@ from crewgauge.functions.names import quoted
 from crewgauge.operators.skew import SALT, salt_hot_keys
 from crewgauge.workspace import shared_folder
 
+# Both sides of a join are given exactly this type, since an implicit cast of the key would cost a shuffle.
+IDENTITY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def document_id() -> Column:
     """The column ``doc_id`` as a long."""
@@ -33,7 +36,7 @@ def _stored_text() -> Column:
 
 def identity() -> Column:
     """A join key for a document that is never null, and that tells different texts under one id apart."""
-    return F.struct(document_id(), F.xxhash64(_stored_text()).alias("text_hash")).alias("identity")
+    return F.struct(document_id(), F.xxhash64(_stored_text())).cast(IDENTITY_TYPE).alias("identity")
 
 
 def whole_row() -> Column:
@@ -52,7 +55,9 @@ def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     others = F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text")).cast("string")
     rows = docs.select(identity(), whole_row(), F.xxhash64(others).alias("tie_break"))
     turn = F.row_number().over(Window.partitionBy("identity").orderBy("tie_break"))
-    return unfold_row(rows.withColumn("turn", turn).where("turn = 1").join(chosen, "identity", "left_semi"))
+    # An inner join shares the window's shuffle. A semi join would be moved below it and shuffle the texts again.
+    single = rows.withColumn("turn", turn).where("turn = 1")
+    return unfold_row(single.join(chosen.select(F.col("identity").cast(IDENTITY_TYPE)).distinct(), "identity"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

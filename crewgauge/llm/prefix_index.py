@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewgauge.llm.batches import ROW_BYTES, binaries, bounds_of, flat_bytes
-from crewgauge.llm.corpus import document_text, expose_package, identity
+from crewgauge.llm.corpus import IDENTITY_TYPE, document_text, expose_package, identity
 from crewgauge.llm.prefixes import UNIQUE, Similarity, frequency_levels
 from crewgauge.llm.shingles import hashed_sets
 from crewgauge.operators.skew import hot_keys, shuffle_partitions
@@ -30,8 +30,7 @@ _BUNDLES_PER_RANGE = 4
 # A node is, from its high bits down: how unusual its text is, its bundle, and its place in the bundle.
 _BUNDLE_BITS, _PLACE_BITS = 30, 24
 
-_INDEX_SCHEMA = """identity struct<doc_id: long, text_hash: long>, node long, n_shingles long,
-    text string, signatures array<long>"""
+_INDEX_SCHEMA = f"identity {IDENTITY_TYPE}, node long, n_shingles long, text string, signatures array<long>"
 
 
 def index_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -53,5 +53,10 @@ def test_survivors_keep_every_column(spark):
     assert sorted(drop_copies(docs).collect()) == sorted(docs.where("doc_id IN (0, 2)").collect())
 
 
+def test_the_surviving_rows_are_shuffled_once(spark, no_broadcasts):
+    plan = plan_of(drop_copies(spark.range(9).selectExpr("id AS doc_id", "string(id % 2) AS text")))
+    assert plan.partition("Range (")[0].count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert drop_copies(documents(spark, [])).collect() == []
