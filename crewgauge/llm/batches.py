@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -75,3 +77,10 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def flat_lists(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of lists. A null list is empty."""
     return rows.flatten().to_numpy(), bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy())
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold it while others run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewgauge.functions.names import quoted
+from crewgauge.llm.batches import release_memory
 from crewgauge.operators.skew import SALT, salt_hot_keys
 from crewgauge.workspace import shared_folder
 
@@ -88,5 +89,10 @@ def expose_package(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, function: Callable[[Iterator], Iterator], schema: str | pa.Schema) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
+
+    def task(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        release_memory()
+
     expose_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))
+    return frame.mapInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))

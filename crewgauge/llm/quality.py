@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crewgauge.functions.names import find_field
 from crewgauge.llm import sketches
-from crewgauge.llm.batches import flat_bytes, owners, ranges, slices
+from crewgauge.llm.batches import flat_bytes, owners, ranges, release_memory, slices
 from crewgauge.llm.corpus import document_id, document_text, expose_package, unfold_row, whole_row
 from crewgauge.llm.words import Words, number_pairs, number_windows
 from crewgauge.operators.joins import attach
@@ -150,6 +150,7 @@ def fences(sketched: DataFrame, keys: list[str], rules: QualityRules, min_docume
 def _count_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         yield pa.concat_arrays([_count(texts[rows]) for rows in slices(texts, _SLICE_BYTES)])
+    release_memory()
 
 
 def _count(texts: pa.Array) -> pa.StructArray:
