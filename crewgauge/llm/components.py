@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewgauge.llm.corpus import lookup
 from crewgauge.operators.lineage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes: ``node`` and ``root``, the smallest node that it can reach.
 
-    Roots have no row of their own. Rounds grow with the logarithm of a component's size, and each ends in a
-    reliable checkpoint. Neighbours are only aggregated and joined, never gathered, so that adaptive
-    execution can split the links of a large hub over many tasks.
+    Roots have no row of their own. Rounds grow with the logarithm of a component's size, and each step ends
+    in a reliable checkpoint. Neighbours are only aggregated and joined, never gathered, and the links of a
+    large hub are salted.
     """
-    edges = materialize(_downward(links.toDF("one", "other"))).frame
+    edges, steps = materialize(_downward(links.toDF("one", "other"))).frame, cycle((_large_star, _small_star))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges))).frame
+        edges = materialize(_downward(next(steps)(edges))).frame
     return edges
 
 
@@ -29,13 +32,13 @@ def _downward(pairs: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its smaller end to the smallest neighbour of that end."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").selectExpr("node", "nvl(smallest, root) AS root")
+    return lookup(edges, smallest, ["root"], "left").selectExpr("node AS one", "nvl(smallest, root) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    moved = edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
-    return _downward(moved.selectExpr("IF(root = smallest, node, root) AS one", "smallest AS other"))
+    moved = lookup(edges, edges.groupBy("node").agg(F.min("root").alias("smallest")), ["node"])
+    return moved.selectExpr("IF(root = smallest, node, root) AS one", "smallest AS other")
 
 
 def _are_stars(edges: DataFrame) -> bool:

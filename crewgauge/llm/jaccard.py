@@ -25,6 +25,7 @@ from crewgauge.llm.prefixes import Similarity
 from crewgauge.llm.tiles import Tile
 from crewgauge.operators.lineage import materialize
 from crewgauge.operators.skew import shuffle_partitions
+from crewgauge.workspace import scratch_folder
 
 BLOCK_SHINGLES = 1 << 18
 
@@ -44,15 +45,17 @@ def find_near_copies(
     any other. Repeated rows share their verdict, and of different texts under the smallest id one is kept.
     Other columns are ignored, and no rows give no rows.
     """
-    index = store(index_texts(docs, similarity))
-    worded = index.where("node IS NOT NULL").select("node", "identity", "n_shingles")
-    labelled = materialize(_with_labels(worded, _components(index, similarity, block_shingles))).frame
+    with scratch_folder(docs.sparkSession) as scratch:
+        index = store(index_texts(docs, similarity), scratch)
+        roots = _components(index, similarity, block_shingles)
+        rows = index.select("node", "identity", "n_shingles")
+        labelled = materialize(_with_labels(rows.where("node IS NOT NULL"), roots)).frame
+        alone = materialize(rows.where("node IS NULL")).frame
     first = F.min(F.struct(F.col("identity.doc_id").isNull(), "identity"))["identity"]
     components = labelled.groupBy("label").agg(first.alias("first"), F.count("*").alias("component_size"))
-    alone = index.where("node IS NULL").selectExpr("*", "identity AS first", "1L AS component_size")
     return (
         lookup(labelled, components, ["label"])
-        .unionByName(alone, allowMissingColumns=True)
+        .unionByName(alone.selectExpr("*", "identity AS first", "1L AS component_size"), allowMissingColumns=True)
         .selectExpr(
             "identity.doc_id",
             "n_shingles",
@@ -132,19 +135,20 @@ def _crossings(index: DataFrame, labelled: DataFrame) -> DataFrame:
     Such a pair includes a stray, a text outside the label that holds most of the signature. So only blocks
     with strays are paired with the others, and a few strays around a huge group cost little.
     """
-    held = _postings(index).join(labelled, "node").groupBy("signature", "label", "block")
-    held = held.agg(F.collect_list("node").alias("nodes"))
+    postings = _postings(index)
     disputed = (
-        held.groupBy("signature", "label")
-        .agg(F.sum(F.size("nodes")).alias("texts"))
+        postings.join(labelled, "node")
+        .groupBy("signature", "label")
+        .count()
         .groupBy("signature")
-        .agg(F.max_by("label", "texts").alias("majority"), F.count("*").alias("labels"))
+        .agg(F.max_by("label", "count").alias("majority"), F.count("*").alias("labels"))
         .where("labels > 1")
     )
     cells = (
-        held.join(materialize(disputed).frame, "signature")
+        lookup(postings, materialize(disputed).frame, ["signature"])
+        .join(labelled, "node")
         .groupBy("signature", "block", (F.col("label") != F.col("majority")).alias("stray"))
-        .agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
+        .agg(F.collect_list("node").alias("nodes"))
     )
     cells = materialize(cells).frame
     strays = cells.where("stray").selectExpr("signature", "block AS stray_block", "nodes AS stray_nodes")
