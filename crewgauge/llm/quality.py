@@ -31,6 +31,7 @@ REPEAT_WINDOW = 3
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _SLICE_BYTES = 1 << 20
+_SKETCH_KEYS = ("lang", "source", "signal")
 
 
 @dataclass(frozen=True)
@@ -112,12 +113,12 @@ def sketch_signals(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """A sketch per ``lang``, ``source`` and ``signal``, of all documents that pass the base rules."""
     values = [F.struct(F.lit(signal.name).alias("signal"), signal.value.alias("value")) for signal in rules.signals]
     rows = measured.where("NOT base_failed").select("lang", "source", F.inline(F.array(*values)))
-    return sketches.sketch(rows, ["lang", "source", "signal"], "value")
+    return sketches.sketch(rows, _SKETCH_KEYS, "value")
 
 
 def apply_fences(measured: DataFrame, sketched: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``outliers`` and ``kept``. The sketches may be stored ones, or the union of several."""
-    sketched = materialize(sketched.withColumn("corpus", F.lit(0))).frame
+    sketched = materialize(sketches.merge(sketched, _SKETCH_KEYS).withColumn("corpus", F.lit(0))).frame
     rows = measured.withColumn("corpus", F.lit(0))
     levels = {"of_source": ["lang", "source"], "of_language": ["lang"], "of_corpus": ["corpus"]}
     for level, keys in levels.items():
@@ -135,8 +136,7 @@ def apply_fences(measured: DataFrame, sketched: DataFrame, rules: QualityRules)
 
 def fences(sketched: DataFrame, keys: list[str], rules: QualityRules, min_documents: int = 1) -> DataFrame:
     """Per group with enough documents, the map ``fences`` from each signal to its ``low`` and ``high``."""
-    by_signal = [*keys, "signal"]
-    quartiles = sketches.quantiles(sketches.merge(sketched, by_signal), by_signal, lower=0.25, upper=0.75)
+    quartiles = sketches.quantiles(sketched, [*keys, "signal"], lower=0.25, upper=0.75)
     least = F.create_map(*(F.lit(part) for signal in rules.signals for part in (signal.name, signal.least_spread)))
     margin = rules.spreads * F.greatest(F.col("upper") - F.col("lower"), least[F.col("signal")])
     fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))

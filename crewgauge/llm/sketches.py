@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A quantile is off by at most this share of its value. Values below SMALLEST count as zero.
@@ -33,9 +33,11 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
-    """Per sketch, its ``count`` and under each name the least value with that share of values at or below it."""
-    group = Window.partitionBy(*keys)
-    share_reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
-    middle = F.when(F.col("bucket") > _ZERO_BUCKET, 2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1)).otherwise(0.0)
-    picks = [F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in shares.items()]
-    return sketches.withColumn("reached", share_reached).groupBy(*keys).agg(F.sum("count").alias("count"), *picks)
+    """Merge the sketches that agree in the keys, and give their ``count`` and each named quantile."""
+
+    def quantile(share: float) -> Column:
+        bucket = F.percentile("bucket", share, F.col("count"))
+        return F.when(bucket > _ZERO_BUCKET, 2 * F.pow(F.lit(_GROWTH), bucket) / (_GROWTH + 1)).otherwise(0.0)
+
+    picks = [quantile(share).alias(name) for name, share in shares.items()]
+    return sketches.groupBy(*keys).agg(F.sum("count").alias("count"), *picks)
