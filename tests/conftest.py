@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Tests that lose shuffle outputs on purpose do so far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
