@@ -63,7 +63,8 @@ def write_token_files(
     """Encode the texts by a ``tokenizers`` file, end each with ``end_id`` and write them to a new folder.
 
     A null or empty text is the end id alone. Rows without an id come first. Rows with the same id are all
-    written, ordered by their content. Other columns are ignored, and no rows give an index without files.
+    written, ordered by a hash of their content, and over as many files as they fill. Other columns are
+    ignored, and no rows give an index without files.
     """
     if min(block_tokens, file_tokens) < 1 or end_id < 0:
         raise ConfigError("Blocks and files must hold at least one id, and ids are not negative.")
@@ -79,7 +80,7 @@ def write_token_files(
         code = Code(code_lengths(counts, max_code_bits))
         parts = max(shuffle_partitions(spark), math.ceil(counts.sum() / file_tokens))
         written = map_batches(
-            tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids"),
+            _in_file_order(tokens, parts),
             lambda batches: _write_file(batches, uri, code, block_tokens, id_type),
             "part int, file string, n_tokens long",
         )
@@ -145,6 +146,13 @@ def _count_ids(tokens: DataFrame, vocabulary: int, id_type: np.dtype) -> np.ndar
     return counts
 
 
+def _in_file_order(tokens: DataFrame, parts: int) -> DataFrame:
+    """The stored rows in ranges by id. The range of a hot id is cut further by content, and then by row."""
+    keyed = tokens.withColumns({"content": F.xxhash64("ids"), "place": F.col("_metadata.row_index")})
+    ranged = keyed.repartitionByRange(parts, "doc_id", "content", "place")
+    return ranged.sortWithinPartitions("doc_id", "content").select(*tokens.columns)
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder_uri: str, code: Code, block: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:

@@ -74,6 +74,15 @@ def test_odd_documents_come_back_in_order_and_by_range(spark, tmp_path):
         assert unpacked(b"".join(run.ids for run in runs)) == list(chain(*expected))[start:stop]
 
 
+def test_copies_without_an_id_are_spread_over_files(spark, tmp_path):
+    ids = [None] * 1500 + list(range(1500))
+    docs = documents(spark, ["the same text"] * len(ids), ids)
+    write_token_files(docs, str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), end_id=2)
+    sizes = [file.n_tokens for file in spark.read.parquet(f"{tmp_path}/index").collect()]
+    assert max(sizes) < sum(sizes) / 4
+    assert [row.doc_id for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()] == ids
+
+
 def test_a_single_id_and_a_file_cut_short(spark, tmp_path):
     write_token_files(documents(spark, [None]), str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), end_id=2)
     assert unpacked(read_token_files(spark, str(tmp_path)).first().ids) == [2]
