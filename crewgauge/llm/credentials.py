@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crewgauge.errors import ConfigError
 from crewgauge.functions.names import find_field
 from crewgauge.llm.corpus import document_text, identity, unfold_row, whole_row
+from crewgauge.operators.joins import attach
 from crewgauge.operators.lineage import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -96,7 +97,7 @@ def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     span = F.struct("start", "end", "kind", "role", "strong", "partners").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", span)))["span"]
     findings = reported.groupBy("identity").agg(in_order.alias("spans"))
-    scanned = docs.select(identity(), whole_row()).join(findings, "identity", "left")
+    scanned = attach(docs.select(identity(), whole_row()), findings, ["identity"])
     return unfold_row(scanned.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
 

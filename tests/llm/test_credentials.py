@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from crewgauge.llm import queries
 from crewgauge.llm.credentials import redact_secrets, scan_secrets
+from tests.builders import plan_of, settings
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashes
 
 ACCESS = "AKIA" + "EXAMPLE0" * 2
@@ -93,3 +95,17 @@ def test_redaction_keeps_every_row_and_column(spark):
 
 def test_no_documents(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
+
+
+def test_few_findings_are_redacted_without_shuffling_the_texts(spark):
+    docs = spark.range(9).selectExpr("id AS doc_id", "IF(id = 0, 'token = made-up-value', 'clean') AS text")
+    assert "Exchange hashpartitioning" not in plan_of(redact_secrets(docs))
+
+
+def test_a_much_repeated_row_is_spread_over_tasks(spark, no_broadcasts):
+    ids = spark.range(16_000, numPartitions=16).selectExpr("IF(id % 2 = 0, id, NULL) AS doc_id")
+    docs = ids.selectExpr("doc_id", "IF(doc_id IS NULL, 'token = made-up-value', 'clean') AS text")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = scan_secrets(docs).selectExpr("spark_partition_id() AS task", "size(spans) AS spans").collect()
+    assert Counter(row.spans for row in rows) == {0: 8000, 1: 8000}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
