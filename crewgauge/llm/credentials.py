@@ -30,7 +30,8 @@ class Detector:
 
     The patterns are Java regular expressions without capturing groups. Matches are leftmost and do not
     overlap; those whose value lacks ``accept`` are then dropped. Every match holds one of the ``cues``,
-    if any are given, which spares most texts the pattern.
+    if any are given, and ``unbroken`` characters in a row without white space. Both are cheap to look for,
+    which spares most texts the pattern.
     """
 
     kind: str
@@ -40,27 +41,35 @@ class Detector:
     accept: str = ""
     cues: tuple[str, ...] = ()
     strong: bool = False
+    unbroken: int = 0
 
     @property
     def pattern(self) -> str:
         return f"(?:{self.lead})({self.value})"
 
-    def occurs_in(self, text: Column) -> Column:
+    def may_occur_in(self, text: Column) -> Column:
         cued = reduce(or_, map(text.contains, self.cues)) if self.cues else F.lit(True)
-        return cued & text.rlike(self.pattern)
+        if not self.unbroken:
+            return cued
+        # Strides to the farthest white space in range, which is far quicker than trying every position.
+        return cued & text.rlike(rf"(?s)^(?:.{{0,{self.unbroken - 1}}}\s)*+.{{{self.unbroken}}}")
+
+    def occurs_in(self, text: Column) -> Column:
+        return self.may_occur_in(text) & text.rlike(self.pattern)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
 _SIGNS = (":", "=")
+_MIXED = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*\d)"
 
 DETECTORS = (
     Detector("assign", SECRET, _VALUE, f"(?i:password|passwd|secret|token|api_?key){_IS}", ".{8}", _SIGNS, strong=True),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", cues=("AKIA",), strong=True),
-    Detector("hex", SECRET, "[0-9a-f]{32,}", strong=True),
+    Detector("hex", SECRET, "[0-9a-f]{32,}", strong=True, unbroken=32),
     Detector("password", SECRET, _VALUE, f"(?i:passw(?:or)?d|passphrase|pwd|secret|api_?key){_IS}", ".{4}", _SIGNS),
     Detector("url_password", SECRET, r"[^\s/@]{1,256}(?=@)", r"://[^\s:/@]{1,128}:", cues=("://",)),
-    Detector("opaque", SECRET, r"[A-Za-z0-9+/_-]{20,}=*", r"""(?<![^\s"'])""", r"^(?=.*[a-z])(?=.*[A-Z])(?=.*\d)"),
+    Detector("opaque", SECRET, r"[A-Za-z0-9+/_-]{20,}=*", r"""^|[\x20\t\n\x0B\f\r"']""", _MIXED, unbroken=20),
     Detector(
         "account",
         IDENTIFIER,
@@ -120,7 +129,9 @@ def redact_secrets(
 def _find_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """One row per candidate part, with its span and the number of its scope. No text is shuffled."""
     text = F.col("text")
-    suspects = docs.select(identity(), document_text()).where(reduce(or_, (d.occurs_in(text) for d in detectors)))
+    # Every link has a secret at one end, so a text with neither a secret nor a strong part has nothing to report.
+    telling = [detector.occurs_in(text) for detector in detectors if detector.strong or detector.role == SECRET]
+    suspects = docs.select(identity(), document_text()).where(reduce(or_, telling, F.lit(False)))
     every_match = F.concat(*(_matches(text, d, number) for number, d in enumerate([*detectors, _SCOPE_END])))
     matches = suspects.select("identity", F.inline(every_match)).distinct().repartition("identity")
 
@@ -144,7 +155,7 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
         F.regexp_extract_all(text, pattern, 0).alias("whole"),
         F.regexp_extract_all(text, pattern, 1).alias("value"),
     )
-    return F.transform(
+    found = F.transform(
         F.filter(pieces, lambda piece: piece["whole"].isNotNull()),
         lambda piece, place: F.struct(
             F.lit(number).alias("detector"),
@@ -157,6 +168,7 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             piece["value"].rlike(detector.accept).alias("accepted"),
         ),
     )
+    return F.when(detector.may_occur_in(text), found).otherwise(F.array())
 
 
 def _link_parts(parts: DataFrame, reach: int) -> DataFrame:

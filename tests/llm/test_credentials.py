@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 from crewgauge.llm import queries
-from crewgauge.llm.credentials import redact_secrets, scan_secrets
+from crewgauge.llm.credentials import DETECTORS, ENDPOINT, redact_secrets, scan_secrets
 from tests.builders import plan_of, settings
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashes
 
@@ -69,6 +69,24 @@ def test_weak_parts_need_a_complementary_part(spark):
     ]
 
 
+def test_values_of_just_the_least_length_are_found_at_every_offset(spark):
+    short = OPAQUE[:20]
+    leads = ["", *(f"{('😀 ab ' * 9)[:offset]}{gap}" for offset in range(40) for gap in " \t\n\v\f\r\"'")]
+    cases = {
+        HEX: [("hex", HEX)],
+        HEX[:31]: [],
+        f"{short} user=bob": [("opaque", short), ("account", "bob")],
+        f"{short[:19]} user=bob": [],
+        f"user=bob {short} {short}": [("account", "bob"), ("opaque", short), ("opaque", short)],
+    }
+    assert findings(spark, [lead + case for lead in leads for case in cases]) == [*cases.values()] * len(leads)
+
+
+def test_detectors_without_any_secret_report_nothing(spark):
+    endpoints = [detector for detector in DETECTORS if detector.role == ENDPOINT]
+    assert findings(spark, ["host=db.example pwd=tiger"], detectors=endpoints) == [[]]
+
+
 def test_links_end_with_the_scope_and_the_reach(spark):
     texts = [
         f"user=alice{between}pwd=tiger" for between in ("\n\n", "\n \r\n", "\n[other]\n", " " * 17, " " * 16, "\n")
