@@ -8,6 +8,8 @@ Only built-in Spark functions are used.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from crewgauge.operators.lineage import materialize
 # Every run of ASCII white space but a lone space, which needs no replacing.
 _SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
+# What is left of such runs once line feeds are spaces, and each pair of spaces is one.
+_RARE_SPACING = ("  ", "\t", "\v", "\f", "\r")
+
 
 def sha256(content: Column) -> Column:
     """The digest in lower-case hexadecimal."""
@@ -31,8 +36,7 @@ def find_copies(docs: DataFrame, salts: int = 256, digest: Callable[[Column], Co
     empty. The smallest id of a group is kept. A null id loses to any other. Repeated rows all count
     toward ``group_size`` and share their verdict. Other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(identity(), F.regexp_replace(document_text(), _SPACING, " ").alias("content"))
-    rows = rows.select("identity", "identity.doc_id", "content", digest(F.col("content")).alias("digest"))
+    rows = _contents(docs).select("identity", "identity.doc_id", "content", digest(F.col("content")).alias("digest"))
 
     # A digest that stands for one text is enough to hand the verdict back. Only others keep their text.
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
@@ -71,3 +75,15 @@ def drop_copies(docs: DataFrame, salts: int = 256) -> DataFrame:
     kept = find_copies(docs, salts).where("kept").groupBy("digest", "doc_id")
     first = F.struct("doc_id", F.min("identity.text_hash").alias("text_hash"))
     return keep_only(docs, kept.agg(first.alias("identity")))
+
+
+def _contents(docs: DataFrame) -> DataFrame:
+    """The ``identity`` of each row, and as ``content`` its text with one space for each run of white space.
+
+    Plain replacements settle lines and paragraphs at a tenth of the pattern's cost. It finishes what they leave.
+    """
+    one_line = F.replace(document_text(), F.lit("\n"), F.lit(" "))
+    rows = docs.select(identity(), F.replace(one_line, F.lit("  "), F.lit(" ")).alias("text"))
+    text = F.col("text")
+    finished = F.when(reduce(or_, map(text.contains, _RARE_SPACING)), F.regexp_replace(text, _SPACING, " "))
+    return rows.select("identity", finished.otherwise(text).alias("content"))

@@ -1,5 +1,7 @@
+import hashlib
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +31,12 @@ def test_groups_follow_the_content_whatever_the_digest(spark, no_broadcasts, dig
     assert by_id(found, "keep_id", "group_size", "kept") == expected
 
 
+def test_every_short_mix_of_white_space_becomes_single_spaces(spark):
+    texts = ["".join(letters) for letters in product("é \t\n\v\f\r\u00a0", repeat=4)]
+    digests = [hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text).encode()).hexdigest() for text in texts]
+    assert by_id(find_copies(documents(spark, texts)), "digest") == dict(enumerate(digests))
+
+
 def test_partitions_combine_their_own_copies_before_the_salted_shuffle(spark):
     rows = spark.range(100).selectExpr("id AS doc_id", "string(id % 2) AS content", "id % 2 AS digest")
     steps = re.findall(
