@@ -32,6 +32,7 @@ REPEAT_WINDOW = 3
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _SLICE_BYTES = 1 << 20
 _SKETCH_KEYS = ("lang", "source", "signal")
+_LEVELS = {"of_source": ["lang", "source"], "of_language": ["lang"]}
 
 
 @dataclass(frozen=True)
@@ -118,15 +119,18 @@ def sketch_signals(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 def apply_fences(measured: DataFrame, sketched: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``outliers`` and ``kept``. The sketches may be stored ones, or the union of several."""
-    sketched = materialize(sketches.merge(sketched, _SKETCH_KEYS).withColumn("corpus", F.lit(0))).frame
-    rows = measured.withColumn("corpus", F.lit(0))
-    levels = {"of_source": ["lang", "source"], "of_language": ["lang"], "of_corpus": ["corpus"]}
+    varies = {key: F.min(key) != F.max(key) for key in ("lang", "source")}
+    merged = materialize(sketches.merge(sketched, _SKETCH_KEYS), **varies)
+    # A sole source has the fences of its language, and a sole language those of the corpus.
+    levels = {level: keys for level, keys in _LEVELS.items() if merged.metrics[keys[-1]]}
+    rows = measured
     for level, keys in levels.items():
-        least = 1 if level == "of_corpus" else rules.min_documents
-        rows = attach(rows, fences(sketched, keys, rules, least).withColumnRenamed("fences", level), keys)
+        own = fences(merged.frame, keys, rules, rules.min_documents)
+        rows = attach(rows, own.withColumnRenamed("fences", level), keys)
+    rows = rows.withColumn("of_corpus", materialize(fences(merged.frame, [], rules)).frame.scalar())
 
     def outlier(signal: Signal) -> Column:
-        fence = F.coalesce(*levels)[signal.name]
+        fence = F.coalesce(*levels, "of_corpus")[signal.name]
         too_low = (signal.value < fence["low"]) & F.lit(signal.two_sided)
         return F.when(too_low | (signal.value > fence["high"]), signal.name)
 

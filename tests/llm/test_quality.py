@@ -6,6 +6,7 @@ import pytest
 
 from crewgauge.llm import queries, sketches
 from crewgauge.llm.quality import assess_quality, keep_good_documents
+from tests.builders import plan_of
 from tests.llm.samples import ODD_TEXTS, WORD, by_id, documents, prose, sample_texts, with_clashes
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -69,3 +70,9 @@ def test_the_filter_passes_on_repeated_rows_and_every_column(spark):
 def test_no_documents(spark):
     assert keep_good_documents(documents(spark, [])).collect() == []
     assert assess_quality(documents(spark, [])).collect() == []
+
+
+def test_fences_arrive_without_a_nested_loop_or_a_second_count(spark):
+    plan = plan_of(keep_good_documents(documents(spark, [prose(60, 1)])))
+    assert "NestedLoop" not in plan
+    assert plan.count("ArrowEvalPython") == 1
