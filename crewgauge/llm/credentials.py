@@ -93,17 +93,17 @@ _SCOPE_END = Detector("scope_end", "", r"\n(?=[\x20\t\r]*\n|\[[\w\x20.-]{1,80}\]
 def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 200) -> DataFrame:
     """The documents with the column ``spans``: what was found in each, by start and then by detector.
 
-    A span has ``start`` and ``end`` (code points from 0, end exclusive), ``kind``, ``role``, ``strong`` and
-    ``partners``, the starts of the parts that it is linked to. A secret is linked to each identifier and
-    endpoint of its scope that is at most ``reach`` characters away. A weak part is left out if it has no
-    partner, or if an earlier detector found the same span.
+    A span has ``start`` and ``end`` (code points from 0, end exclusive), ``kind``, ``role``, ``strong``,
+    ``partners``, the starts of the parts that it is linked to, and ``match_start``, where its lead begins.
+    A secret is linked to each identifier and endpoint of its scope that is at most ``reach`` characters
+    away. A weak part is left out if it has no partner, or if an earlier detector found the same span.
 
     Null and empty texts have no spans. Every row stays, also repeated ones and those without an id.
     """
     if reach < 1:
         raise ConfigError("reach must be at least one character.")
     reported = _link_parts(materialize(_find_parts(docs, detectors)).frame, reach).where("strong OR size(partners) > 0")
-    span = F.struct("start", "end", "kind", "role", "strong", "partners").alias("span")
+    span = F.struct("start", "end", "kind", "role", "strong", "partners", "match_start").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", span)))["span"]
     findings = reported.groupBy("identity").agg(in_order.alias("spans"))
     scanned = attach(docs.select(identity(), whole_row()), findings, ["identity"])
@@ -141,9 +141,9 @@ def _find_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     scope = F.count_if(ends_scope).over(Window.partitionBy("identity").orderBy("start"))
     finder = F.min("detector").over(Window.partitionBy("identity", "start", "end"))
     return (
-        spans.withColumns({"scope": scope, "finder": finder})
+        spans.withColumns({"scope": scope, "finder": finder, "match_start": F.col("end") - F.col("match_width")})
         .where(~ends_scope & F.expr("strong OR detector = finder"))
-        .select("identity", "scope", "start", "end", "detector", "kind", "role", "strong")
+        .select("identity", "scope", "start", "end", "detector", "kind", "role", "strong", "match_start")
     )
 
 
@@ -165,6 +165,7 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             place.alias("place"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("step"),
             F.length(piece["value"]).alias("width"),
+            F.length(piece["whole"]).alias("match_width"),
             piece["value"].rlike(detector.accept).alias("accepted"),
         ),
     )

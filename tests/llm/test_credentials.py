@@ -22,9 +22,9 @@ STRONG = (
 )
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in STRONG
         for match in pattern.finditer(text or "")
         if len(match[1]) >= least
@@ -43,10 +43,22 @@ def test_sample_matches_brute_force(spark, sample_folder):
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in STRONG]
         return *counts, hashlib.sha256(listed.encode()).hexdigest()
 
-    expected = {doc_id: summary(strong_spans(text)) for doc_id, text in sample_texts(sample_folder).items()}
+    expected = {doc_id: summary(strong_spans(text, group=0)) for doc_id, text in sample_texts(sample_folder).items()}
     assert by_id(queries.secret_spans(spark, sample_folder), "n_assign", "n_access", "n_hex", "base_sha256") == expected
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        f'😀 token = "{HEX}"': ("assign:2:43,hex:11:43", "assign:2:43,hex:11:43"),
+        f"{ACCESS} my_API_KEY:12345678": ("access:0:20,assign:24:40", "access:0:20,assign:24:40"),
+        "user=token=12345678": ("assign:5:19", "assign:5:19,account:5:10"),
+        "password = 1234567": ("", ""),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(hashlib.sha256(strong.encode()).hexdigest(), spans) for strong, spans in cases.values()]
+    assert by_id(queries.secret_spans(spark, str(tmp_path)), "base_sha256", "spans") == dict(enumerate(expected))
+
+
 def test_strong_spans_match_brute_force_on_scrambled_fragments(spark):
     draw = random.Random(3)
     fragments = ["token", "API_KEY", "PassWord", "toKen", "=", "=", " : ", '"', "'", " ", "\n\n", "😀é", "abc", "AKIA"]
