@@ -14,7 +14,7 @@ from crewgauge.functions.names import quoted
 
 SALT = "_salt"
 
-# Share of the rows that is looked at to spot hot keys. It only steers where rows go, never a result.
+# Share of the rows that is looked at to spot hot keys and size a shuffle. It only steers where rows go, never a result.
 _PROBE_FRACTION = 0.01
 
 # A key is hot when it would fill more than a quarter of an average shuffle partition.
@@ -22,6 +22,9 @@ _PIECES_PER_PARTITION = 4
 
 _COPIES_PER_RUN = 1024
 
+# A task holds all of its groups in memory, at some 650 bytes each if they have eight means.
+_ROWS_PER_TASK = 250_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
@@ -34,12 +37,18 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     There cannot be more than four of them per shuffle partition, whatever the size of the table.
     """
+    return _probe(rows, key_hash)[0]
+
+
+def _probe(rows: DataFrame, key_hash: Column) -> tuple[dict[int, int], float]:
+    """The hot keys, and from the same pass an estimate of the number of rows."""
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     probed = Observation()
     sizes = rows.select(key_hash.alias("_key_hash")).sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
     largest = sizes.observe(probed, F.sum("count").alias("rows")).orderBy(F.desc("count")).take(pieces)
     total = probed.get["rows"] if largest else 0
-    return {found: math.ceil(size * pieces / total) for found, size in largest if size * pieces > total}
+    hot = {found: math.ceil(size * pieces / total) for found, size in largest if size * pieces > total}
+    return hot, total / _PROBE_FRACTION
 
 
 def salt_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
@@ -91,11 +100,17 @@ def timelines(rows: DataFrame, key: str, period: str, *aggregates: Column) -> Da
     would put all rows of a hot key in one task. Here only hot keys are grouped beforehand, which leaves
     them one row per period. So each aggregate must be named like its input column and leave a single
     value as it is, as ``min``, ``max``, ``sum`` and ``avg`` do.
+
+    A table that is too large for the session's shuffle partitions gets more of them, so the memory of a
+    task does not grow with the table.
     """
-    if hot := hot_keys(rows, F.xxhash64(quoted(key))):
+    hot, size = _probe(rows, F.xxhash64(quoted(key)))
+    if hot:
         is_hot = _among(f"xxhash64({quoted(key)})", hot)
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(key, period).agg(*aggregates))
-    return rows.repartition(key).groupBy(key, period).agg(*aggregates)
+    tasks = math.ceil(size / _ROWS_PER_TASK)
+    by_key = rows.repartition(tasks, key) if tasks > shuffle_partitions(rows.sparkSession) else rows.repartition(key)
+    return by_key.groupBy(key, period).agg(*aggregates)
 
 
 def _among(hash_sql: str, hashes: Iterable[int]) -> Column:
