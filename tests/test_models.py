@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,10 +19,12 @@ from crewgauge.models.expected_pay import LABELS, MEASURES, with_expected_pay
 from crewgauge.models.logistic import fit_weights
 from crewgauge.models.next_role import predict_moves
 from crewgauge.models.shapley import explain_predictions, read_leaves
+from crewgauge.operators import skew
 from crewgauge.queries import learned, streams
 from crewgauge.queries.careers import ROLE_MOVES
-from crewgauge.sources.extracts import SEPARATIONS, read_extract, read_workforce
-from tests.builders import day, fail, frame, rows_of, sorted_rows
+from crewgauge.sources.extracts import CURATED, SEPARATIONS, read_extract, read_workforce
+from tests.awkward import awkward_extracts
+from tests.builders import day, fail, frame, rows_of, settings, sorted_rows, write_extracts
 from tests.comparison import run_sql, sql_rows
 
 CASES_SQL = f"""
@@ -121,6 +124,26 @@ def test_later_exits_do_not_affect_a_probability(spark, awkward_folder):
     assert probabilities(exits) == pytest.approx(probabilities(exits.where(F.col("separation_date") < HOLDOUT)))
 
 
+@pytest.fixture
+def crowded_folder(spark, tmp_path, monkeypatch):
+    """20,000 people with a case before the holdout and one in it: too many for the session's two partitions."""
+    people = [10**9 + number // 2 for number in range(40_000)]
+    snapshots = pa.table({"employee_id": people, "snapshot_date": [day("2025-06-30"), HOLDOUT] * 20_000})
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 4000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield write_extracts(tmp_path, awkward_extracts() | {CURATED: snapshots})
+
+
+def assert_in_small_tasks(cases):
+    tasks = Counter(rows_of(cases.select(F.spark_partition_id())))
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 4000
+
+
+def test_many_cases_are_scored_in_small_tasks(spark, crowded_folder):
+    assert_in_small_tasks(learned.attrition_boosted_model(spark, crowded_folder))
+
+
 @pytest.fixture(scope="module")
 def toy_model(spark):
     """A model of made-up cases in which a and b act together, and a missing c is telling."""
