@@ -144,6 +144,10 @@ def test_many_cases_are_scored_in_small_tasks(spark, crowded_folder):
     assert_in_small_tasks(learned.attrition_boosted_model(spark, crowded_folder))
 
 
+def test_many_cases_are_explained_in_small_tasks(spark, crowded_folder):
+    assert_in_small_tasks(learned.attrition_model_explanations(spark, crowded_folder))
+
+
 @pytest.fixture(scope="module")
 def toy_model(spark):
     """A model of made-up cases in which a and b act together, and a missing c is telling."""
