@@ -148,6 +148,19 @@ def test_many_cases_are_explained_in_small_tasks(spark, crowded_folder):
     assert_in_small_tasks(learned.attrition_model_explanations(spark, crowded_folder))
 
 
+def test_the_served_model_is_trained_in_small_tasks(spark, crowded_folder, monkeypatch):
+    seen = []
+
+    def train(cases, until):
+        seen.append(cases.where(F.col("snapshot_date") <= until))
+        return train_leave_model(cases, until)
+
+    monkeypatch.setattr(learned, "train_leave_model", train)
+    streams.attrition_model_serving(spark, crowded_folder)
+    (training,) = seen
+    assert_in_small_tasks(training)
+
+
 @pytest.fixture(scope="module")
 def toy_model(spark):
     """A model of made-up cases in which a and b act together, and a missing c is telling."""
