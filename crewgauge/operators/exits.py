@@ -16,10 +16,14 @@ def with_days_to_exit(cases: DataFrame, separations: DataFrame) -> DataFrame:
 
     ``cases`` has one row per employee and date, and a person's exits are kept as distinct dates, so the
     calendar bounds what one id brings to either side of the join.
+
+    Each task holds only the exits of its own people. Judging by their small files, Spark would otherwise
+    broadcast millions of them. Cases from ``timelines`` are neither shuffled nor sorted for this.
     """
     exits = filled(separations, EMPLOYEE, EXIT_DATE).groupBy(EMPLOYEE).agg(F.collect_set(EXIT_DATE).alias("_exits"))
     next_exit = F.array_min(F.filter("_exits", lambda day: day > F.col(DATE)))
-    return cases.join(exits, EMPLOYEE, "left").withColumn(DAYS_TO_EXIT, F.datediff(next_exit, DATE)).drop("_exits")
+    joined = cases.join(exits.hint("shuffle_hash"), EMPLOYEE, "left")
+    return joined.withColumn(DAYS_TO_EXIT, F.datediff(next_exit, DATE)).drop("_exits")
 
 
 def left_within(days: int) -> Column:

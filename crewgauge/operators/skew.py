@@ -102,14 +102,16 @@ def timelines(rows: DataFrame, key: str, period: str, *aggregates: Column) -> Da
     value as it is, as ``min``, ``max``, ``sum`` and ``avg`` do.
 
     A table that is too large for the session's shuffle partitions gets more of them, so the memory of a
-    task does not grow with the table.
+    task does not grow with the table. Their number is left to Spark only if all rows fit in one task:
+    it merges partitions by their compressed size, which is a small part of what their groups take in memory.
     """
     hot, size = _probe(rows, F.xxhash64(quoted(key)))
     if hot:
         is_hot = _among(f"xxhash64({quoted(key)})", hot)
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(key, period).agg(*aggregates))
-    tasks = math.ceil(size / _ROWS_PER_TASK)
-    by_key = rows.repartition(tasks, key) if tasks > shuffle_partitions(rows.sparkSession) else rows.repartition(key)
+    # With fewer partitions than the session's, a later join by key would shuffle these rows again.
+    tasks = max(math.ceil(size / _ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    by_key = rows.repartition(tasks, key) if size > _ROWS_PER_TASK else rows.repartition(key)
     return by_key.groupBy(key, period).agg(*aggregates)
 
 

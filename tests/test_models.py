@@ -24,7 +24,7 @@ from crewgauge.queries import learned, streams
 from crewgauge.queries.careers import ROLE_MOVES
 from crewgauge.sources.extracts import CURATED, SEPARATIONS, read_extract, read_workforce
 from tests.awkward import awkward_extracts
-from tests.builders import day, fail, frame, rows_of, settings, sorted_rows, write_extracts
+from tests.builders import day, fail, frame, plan_of, rows_of, settings, sorted_rows, write_extracts
 from tests.comparison import run_sql, sql_rows
 
 CASES_SQL = f"""
@@ -134,6 +134,13 @@ def crowded_folder(spark, tmp_path, monkeypatch):
         yield write_extracts(tmp_path, awkward_extracts() | {CURATED: snapshots})
 
 
+@pytest.fixture
+def thinly_spread_folder(spark, crowded_folder, no_broadcasts):
+    """The same people in a session with enough partitions, each so light that Spark would merge them all."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        yield crowded_folder
+
+
 def assert_in_small_tasks(cases):
     tasks = Counter(rows_of(cases.select(F.spark_partition_id())))
     assert tasks.total() == 20_000
@@ -144,10 +151,24 @@ def test_many_cases_are_scored_in_small_tasks(spark, crowded_folder):
     assert_in_small_tasks(learned.attrition_boosted_model(spark, crowded_folder))
 
 
+def test_scoring_tasks_are_not_merged_into_large_ones(spark, thinly_spread_folder):
+    assert_in_small_tasks(learned.attrition_boosted_model(spark, thinly_spread_folder))
+
+
+def test_no_task_holds_all_exits(spark, awkward_folder):
+    cases = attrition_cases(read_workforce(spark, awkward_folder), read_extract(spark, awkward_folder, SEPARATIONS))
+    assert any(case.left_90d for case in cases.collect())
+    assert "BroadcastExchange" not in plan_of(cases)
+
+
 def test_many_cases_are_explained_in_small_tasks(spark, crowded_folder):
     assert_in_small_tasks(learned.attrition_model_explanations(spark, crowded_folder))
 
 
+def test_explaining_tasks_are_not_merged_into_large_ones(spark, thinly_spread_folder):
+    assert_in_small_tasks(learned.attrition_model_explanations(spark, thinly_spread_folder))
+
+
 def test_the_served_model_is_trained_in_small_tasks(spark, crowded_folder, monkeypatch):
     seen = []
 
@@ -161,6 +182,22 @@ def test_the_served_model_is_trained_in_small_tasks(spark, crowded_folder, monke
     assert_in_small_tasks(training)
 
 
+def test_the_served_models_training_tasks_are_not_merged_into_large_ones(spark, thinly_spread_folder, monkeypatch):
+    seen = []
+
+    def train(cases, until):
+        seen.append(cases.where(F.col("snapshot_date") <= until))
+        return train_leave_model(cases, until)
+
+    monkeypatch.setattr(learned, "train_leave_model", train)
+    streams.attrition_model_serving(spark, thinly_spread_folder)
+    (training,) = seen
+    # Asking for the label keeps the join to the exits in the plan, which must not gather the cases either.
+    tasks = Counter(task for task, _ in rows_of(training.select(F.spark_partition_id(), "left_90d")))
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 4000
+
+
 @pytest.fixture(scope="module")
 def toy_model(spark):
     """A model of made-up cases in which a and b act together, and a missing c is telling."""

@@ -109,6 +109,17 @@ def test_timelines_add_tasks_as_a_table_outgrows_the_shuffle_partitions(spark, k
     assert max(held) < groups / 4
 
 
+@pytest.mark.parametrize(("key", "groups"), [("id DIV 2", 600_000), ("IF(id < 200000, 0, id DIV 2)", 400_002)])
+def test_timelines_keep_small_tasks_where_spark_would_merge_partitions(spark, key, groups):
+    rows = spark.range(600_000).selectExpr(f"{key} AS key", "id % 2 AS day", "1 AS n")
+    merging = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    with settings(spark, merging):
+        days = timelines(rows, "key", "day", F.sum("n").alias("n")).withColumn("task", F.spark_partition_id())
+        _, held, totals = zip(*rows_of(days.groupBy("task").agg(F.count("*"), F.sum("n"))))
+    assert (sum(held), sum(totals)) == (groups, 600_000)
+    assert max(held) < groups / 4
+
+
 def test_an_as_of_join_takes_the_version_in_force(spark):
     rows = frame(spark, "key int, day int", (1, 4), (1, 5), (1, 5), (1, 9), (1, None), (2, 9), (None, 9))
     history = frame(spark, "key int, day int, grade string", (1, 5, "A"), (1, 8, None), (1, None, "X"), (None, 1, "Y"))
