@@ -115,8 +115,7 @@ def train_leave_model(
     with scratch_copy(cases.where(F.col(DATE) <= trained_until).select(DATE, LEFT, *features)) as training:
         cuts = _cut_points(training, features, bins)
         labels = [F.col(LEFT).cast("double").alias("label"), *_periods(training, validation_days)]
-        binned = training.select(*labels, *_bins(cuts))
-        merged = binned.groupBy(*binned.columns).agg(F.count("*").alias("weight"))
+        merged = _merge_alike(training.select(*labels, *_bins(cuts)), max(bins, 2))
         weight = F.col("weight")
         cells = materialize(
             merged.select("label", "late", "early", weight, F.array(*features).alias(BINS)),
@@ -163,6 +162,24 @@ def _bins(cuts: Mapping[str, Sequence[float]]) -> list[Column]:
     return binned
 
 
+def _merge_alike(binned: DataFrame, levels: int) -> DataFrame:
+    """The distinct rows, each with its number as ``weight``. All values are whole, from -1 to below ``levels``.
+
+    A task holds every distinct row of its input in memory, at eight bytes a column. So the rows are
+    grouped with their columns packed into as few longs as hold them, and are unpacked afterwards.
+    """
+    bits = levels.bit_length()
+    packed, unpacked = {}, []
+    for place, field in enumerate(binned.schema):
+        word, slot = divmod(place, 63 // bits)
+        name, shift = f"_packed_{word}", slot * bits
+        packed[name] = packed.get(name, 0) + F.shiftleft(F.col(field.name).cast("long") + 1, shift)
+        value = F.shiftright(name, shift).bitwiseAND(2**bits - 1) - 1
+        unpacked.append(value.cast(field.dataType).alias(field.name))
+    counted = binned.withColumns(packed).groupBy(*packed).agg(F.count("*").alias("weight"))
+    return counted.select(*unpacked, "weight")
+
+
 def _vectors(binned: DataFrame) -> DataFrame:
     return binned.withColumn("features", array_to_vector(F.col(BINS).cast("array<double>")))
 

@@ -24,7 +24,7 @@ def attach(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how
     if stored.fits_broadcast:
         return rows.join(stored.hinted, list(keys), how)
     salted_rows, salted_lookup = salt_hot_keys(rows, [stored.frame], keys)
-    return salted_rows.join(salted_lookup, [*keys, SALT], how).drop(SALT)
+    return salted_rows.join(salted_lookup.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def attach_lazily(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

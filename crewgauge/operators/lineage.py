@@ -41,8 +41,12 @@ class Stored:
 
     @property
     def hinted(self) -> DataFrame:
-        """The frame, marked for broadcast if it is small enough. For joins whose other side has no hot key."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+        """The frame, marked for broadcast if it is small enough. For joins whose other side has no hot key.
+
+        A larger one is marked for a sort-merge join. Spark estimates a checkpoint from the compressed files
+        that it came from, and would otherwise broadcast it at many times the limit.
+        """
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
 
     def select(self, *names: str, **renamed: str) -> Stored:
         """Some of the columns, under their own names or under new ones (``new="old"``), still measured."""

@@ -110,7 +110,7 @@ def _newer_than_stored(updates: Stored, stored: DataFrame, keys: Sequence[str],
     key_columns, position = [*map(quoted, keys)], F.struct(*map(quoted, sequence))
     rivals = attach(filled(stored, *sequence), updates.select(*keys), keys, "left_semi")
     reached = rivals.groupBy(*key_columns).agg(F.max(position).alias("_reached"))
-    outrun = updates.frame.join(reached, list(keys)).where(position <= F.col("_reached"))
+    outrun = updates.hinted.join(reached, list(keys)).where(position <= F.col("_reached"))
     stale = materialize(outrun.select(*key_columns))
     return materialize(attach(updates.frame, stale, keys, "left_anti")) if stale.rows else updates
 

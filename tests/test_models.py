@@ -4,7 +4,9 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewgauge.errors import NotConverged
+from crewgauge.models import boosted
 from crewgauge.models.boosted import LeaveModel, Settings, train_leave_model
 from crewgauge.models.cases import FEATURES, attrition_cases
 from crewgauge.models.expected_pay import LABELS, MEASURES, with_expected_pay
@@ -20,6 +23,7 @@ from crewgauge.models.logistic import fit_weights
 from crewgauge.models.next_role import predict_moves
 from crewgauge.models.shapley import explain_predictions, read_leaves
 from crewgauge.operators import skew
+from crewgauge.operators.lineage import materialize
 from crewgauge.queries import learned, streams
 from crewgauge.queries.careers import ROLE_MOVES
 from crewgauge.sources.extracts import CURATED, SEPARATIONS, read_extract, read_workforce
@@ -198,6 +202,30 @@ def test_the_served_models_training_tasks_are_not_merged_into_large_ones(spark,
     assert max(tasks.values()) < 4000
 
 
+@pytest.mark.parametrize(("features", "bins", "numbers"), [(8, 10, 1), (20, 16, 2)])
+def test_alike_cases_are_merged_exactly_under_a_narrow_key(spark, monkeypatch, features, bins, numbers):
+    chance, names, stored = random.Random(3), [f"f{place}" for place in range(features)], []
+    kinds = [[chance.choice([None, *range(40)]) for _ in names] for _ in range(60)]
+    first = HOLDOUT - dt.timedelta(400)
+    rows = [(chance.choice([first, HOLDOUT]), chance.random() < 0.3, *chance.choice(kinds)) for _ in range(600)]
+    cases = frame(spark, f"snapshot_date date, left_90d boolean, {', '.join(f'{n} double' for n in names)}", *rows)
+
+    def store(cells, **metrics):
+        stored.append(cells)
+        return materialize(cells, **metrics)
+
+    monkeypatch.setattr(boosted, "materialize", store)
+    monkeypatch.setattr(boosted, "scratch_copy", nullcontext)
+    model = train_leave_model(cases, HOLDOUT, names, [Settings(1, 1, 0.3)], bins=bins)
+    (cells,) = stored
+    binned = rows_of(model.predict(cases), "left_90d", "snapshot_date", "bins")
+    alike = Counter((left, date == HOLDOUT, date == first, tuple(places)) for left, date, places in binned)
+    expected = sorted((*labels, list(places), count) for (*labels, places), count in alike.items())
+    assert sorted_rows(cells, "label", "late", "early", "bins", "weight") == expected
+    (key,) = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(cells))
+    assert len(key.split(", ")) == numbers
+
+
 @pytest.fixture(scope="module")
 def toy_model(spark):
     """A model of made-up cases in which a and b act together, and a missing c is telling."""

@@ -75,6 +75,16 @@ def test_a_summary_is_broadcast_only_within_its_measured_size(spark, skewed):
         assert "SortMergeJoin" in plan_of(attach(skewed, summary, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_summary_beyond_the_limit_is_not_broadcast_on_sparks_own_estimate(spark, skewed, how):
+    summary = materialize(spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS note"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "50000"}):
+        for joined in (attach(skewed, summary, ["key"], how), skewed.join(summary.hinted, "key", how)):
+            keys = joined.select("key")
+            assert keys.toArrow().num_rows == skewed.join(summary.frame, "key", how).count()
+            assert "BroadcastExchange" not in plan_of(keys)
+
+
 def test_identical_copies_and_nulls_are_spread_while_other_keys_are_not_repeated(spark, skewed):
     rows, lookup = salt_hot_keys(skewed, [spark.range(1000).toDF("key")], ["key"])
     assert rows.groupBy("key", SALT).count().agg(F.max("count")).first()[0] <= 90_000 / 16

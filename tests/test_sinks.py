@@ -2,13 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewgauge import WriteRefused
-from crewgauge.operators.lineage import materialize
+from crewgauge.operators.lineage import BROADCAST_LIMIT_SETTING, materialize
 from crewgauge.plans.history import apply_changes, start_history
 from crewgauge.sinks import loads, merge, partitions, tables
 from crewgauge.sinks.loads import append_once
 from crewgauge.sinks.merge import merge_into, replace_groups
 from crewgauge.sinks.tables import Layout, write_table
-from tests.builders import Outage, day, fail, frame, plan_of, sorted_rows
+from tests.builders import Outage, day, fail, frame, plan_of, settings, sorted_rows
 
 KEYED = "part string, key int, value string"
 BY_PART = Layout(partition_by=["part"])
@@ -203,3 +203,25 @@ def test_history_rewrites_only_touched_months_and_ignores_stale_changes(spark, t
 
     assert [note for (note,) in sorted_rows(spark.table(table), "note")] == ["a", "c", "d", "e", "newer"]
     assert before - set(spark.table(table).inputFiles()) == {path for path in before if "2026-02" in path}
+
+
+def test_no_task_of_a_large_merge_holds_all_updated_keys(spark, table, monkeypatch):
+    plans = []
+
+    def watched(step):
+        def run(rows, *arguments):
+            plans.append(plan_of(rows))
+            return step(rows, *arguments)
+
+        return run
+
+    write_table(spark.range(1000).selectExpr("id", "5 AS version"), table)
+    monkeypatch.setattr(merge, "materialize", watched(materialize))
+    monkeypatch.setattr(merge, "refill_table", watched(tables.refill_table))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        merge_into(spark.range(500, 1500).selectExpr("id", "int(id % 10) AS version"), table, ["id"], ["version"])
+
+    newest = [(key, 5 if key < 500 else max(5, key % 10) if key < 1000 else key % 10) for key in range(1500)]
+    assert sorted_rows(spark.table(table)) == newest
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
